@@ -1,0 +1,33 @@
+"""Keeping silver, the quarantine and the monthly fact current as deliveries arrive.
+
+The stored tables are the only state. Spark may repeat a batch after a stop, and every step here
+gives the same tables when repeated.
+"""
+
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming import DataStreamWriter
+
+from rosterlake.jobs.gold import refresh_fact
+from rosterlake.jobs.merge import merge_delivery
+from rosterlake.sources.lake import Lake
+
+
+def maintain_silver(stream: DataFrame, lake: Lake, name: str = "deliveries") -> DataStreamWriter:
+    """Merge each batch into silver. ``name`` tells streams apart in the quarantine."""
+    spark = stream.sparkSession
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        merge_delivery(spark, batch, lake, stream_batch=f"{name}/{batch_id}")
+
+    return stream.writeStream.foreachBatch(apply)
+
+
+def maintain_gold(stream: DataFrame, lake: Lake, name: str = "deliveries") -> DataStreamWriter:
+    """Like :func:`maintain_silver`, then recompute the facility months that the batch touches."""
+    spark = stream.sparkSession
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        merge = merge_delivery(spark, batch, lake, stream_batch=f"{name}/{batch_id}")
+        refresh_fact(spark, lake, merge.delivered)
+
+    return stream.writeStream.foreachBatch(apply)
