@@ -46,6 +46,7 @@ class Selection:
 
     state: str = ALL_STATES
     facility: str = ALL_FACILITIES
+    ccn: str | None = None
 
     @property
     def in_state(self) -> Column:
@@ -54,10 +55,11 @@ class Selection:
 
     @property
     def is_facility(self) -> Column:
-        """The condition on ``provider_name``. Several facilities may share a name."""
+        """The condition on ``provider_name``, which facilities may share, and on ``ccn``."""
+        condition = F.lit(True) if self.ccn is None else F.col("ccn") == self.ccn
         if self.facility == ALL_FACILITIES:
-            return F.lit(True)
-        return F.col("provider_name") == self.facility
+            return condition
+        return condition & (F.col("provider_name") == self.facility)
 
 
 EVERYTHING = Selection()

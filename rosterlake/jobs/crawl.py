@@ -10,9 +10,10 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 
 from rosterlake.functions.sql import ddl
-from rosterlake.session import concurrently
+from rosterlake.session import concurrently, together
 from rosterlake.sources import catalog, files
 from rosterlake.sources.frames import small_frame
+from rosterlake.sources.lake import Lake
 from rosterlake.sources.tables import Table
 
 log = logging.getLogger(__name__)
@@ -50,6 +51,25 @@ def crawl(spark: SparkSession, root: str, database: str) -> list[Finding]:
     return findings
 
 
+def crawl_lake(spark: SparkSession, lake: Lake) -> list[Finding]:
+    """Crawl the silver and the quarantine folder, each into its own database."""
+    silver, quarantine = together(
+        spark,
+        lambda: crawl(spark, lake.silver, lake.database("silver")),
+        lambda: crawl(spark, lake.quarantine, lake.database("quarantine")),
+    )
+    return silver + quarantine
+
+
+def attach(spark: SparkSession, lake: Lake) -> Lake:
+    """Crawl the layers that the catalog doesn't know, as a session without a metastore must."""
+    roots = {"silver": lake.silver, "quarantine": lake.quarantine, "gold": lake.gold}
+    for layer, root in roots.items():
+        if files.exists(spark, root) and not spark.catalog.databaseExists(lake.database(layer)):
+            crawl(spark, root, lake.database(layer))
+    return lake
+
+
 def crawl_report(spark: SparkSession, findings: Sequence[Finding]) -> DataFrame:
     """One line per finding, with the rows that a query by name now sees; null if deprecated."""
     active = [finding.table for finding in findings if finding.status == catalog.ACTIVE]

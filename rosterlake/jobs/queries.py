@@ -11,7 +11,7 @@ from rosterlake.functions import exact
 from rosterlake.functions.sql import literal, named
 from rosterlake.jobs import gold, silver
 from rosterlake.jobs.adhoc import run_sql
-from rosterlake.jobs.crawl import crawl, crawl_report
+from rosterlake.jobs.crawl import crawl_lake, crawl_report
 from rosterlake.jobs.drill import restart_drill
 from rosterlake.jobs.ingest import find_files, ingest
 from rosterlake.jobs.merge import UNCHANGED, Merge, merge_delivery
@@ -131,11 +131,7 @@ def catalog_crawl(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the silver job, discover its folders, and describe the tables that this registers."""
     lake = Lake.temporary(spark, bronze=data_dir)
     silver.build_silver(spark, lake)
-    findings = [
-        *crawl(spark, lake.silver, lake.database("silver")),
-        *crawl(spark, lake.quarantine, lake.database("quarantine")),
-    ]
-    filled = crawl_report(spark, findings).where("row_count > 0")
+    filled = crawl_report(spark, crawl_lake(spark, lake)).where("row_count > 0")
     return filled.selectExpr(
         "table_name",
         "substring_index(database, '_', -1) AS layer",

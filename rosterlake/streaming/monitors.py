@@ -46,16 +46,17 @@ def monitor_quality(stream: DataFrame, lake: Lake) -> DataStreamWriter:
     return figures.foreachBatch(lambda days, _: lake.load_quality.overwrite(days))
 
 
-def alert_on_missing_rn(stream: DataFrame, providers: DataFrame, lake: Lake) -> DataStreamWriter:
+def alert_on_missing_rn(stream: DataFrame, lake: Lake) -> DataStreamWriter:
     """Keep an alert open for each day that had residents but no registered nurse's hours.
 
     Spark's state store remembers the winning row of every facility day, so a superseded row that
-    comes late can't reopen an alert. A batch replaces the alerts of just the days it names.
+    comes late can't reopen an alert. A batch replaces the alerts of just the days it names, and
+    takes the facilities' names from the silver provider table as it is then.
     """
-    names = providers.select("ccn", "provider_name")
 
     def apply(days: DataFrame, _: int) -> None:
         days = materialize(days)
+        names = lake.providers.read(days.sparkSession).select("ccn", "provider_name")
         opened = days.where("no_rn").join(names, "ccn", "left")
         alerts = opened.selectExpr(
             *DAY_KEY,

@@ -12,7 +12,6 @@ from rosterlake.plans.staffing import DAY_COLUMNS
 from rosterlake.sources import drive
 from rosterlake.sources.feeds import AMENDMENTS, LINEAGE, STAFFING
 from rosterlake.sources.lake import Lake
-from rosterlake.sources.scratch import materialize
 from rosterlake.streaming.bronze import load_records
 from rosterlake.streaming.monitors import alert_on_missing_rn, monitor_quality
 from rosterlake.streaming.runner import backfill
@@ -53,6 +52,6 @@ def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_no_rn_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days with residents but no registered nurse that no correction has withdrawn."""
     lake, layers = Lake.temporary(spark), Layers(spark, data_dir)
-    providers = materialize(layers.providers.select("ccn", "provider_name"))
-    backfill(layers.bronze(STAFFING), lambda stream: alert_on_missing_rn(stream, providers, lake))
+    lake.providers.overwrite(layers.providers)
+    backfill(layers.bronze(STAFFING), lambda stream: alert_on_missing_rn(stream, lake))
     return lake.alerts.read(spark).drop("year_month")
