@@ -13,8 +13,10 @@ from rosterlake.plans.staffing import CCN, MISSING_PROVIDER, valid_rows
 _HLL_BITS = 14
 # A quantile's rank is off by at most a thousandth of the group.
 _QUANTILE_ACCURACY = 1000
-# With this many counters, a facility's count is off by less than 0.04% of all rows.
-_TRACKED_FACILITIES = 10_000
+# With this many counters, a facility's count is off by less than 0.1% of all rows.
+_TRACKED_FACILITIES = 3000
+# The tasks' sketches are first merged into this many, so that no task has to merge them all.
+_MERGE_GROUPS = 512
 
 _MONTH = "trunc(workdate, 'month')"
 
@@ -64,8 +66,16 @@ def hprd_quantiles(staffing: DataFrame) -> DataFrame:
 def heavy_submitters(bronze: DataFrame, share: float = 0.015) -> DataFrame:
     """The facilities that sent more than about ``share`` of all rows that name a facility."""
     most = math.ceil(1 / share)
-    summary = passing(bronze, [MISSING_PROVIDER]).agg(
-        *named(top=f"approx_top_k({CCN}, {most}, {_TRACKED_FACILITIES})", total_rows="count(*)")
+    sketch = f"approx_top_k_accumulate({CCN}, {_TRACKED_FACILITIES})"
+    top = f"approx_top_k_estimate(approx_top_k_combine(sketch, {_TRACKED_FACILITIES}), {most})"
+    summary = (
+        passing(bronze, [MISSING_PROVIDER])
+        .selectExpr("provnum", f"spark_partition_id() % {_MERGE_GROUPS} AS merge_group")
+        .groupBy("merge_group")
+        .agg(*named(sketch=sketch, rows="count(*)"))
+        # Without a key, empty input would combine no sketches at all, on which Spark fails.
+        .groupBy(*named(feed="'staffing'"))
+        .agg(*named(top=top, total_rows="sum(rows)"))
     )
     return summary.selectExpr("inline(top) AS (ccn, approx_rows)", "total_rows").where(
         f"approx_rows > {share} * total_rows"

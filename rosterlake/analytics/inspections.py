@@ -1,45 +1,16 @@
-"""What inspections find, and how facilities were staffed beforehand."""
+"""What inspections find."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rosterlake.analytics import measures
 from rosterlake.functions.dates import year_quarter
 from rosterlake.functions.sql import named
-from rosterlake.plans.citations import IS_SERIOUS
-from rosterlake.plans.staffing import DAY_KEY
+from rosterlake.plans.citations import IS_COMPLAINT, IS_SERIOUS, IS_STANDARD
 from rosterlake.sources.scratch import materialize
 
 _TAG = "deficiency_tag_number"
 
 
-def staffing_before_surveys(staffing: DataFrame, citations: DataFrame, days: int = 30) -> DataFrame:
-    """Each inspection's findings beside the staffing of the ``days`` before it.
-
-    An inspection is spread over the days that it looks back on, which turns a range join into a
-    lookup on silver's own key.
-    """
-    surveys = (
-        citations.where("survey_date IS NOT NULL")
-        .groupBy("ccn", "survey_date")
-        .agg(*named(citation_count="count(*)", serious_count=f"count_if({IS_SERIOUS})"))
-    )
-    wanted = surveys.selectExpr("*", f"explode(sequence(1, {days})) AS back").selectExpr(
-        *surveys.columns, "date_sub(survey_date, back) AS workdate"
-    )
-    return (
-        wanted.join(staffing, list(DAY_KEY), "left")
-        .groupBy(surveys.columns)
-        .agg(*named(reported_days="count(mdscensus)", **measures.sums()))
-        .selectExpr(
-            *surveys.columns,
-            "reported_days",
-            f"{measures.hprd(otherwise='NULL')} AS hprd",
-            f"{measures.contractor_pct(otherwise='NULL')} AS contractor_hour_pct",
-        )
-    )
-
-
 def category_trend(citations: DataFrame) -> DataFrame:
     """Citations per quarter and category, by severity and by kind of inspection."""
     quarter = named(year_quarter=year_quarter("survey_date"))
@@ -48,8 +19,8 @@ def category_trend(citations: DataFrame) -> DataFrame:
             citation_count="count(*)",
             facility_count="count(DISTINCT ccn)",
             serious_count=f"count_if({IS_SERIOUS})",
-            standard_count="count_if(is_standard_deficiency IN ('Y', 'y'))",
-            complaint_count="count_if(is_complaint_deficiency IN ('Y', 'y'))",
+            standard_count=f"count_if({IS_STANDARD})",
+            complaint_count=f"count_if({IS_COMPLAINT})",
         )
     )
 

@@ -14,18 +14,31 @@ from rosterlake.sources.scratch import materialize
 
 def month_over_month(fact: DataFrame) -> DataFrame:
     """The change since the previous calendar month; null if the facility has no row for that."""
-    series = "OVER (PARTITION BY ccn, state ORDER BY year_month)"
     figures = {
         "census_change": "avg_daily_census",
         "hprd_change": "monthly_hprd",
         "contractor_pct_change": "contractor_hour_pct",
     }
-    month = month_start("year_month")
-    follows = f"add_months(lag({month}) {series}, 1) = {month}"
-    previous = f"if({follows}, lag(struct({', '.join(figures.values())})) {series}, NULL)"
     changes = {name: exact.add(column, f"-previous.{column}") for name, column in figures.items()}
-    return fact.selectExpr("*", f"{previous} AS previous").select(
-        *FACT_KEY, "monthly_hprd", *named(**changes)
+    months = _with_previous(fact, *figures.values())
+    return months.select(*FACT_KEY, "monthly_hprd", *named(**changes))
+
+
+def reliance_transitions(fact: DataFrame, heavy_pct: float = 10.0) -> DataFrame:
+    """How often no, light or heavy use of contractors is followed by each in the next month."""
+    reliance = (
+        "CASE WHEN contractor_hour_pct <= 0 THEN 'NONE'"
+        f" WHEN contractor_hour_pct < {heavy_pct} THEN 'LIGHT' ELSE 'HEAVY' END"
+    )
+    staffed = fact.where("total_nurse_hours > 0").select(*FACT_KEY, *named(reliance=reliance))
+    steps = _with_previous(staffed, "reliance").where("previous IS NOT NULL")
+    return (
+        steps.selectExpr("previous.reliance", "reliance AS next_reliance")
+        .groupBy("reliance", "next_reliance")
+        .agg(*named(month_count="count(*)"))
+        .selectExpr(
+            "*", "100d * month_count / sum(month_count) OVER (PARTITION BY reliance) AS share_pct"
+        )
     )
 
 
@@ -79,3 +92,11 @@ def occupancy_at_the_time(fact: DataFrame, versions: DataFrame) -> DataFrame:
         "avg_daily_census",
         f"{OCCUPANCY_RATE} AS occupancy_rate_pct",
     )
+
+
+def _with_previous(fact: DataFrame, *columns: str) -> DataFrame:
+    """Add a struct of the columns as they were a calendar month earlier; null without that row."""
+    series, month = "OVER (PARTITION BY ccn, state ORDER BY year_month)", month_start("year_month")
+    follows = f"add_months(lag({month}) {series}, 1) = {month}"
+    earlier = f"lag(struct({', '.join(columns)})) {series}"
+    return fact.selectExpr("*", f"if({follows}, {earlier}, NULL) AS previous")

@@ -4,17 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rosterlake.analytics import (
     estimates,
+    events,
     facilities,
     geography,
     inspections,
     monthly,
+    standards,
     timelines,
     workforce,
 )
 from rosterlake.dashboard.frames import facility_months, occupancy
 from rosterlake.plans.layers import Layers
-from rosterlake.plans.providers import provider_versions
-from rosterlake.sources.feeds import PROVIDERS, STAFFING
+from rosterlake.sources.feeds import STAFFING
 
 
 def weighted_staffing_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,24 +34,31 @@ def weekend_staffing_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     return workforce.weekend_gap(Layers(spark, data_dir).staffing)
 
 
-def rolling_hprd(spark: SparkSession, data_dir: str) -> DataFrame:
+def rolling_hprd(spark: SparkSession, data_dir: str, days: int = 28) -> DataFrame:
     """Each facility's HPRD and contractor share over the trailing four weeks."""
-    return timelines.trailing_ratios(Layers(spark, data_dir).staffing)
+    return timelines.trailing_ratios(Layers(spark, data_dir).staffing, days)
 
 
-def low_staffing_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Runs of three or more days below three nurse hours per resident."""
-    return timelines.low_streaks(Layers(spark, data_dir).staffing)
+def low_staffing_streaks(
+    spark: SparkSession, data_dir: str, target_hprd: float = 3.0, min_days: int = 3
+) -> DataFrame:
+    """Runs of consecutive days on which a facility stayed below an HPRD target."""
+    return timelines.low_streaks(Layers(spark, data_dir).staffing, target_hprd, min_days)
+
+
+def minimum_staffing_shortfall(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hours that each facility lacked per quarter to meet the federal staffing minimums."""
+    return standards.shortfall(Layers(spark, data_dir).staffing)
 
 
 def census_daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily census per state, with day-to-day gains and losses."""
-    return timelines.daily_census(Layers(spark, data_dir).staffing)
+    return timelines.daily_census(Layers(spark, data_dir).census)
 
 
 def length_of_stay_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Residents' average stay by month, estimated from the movements of the census."""
-    return timelines.length_of_stay(Layers(spark, data_dir).staffing)
+    return timelines.length_of_stay(Layers(spark, data_dir).census)
 
 
 def facility_monthly_change(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,6 +66,13 @@ def facility_monthly_change(spark: SparkSession, data_dir: str) -> DataFrame:
     return monthly.month_over_month(Layers(spark, data_dir).fact)
 
 
+def contractor_reliance_transitions(
+    spark: SparkSession, data_dir: str, heavy_pct: float = 10.0
+) -> DataFrame:
+    """How likely facilities are to start, keep or give up using contractors from month to month."""
+    return monthly.reliance_transitions(Layers(spark, data_dir).fact, heavy_pct)
+
+
 def state_peer_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rank of every facility's monthly HPRD within its state."""
     return monthly.rank_in_state(Layers(spark, data_dir).fact)
@@ -72,7 +87,7 @@ def occupancy_contract_bands(spark: SparkSession, data_dir: str) -> DataFrame:
 def occupancy_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly occupancy with the beds and owner on record at the time, rather than today's."""
     layers = Layers(spark, data_dir)
-    return monthly.occupancy_at_the_time(layers.fact, provider_versions(layers.bronze(PROVIDERS)))
+    return monthly.occupancy_at_the_time(layers.fact, layers.provider_history)
 
 
 def facility_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,10 +108,28 @@ def turnover_staffing_correlation(spark: SparkSession, data_dir: str) -> DataFra
     return facilities.turnover_correlations(layers.staffing, layers.providers)
 
 
-def staffing_before_survey(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each inspection's findings beside the staffing in the 30 days before it."""
+def ownership_change_effect(spark: SparkSession, data_dir: str, days: int = 90) -> DataFrame:
+    """A facility's staffing before and after each change in its kind of owner."""
+    layers = Layers(spark, data_dir)
+    return events.staffing_across_owner_changes(layers.staffing, layers.provider_history, days)
+
+
+def staffing_before_survey(spark: SparkSession, data_dir: str, days: int = 30) -> DataFrame:
+    """Each inspection's findings beside the staffing in the days before it."""
+    layers = Layers(spark, data_dir)
+    return events.staffing_before_surveys(layers.staffing, layers.citations, days)
+
+
+def staffing_around_inspections(spark: SparkSession, data_dir: str, weeks: int = 4) -> DataFrame:
+    """Staffing week by week around routine inspections, to show whether it rises for them."""
+    layers = Layers(spark, data_dir)
+    return events.staffing_by_survey_week(layers.staffing, layers.citations, weeks)
+
+
+def inspection_star_rating(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One to five stars per facility, by its citations compared with others in its state."""
     layers = Layers(spark, data_dir)
-    return inspections.staffing_before_surveys(layers.staffing, layers.citations)
+    return standards.inspection_stars(layers.citations, layers.providers)
 
 
 def citation_category_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,15 +148,15 @@ def repeat_deficiencies(spark: SparkSession, data_dir: str) -> DataFrame:
     return inspections.repeated_deficiencies(Layers(spark, data_dir).citations)
 
 
-def nearby_peer_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each facility's HPRD and contractor share beside those of the facilities within 25 km."""
+def nearby_peer_benchmark(spark: SparkSession, data_dir: str, radius_km: float = 25) -> DataFrame:
+    """Each facility's HPRD and contractor share beside those of the facilities around it."""
     layers = Layers(spark, data_dir)
-    return geography.peer_benchmark(layers.staffing, layers.providers)
+    return geography.peer_benchmark(layers.staffing, layers.providers, radius_km)
 
 
-def labor_market_areas(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Areas of facilities that chains of neighbours at most 3 km apart connect."""
-    return geography.market_areas(Layers(spark, data_dir).providers)
+def labor_market_areas(spark: SparkSession, data_dir: str, radius_km: float = 3) -> DataFrame:
+    """Areas of facilities that draw on one workforce, as chains of close neighbours link them."""
+    return geography.market_areas(Layers(spark, data_dir).providers, radius_km)
 
 
 def approx_facility_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,18 +5,13 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 
 from rosterlake.functions.csv_fields import field_value
-from rosterlake.functions.dates import iso_date
+from rosterlake.functions.inference import common_type, type_rank
 from rosterlake.functions.numbers import number
 from rosterlake.functions.sql import identifier, named
 from rosterlake.operators.multiset import union_all
 from rosterlake.sources.drive import data_records
 from rosterlake.sources.frames import small_frame
 
-# The first three each hold all values of those before them.
-_TYPES = "array('int', 'bigint', 'double', 'date', 'string')"
-_INTEGER = r"^[+-]?\d++\z"
-_DOUBLE = r"^ *+([+-]?(\d++\.?\d*+|\.\d++)([eE][+-]?\d++)?|NaN) *+\z"
-
 
 def ragged_records(records: DataFrame, selected: DataFrame) -> DataFrame:
     """The records with fewer or more fields than their header, which a load would pad or cut."""
@@ -34,17 +29,10 @@ def inferred_types(records: DataFrame, selected: DataFrame) -> DataFrame:
         data_records(records, selected)
         .selectExpr("file_id", "posexplode(slice(fields, 1, size(header))) AS (position, field)")
         .selectExpr("file_id", "position", f"{field_value('field')} AS value")
-        .selectExpr("*", f"if(value RLIKE r'{_INTEGER}', try_cast(value AS BIGINT), NULL) AS whole")
-    )
-    rank = (
-        f"CASE WHEN whole BETWEEN {-(2**31)} AND {2**31 - 1} THEN 0 WHEN whole IS NOT NULL THEN 1"
-        f" WHEN value RLIKE r'{_DOUBLE}' THEN 2 WHEN {iso_date('value')} IS NOT NULL THEN 3"
-        " WHEN value IS NOT NULL THEN 4 END"
+        .selectExpr("file_id", "position", f"{type_rank('value')} AS rank")
     )
-    seen = (
-        values.selectExpr("file_id", "position", f"{rank} AS rank")
-        .groupBy("file_id", "position")
-        .agg(*named(fields="count(*)", filled="count(rank)", low="min(rank)", high="max(rank)"))
+    seen = values.groupBy("file_id", "position").agg(
+        *named(fields="count(*)", filled="count(rank)", type=common_type("rank"))
     )
     columns = selected.selectExpr(
         "file_id", "table_name", "posexplode(header) AS (position, column_name)"
@@ -58,7 +46,7 @@ def inferred_types(records: DataFrame, selected: DataFrame) -> DataFrame:
             "table_name",
             "position + 1 AS column_position",
             "coalesce(column_name, '') AS column_name",
-            f"if(high <= 2 OR low = high, {_TYPES}[high], 'string') AS inferred_type",
+            "coalesce(type, 'string') AS inferred_type",
             "records - coalesce(filled, 0) AS null_count",
         )
     )

@@ -1,4 +1,4 @@
-"""Whether facility keys mean the same in every table."""
+"""Whether facility keys and states mean the same in every table."""
 
 from pyspark.sql import DataFrame
 
@@ -49,3 +49,24 @@ def unmatched_facilities(
             "coalesce(hours, 0d) AS total_nurse_hours",
         )
     )
+
+
+def state_mismatches(fact: DataFrame, providers: DataFrame) -> DataFrame:
+    """The facilities with fact rows under a state other than the register's, or under none.
+
+    The dashboard lists facilities by the register's state but filters rows by the fact's, so these
+    months go missing when a user picks the state and then the facility.
+    """
+    registered = providers.selectExpr("ccn", "state AS provider_state")
+    problem = (
+        "CASE WHEN state IS NULL OR coalesce(provider_state, '') = '' THEN 'MISSING'"
+        " WHEN lower(state) = lower(provider_state) THEN 'CASE' ELSE 'OTHER_STATE' END"
+    )
+    totals = {"month_count": "count(*)", "total_nurse_hours": exact.total("total_nurse_hours")}
+    return (
+        fact.groupBy("ccn", "state")
+        .agg(*named(**totals))
+        .join(registered, "ccn")
+        .where("(state = provider_state) IS NOT TRUE")
+        .selectExpr("ccn", "state", "provider_state", f"{problem} AS problem", *totals)
+    )

@@ -2,14 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rosterlake.audits import deliveries, keys, staffing
-from rosterlake.operators.validation import rule_report
+from rosterlake.audits import deliveries, keys, loads, staffing
+from rosterlake.operators.validation import failure_combinations, rule_report
 from rosterlake.plans.layers import Layers
 from rosterlake.plans.staffing import STRICT_RULES
 from rosterlake.sources import drive
-from rosterlake.sources.feeds import AMENDMENTS, CITATIONS, PROVIDERS, STAFFING
-
-_FEEDS = (STAFFING, PROVIDERS, CITATIONS)
+from rosterlake.sources.feeds import AMENDMENTS, FEEDS, STAFFING
 
 
 def csv_ragged_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,7 +26,7 @@ def bronze_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, blanks, quotes, numbers, distinct values and lengths of every bronze source column."""
     layers = Layers(spark, data_dir)
     return deliveries.column_profile(
-        {feed.name: layers.bronze(feed).selectExpr(*feed.columns) for feed in _FEEDS}
+        {feed.name: layers.bronze(feed).selectExpr(*feed.columns) for feed in FEEDS}
     )
 
 
@@ -37,6 +35,21 @@ def quality_rule_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return rule_report(Layers(spark, data_dir).bronze(STAFFING), STRICT_RULES)
 
 
+def quality_rule_combinations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which rules fail together, since the quarantine records only a row's first reason."""
+    return failure_combinations(Layers(spark, data_dir).bronze(STAFFING), STRICT_RULES)
+
+
+def load_rejection_spikes(spark: SparkSession, data_dir: str, days: int = 28) -> DataFrame:
+    """The load days that rejected far more rows than usual, which points to a broken export."""
+    return loads.rejection_spikes(loads.load_quality(Layers(spark, data_dir).bronze(STAFFING)), days)
+
+
+def monthly_restatements(spark: SparkSession, data_dir: str, grace_days: int = 15) -> DataFrame:
+    """How late and corrected days changed each facility month after it was first reported."""
+    return loads.restatements(Layers(spark, data_dir).bronze(STAFFING), grace_days)
+
+
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every staffing row and hour from bronze through quarantine and silver to gold, by month."""
     layers = Layers(spark, data_dir)
@@ -55,6 +68,11 @@ def hours_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     return staffing.implausible_days(Layers(spark, data_dir).staffing)
 
 
+def daily_hours_outliers(spark: SparkSession, data_dir: str, factor: float = 3.0) -> DataFrame:
+    """Days whose nurse hours are far above or below what the facility had that month."""
+    return staffing.outlying_days(Layers(spark, data_dir).staffing, factor)
+
+
 def reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches of days for which a facility has no valid row."""
     return staffing.unreported_stretches(Layers(spark, data_dir).staffing)
@@ -68,10 +86,16 @@ def quarantine_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def key_collision_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Facility keys that several delivered keys become by padding or cutting."""
-    return keys.key_collisions(*map(Layers(spark, data_dir).bronze, _FEEDS))
+    return keys.key_collisions(*map(Layers(spark, data_dir).bronze, FEEDS))
 
 
 def star_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Facilities missing from the dashboard for want of a provider row or of staffing."""
     layers = Layers(spark, data_dir)
     return keys.unmatched_facilities(layers.staffing, layers.providers, layers.citations)
+
+
+def state_mismatch_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Facility months that the state filter hides, as payroll and register disagree on it."""
+    layers = Layers(spark, data_dir)
+    return keys.state_mismatches(layers.fact, layers.providers)

@@ -1,21 +1,11 @@
--- uses: checked_rows
-WITH failures AS (
-    SELECT list_filter([
-               if(coalesce(trim(provnum, ' '), '') = '', 'MISSING_PROVIDER_NUM', NULL),
-               if(parsed_date IS NULL, 'INVALID_WORK_DATE', NULL),
-               if(coalesce(parsed_mdscensus, -1) < 0, 'INVALID_CENSUS_VALUE', NULL),
-               if(length(trim(provnum, ' ')) > 6, 'INVALID_PROVIDER_NUM', NULL)
-           ], lambda name: name IS NOT NULL) AS failed
-    FROM checked_rows
-    WHERE NOT is_amendment
-)
+-- uses: rule_failures
 SELECT rule_name, count(failed) AS failed_rows,
        count(*) FILTER (failed[1] = rule_name) AS first_failure_rows,
        count(*) FILTER (len(failed) = 1) AS only_failure_rows,
-       100 * count(failed) / greatest((SELECT count(*) FROM failures), 1) AS failed_pct
+       100 * count(failed) / greatest((SELECT count(*) FROM rule_failures), 1) AS failed_pct
 FROM (
     VALUES ('MISSING_PROVIDER_NUM'), ('INVALID_WORK_DATE'),
            ('INVALID_CENSUS_VALUE'), ('INVALID_PROVIDER_NUM')
 ) rules (rule_name)
-LEFT JOIN failures ON list_contains(failed, rule_name)
+LEFT JOIN rule_failures ON list_contains(failed, rule_name)
 GROUP BY rule_name

@@ -15,7 +15,7 @@ from rosterlake.plans.staffing import (
     WINNER_ORDER,
     WORK_DATE,
     valid_rows,
-    with_totals,
+    with_derived,
 )
 from rosterlake.sources.feeds import HOURS, ROLES
 
@@ -61,7 +61,7 @@ def conflicting_days(bronze: DataFrame) -> DataFrame:
         .agg(*named(copies="count(*)", ingestion_timestamp="max(ingestion_timestamp)"))
     )
     return (
-        with_totals(versions)
+        with_derived(versions)
         .groupBy(*DAY_KEY)
         .agg(
             *named(
@@ -93,6 +93,27 @@ def implausible_days(staffing: DataFrame, tolerance: float = 0.01) -> DataFrame:
     )
 
 
+def outlying_days(staffing: DataFrame, factor: float = 3.0) -> DataFrame:
+    """Days with residents whose hours are off the facility's median for the month by ``factor``.
+
+    Most are slipped decimal points or half-filled reports. A window holds at most 31 days.
+    """
+    median = (
+        "percentile_disc(0.5) WITHIN GROUP (ORDER BY total_nurse_hours)"
+        " OVER (PARTITION BY ccn, trunc(workdate, 'month'))"
+    )
+    direction = (
+        f"CASE WHEN total_nurse_hours > {exact.multiple('usual_hours', factor)} THEN 'HIGH'"
+        f" WHEN {exact.multiple('total_nurse_hours', factor)} < usual_hours THEN 'LOW' END"
+    )
+    return (
+        staffing.where("mdscensus > 0")
+        .selectExpr(*DAY_KEY, "mdscensus", "total_nurse_hours", f"{median} AS usual_hours")
+        .selectExpr("*", f"{direction} AS direction")
+        .where("usual_hours > 0 AND direction IS NOT NULL")
+    )
+
+
 def unreported_stretches(staffing: DataFrame) -> DataFrame:
     """The runs of missing days between a facility's reported ones."""
     steps = staffing.selectExpr(

@@ -1,34 +1,26 @@
 """The command line: one command per job, and ``report`` for everything that only reads."""
 
 import argparse
-import inspect
 import json
 import logging
 from collections.abc import Callable, Sequence
-from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rosterlake.analytics import queries as analytics_queries
-from rosterlake.audits import queries as audit_queries
-from rosterlake.dashboard import queries as dashboard_queries
+from rosterlake import reports
 from rosterlake.dashboard.frames import ALL_FACILITIES, ALL_STATES, Selection
 from rosterlake.dashboard.refresh import refresh_dashboard
-from rosterlake.jobs import gold, silver
-from rosterlake.jobs import queries as job_queries
+from rosterlake.jobs import gold, silver, update
 from rosterlake.jobs.adhoc import run_sql
 from rosterlake.jobs.crawl import attach, crawl_lake, crawl_report
 from rosterlake.jobs.ingest import find_files, ingest
-from rosterlake.jobs.merge import merge_delivery
-from rosterlake.jobs.quarantine import replay_quarantine
 from rosterlake.jobs.workflow import run_log, run_workflow
-from rosterlake.models import queries as model_queries
 from rosterlake.plans.staffing import RULES, STRICT_RULES
 from rosterlake.session import build_session
 from rosterlake.sources import catalog, drive
 from rosterlake.sources.feeds import STAFFING, read_extract
-from rosterlake.sources.lake import Lake
-from rosterlake.streaming import queries as stream_queries
+from rosterlake.sources.frames import small_frame
+from rosterlake.sources.lake import PARTITION_COLUMNS, Lake
 from rosterlake.streaming.bronze import load_records
 from rosterlake.streaming.monitors import alert_on_missing_rn, monitor_quality
 from rosterlake.streaming.runner import run_stream, watch
@@ -36,26 +28,15 @@ from rosterlake.streaming.staffing import maintain_gold, maintain_silver
 
 Options = argparse.Namespace
 
-REPORTS: dict[str, Callable[..., DataFrame]] = {
-    name: function
-    for module in (
-        job_queries,
-        dashboard_queries,
-        audit_queries,
-        analytics_queries,
-        model_queries,
-        stream_queries,
-    )
-    for name, function in inspect.getmembers(module, inspect.isfunction)
-    if function.__module__ == module.__name__ and not name.startswith("_")
-}
-
 _LAKE_SETTINGS = ("bronze", "silver", "quarantine", "gold", "catalog_prefix")
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command, then print its result or write it to ``--output``."""
     options = _parser().parse_args(arguments)
+    if options.command is _list:
+        _list()
+        return
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("rosterlake").setLevel(logging.INFO)
     result = options.command(build_session(options.master, dict(options.conf)), options)
@@ -69,7 +50,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def _run(spark: SparkSession, options: Options) -> DataFrame:
     """Run ingest, silver, registration and gold, or continue a run that stopped."""
-    lake = _lake(options)
+    lake = _lake(spark, options)
     run_id = run_workflow(spark, lake, options.landing, options.run_id, options.rules)
     log = run_log(spark, lake)
     return log.where(log.run_id == run_id)
@@ -77,78 +58,91 @@ def _run(spark: SparkSession, options: Options) -> DataFrame:
 
 def _log(spark: SparkSession, options: Options) -> DataFrame:
     """Show the outcome of every stage of every run."""
-    return run_log(spark, _lake(options))
+    return run_log(spark, _lake(spark, options))
 
 
 def _ingest(spark: SparkSession, options: Options) -> DataFrame:
     """Load each CSV file of a landing folder into its own bronze table."""
     waiting = find_files(spark, options.landing, options.drive_folder)
-    return ingest(spark, waiting, _lake(options).bronze)
+    return ingest(spark, waiting, _lake(spark, options).bronze, options.infer_types)
 
 
 def _silver(spark: SparkSession, options: Options) -> None:
     """Rebuild and register silver and the quarantine from bronze."""
-    silver.build_silver(spark, _lake(options), options.rules)
-    silver.register_silver(spark, _lake(options))
+    lake = _lake(spark, options)
+    silver.build_silver(spark, lake, options.rules)
+    silver.register_silver(spark, lake)
 
 
 def _history(spark: SparkSession, options: Options) -> None:
     """Rebuild and register the history of names, owners and beds."""
-    silver.write_provider_history(spark, _lake(options))
-    catalog.register(spark, _lake(options).provider_history)
+    lake = _lake(spark, options)
+    silver.write_provider_history(spark, lake)
+    catalog.register(spark, lake.provider_history)
 
 
 def _gold(spark: SparkSession, options: Options) -> None:
     """Rebuild and register the star schema from silver."""
-    gold.build_gold(spark, attach(spark, _lake(options)))
+    gold.build_gold(spark, attach(spark, _lake(spark, options)))
 
 
 def _crawl(spark: SparkSession, options: Options) -> DataFrame:
     """Bring the catalog in line with the silver and quarantine folders."""
-    return crawl_report(spark, crawl_lake(spark, _lake(options)))
+    return crawl_report(spark, crawl_lake(spark, _lake(spark, options)))
+
+
+def _update(spark: SparkSession, options: Options) -> DataFrame:
+    """Ingest newly landed staffing files, and change only their days and months."""
+    merge = update.apply_landing(spark, options.landing, _lake(spark, options), options.rules)
+    return merge.changes.groupBy("change_type").count()
 
 
 def _merge(spark: SparkSession, options: Options) -> DataFrame:
     """Merge a delivery of late and corrected days into silver, and refresh its months in gold."""
-    lake = _lake(options)
     delivery = read_extract(spark, options.delivery, STAFFING, extras=True)
-    merge = merge_delivery(spark, delivery, lake, options.rules)
-    catalog.register(spark, lake.staffing)
-    gold.refresh_fact(spark, lake, merge.delivered)
+    merge = update.apply_delivery(spark, delivery, _lake(spark, options), options.rules)
     return merge.changes.groupBy("change_type").count()
 
 
 def _replay(spark: SparkSession, options: Options) -> DataFrame:
     """Recover quarantined rows whose date is only in another format, and refresh their months."""
-    lake = _lake(options)
-    recovered = replay_quarantine(spark, lake, options.rules)
-    catalog.register(spark, lake.staffing)
-    gold.refresh_fact(spark, lake, recovered)
+    recovered = update.apply_repairs(spark, _lake(spark, options), options.rules)
     return recovered.groupBy("state").count()
 
 
+def _compact(spark: SparkSession, options: Options) -> DataFrame:
+    """Rewrite the partitions that merges and streams have left in many small files."""
+    lake = _lake(spark, options)
+    counts = []
+    for table in (lake.staffing, lake.rejected, lake.fact, lake.alerts):
+        counts.append((table.name, len(table.compact(spark))))
+        catalog.refresh(spark, table)
+    return small_frame(spark, counts, "table_name STRING, compacted_partitions INT")
+
+
 def _dashboard(spark: SparkSession, options: Options) -> DataFrame:
     """Store every frame of the dashboard for one selection."""
     selection = Selection(options.state, options.facility, options.ccn)
-    return refresh_dashboard(spark, attach(spark, _lake(options)), options.results, selection)
+    return refresh_dashboard(spark, attach(spark, _lake(spark, options)), options.results, selection)
 
 
 def _sql(spark: SparkSession, options: Options) -> DataFrame:
     """Answer a SQL query from the lake's tables."""
     parameters = {name: _json_or_text(value) for name, value in options.param}
-    return run_sql(spark, attach(spark, _lake(options)), options.statement, parameters)
+    return run_sql(spark, attach(spark, _lake(spark, options)), options.statement, parameters)
 
 
 def _stream(spark: SparkSession, options: Options) -> None:
     """Keep a table current from the Parquet files that arrive in a folder."""
-    lake = _lake(options)
+    lake = _lake(spark, options)
     schema = drive.RECORDS_SCHEMA if options.job == "bronze" else STAFFING.schema
     stream = watch(spark, options.source, schema, options.max_files)
     match options.job:
         case "bronze":
             if not options.export:
                 raise SystemExit("The bronze job needs --export")
-            selected = drive.selected_files(drive.read_listing(spark, options.export), feed=STAFFING)
+            listing = drive.read_listing(spark, options.export)
+            selected = drive.selected_files(listing, feed=STAFFING)
             writer = load_records(stream, selected, STAFFING, lake.streamed_staffing.path)
         case "silver":
             writer = maintain_silver(stream, lake, name=options.checkpoint)
@@ -158,25 +152,30 @@ def _stream(spark: SparkSession, options: Options) -> None:
             writer = monitor_quality(stream, lake)
         case _:
             writer = alert_on_missing_rn(stream, lake)
-    run_stream(writer, options.checkpoint, options.interval)
+    run_stream(spark, writer, options.checkpoint, options.interval)
 
 
 def _report(spark: SparkSession, options: Options) -> DataFrame:
     """Compute a report from a lake or a folder of bronze tables, or try a job out on them."""
-    report = REPORTS[options.name]
-    settable = dict(list(inspect.signature(report).parameters.items())[2:])
-    values = {}
-    for name, text in options.param:
-        if name not in settable:
-            raise SystemExit(f"{options.name} takes {', '.join(settable) or 'no parameters'}")
-        kind = settable[name].annotation
-        values[name] = date.fromisoformat(text) if kind is date else kind(text)
-    return report(spark, options.data, **values)
+    try:
+        arguments = reports.parse_arguments(options.name, dict(options.param))
+    except ValueError as error:
+        raise SystemExit(str(error)) from error
+    return reports.REPORTS[options.name](spark, options.data, **arguments)
+
 
+def _list() -> None:
+    """Name every report, with its parameters and what it returns."""
+    for name in reports.REPORTS:
+        defaults = (f"[{key}={value.default}]" for key, value in reports.parameters(name).items())
+        print(name, *defaults)
+        print(f"    {reports.summary(name)}")
 
-def _lake(options: Options) -> Lake:
-    given = {name: getattr(options, name) for name in _LAKE_SETTINGS}
-    return Lake.at(options.lake, **{name: value for name, value in given.items() if value})
+
+def _lake(spark: SparkSession, options: Options) -> Lake:
+    given = {name: getattr(options, name) for name in (*_LAKE_SETTINGS, "partition_column")}
+    lake = Lake.at(options.lake, **{name: value for name, value in given.items() if value})
+    return lake if options.partition_column else lake.as_stored(spark)
 
 
 def _assignment(text: str) -> tuple[str, str]:
@@ -211,6 +210,11 @@ def _parser() -> argparse.ArgumentParser:
             sub.add_argument("--lake", required=True, help="the lake's root folder")
             for setting in _LAKE_SETTINGS:
                 sub.add_argument(f"--{setting.replace('_', '-')}", help="instead of the default")
+            sub.add_argument(
+                "--partition-column",
+                choices=PARTITION_COLUMNS,
+                help="the layout of silver staffing and the fact; by default as stored, else state",
+            )
         if rules:
             sub.add_argument(
                 "--strict-keys",
@@ -230,12 +234,15 @@ def _parser() -> argparse.ArgumentParser:
     sub = add(_ingest)
     sub.add_argument("landing", help="a folder of CSV files, or a drive export")
     sub.add_argument("--drive-folder", default=drive.INBOX, help="the export's folder to load")
+    sub.add_argument("--infer-types", action="store_true", help="for files that stay in bronze")
     add(_silver, rules=True)
     add(_history)
     add(_gold)
     add(_crawl)
+    add(_update, rules=True).add_argument("landing", help="a folder of CSV files or drive export")
     add(_merge, rules=True).add_argument("delivery", help="a Parquet table of staffing rows")
     add(_replay, rules=True)
+    add(_compact)
 
     sub = add(_dashboard)
     sub.add_argument("results", help="the folder that holds one table per frame")
@@ -255,8 +262,9 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--max-files", type=int, help="the most files in one batch")
     sub.add_argument("--export", help="for bronze: the drive export that lists the files")
 
+    commands.add_parser("list", help=_list.__doc__).set_defaults(command=_list)
     sub = add(_report, lake=False)
-    sub.add_argument("name", choices=sorted(REPORTS), metavar="NAME", help="%(choices)s")
+    sub.add_argument("name", choices=reports.REPORTS, metavar="NAME", help="see the list command")
     sub.add_argument("data", help="a lake's root, or a folder of input tables")
     sub.add_argument("--param", help="a parameter of the report", **repeated)
     return parser

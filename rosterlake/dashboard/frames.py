@@ -38,6 +38,10 @@ _HEADLINE_MEANS = {
     "avg_hprd": "monthly_hprd",
     "avg_contractor_pct": "contractor_hour_pct",
 }
+_WEIGHTED_HPRD = exact.ratio(exact.total("unrounded_nurse_hours"), exact.total("resident_days"))
+_WEIGHTED_CONTRACTOR_PCT = exact.percent(
+    exact.total("total_contract_hours"), exact.total("total_nurse_hours")
+)
 
 
 @dataclass(frozen=True)
@@ -115,6 +119,19 @@ def headline_figures(months: DataFrame) -> DataFrame:
     )
 
 
+def weighted_headline_figures(months: DataFrame) -> DataFrame:
+    """The headline ratios as ratios of sums, beside the plain means that small homes can sway."""
+    return months.agg(
+        *named(
+            resident_days=exact.total("resident_days"),
+            avg_hprd=exact.mean("monthly_hprd"),
+            weighted_hprd=_WEIGHTED_HPRD,
+            avg_contractor_pct=exact.mean("contractor_hour_pct"),
+            weighted_contractor_pct=_WEIGHTED_CONTRACTOR_PCT,
+        )
+    ).where("resident_days IS NOT NULL")
+
+
 def headline_figures_per_selection(months: DataFrame) -> DataFrame:
     """The headline figures for every selection that has data, in one pass."""
     levels = [["state", "provider_name"], ["state"], ["provider_name"], []]
@@ -133,9 +150,8 @@ def headline_figures_per_selection(months: DataFrame) -> DataFrame:
 
 def hprd_trend(months: DataFrame) -> DataFrame:
     """HPRD per month: the plain mean over facilities, and weighted by resident days."""
-    weighted = exact.ratio(exact.total("unrounded_nurse_hours"), exact.total("resident_days"))
     trend = months.groupBy("year_month").agg(
-        *named(monthly_hprd=exact.mean("monthly_hprd"), weighted_hprd=weighted)
+        *named(monthly_hprd=exact.mean("monthly_hprd"), weighted_hprd=_WEIGHTED_HPRD)
     )
     return trend.orderBy("year_month")
 
@@ -153,9 +169,7 @@ def contractor_share_by_owner(months: DataFrame) -> DataFrame:
         *named(
             row_count="count(*)",
             avg_contractor_pct=exact.mean("contractor_hour_pct"),
-            weighted_contractor_pct=exact.percent(
-                exact.total("total_contract_hours"), exact.total("total_nurse_hours")
-            ),
+            weighted_contractor_pct=_WEIGHTED_CONTRACTOR_PCT,
         )
     )
 
@@ -168,6 +182,15 @@ def most_reliant_on_contractors(months: DataFrame, top: int = 10) -> DataFrame:
     return ranked.orderBy(F.desc("contractor_hour_pct"), *facility).limit(top)
 
 
+def with_ranking_labels(ranking: DataFrame) -> DataFrame:
+    """Add the display text of the figures of :func:`most_reliant_on_contractors`."""
+    return ranking.selectExpr(
+        "*",
+        f"concat({label('contractor_hour_pct', 2)}, '%') AS contractor_label",
+        f"{label('monthly_hprd', 2)} AS hprd_label",
+    )
+
+
 def occupancy(months: DataFrame) -> DataFrame:
     """Residents as a percentage of certified beds, beside HPRD and contractor share."""
     return months.where("certified_beds > 0").selectExpr(

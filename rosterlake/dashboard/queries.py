@@ -44,6 +44,11 @@ def dash_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     return frames.headline_figures(_months(spark, data_dir))
 
 
+def dash_kpis_weighted(spark: SparkSession, data_dir: str) -> DataFrame:
+    """HPRD and contractor share weighted by residents and hours, beside their plain means."""
+    return frames.weighted_headline_figures(_months(spark, data_dir))
+
+
 def dash_kpis_every_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline figures for every selection that the sidebar can make."""
     return frames.headline_figures_per_selection(_months(spark, data_dir))
@@ -69,6 +74,11 @@ def dash_rank_contractor(spark: SparkSession, data_dir: str) -> DataFrame:
     return frames.most_reliant_on_contractors(_months(spark, data_dir))
 
 
+def dash_rank_contractor_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The contractor ranking with its figures as display text."""
+    return frames.with_ranking_labels(dash_rank_contractor(spark, data_dir))
+
+
 def dash_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each facility month's occupancy beside its staffing, fullest first."""
     return frames.fullest_first(_months(spark, data_dir))

@@ -10,9 +10,15 @@ def number(text: str) -> str:
 
     A sign, an exponent and surrounding ASCII white space are allowed.
     """
-    parsed = f"CASE WHEN {text} RLIKE r'{_DECIMAL_ALPHABET}' THEN try_cast({text} AS DOUBLE) END"
-    # The remainder keeps finite values and makes NaN of an overflow; adding 0 makes 0 of -0.
-    return f"(nanvl({parsed} % double('inf'), NULL) + 0d)"
+    # None of the unwanted forms starts with 1 to 9 and ends in a digit, so most values need no
+    # pattern at all.
+    is_plain = f"{text} >= '1' AND contains('0123456789', substr({text}, -1))"
+    parsed = (
+        f"CASE WHEN {text} = '0' OR ({is_plain}) OR {text} RLIKE r'{_DECIMAL_ALPHABET}'"
+        f" THEN try_cast({text} AS DOUBLE) END"
+    )
+    # This keeps finite values, makes 0 of -0 and makes NaN of an infinity.
+    return f"nanvl({parsed} + 0d * abs({parsed}), NULL)"
 
 
 def whole_number(text: str) -> str:

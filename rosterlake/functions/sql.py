@@ -1,6 +1,6 @@
 """Glue between Spark SQL text and the DataFrame API."""
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -18,6 +18,13 @@ def literal(text: str | None) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'").replace("${", "$\\{") + "'"
 
 
+def is_one_of(value: str, texts: Collection[str | None]) -> str:
+    """Whether the value is among the texts, where None stands for null."""
+    listed = ", ".join(sorted(literal(text) for text in texts if text is not None))
+    is_listed = f"{value} IN ({listed})" if listed else "false"
+    return f"({is_listed} OR {value} IS NULL)" if None in texts else is_listed
+
+
 def ddl(types: Mapping[str, str]) -> str:
     """Write column names and their types as a schema."""
     return ", ".join(f"{identifier(name)} {kind}" for name, kind in types.items())

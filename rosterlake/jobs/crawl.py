@@ -5,7 +5,6 @@ import re
 from collections.abc import Sequence
 from dataclasses import replace
 from typing import NamedTuple
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -95,7 +94,7 @@ def _crawl_folder(spark: SparkSession, root: str, database: str, name: str) -> F
     old_partitions = _partitions(spark, table, before.partition_by) if before else set()
 
     if table.is_stored(spark):
-        table = replace(table, partition_by=_partition_columns(spark, table.path))
+        table = replace(table, partition_by=files.partition_columns(spark, table.path))
     elif before:
         # An emptied table has no file to tell its columns, so it keeps the ones it had.
         table = replace(table, schema=ddl(before.types), partition_by=before.partition_by)
@@ -117,11 +116,3 @@ def _crawl_folder(spark: SparkSession, root: str, database: str, name: str) -> F
 
 def _partitions(spark: SparkSession, table: Table, partition_by: tuple[str, ...]) -> set[str]:
     return catalog.partitions(spark, table.catalog_name) if partition_by else set()
-
-
-def _partition_columns(spark: SparkSession, folder: str) -> tuple[str, ...]:
-    """Follow one branch of ``column=value`` folders down to the files."""
-    entry = files.any_entry(spark, folder)
-    if entry is None or "=" not in entry:
-        return ()
-    return unquote(entry.partition("=")[0]), *_partition_columns(spark, files.join(folder, entry))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from rosterlake.functions.sql import literal, named
 from rosterlake.session import concurrently
 from rosterlake.sources import drive, files, landing, scratch
-from rosterlake.sources.feeds import MODIFIED_TIME, Feed
+from rosterlake.sources.feeds import FEEDS, MODIFIED_TIME, Feed
 from rosterlake.sources.frames import small_frame
 from rosterlake.sources.landing import LandingFile
 
@@ -46,19 +46,36 @@ def find_files(
     return drive.lay_out(selected, drive.read_records(spark, folder), target)
 
 
-def ingest(spark: SparkSession, waiting: Sequence[LandingFile], bronze: str) -> DataFrame:
-    """Load the files side by side, and report for each what was loaded or why it was skipped.
+def load_files(
+    spark: SparkSession, waiting: Sequence[LandingFile], bronze: str, infer_types: bool = False
+) -> list[Outcome]:
+    """Load the files side by side. A skipped file leaves an earlier table of its name alone.
 
-    Finding no file at all is an error, as it points to a wrong folder or missing access. A skipped
-    file leaves an earlier table of its name alone.
+    With ``infer_types``, files that go no further than bronze get typed columns, at the cost of a
+    second pass. The files of a feed always stay text, as inference would drop leading zeros.
+    """
+    now = datetime.now(UTC).replace(tzinfo=None)
+
+    def load(file: LandingFile) -> Outcome:
+        typed = infer_types and not any(feed.owns(file.table_name) for feed in FEEDS)
+        outcome = _load(spark, file, bronze, now, typed)
+        log.info("%s: %s, %d rows", outcome.table_name, outcome.status, outcome.row_count)
+        return outcome
+
+    return concurrently(spark, load, waiting)
+
+
+def ingest(
+    spark: SparkSession, waiting: Sequence[LandingFile], bronze: str, infer_types: bool = False
+) -> DataFrame:
+    """Run :func:`load_files`, and report for each file what was loaded or why it was skipped.
+
+    Finding no file at all is an error, as it points to a wrong folder or missing access.
     """
     if not waiting:
         raise FileNotFoundError("The landing folder holds no CSV file")
-    now = datetime.now(UTC).replace(tzinfo=None)
-    outcomes = concurrently(spark, lambda file: _load(spark, file, bronze, now), waiting)
+    outcomes = load_files(spark, waiting, bronze, infer_types)
     total = sum(outcome.row_count for outcome in outcomes)
-    for outcome in outcomes:
-        log.info("%s: %s, %d rows", outcome.table_name, outcome.status, outcome.row_count)
     return small_frame(
         spark,
         [(*outcome, total) for outcome in outcomes],
@@ -76,10 +93,12 @@ def table_path(bronze: str, table_name: str) -> str:
     return files.join(bronze, table_name if table_name[:1].isalnum() else f"table~{table_name}")
 
 
-def _load(spark: SparkSession, file: LandingFile, bronze: str, now: datetime) -> Outcome:
+def _load(
+    spark: SparkSession, file: LandingFile, bronze: str, now: datetime, typed: bool
+) -> Outcome:
     if file.skip_reason:
         return Outcome(file.file_id, file.table_name, file.skip_reason)
-    records = landing.read_csv(spark, file)
+    records = landing.read_csv(spark, file, typed)
     if records.isEmpty():
         return Outcome(file.file_id, file.table_name, NO_ROWS)
 

@@ -1,17 +1,26 @@
 """Keeping rejected staffing rows, and recovering those that can be repaired."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterlake.functions.dates import utc_clock
 from rosterlake.functions.sql import literal
-from rosterlake.operators.joins import broadcast_if_few
 from rosterlake.operators.multiset import missing_from
 from rosterlake.operators.validation import REASON, Rule
-from rosterlake.plans.staffing import DAY_KEY, INVALID_DATE, RULES, clean_staffing, rejected_rows
+from rosterlake.plans.staffing import (
+    DAY_KEY,
+    INVALID_DATE,
+    RULES,
+    clean_staffing,
+    day_keys,
+    rejected_rows,
+)
+from rosterlake.sources import catalog
 from rosterlake.sources.lake import Lake
+from rosterlake.sources.lookup import Lookup
 from rosterlake.sources.scratch import materialize
 
 # Other ways in which suppliers write a date, and how each becomes yyyyMMdd.
@@ -22,6 +31,13 @@ DATE_REPAIRS = {
 }
 
 
+class Replay(NamedTuple):
+    """All days that could be repaired, and those of them that silver lacked until now."""
+
+    repaired: DataFrame
+    added: DataFrame
+
+
 def quarantine_rejects(
     bronze: DataFrame, lake: Lake, rules: Sequence[Rule] = RULES, stream_batch: str | None = None
 ) -> None:
@@ -39,9 +55,8 @@ def quarantine_rejects(
     if table.is_stored(spark):
         schema = rejected.selectExpr("*", f"{batch} AS stream_batch").schema
         stored = spark.read.schema(schema).parquet(table.path)
-        if stream_batch is not None:
-            stored = stored.where(f"stream_batch = {batch}")
-        rejected = missing_from(rejected, stored)
+        comparable = _same_load_days(bronze) if stream_batch is None else f"stream_batch = {batch}"
+        rejected = missing_from(rejected, stored.where(comparable))
     table.append(
         rejected.selectExpr(
             "*", f"{utc_clock('current_timestamp()')} AS quarantined_at", f"{batch} AS stream_batch"
@@ -49,11 +64,11 @@ def quarantine_rejects(
     )
 
 
-def replay_quarantine(spark: SparkSession, lake: Lake, rules: Sequence[Rule] = RULES) -> DataFrame:
+def replay_quarantine(spark: SparkSession, lake: Lake, rules: Sequence[Rule] = RULES) -> Replay:
     """Add to silver the days whose rows were rejected only for the format of their date.
 
     A day that silver has is never replaced. The quarantine is left as it is, as the record of what
-    was delivered. Returns the days added.
+    was delivered.
     """
     held = lake.rejected.read(spark, extras=True).where(f"{REASON} = '{INVALID_DATE.name}'")
     workdate = F.col("workdate")
@@ -62,8 +77,15 @@ def replay_quarantine(spark: SparkSession, lake: Lake, rules: Sequence[Rule] = R
     repaired = held.drop(REASON, "quarantined_at", "stream_batch").withColumn("workdate", workdate)
 
     days = materialize(clean_staffing(repaired, rules))
-    keys = list(DAY_KEY)
-    known = lake.staffing.read(spark).join(broadcast_if_few(days.select(keys)), keys, "semi")
-    recovered = materialize(days.join(known, keys, "anti"))
-    lake.staffing.append(recovered)
-    return recovered
+    lookup = Lookup.of(day_keys(days))
+    known = lookup.hits(lake.staffing.read_months(spark, lookup.months))
+    added = materialize(days.join(known, list(DAY_KEY), "anti"))
+    lake.staffing.append(added)
+    catalog.refresh(spark, lake.staffing)
+    return Replay(days, added)
+
+
+def _same_load_days(bronze: DataFrame) -> str:
+    """A condition that spares a small delivery the comparison with years of older rejects."""
+    first, last = bronze.selectExpr("min(ingestion_date)", "max(ingestion_date)").first()
+    return f"ingestion_date BETWEEN {literal(first)} AND {literal(last)} OR ingestion_date IS NULL"

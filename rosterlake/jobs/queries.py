@@ -4,6 +4,8 @@ Each function takes a folder of input tables, runs a job into a temporary lake,
 the job stored there. That shows what a delivery would do without touching a real table.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from rosterlake.dashboard.frames import serving_rows
@@ -16,7 +18,9 @@ from rosterlake.jobs.drill import restart_drill
 from rosterlake.jobs.ingest import find_files, ingest
 from rosterlake.jobs.merge import UNCHANGED, Merge, merge_delivery
 from rosterlake.jobs.quarantine import replay_quarantine
+from rosterlake.jobs.update import apply_landing
 from rosterlake.jobs.workflow import run_workflow
+from rosterlake.operators.joins import broadcast_if_small
 from rosterlake.operators.multiset import union_all
 from rosterlake.operators.validation import REASON
 from rosterlake.plans.layers import Layers
@@ -26,6 +30,7 @@ from rosterlake.session import together
 from rosterlake.sources import catalog, drive, files, scratch
 from rosterlake.sources.feeds import AMENDMENTS, CITATIONS, STAFFING, read_feed
 from rosterlake.sources.lake import Lake
+from rosterlake.sources.lookup import MONTH
 from rosterlake.sources.tables import Table
 
 # An analyst's question that spans silver and gold: per kind of owner, how many facilities fell
@@ -210,14 +215,14 @@ def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: silver.write_staffing(spark, lake),
         lambda: silver.write_quarantine(spark, lake),
     )
-    return replay_quarantine(spark, lake).selectExpr(*DAY_KEY, "state", "mdscensus", *TOTALS)
+    return replay_quarantine(spark, lake).added.selectExpr(*DAY_KEY, "state", "mdscensus", *TOTALS)
 
 
 def silver_staffing_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored silver after the amendments were merged in, and what became of each day."""
     lake = Lake.temporary(spark, bronze=data_dir)
     silver.write_staffing(spark, lake)
-    changes = _merge_amendments(spark, lake).changes
+    changes = broadcast_if_small(_merge_amendments(spark, lake).changes)
     days = lake.staffing.read(spark).join(changes, list(DAY_KEY), "left")
     return days.selectExpr(*DAY_COLUMNS, f"coalesce(change_type, '{UNCHANGED}') AS change_type")
 
@@ -225,8 +230,7 @@ def silver_staffing_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def gold_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored fact after only the facility months with amendments were recomputed."""
     lake = Lake.temporary(spark, bronze=data_dir)
-    silver.write_staffing(spark, lake)
-    catalog.publish(lake.fact, monthly_fact(lake.staffing.read(spark)))
+    _store_days_and_months(spark, lake)
     touched = gold.refresh_fact(spark, lake, _merge_amendments(spark, lake).delivered)
     return (
         spark.table(lake.fact.catalog_name)
@@ -235,5 +239,18 @@ def gold_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def landing_incremental_update(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored fact after newly landed staffing files were added to a lake without a rebuild."""
+    lake = Lake.temporary(spark, partition_column=MONTH)
+    _store_days_and_months(spark, replace(lake, bronze=data_dir))
+    apply_landing(spark, data_dir, lake)
+    return spark.table(lake.fact.catalog_name).selectExpr(*FACT_COLUMNS)
+
+
+def _store_days_and_months(spark: SparkSession, lake: Lake) -> None:
+    silver.write_staffing(spark, lake)
+    catalog.publish(lake.fact, monthly_fact(lake.staffing.read(spark)))
+
+
 def _merge_amendments(spark: SparkSession, lake: Lake) -> Merge:
     return merge_delivery(spark, read_feed(spark, lake.bronze, AMENDMENTS, extras=True), lake)

@@ -4,8 +4,8 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rosterlake.analytics.events import staffing_before_surveys
 from rosterlake.analytics.facilities import PROFILE, staffed_providers
-from rosterlake.analytics.inspections import staffing_before_surveys
 from rosterlake.dashboard.frames import facility_months, occupancy
 from rosterlake.models.clusters import peer_groups
 from rosterlake.models.forecast import forecast_hours
@@ -17,7 +17,7 @@ from rosterlake.plans.layers import Layers
 
 def census_season_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean census per month, as reported and adjusted for which facilities reported."""
-    return season_effects(Layers(spark, data_dir).staffing)
+    return season_effects(Layers(spark, data_dir).census)
 
 
 def hprd_regression(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,6 +18,7 @@ _FEATURES = {
     "hprd": "least(greatest(hprd, 0d), 24d)",
     "contractor_pct": "least(greatest(contractor_hour_pct, 0d), 100d)",
 }
+_COEFFICIENT_BOUNDS = {"hprd": (-math.inf, 0.0), "contractor_pct": (0.0, math.inf)}
 
 
 def citation_risk(surveys: DataFrame, cutoff: date) -> DataFrame:
@@ -40,21 +41,19 @@ def _fit(past: DataFrame) -> str:
     can't turn the model around. With nothing to tell outcomes apart, the risk is the smoothed share
     of serious inspections, which is a half without any.
     """
-    seen = past.agg(
-        *named(
-            share="(count_if(label = 1) + 1) / (count(*) + 2)",
-            informative=f"{varies('label')} AND ({' OR '.join(map(varies, _FEATURES))})",
-        )
-    ).first()
-    if not seen.informative:
+    variation = {name: varies(name) for name in ("label", *_FEATURES)}
+    seen = past.agg(*named(share="(count_if(label = 1) + 1) / (count(*) + 2)", **variation)).first()
+    features = [name for name in _FEATURES if seen[name]]
+    if not (seen.label and features):
         return f"{seen.share}d"
 
+    lower, upper = zip(*(_COEFFICIENT_BOUNDS[name] for name in features))
     regression = LogisticRegression(
         regParam=1e-3,
-        lowerBoundsOnCoefficients=Matrices.dense(1, 2, [-math.inf, 0.0]),
-        upperBoundsOnCoefficients=Matrices.dense(1, 2, [0.0, math.inf]),
+        lowerBoundsOnCoefficients=Matrices.dense(1, len(features), lower),
+        upperBoundsOnCoefficients=Matrices.dense(1, len(features), upper),
     )
-    assembler = VectorAssembler(inputCols=list(_FEATURES), outputCol="features")
+    assembler = VectorAssembler(inputCols=features, outputCol="features")
     model = regression.fit(assembler.transform(past))
-    terms = (f"{weight}d * {name}" for weight, name in zip(model.coefficients.toArray(), _FEATURES))
+    terms = (f"{weight}d * {name}" for weight, name in zip(model.coefficients.toArray(), features))
     return f"1 / (1 + exp(-({model.intercept}d + {' + '.join(terms)})))"

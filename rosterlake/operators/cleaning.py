@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from rosterlake.functions.inference import common_type, type_rank
 from rosterlake.functions.sql import identifier
 from rosterlake.functions.text import unquoted
 
@@ -12,3 +13,11 @@ def strip_quotes(rows: DataFrame) -> DataFrame:
     return rows.selectExpr(
         *(f"{unquoted(name)} AS {name}" if kind == "string" else name for name, kind in columns)
     )
+
+
+def with_inferred_types(texts: DataFrame) -> DataFrame:
+    """Cast each text column to the narrowest type that holds all its values. Takes one pass."""
+    names = [identifier(name) for name in texts.columns]
+    ranks = texts.selectExpr(*(f"{type_rank(name)} AS {name}" for name in names))
+    kinds = ranks.selectExpr(*map(common_type, names)).first()
+    return texts.selectExpr(*(f"CAST({n} AS {kind}) AS {n}" for n, kind in zip(names, kinds)))

@@ -5,17 +5,28 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A key is a six-character facility number and a day or month, so this many take some 60 MB.
-MAX_BROADCAST_KEYS = 1_000_000
+from rosterlake.functions.sql import identifier
 
+MAX_BROADCAST_BYTES = 64 * 2**20
 
-def broadcast_if_few(keys: DataFrame) -> DataFrame:
-    """Count materialized keys, and mark them for broadcast only if there are few.
+_BYTES_PER_FIELD = 16
 
-    Looking a delivery's keys up in a stored table then leaves that table unshuffled. Spark can't
-    tell by itself, as a checkpoint has no size statistics. Many keys get an ordinary shuffle join.
-    """
-    return F.broadcast(keys) if keys.count() <= MAX_BROADCAST_KEYS else keys
+
+def size_in_memory(rows: DataFrame) -> str:
+    """An aggregate for about how many bytes the rows would take as a join's hash table."""
+    lengths = (
+        f"coalesce(octet_length(string({identifier(name)})), 0)"
+        for name, kind in rows.dtypes
+        if kind.startswith(("string", "array", "struct", "map"))
+    )
+    row = " + ".join([f"{_BYTES_PER_FIELD * len(rows.columns)}L", *lengths])
+    return f"coalesce(sum({row}), 0)"
+
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Measure the rows, and mark them for broadcast only if they fit. Others join by shuffle."""
+    (size,) = rows.selectExpr(size_in_memory(rows)).first()
+    return F.broadcast(rows) if size <= MAX_BROADCAST_BYTES else rows
 
 
 def as_of(

@@ -30,6 +30,12 @@ def first_failure(rules: Sequence[Rule]) -> str:
     return f"CASE {branches} END"
 
 
+def all_failures(rules: Sequence[Rule]) -> str:
+    """An array of the names of all rules that a row fails, in the rules' order."""
+    names = ", ".join(f"if({rule.fails}, {literal(rule.name)}, NULL)" for rule in rules)
+    return f"array_compact(array({names}))"
+
+
 def passing(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """The rows that pass every rule."""
     return rows.where(f"{first_failure(rules)} IS NULL")
@@ -59,3 +65,13 @@ def rule_report(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     lines = ", ".join(line(position, rule) for position, rule in enumerate(rules))
     report = rows.select(*named(**flags)).agg(*named(lines=f"array({lines})"))
     return report.selectExpr("inline(lines)")
+
+
+def failure_combinations(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """How many rows fail each set of rules, which shows the faults that come together."""
+    flags = {f"fails_{position}": rule.failed for position, rule in enumerate(rules)}
+    failed = all_failures([Rule(rule.name, flag) for rule, flag in zip(rules, flags)])
+    counts = rows.groupBy(*named(**flags)).agg(*named(row_count="count(*)"))
+    return counts.where(" OR ".join(flags)).selectExpr(
+        f"array_join({failed}, ' + ') AS failed_rules", f"size({failed}) AS rule_count", "row_count"
+    )

@@ -9,6 +9,8 @@ from rosterlake.operators.cleaning import strip_quotes
 
 # Severity codes run from A to L; from G on, residents were harmed or put in immediate danger.
 IS_SERIOUS = r"scope_severity_code RLIKE r'^[G-Lg-l]\z'"
+IS_STANDARD = "is_standard_deficiency IN ('Y', 'y')"
+IS_COMPLAINT = "is_complaint_deficiency IN ('Y', 'y')"
 
 
 def clean_citations(bronze: DataFrame) -> DataFrame:

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rosterlake.plans.citations import clean_citations
 from rosterlake.plans.monthly import monthly_fact
-from rosterlake.plans.providers import clean_providers
-from rosterlake.plans.staffing import rejected_rows, staffing_figures
+from rosterlake.plans.providers import clean_providers, provider_versions
+from rosterlake.plans.staffing import census_figures, rejected_rows, staffing_figures
 from rosterlake.sources import files
 from rosterlake.sources.feeds import CITATIONS, PROVIDERS, STAFFING, Feed, read_feed
 from rosterlake.sources.lake import Lake
@@ -36,6 +36,11 @@ class Layers:
         """One row per facility and day."""
         return self._stored_or(self._lake.staffing, lambda: staffing_figures(self.bronze(STAFFING)))
 
+    @cached_property
+    def census(self) -> DataFrame:
+        """The same days for reports that need no hours, which is cheaper to derive."""
+        return self._stored_or(self._lake.staffing, lambda: census_figures(self.bronze(STAFFING)))
+
     @cached_property
     def rejected(self) -> DataFrame:
         """The staffing rows that fail validation."""
@@ -47,6 +52,11 @@ class Layers:
         table = self._lake.providers
         return self._stored_or(table, lambda: clean_providers(self.bronze(PROVIDERS)))
 
+    @cached_property
+    def provider_history(self) -> DataFrame:
+        """One row per facility and version. Always derived, as the workflow doesn't refresh it."""
+        return provider_versions(self.bronze(PROVIDERS))
+
     @cached_property
     def citations(self) -> DataFrame:
         """One row per deficiency found."""

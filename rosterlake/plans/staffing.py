@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from rosterlake.functions import exact
-from rosterlake.functions.dates import compact_date
+from rosterlake.functions.dates import compact_date, year_month
 from rosterlake.functions.numbers import number
 from rosterlake.functions.sql import identifier
 from rosterlake.functions.text import CCN_WIDTH, is_blank, zero_padded
@@ -13,6 +13,7 @@ from rosterlake.operators.dedupe import keep_greatest
 from rosterlake.operators.validation import Rule, failing, passing
 from rosterlake.sources.feeds import HOURS, ROLES
 from rosterlake.sources.lake import DAILY_FIGURES
+from rosterlake.sources.lookup import MONTH
 
 DAY_KEY = ("ccn", "workdate")
 # What a facility reports for a day. Two rows that agree in these are the same version.
@@ -21,9 +22,11 @@ REPORTED = ("state", "mdscensus", *HOURS)
 WINNER_ORDER = ("ingestion_timestamp", *REPORTED)
 DAY_COLUMNS = (*DAY_KEY, "state", *DAILY_FIGURES)
 TOTALS = ("total_nurse_hours", "total_contract_hours", "nurse_hours_per_resident_day")
+DERIVED = (*TOTALS, MONTH)
 
 CCN = zero_padded("trim(provnum)")
 WORK_DATE = compact_date("workdate")
+WORK_MONTH = f"{year_month('workdate')} AS {MONTH}"
 
 MISSING_PROVIDER = Rule("MISSING_PROVIDER_NUM", is_blank("provnum"))
 INVALID_DATE = Rule("INVALID_WORK_DATE", f"{WORK_DATE} IS NULL")
@@ -53,23 +56,37 @@ def valid_rows(bronze: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     )
 
 
-def with_totals(days: DataFrame) -> DataFrame:
-    """Add the day's nurse hours, contract hours and hours per resident (0 without residents)."""
+def day_keys(days: DataFrame) -> DataFrame:
+    """What finds a day in a stored table: its facility and date, and its month."""
+    return days.selectExpr(*DAY_KEY, WORK_MONTH)
+
+
+def with_derived(days: DataFrame) -> DataFrame:
+    """Add nurse hours, contract hours, hours per resident (0 without residents) and the month."""
     return days.selectExpr(
         "*",
         f"{exact.add(*(f'hrs_{role}' for role in ROLES))} AS total_nurse_hours",
         f"{exact.add(*(f'hrs_{role}_ctr' for role in ROLES))} AS total_contract_hours",
     ).selectExpr(
-        "*", f"{exact.ratio('total_nurse_hours', 'mdscensus')} AS nurse_hours_per_resident_day"
+        "*",
+        f"{exact.ratio('total_nurse_hours', 'mdscensus')} AS nurse_hours_per_resident_day",
+        WORK_MONTH,
     )
 
 
 def clean_staffing(bronze: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     """The winning row of each facility day, with its totals and all its other bronze columns."""
-    return with_totals(keep_greatest(valid_rows(bronze, rules), DAY_KEY, WINNER_ORDER))
+    return with_derived(keep_greatest(valid_rows(bronze, rules), DAY_KEY, WINNER_ORDER))
 
 
 def staffing_figures(bronze: DataFrame) -> DataFrame:
     """Like :func:`clean_staffing`, without carrying names and lineage through the shuffle."""
     needed = bronze.selectExpr("provnum", "workdate", *WINNER_ORDER)
-    return clean_staffing(needed).selectExpr(*DAY_COLUMNS)
+    return clean_staffing(needed).selectExpr(*DAY_COLUMNS, MONTH)
+
+
+def census_figures(bronze: DataFrame) -> DataFrame:
+    """Just the state and census of each day's winner, for which no hours have to be read."""
+    order = WINNER_ORDER[: -len(HOURS)]
+    winners = keep_greatest(valid_rows(bronze).select(*DAY_KEY, *order), DAY_KEY, order)
+    return winners.drop("ingestion_timestamp")

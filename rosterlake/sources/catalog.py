@@ -69,9 +69,16 @@ def register(spark: SparkSession, table: Table, schema: StructType | None = None
             f" {f'PARTITIONED BY ({columns})' if columns else ''} LOCATION {literal(location)}"
             f" TBLPROPERTIES ('{STATUS_PROPERTY}' = '{ACTIVE}')"
         )
+    refresh(spark, table)
+
+
+def refresh(spark: SparkSession, table: Table) -> None:
+    """Let queries by name see the table's present partitions and files, if it is registered."""
+    if not spark.catalog.tableExists(table.catalog_name):
+        return
     if table.partition_by:
-        spark.sql(f"REPAIR TABLE {name} SYNC PARTITIONS")
-    spark.catalog.refreshTable(name)
+        spark.sql(f"REPAIR TABLE {table.catalog_name} SYNC PARTITIONS")
+    spark.catalog.refreshTable(table.catalog_name)
 
 
 def describe(spark: SparkSession, name: str) -> Entry | None:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from rosterlake.functions.csv_fields import field_value, raw_fields
 from rosterlake.functions.sql import literal
 from rosterlake.functions.text import is_blank
+from rosterlake.operators.joins import broadcast_if_small
 from rosterlake.operators.multiset import union_all
 from rosterlake.sources import files, landing
 from rosterlake.sources.feeds import Feed
@@ -60,10 +61,10 @@ def selected_files(listing: DataFrame, folder: str = INBOX, feed: Feed | None =
 
 
 def data_records(records: DataFrame, selected: DataFrame) -> DataFrame:
-    """The non-blank records of the loadable files, with their file's columns and raw ``fields``."""
+    """The non-blank records of loadable files, with their file's columns and raw ``fields``."""
     return (
         records.where(f"NOT {is_blank('record_text')}")
-        .join(selected.where("skip_reason IS NULL"), "file_id")
+        .join(broadcast_if_small(selected.where("skip_reason IS NULL")), "file_id")
         .selectExpr("*", f"{raw_fields('record_text')} AS fields")
     )
 
@@ -146,7 +147,7 @@ def _write_parts(loadable: Sequence[Row], records: DataFrame, folder: str) -> No
     )
     body = (
         records.where(f"NOT {is_blank('record_text')}")
-        .join(targets, "file_id")
+        .join(broadcast_if_small(targets.drop("header_line")), "file_id")
         .selectExpr("file", "first_part + pmod(hash(record_id), parts)", "record_id", "record_text")
     )
     lines = (

@@ -111,6 +111,7 @@ CITATIONS = Feed(
         "complaint_deficiency": "Complaint Deficiency",
     },
 )
+FEEDS = (STAFFING, PROVIDERS, CITATIONS)
 
 
 def read_feed(spark: SparkSession, bronze: str, feed: Feed, extras: bool = False) -> DataFrame:

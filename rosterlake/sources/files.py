@@ -1,6 +1,7 @@
 """Folder listings and small files, on whichever file system Spark is configured to reach."""
 
 from collections.abc import Iterator
+from urllib.parse import unquote
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -40,6 +41,14 @@ def any_entry(spark: SparkSession, folder: str) -> str | None:
     return next(_visible_names(spark, folder, folders_only=False), None)
 
 
+def partition_columns(spark: SparkSession, folder: str) -> tuple[str, ...]:
+    """The columns met on following one branch of ``column=value`` folders down to the files."""
+    entry = any_entry(spark, folder)
+    if entry is None or "=" not in entry:
+        return ()
+    return unquote(entry.partition("=")[0]), *partition_columns(spark, join(folder, entry))
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small file. Fails if it exists."""
     system, location = locate(spark, path)

@@ -1,14 +1,17 @@
 """Where the lake's layers lie, and the name, columns and layout of each table in them."""
 
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import SparkSession
 
 from rosterlake.sources import files, scratch
 from rosterlake.sources.feeds import HOURS, STAFFING
+from rosterlake.sources.lookup import MONTH
 from rosterlake.sources.tables import Table
 
+PARTITION_COLUMNS = ("state", MONTH)
+
 DAILY_FIGURES = (
     "mdscensus",
     *HOURS,
@@ -34,7 +37,7 @@ def _doubles(names: tuple[str, ...]) -> str:
     return ", ".join(f"{name} DOUBLE" for name in names)
 
 
-_STAFFING = f"ccn STRING, workdate DATE, state STRING, {_doubles(DAILY_FIGURES)}"
+_STAFFING = f"ccn STRING, workdate DATE, state STRING, {_doubles(DAILY_FIGURES)}, {MONTH} STRING"
 _REJECTED = (
     f"{STAFFING.schema}, quarantined_at TIMESTAMP_NTZ, stream_batch STRING,"
     " quarantine_reason STRING"
@@ -68,7 +71,12 @@ _LOAD_QUALITY = (
 
 @dataclass(frozen=True)
 class Lake:
-    """The folder of each layer. Databases are named ``<catalog_prefix>_<layer>``."""
+    """The folder of each layer. Databases are named ``<catalog_prefix>_<layer>``.
+
+    ``partition_column`` lays out daily staffing and the monthly fact. ``state`` suits a lake that
+    is rebuilt whole. One that takes many small deliveries is better off with ``year_month``: a
+    delivery touches every state, but only a few months.
+    """
 
     bronze: str
     silver: str
@@ -76,6 +84,11 @@ class Lake:
     gold: str
     runs: str
     catalog_prefix: str = "staffing"
+    partition_column: str = "state"
+
+    def __post_init__(self) -> None:
+        if self.partition_column not in PARTITION_COLUMNS:
+            raise ValueError(f"The partition column must be one of {PARTITION_COLUMNS}")
 
     @classmethod
     def at(cls, root: str, **overrides: str) -> "Lake":
@@ -89,6 +102,11 @@ class Lake:
         prefix = f"trial_{uuid.uuid4().hex[:12]}"
         return cls.at(scratch.new_folder(spark), catalog_prefix=prefix, **overrides)
 
+    def as_stored(self, spark: SparkSession) -> "Lake":
+        """The lake with the partition column that its silver table already has, if any."""
+        stored = files.partition_columns(spark, self.staffing.path)
+        return replace(self, partition_column=stored[0]) if stored else self
+
     def database(self, layer: str) -> str:
         """The catalog database of a layer."""
         return f"{self.catalog_prefix}_{layer}"
@@ -102,8 +120,8 @@ class Lake:
     @property
     def staffing(self) -> Table:
         """One clean row per facility and day."""
-        name = "silver_daily_nurse_staffing"
-        return self._table("silver", name, _STAFFING, ("state",), ("ccn", "workdate"))
+        name, order = "silver_daily_nurse_staffing", (*PARTITION_COLUMNS, "ccn", "workdate")
+        return self._table("silver", name, _STAFFING, (self.partition_column,), order)
 
     @property
     def providers(self) -> Table:
@@ -129,8 +147,8 @@ class Lake:
     @property
     def fact(self) -> Table:
         """Staffing per facility, state and month."""
-        name = "fact_gold_monthly_staffing"
-        return self._table("gold", name, _FACT, ("state",), ("ccn", "year_month"))
+        name, order = "fact_gold_monthly_staffing", (*PARTITION_COLUMNS, "ccn")
+        return self._table("gold", name, _FACT, (self.partition_column,), order)
 
     @property
     def dimension(self) -> Table:
@@ -140,7 +158,7 @@ class Lake:
     @property
     def alerts(self) -> Table:
         """Days with residents but no registered nurse."""
-        return self._table("gold", "no_rn_alerts", _ALERTS, ("year_month",))
+        return self._table("gold", "no_rn_alerts", _ALERTS, (MONTH,))
 
     @property
     def load_quality(self) -> Table:

@@ -1,5 +1,6 @@
 """CSV files that wait to be loaded: naming them, deciding which to skip, and reading them."""
 
+import csv
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -7,7 +8,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
-from rosterlake.functions.sql import identifier
+from rosterlake.operators.cleaning import with_inferred_types
 from rosterlake.session import concurrently
 from rosterlake.sources import files
 from rosterlake.sources.feeds import LINEAGE, MODIFIED_TIME, unique_names
@@ -16,6 +17,9 @@ from rosterlake.sources.frames import small_frame
 NAME_COLLISION = "NAME_COLLISION"
 NO_COLUMNS = "NO_COLUMNS"
 
+# A header spans more than one line only if its quoted names hold line breaks.
+_HEADER_LINES = 1000
+
 _TABLE_NAME = (
     r"regexp_replace(regexp_replace(file_name, r'[^A-Za-z0-9._-]', '_'), r'(?i)\.csv\z', '')"
 )
@@ -78,27 +82,36 @@ def list_folder(spark: SparkSession, folder: str) -> list[LandingFile]:
     return [LandingFile(**row.asDict()) for row in sorted(classify(listing).collect())]
 
 
-def read_csv(spark: SparkSession, file: LandingFile) -> DataFrame:
-    """A file's data records as text, under its own headers.
+def read_csv(spark: SparkSession, file: LandingFile, typed: bool = False) -> DataFrame:
+    """A file's data records under its own headers.
 
-    No types are inferred, which saves a pass over the file and keeps leading zeros. Empty fields
-    are null, short records are filled with nulls and extra fields are dropped.
+    Unless ``typed``, values stay text, which saves a pass over the file and keeps leading zeros.
+    Empty fields are null, short records are filled with nulls and extra fields are dropped.
     """
     fields = read_fields(spark.read.option("recursiveFileLookup", True), [file])
-    names = unique_names(file.header, taken=[*LINEAGE, MODIFIED_TIME])
-    return fields.selectExpr(*(f"_c{i} AS {identifier(name)}" for i, name in enumerate(names)))
+    if typed:
+        fields = with_inferred_types(fields)
+    return fields.toDF(*unique_names(file.header, taken=[*LINEAGE, MODIFIED_TIME]))
 
 
 def read_fields(reader: DataFrameReader, alike: Sequence[LandingFile]) -> DataFrame:
     """The data records of files with the same header, in columns ``_c0``, ``_c1`` and so on."""
-    schema = ", ".join(f"_c{i} STRING" for i in range(len(alike[0].header)))
-    return _dialect(reader.schema(schema), any(file.multi_line for file in alike)).csv(
-        [_without_globs(file.path) for file in alike], header=True
+    width = len(alike[0].header)
+    # Spark takes a line of spaces in a multi-line file for a record. With two or more columns it is
+    # a short one, whose text then shows in `_ragged`.
+    names = [f"_c{position}" for position in range(max(width, 2))]
+    records = reader.csv(
+        [_without_globs(file.path) for file in alike],
+        schema=", ".join(f"{name} STRING" for name in [*names, "_ragged"]),
+        header=True,
+        escape='"',
+        encoding="UTF-8",
+        multiLine=any(file.multi_line for file in alike),
+        mode="PERMISSIVE",
+        columnNameOfCorruptRecord="_ragged",
     )
-
-
-def _dialect(reader: DataFrameReader, multi_line: bool) -> DataFrameReader:
-    return reader.options(escape='"', multiLine=multi_line, mode="PERMISSIVE", encoding="UTF-8")
+    is_blank_line = r"trim(_c0) = '' AND btrim(_ragged, ' \r\n') = ''"
+    return records.where(f"({is_blank_line}) IS NOT TRUE").drop("_ragged", *names[width:])
 
 
 def _without_globs(path: str) -> str:
@@ -106,9 +119,10 @@ def _without_globs(path: str) -> str:
 
 
 def _read_header(spark: SparkSession, path: str) -> list[str | None]:
-    first = _dialect(spark.read, multi_line=True).csv(_without_globs(path)).first()
-    is_blank = not first or (len(first) == 1 and not (first[0] or "").strip(" "))
-    return [] if is_blank else list(first)
+    lines = spark.read.text(_without_globs(path)).take(_HEADER_LINES)
+    names = next(filter(None, csv.reader(f"{line.value}\n" for line in lines)), [])
+    is_blank = len(names) == 1 and not names[0].strip(" ")
+    return [] if is_blank else [name or None for name in names]
 
 
 def _has_quoted_line_break(spark: SparkSession, path: str) -> bool:

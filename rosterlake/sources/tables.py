@@ -1,15 +1,19 @@
 """Parquet tables: reading, writing with a sound file layout, and replacing rows by key."""
 
-from collections.abc import Sequence
+import secrets
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
-from rosterlake.functions.sql import identifier, literal, named
-from rosterlake.operators.joins import broadcast_if_few
+from rosterlake.functions.sql import identifier, is_one_of, literal, named
+from rosterlake.session import concurrently
 from rosterlake.sources import files
 from rosterlake.sources.frames import empty_frame
+from rosterlake.sources.lookup import MONTH, Lookup
+
+TARGET_FILE_BYTES = 64 * 2**20
 
 
 @dataclass(frozen=True)
@@ -17,7 +21,8 @@ class Table:
     """A Parquet folder ``root/name`` and the name it has once registered.
 
     ``schema`` lists the columns that are always there; stored files may have more. Partition
-    columns are text. Files are ordered by ``cluster_by``, which should be close to unique.
+    columns are text. Files are ordered by ``cluster_by``, which should be close to unique. A table
+    takes one writer at a time.
     """
 
     root: str
@@ -43,93 +48,134 @@ class Table:
 
     def read(self, spark: SparkSession, extras: bool = False) -> DataFrame:
         """The stored rows; none if nothing was written. ``extras`` adds undeclared columns."""
-        if not self.is_stored(spark):
-            return empty_frame(spark, self.schema)
-        if not extras:
-            return spark.read.schema(self.schema).parquet(self.path)
-        stored = spark.read.parquet(self.path, mergeSchema=True)
-        schema = with_text_partitions(stored.schema, self.partition_by)
-        return stored if schema == stored.schema else spark.read.schema(schema).parquet(self.path)
+        return self._scan(spark, [self.path] if self.is_stored(spark) else [], extras)
+
+    def read_months(
+        self, spark: SparkSession, months: Collection[str], extras: bool = False
+    ) -> DataFrame:
+        """The stored rows of some months. Partitions of other months are not even listed."""
+        if self.partition_by != (MONTH,):
+            return self.read(spark, extras).where(is_one_of(MONTH, months))
+        stored = set(files.entries(spark, self.path))
+        folders = sorted(stored.intersection(f"{MONTH}={month}" for month in months))
+        return self._scan(spark, [files.join(self.path, name) for name in folders], extras)
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table."""
-        self._writer(self._laid_out(rows), "overwrite").parquet(self.path)
+        self._writer(self._spread(rows), "static").parquet(self.path, "overwrite")
 
     def append(self, rows: DataFrame) -> None:
         """Add rows and leave the stored files alone."""
-        self._writer(self._laid_out(rows), "append").parquet(self.path)
+        self.check_layout(rows.sparkSession)
+        # A job that is killed leaves its finished files under the number of its attempt, and the
+        # next job with that number would publish them along with its own.
+        attempt = {"mapreduce.job.application.attempt.id": 1 + secrets.randbits(30)}
+        self._writer(self._spread(rows), "static").options(**attempt).parquet(self.path, "append")
+
+    def replace_rows(self, outdated: Lookup, rows: DataFrame) -> None:
+        """Remove the stored rows that ``outdated`` finds, and add ``rows``.
+
+        Only partitions that lose a row are rewritten, and Spark swaps them in when the new files
+        are complete; all others just get new files. The table must have one partition column.
+        ``rows`` is read more than once and must not read this table, so materialize it first.
+        """
+        spark, (column,) = rows.sparkSession, self.partition_by
+        self.check_layout(spark)
+        if column == MONTH:
+            stored = self.read_months(spark, outdated.months, extras=True)
+        else:
+            stored = self.read(spark, extras=True)
+        losing, gaining = concurrently(spark, self._partitions_of, [outdated.hits(stored), rows])
+
+        if gaining - losing:
+            self.append(rows.where(is_one_of(column, gaining - losing)))
+        if not losing:
+            return
+        kept = outdated.misses(stored.where(is_one_of(column, losing)))
+        emptied = losing - gaining
+        if emptied:
+            emptied -= self._partitions_of(kept.where(is_one_of(column, emptied)))
+        added = rows.where(is_one_of(column, losing))
+        if outdated.is_broadcast:
+            # The kept rows go from scan to writer without a shuffle.
+            content = kept.unionByName(self._spread(added), allowMissingColumns=True)
+        else:
+            content = self._spread(kept.unionByName(added, allowMissingColumns=True))
+        self._writer(content, "dynamic").parquet(self.path, "overwrite")
+        self._truncate(spark, emptied)
 
-    def replace_rows(self, keys: DataFrame, rows: DataFrame) -> None:
-        """Remove the stored rows that match ``keys`` and add ``rows``. Safe to repeat.
+    def compact(self, spark: SparkSession, spare_files: int = 16) -> list[str | None]:
+        """Rewrite the partitions that many appends have left in small files, and name them.
 
-        Only partitions that lose or gain a row are rewritten, and Spark swaps them in when the new
-        files are complete. Both arguments are read more than once and must not read this table, so
-        materialize them first. ``keys`` has no repeats.
+        A partition is left alone unless it has ``spare_files`` more than twice the files it needs.
         """
-        spark = rows.sparkSession
+        (column,) = self.partition_by
         if not self.is_stored(spark):
-            self.overwrite(rows)
-            return
+            return []
+        self.check_layout(spark)
         stored = self.read(spark, extras=True)
-        lookup = broadcast_if_few(keys)
-        affected = self._affected_partitions(stored, lookup, rows)
-        if not affected:
-            return
+        surplus = f"count(*) - 2 * sum(file_size) / {TARGET_FILE_BYTES}"
+        scattered = self._partitions_of(
+            stored.select(column, "_metadata.file_path", "_metadata.file_size")
+            .distinct()
+            .groupBy(column)
+            .agg(*named(surplus=surplus))
+            .where(f"surplus > {spare_files}")
+        )
+        if scattered:
+            rows = self._spread(stored.where(is_one_of(column, scattered)))
+            self._writer(rows, "dynamic").parquet(self.path, "overwrite")
+        return sorted(scattered, key=lambda value: value or "")
+
+    def check_layout(self, spark: SparkSession) -> None:
+        """Refuse a folder that is partitioned differently; adding to it would ruin the table."""
+        found = files.partition_columns(spark, self.path)
+        if found != self.partition_by and self.is_stored(spark):
+            raise ValueError(f"{self.path} is partitioned by {found}, not by {self.partition_by}")
+
+    def _scan(self, spark: SparkSession, folders: Sequence[str], extras: bool) -> DataFrame:
+        if not folders:
+            return empty_frame(spark, self.schema)
+        schema = self.schema
+        if extras:
+            stored = spark.read.option("basePath", self.path).parquet(*folders, mergeSchema=True)
+            schema = _with_text_partitions(stored.schema, self.partition_by)
+            if schema == stored.schema:
+                return stored
+        return spark.read.option("basePath", self.path).schema(schema).parquet(*folders)
 
-        kept = stored.where(self._in_partitions(list(affected))).join(lookup, keys.columns, "anti")
-        if lookup is not keys:
-            # The kept rows go from scan to writer without a shuffle and stay in their order.
-            content = kept.unionByName(self._laid_out(rows), allowMissingColumns=True)
-        else:
-            content = self._laid_out(kept.unionByName(rows, allowMissingColumns=True))
-        self._writer(content, "overwrite", overwrite_mode="dynamic").parquet(self.path)
-        self._truncate(spark, [values for values, remaining in affected.items() if not remaining])
+    @property
+    def _file_order(self) -> list[str]:
+        return list(dict.fromkeys([*self.partition_by, *self.cluster_by]))
 
-    def _laid_out(self, rows: DataFrame) -> DataFrame:
+    def _spread(self, rows: DataFrame) -> DataFrame:
         """Give each partition few, evenly sized files, while a large one still gets many tasks."""
-        if not self.cluster_by:
-            return rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
-        order = (*self.partition_by, *self.cluster_by)
-        return rows.repartitionByRange(*order).sortWithinPartitions(*order)
-
-    def _writer(
-        self, rows: DataFrame, mode: str, overwrite_mode: str = "static"
-    ) -> DataFrameWriter:
-        writer = rows.write.mode(mode).partitionBy(*self.partition_by)
+        if self.cluster_by:
+            return rows.repartitionByRange(*self._file_order)
+        return rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
+
+    def _writer(self, rows: DataFrame, overwrite_mode: str) -> DataFrameWriter:
+        if self.cluster_by:
+            rows = rows.sortWithinPartitions(*self._file_order)
+        writer = rows.write.partitionBy(*self.partition_by)
         return writer.options(compression="snappy", partitionOverwriteMode=overwrite_mode)
 
-    def _affected_partitions(
-        self, stored: DataFrame, keys: DataFrame, rows: DataFrame
-    ) -> dict[tuple, bool]:
-        """The partitions that lose or gain rows, and whether each has any rows afterwards."""
-        marked = stored.join(keys.selectExpr("*", "true AS _hit"), keys.columns, "left")
-        old = marked.selectExpr(*self.partition_by, "_hit AS changed", "_hit IS NULL AS remains")
-        new = rows.selectExpr(*self.partition_by, "true AS changed", "true AS remains")
-        partitions = (
-            old.union(new)
-            .groupBy(*self.partition_by)
-            .agg(*named(changed="bool_or(changed)", remains="bool_or(remains)"))
-            .where("changed")
-        )
-        return {row[: len(self.partition_by)]: row.remains for row in partitions.collect()}
-
-    def _in_partitions(self, partitions: Sequence[tuple]) -> str:
-        listed = ", ".join(f"array({', '.join(map(literal, values))})" for values in partitions)
-        return f"array({', '.join(self.partition_by)}) IN ({listed})"
+    def _partitions_of(self, rows: DataFrame) -> set[str | None]:
+        return {value for (value,) in rows.select(*self.partition_by).distinct().collect()}
 
-    def _truncate(self, spark: SparkSession, partitions: Sequence[tuple]) -> None:
+    def _truncate(self, spark: SparkSession, partitions: Collection[str | None]) -> None:
         """Overwrite partitions with no rows; a dynamic overwrite would leave them as they were."""
-        for values in partitions:
-            spec = ", ".join(f"{k} = {literal(v)}" for k, v in zip(self.partition_by, values))
-            spec = spec.replace("{", "{{").replace("}", "}}")
+        (column,) = self.partition_by
+        for value in partitions:
+            spec = f"{column} = {literal(value)}".replace("{", "{{").replace("}", "}}")
             spark.sql(
                 f"INSERT OVERWRITE {{target}} PARTITION ({spec}) SELECT * FROM {{nothing}}",
                 target=self.read(spark),
-                nothing=empty_frame(spark, self.schema).drop(*self.partition_by),
+                nothing=empty_frame(spark, self.schema).drop(column),
             )
 
 
-def with_text_partitions(schema: StructType, partition_by: Sequence[str]) -> StructType:
+def _with_text_partitions(schema: StructType, partition_by: Sequence[str]) -> StructType:
     """Undo Spark's guess at partition types, which would read the state ``01`` as the number 1."""
     data = [field for field in schema if field.name not in partition_by]
     return StructType(data + [StructField(name, StringType()) for name in partition_by])

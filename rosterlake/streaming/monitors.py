@@ -3,45 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from rosterlake.functions import exact
-from rosterlake.functions.dates import year_month
-from rosterlake.functions.sql import named
-from rosterlake.operators.validation import first_failure
-from rosterlake.plans.staffing import (
-    DAY_KEY,
-    INVALID_CENSUS,
-    INVALID_DATE,
-    MISSING_PROVIDER,
-    RULES,
-    WORK_DATE,
-    staffing_figures,
-)
+from rosterlake.audits.loads import load_quality
+from rosterlake.plans.staffing import DAY_KEY, day_keys, staffing_figures
 from rosterlake.sources.lake import Lake
+from rosterlake.sources.lookup import MONTH, Lookup
 from rosterlake.sources.scratch import materialize
 
 
-def load_quality(bronze: DataFrame) -> DataFrame:
-    """Per load day, the rows rejected for each reason and how late the valid ones came."""
-    rows = bronze.selectExpr(
-        "date(ingestion_timestamp) AS load_date",
-        f"{first_failure(RULES)} AS reason",
-        f"datediff(date(ingestion_timestamp), {WORK_DATE}) AS delay",
-    )
-    return rows.groupBy("load_date").agg(
-        *named(
-            row_count="count(*)",
-            missing_provider_rows=f"count_if(reason = '{MISSING_PROVIDER.name}')",
-            invalid_date_rows=f"count_if(reason = '{INVALID_DATE.name}')",
-            invalid_census_rows=f"count_if(reason = '{INVALID_CENSUS.name}')",
-            rejected_pct=exact.percent("count(reason)", "count(*)"),
-            avg_delay_days="avg(if(reason IS NULL, delay, NULL))",
-            max_delay_days="max(if(reason IS NULL, delay, NULL))",
-        )
-    )
-
-
 def monitor_quality(stream: DataFrame, lake: Lake) -> DataStreamWriter:
-    """Store :func:`load_quality` after each batch. Its state is one row per day."""
+    """Store each load day's rejects and delays after every batch. The state is one row per day."""
     figures = load_quality(stream).writeStream.outputMode("complete")
     return figures.foreachBatch(lambda days, _: lake.load_quality.overwrite(days))
 
@@ -58,17 +28,14 @@ def alert_on_missing_rn(stream: DataFrame, lake: Lake) -> DataStreamWriter:
         days = materialize(days)
         names = lake.providers.read(days.sparkSession).select("ccn", "provider_name")
         opened = days.where("no_rn").join(names, "ccn", "left")
-        alerts = opened.selectExpr(
-            *DAY_KEY,
-            "state",
-            "provider_name",
-            "mdscensus",
-            "total_nurse_hours",
-            f"{year_month('workdate')} AS year_month",
-        )
-        lake.alerts.replace_rows(days.select(*DAY_KEY), materialize(alerts))
+        lake.alerts.replace_rows(Lookup.of(day_keys(days)), materialize(opened.drop("no_rn")))
 
     winners = staffing_figures(stream).selectExpr(
-        *DAY_KEY, "state", "mdscensus", "total_nurse_hours", "mdscensus > 0 AND hrs_rn <= 0 no_rn"
+        *DAY_KEY,
+        MONTH,
+        "state",
+        "mdscensus",
+        "total_nurse_hours",
+        "mdscensus > 0 AND hrs_rn <= 0 AS no_rn",
     )
     return winners.writeStream.outputMode("update").foreachBatch(apply)

@@ -12,6 +12,7 @@ from rosterlake.plans.staffing import DAY_COLUMNS
 from rosterlake.sources import drive
 from rosterlake.sources.feeds import AMENDMENTS, LINEAGE, STAFFING
 from rosterlake.sources.lake import Lake
+from rosterlake.sources.lookup import MONTH
 from rosterlake.streaming.bronze import load_records
 from rosterlake.streaming.monitors import alert_on_missing_rn, monitor_quality
 from rosterlake.streaming.runner import backfill
@@ -29,14 +30,14 @@ def stream_landing_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_silver_staffing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver staffing, merged together batch by batch."""
-    lake = Lake.temporary(spark)
+    lake = Lake.temporary(spark, partition_column=MONTH)
     backfill(Layers(spark, data_dir).bronze(STAFFING), lambda stream: maintain_silver(stream, lake))
     return lake.staffing.read(spark).selectExpr(*DAY_COLUMNS)
 
 
 def stream_gold_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly fact, kept current while deliveries and their amendments stream in."""
-    lake, layers = Lake.temporary(spark), Layers(spark, data_dir)
+    lake, layers = Lake.temporary(spark, partition_column=MONTH), Layers(spark, data_dir)
     deliveries = layers.bronze(STAFFING).union(layers.bronze(AMENDMENTS))
     backfill(deliveries, lambda stream: maintain_gold(stream, lake))
     return lake.fact.read(spark).selectExpr(*FACT_COLUMNS)

@@ -6,8 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from rosterlake.session import defaulting_to
 from rosterlake.sources import files, scratch
 
+# Days never close, so state grows with the data. RocksDB keeps it on disk rather than on the heap,
+# and with a changelog each batch uploads only the state that it changed.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 def watch(
     spark: SparkSession, folder: str, schema: str | StructType, max_files: int | None = None
@@ -21,10 +32,13 @@ def watch(
     return reader.parquet(folder)
 
 
-def run_stream(writer: DataStreamWriter, checkpoint: str, interval: str | None = None) -> None:
+def run_stream(
+    spark: SparkSession, writer: DataStreamWriter, checkpoint: str, interval: str | None = None
+) -> None:
     """Continue from the checkpoint, and stop once caught up unless an ``interval`` is given."""
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    query = writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+    with defaulting_to(spark, _STATE_ON_DISK):
+        query = writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
     try:
         query.awaitTermination()
     finally:
@@ -49,4 +63,4 @@ def backfill(
     writer = job(watch(spark, arrived, history.schema))
     for name in files.entries(spark, waiting):
         files.move(spark, files.join(waiting, name), files.join(arrived, name))
-        run_stream(writer, files.join(work, "checkpoint"))
+        run_stream(spark, writer, files.join(work, "checkpoint"))

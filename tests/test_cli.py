@@ -83,3 +83,21 @@ def test_report_parameters(command, awkward_dir):
     assert command("report", "nurse_hours_forecast", awkward_dir, "--param", "start=2024-02-01")
     with pytest.raises(SystemExit, match="takes state"):
         command("report", "dash_providers", awkward_dir, "--param", "county=x")
+
+
+def test_a_lake_by_month_keeps_its_layout(command, landing, tmp_path):
+    command("run", "--landing", landing, "--partition-column", "year_month")
+    (tmp_path / "may").mkdir()
+    (tmp_path / "may" / "PBJ_Daily_Nurse_Staffing_May.csv").write_text(
+        "PROVNUM,STATE,WorkDate,MDScensus,Hrs_RN\n15009,QV,20240501,10,7\n"
+    )
+    assert command("update", tmp_path / "may") == [{"change_type": "INSERTED", "count": 1}]
+    assert {line["compacted_partitions"] for line in command("compact")} == {0}
+    fact = tmp_path / "lake" / "gold" / "fact_gold_monthly_staffing"
+    assert {path.name for path in fact.glob("*=*")} == {"year_month=2024-04", "year_month=2024-05"}
+    assert command("report", "dash_kpis", tmp_path / "lake")[0]["total_nurse_hours"] == 37
+
+
+def test_the_list_of_reports(capsys):
+    main(["list"])
+    assert "low_staffing_streaks [target_hprd=3.0] [min_days=3]\n    Runs" in capsys.readouterr().out

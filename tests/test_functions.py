@@ -14,7 +14,7 @@ import pytest
 
 from rosterlake.functions import dates, exact, numbers, statistics, text
 from rosterlake.functions.csv_fields import field_value, raw_fields
-from rosterlake.functions.sql import identifier, literal
+from rosterlake.functions.sql import identifier, is_one_of, literal
 from tests.builders import columns
 
 
@@ -82,6 +82,11 @@ def test_literals_survive_parsing(spark, value):
     assert evaluate(spark, literal(value), v=[1]) == [value]
 
 
+def test_membership_knows_null_and_nothing(spark):
+    check(spark, is_one_of("v", ["O'K", None]), {"O'K": True, None: True, "o'k": False})
+    check(spark, is_one_of("v", []), {"a": False, None: False})
+
+
 def test_identifiers_survive_parsing(spark):
     assert evaluate(spark, identifier("a`. b"), **{"a`. b": [1]}) == [1]
 

@@ -17,12 +17,12 @@ from tests.builders import drive_export, tally, write_inputs
 def load(spark, lake, tmp_path):
     """Put files into a plain landing folder, ingest it, and give each table's status and rows."""
 
-    def run(contents: dict[str, str]) -> dict[str, tuple[str, int]]:
+    def run(contents: dict[str, str], **options) -> dict[str, tuple[str, int]]:
         for name, text in contents.items():
             path = tmp_path / "landing" / name
             path.parent.mkdir(parents=True, exist_ok=True)
             path.write_bytes(text.encode())
-        report = ingest(spark, find_files(spark, str(tmp_path / "landing")), lake.bronze)
+        report = ingest(spark, find_files(spark, str(tmp_path / "landing")), lake.bronze, **options)
         return {row.table_name: (row.status, row.row_count) for row in report.collect()}
 
     return run
@@ -83,6 +83,18 @@ def test_a_new_version_replaces_the_table_but_an_empty_one_does_not(spark, load,
     assert tally(spark.read.parquet(table_path(lake.bronze, "t")), "a") == {"new": 1}
 
 
+def test_types_are_inferred_on_request_but_never_for_a_feed(spark, load, lake):
+    text = "provnum,Count Date,Share,provnum\n007,2024-01-02,1,a\n8,,1.5\n"
+    load({"beds.csv": text, "PBJ_Daily_Nurse_Staffing.csv": text}, infer_types=True)
+    assert spark.read.parquet(table_path(lake.bronze, "beds")).dtypes[:4] == [
+        ("provnum", "int"),
+        ("Count Date", "date"),
+        ("Share", "double"),
+        ("provnum_4", "string"),
+    ]
+    assert set(tally(read_feed(spark, lake.bronze, STAFFING), "provnum")) == {"007", "8"}
+
+
 def test_an_empty_folder_is_an_error(load):
     with pytest.raises(FileNotFoundError):
         load({"notes.txt": "x"})

@@ -1,19 +1,23 @@
 """Merging deliveries into silver, and refreshing the months they touch."""
 
+from dataclasses import replace
 from datetime import datetime
 from pathlib import Path
 
 import pytest
 
+from rosterlake.jobs import update
 from rosterlake.jobs.gold import refresh_fact
 from rosterlake.jobs.merge import merge_delivery
+from rosterlake.jobs.workflow import run_workflow
 from rosterlake.operators import joins
 from rosterlake.plans.monthly import monthly_fact
 from rosterlake.plans.staffing import clean_staffing
 from rosterlake.sources import catalog
 from rosterlake.sources.feeds import AMENDMENTS, STAFFING, read_feed
+from rosterlake.sources.lake import PARTITION_COLUMNS
 from rosterlake.sources.tables import Table
-from tests.builders import day, frame, tally
+from tests.builders import day, frame, tally, write_table
 
 OLD, NEW, NEWEST = (datetime(2024, month, 15) for month in (4, 6, 7))
 
@@ -33,13 +37,21 @@ def merge(spark, lake):
     return lambda *rows: merge_delivery(spark, frame(spark, "staffing_raw", rows), lake)
 
 
+def stop(*_):
+    raise ConnectionError("made-up outage")
+
+
 def data_files(table: Table, state: str) -> set[Path]:
     return set(Path(table.path, f"state={state}").rglob("*.parquet"))
 
 
-@pytest.mark.parametrize("broadcast_limit", [0, joins.MAX_BROADCAST_KEYS])
-def test_merging_twice_equals_a_rebuild(spark, lake, awkward_dir, monkeypatch, broadcast_limit):
-    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", broadcast_limit)
+@pytest.mark.parametrize("layout", PARTITION_COLUMNS)
+@pytest.mark.parametrize("broadcast_limit", [0, joins.MAX_BROADCAST_BYTES])
+def test_merging_twice_equals_a_rebuild(
+    spark, lake, awkward_dir, monkeypatch, broadcast_limit, layout
+):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", broadcast_limit)
+    lake = replace(lake, partition_column=layout)
     first, second = (read_feed(spark, awkward_dir, feed) for feed in (STAFFING, AMENDMENTS))
     rebuilt = clean_staffing(first.union(second))
     lake.staffing.overwrite(clean_staffing(first))
@@ -73,10 +85,7 @@ def test_a_confirmed_day_outranks_an_older_correction(spark, lake, store, merge)
     assert tally(lake.staffing.read(spark), "mdscensus") == {10: 1}
 
 
-def test_a_merge_that_stopped_between_partitions_is_finished(spark, lake, store, merge, monkeypatch):
-    def stop(*_):
-        raise ConnectionError("made-up outage")
-
+def test_a_merge_stopped_between_partitions_is_finished(spark, lake, store, merge, monkeypatch):
     store(day(state="XA"))
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
         patch.setattr(Table, "_truncate", stop)
@@ -107,3 +116,47 @@ def test_a_new_supplier_column_is_kept(spark, lake, store):
     delivery = frame(spark, "staffing_raw", [day()]).selectExpr("*", "'7' AS batch_no")
     merge_delivery(spark, delivery, lake)
     assert tally(lake.staffing.read(spark, extras=True), "batch_no") == {"7": 1, None: 2}
+
+
+def test_a_merge_by_month_never_opens_other_months(spark, lake):
+    lake = replace(lake, partition_column="year_month")
+    history = frame(spark, "staffing_raw", [day(), day(workdate="20230101")])
+    update.apply_delivery(spark, history, lake)
+    for table in (lake.staffing, lake.fact):
+        (old,) = Path(table.path, "year_month=2023-01").glob("*.parquet")
+        old.write_text("damaged on purpose, so that reading it would fail")
+
+    update.apply_delivery(spark, frame(spark, "staffing_raw", [day(NEW, state="XA")]), lake)
+    april = spark.table(lake.fact.catalog_name).where("year_month = '2024-04'")
+    assert tally(april, "state") == {"XA": 1}
+
+
+def test_a_merge_shows_new_partitions_by_name(spark, lake, store, merge):
+    store(day())
+    catalog.register(spark, lake.staffing)
+    merge(day(provnum="2", state="XA"))
+    assert tally(spark.table(lake.staffing.catalog_name), "state") == {"QV": 1, "XA": 1}
+
+
+def test_an_update_from_landing_equals_a_rebuild(spark, lake, awkward_dir):
+    def contents():
+        tables = (lake.staffing, lake.rejected, lake.fact)
+        return [tally(table.read(spark).drop("quarantined_at")) for table in tables]
+
+    earlier = [day(), day(workdate="20240115"), day(provnum=None)]
+    write_table(Path(lake.bronze, "staffing_raw.parquet"), "staffing_raw", earlier)
+    run_workflow(spark, lake)
+    assert update.apply_landing(spark, awkward_dir, lake).changes.count() > 0
+    updated = contents()
+    run_workflow(spark, lake)
+    assert contents() == updated
+
+
+def test_repairs_reach_gold_after_a_stop_between_the_layers(spark, lake, store, merge, monkeypatch):
+    store(day())
+    merge(day(workdate="2024-04-02"))
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(update, "refresh_fact", stop)
+        update.apply_repairs(spark, lake)
+    assert update.apply_repairs(spark, lake).count() == 0
+    assert tally(spark.table(lake.fact.catalog_name), "total_nurse_hours") == {64: 1}

@@ -68,7 +68,7 @@ def test_replay_adds_only_missing_days_and_only_once(spark, lake):
     lake.staffing.overwrite(clean_staffing(bronze))
     quarantine_rejects(bronze, lake)
 
-    assert [replay_quarantine(spark, lake).count() for _ in range(2)] == [2, 0]
+    assert [replay_quarantine(spark, lake).added.count() for _ in range(2)] == [2, 0]
     stored = tally(lake.staffing.read(spark), "workdate", "mdscensus")
     assert stored == {(date(2024, 4, number), number): 1 for number in (1, 2, 3)}
     assert lake.rejected.read(spark).count() == 7

@@ -2,7 +2,7 @@
 
 import pytest
 
-from rosterlake.cli import REPORTS
+from rosterlake.reports import REPORTS
 from rosterlake.specs import spec, spec_names
 from tests.comparison import assert_matches_sql
 

@@ -32,7 +32,7 @@ class Inbox:
         self.resume(writer)
 
     def resume(self, writer):
-        run_stream(writer, str(self._checkpoint))
+        run_stream(self.stream.sparkSession, writer, str(self._checkpoint))
 
     def repeat_last_batch(self, writer):
         """As after a crash between writing a batch and noting that it was written."""
@@ -103,9 +103,10 @@ def test_an_alert_is_opened_withdrawn_and_not_reopened(spark, lake, inbox):
 
 
 def test_records_reach_bronze_exactly_once(spark, lake, tmp_path):
+    one, two = "PBJ_Daily_Nurse_Staffing_1", "PBJ_Daily_Nurse_Staffing_2"
     export = drive_export(
-        {"file_name": "PBJ_Daily_Nurse_Staffing_1", "header_line": "PROVNUM,x", "records": ["1"] * 2},
-        {"file_name": "PBJ_Daily_Nurse_Staffing_2", "header_line": "x,provnum", "records": ["0,2"]},
+        {"file_name": one, "header_line": "PROVNUM,x", "records": ["1"] * 2},
+        {"file_name": two, "header_line": "x,provnum", "records": ["0,2"]},
         {"file_name": "other", "header_line": "provnum", "records": ["3"]},
     )
     inbox = Inbox(spark, tmp_path, "landing_records", drive.RECORDS_SCHEMA)
@@ -117,7 +118,5 @@ def test_records_reach_bronze_exactly_once(spark, lake, tmp_path):
     inbox.deliver(writer, first, {"record_id": 99, "file_id": 99, "record_text": "unlisted"})
     inbox.deliver(writer, *others)
     inbox.repeat_last_batch(writer)
-    assert tally(table.read(spark).dropna(subset="ingestion_date"), "provnum", "source_file_name") == {
-        ("1", "PBJ_Daily_Nurse_Staffing_1"): 2,
-        ("2", "PBJ_Daily_Nurse_Staffing_2"): 1,
-    }
+    stamped = table.read(spark).dropna(subset="ingestion_date")
+    assert tally(stamped, "provnum", "source_file_name") == {("1", one): 2, ("2", two): 1}
