@@ -23,8 +23,9 @@ from rosterlake.sources.frames import small_frame
 from rosterlake.sources.lake import PARTITION_COLUMNS, Lake
 from rosterlake.streaming.bronze import load_records
 from rosterlake.streaming.monitors import alert_on_missing_rn, monitor_quality
-from rosterlake.streaming.runner import run_stream, watch
-from rosterlake.streaming.staffing import maintain_gold, maintain_silver
+from rosterlake.streaming.monthly import maintain_fact
+from rosterlake.streaming.runner import watch
+from rosterlake.streaming.silver import maintain_silver
 
 Options = argparse.Namespace
 
@@ -143,16 +144,18 @@ def _stream(spark: SparkSession, options: Options) -> None:
                 raise SystemExit("The bronze job needs --export")
             listing = drive.read_listing(spark, options.export)
             selected = drive.selected_files(listing, feed=STAFFING)
-            writer = load_records(stream, selected, STAFFING, lake.streamed_staffing.path)
+            job = load_records(stream, selected, STAFFING, lake.streamed_staffing.path)
         case "silver":
-            writer = maintain_silver(stream, lake, name=options.checkpoint)
+            job = maintain_silver(stream, lake, name=options.checkpoint)
         case "gold":
-            writer = maintain_gold(stream, lake, name=options.checkpoint)
+            job = maintain_silver(stream, lake, name=options.checkpoint, refresh_gold=True)
+        case "fact":
+            job = maintain_fact(stream, lake)
         case "quality":
-            writer = monitor_quality(stream, lake)
+            job = monitor_quality(stream, lake)
         case _:
-            writer = alert_on_missing_rn(stream, lake)
-    run_stream(spark, writer, options.checkpoint, options.interval)
+            job = alert_on_missing_rn(stream, lake)
+    job.run(options.checkpoint, options.interval)
 
 
 def _report(spark: SparkSession, options: Options) -> DataFrame:
@@ -255,7 +258,7 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--param", help="the value of a marker such as :state", **repeated)
 
     sub = add(_stream)
-    sub.add_argument("job", choices=["bronze", "silver", "gold", "quality", "alerts"])
+    sub.add_argument("job", choices=["bronze", "silver", "gold", "fact", "quality", "alerts"])
     sub.add_argument("source", help="where CSV records (for bronze) or staffing rows arrive")
     sub.add_argument("--checkpoint", required=True, help="a shared folder for this stream alone")
     sub.add_argument("--interval", help="such as '5 minutes'; by default, stop once caught up")

@@ -1,8 +1,8 @@
 """One function per picker, figure and chart of the dashboard.
 
-The dimension grows with the number of facilities, so no join forces a broadcast; Spark picks one
-when the measured size allows. Sorted results end in a unique key, which makes the order repeatable
-and lets a month or state with many rows spread over several tasks.
+The dimension grows with the number of facilities, so it is broadcast only when its measured size
+allows. Sorted results end in a unique key, which makes the order repeatable and lets a month or
+state with many rows spread over several tasks.
 """
 
 from dataclasses import dataclass
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from rosterlake.functions import exact
 from rosterlake.functions.numbers import label
 from rosterlake.functions.sql import named
+from rosterlake.operators.joins import narrowed_to
 from rosterlake.sources.lake import MONTHLY_FIGURES
 
 ALL_STATES = "All"
@@ -52,6 +53,11 @@ class Selection:
     facility: str = ALL_FACILITIES
     ccn: str | None = None
 
+    @property
+    def names_a_facility(self) -> bool:
+        """Whether a name or a key was chosen."""
+        return self.facility != ALL_FACILITIES or self.ccn is not None
+
     @property
     def in_state(self) -> Column:
         """The condition on ``state``."""
@@ -90,6 +96,8 @@ def facility_months(
     details = dimension.where(selection.is_facility).selectExpr(
         "ccn", "provider_name", "city", "ownership_type", "certified_beds"
     )
+    if selection.names_a_facility:
+        fact = narrowed_to(fact, details, "ccn")
     return fact.where(selection.in_state).join(details, "ccn")
 
 

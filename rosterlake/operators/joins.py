@@ -5,9 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rosterlake.functions.sql import identifier
+from rosterlake.functions.sql import identifier, is_one_of
 
 MAX_BROADCAST_BYTES = 64 * 2**20
+MAX_LISTED_KEYS = 1000
 
 _BYTES_PER_FIELD = 16
 
@@ -29,6 +30,16 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if size <= MAX_BROADCAST_BYTES else rows
 
 
+def narrowed_to(rows: DataFrame, partners: DataFrame, key: str) -> DataFrame:
+    """Ahead of an inner join with a few partners, drop the rows that have none of their keys.
+
+    Unlike the join, a list of keys reaches the scan, even through aggregates. With many partners
+    all rows stay, and the join does the work.
+    """
+    keys = [value for (value,) in partners.select(key).take(MAX_LISTED_KEYS + 1)]
+    return rows.where(is_one_of(key, keys)) if len(keys) <= MAX_LISTED_KEYS else rows
+
+
 def as_of(
     rows: DataFrame, versions: DataFrame, keys: Sequence[str], at: str, valid_from: str
 ) -> DataFrame:

@@ -1,5 +1,5 @@
 """Keeping the lake current with Structured Streaming.
 
-A job takes a streaming DataFrame and returns a writer, which :func:`~.runner.run_stream` starts.
+A job takes a streaming DataFrame and returns a :class:`~.runner.StreamJob`, ready to run.
 No job sets a watermark: payroll corrections come months late and must still count.
 """

@@ -1,13 +1,13 @@
 """Loading CSV records into bronze as they arrive."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
 
 from rosterlake.functions.csv_fields import field_value
 from rosterlake.functions.dates import utc_clock
 from rosterlake.functions.sql import literal
 from rosterlake.sources.drive import data_records
 from rosterlake.sources.feeds import Feed
+from rosterlake.streaming.runner import StreamJob
 
 
 def bronze_rows(records: DataFrame, selected: DataFrame, feed: Feed) -> DataFrame:
@@ -17,7 +17,8 @@ def bronze_rows(records: DataFrame, selected: DataFrame, feed: Feed) -> DataFram
         f"int(array_position({names}, {literal(header.lower())})) - 1"
         for header in feed.headers.values()
     )
-    picked = data_records(records, selected.selectExpr("*", f"array({positions}) AS at")).selectExpr(
+    layouts = selected.selectExpr("*", f"array({positions}) AS at")
+    picked = data_records(records, layouts).selectExpr(
         "record_id",
         "table_name",
         "file_name",
@@ -34,10 +35,11 @@ def bronze_rows(records: DataFrame, selected: DataFrame, feed: Feed) -> DataFram
     )
 
 
-def load_records(records: DataFrame, selected: DataFrame, feed: Feed, path: str) -> DataStreamWriter:
+def load_records(records: DataFrame, selected: DataFrame, feed: Feed, path: str) -> StreamJob:
     """Append a stream of records to a bronze table.
 
     Spark's file sink logs the files of each batch, so readers see every record exactly once even
     if a batch is written again.
     """
-    return bronze_rows(records, selected, feed).writeStream.format("parquet").option("path", path)
+    writer = bronze_rows(records, selected, feed).writeStream.format("parquet")
+    return StreamJob(records.sparkSession, writer.option("path", path))

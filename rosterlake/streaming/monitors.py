@@ -1,28 +1,30 @@
 """Watching the staffing stream: the quality of each day's load, and days without a nurse."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
 
 from rosterlake.audits.loads import load_quality
 from rosterlake.plans.staffing import DAY_KEY, day_keys, staffing_figures
 from rosterlake.sources.lake import Lake
 from rosterlake.sources.lookup import MONTH, Lookup
 from rosterlake.sources.scratch import materialize
+from rosterlake.streaming.runner import SMALL_STATE, StreamJob, large_state
 
 
-def monitor_quality(stream: DataFrame, lake: Lake) -> DataStreamWriter:
+def monitor_quality(stream: DataFrame, lake: Lake) -> StreamJob:
     """Store each load day's rejects and delays after every batch. The state is one row per day."""
     figures = load_quality(stream).writeStream.outputMode("complete")
-    return figures.foreachBatch(lambda days, _: lake.load_quality.overwrite(days))
+    writer = figures.foreachBatch(lambda days, _: lake.load_quality.overwrite(days))
+    return StreamJob(stream.sparkSession, writer, SMALL_STATE)
 
 
-def alert_on_missing_rn(stream: DataFrame, lake: Lake) -> DataStreamWriter:
+def alert_on_missing_rn(stream: DataFrame, lake: Lake) -> StreamJob:
     """Keep an alert open for each day that had residents but no registered nurse's hours.
 
     Spark's state store remembers the winning row of every facility day, so a superseded row that
     comes late can't reopen an alert. A batch replaces the alerts of just the days it names, and
     takes the facilities' names from the silver provider table as it is then.
     """
+    spark = stream.sparkSession
 
     def apply(days: DataFrame, _: int) -> None:
         days = materialize(days)
@@ -38,4 +40,5 @@ def alert_on_missing_rn(stream: DataFrame, lake: Lake) -> DataStreamWriter:
         "total_nurse_hours",
         "mdscensus > 0 AND hrs_rn <= 0 AS no_rn",
     )
-    return winners.writeStream.outputMode("update").foreachBatch(apply)
+    updates = winners.writeStream.outputMode("update")
+    return StreamJob(spark, updates.foreachBatch(apply), large_state(spark))

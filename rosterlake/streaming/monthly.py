@@ -1,0 +1,47 @@
+"""Keeping the monthly fact current straight from the deliveries, without a silver table."""
+
+from pyspark.sql import DataFrame
+
+from rosterlake.functions.sql import named
+from rosterlake.plans.monthly import monthly_fact
+from rosterlake.plans.staffing import WINNER_ORDER, valid_rows, with_derived
+from rosterlake.sources import catalog
+from rosterlake.sources.lake import Lake
+from rosterlake.sources.lookup import MONTH, Lookup
+from rosterlake.sources.scratch import materialize
+from rosterlake.streaming.runner import StreamJob, large_state
+
+
+def maintain_fact(stream: DataFrame, lake: Lake) -> StreamJob:
+    """Replace the fact rows of the facility months that each batch touches.
+
+    Spark's state store holds the winning days of every facility month and hands over those of the
+    touched ones, so no table of days is read or rewritten. The stream must therefore carry all
+    deliveries of the months it names, from their first day on.
+    """
+    spark = stream.sparkSession
+
+    def apply(calendars: DataFrame, _: int) -> None:
+        days = calendars.selectExpr("ccn", "month AS workdate", "inline(days)")
+        months = materialize(monthly_fact(with_derived(days)))
+        lake.fact.replace_rows(Lookup.of(months.select("ccn", MONTH)), months)
+        catalog.register(spark, lake.fact, months.schema)
+
+    updates = _calendars(stream).writeStream.outputMode("update")
+    return StreamJob(spark, updates.foreachBatch(apply), large_state(spark))
+
+
+def _calendars(bronze: DataFrame) -> DataFrame:
+    """Per facility and month, the winning row of each reported day.
+
+    One slot per day bounds the state of a key, and lets each task reduce a flood of copies before
+    the shuffle.
+    """
+    slots = ", ".join(f"max(version) FILTER (WHERE day = {day})" for day in range(1, 32))
+    versions = valid_rows(bronze).selectExpr(
+        "ccn",
+        "trunc(workdate, 'month') AS month",
+        "day(workdate) AS day",
+        f"struct({', '.join(WINNER_ORDER)}) AS version",
+    )
+    return versions.groupBy("ccn", "month").agg(*named(days=f"array_compact(array({slots}))"))

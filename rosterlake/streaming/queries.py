@@ -1,6 +1,6 @@
 """Trial runs of the streaming jobs.
 
-Each function backfills a job from a folder of input tables into a temporary lake, and returns the
+Each function streams a folder of input tables through a job into a temporary lake, and returns the
 table that the job leaves there.
 """
 
@@ -15,8 +15,9 @@ from rosterlake.sources.lake import Lake
 from rosterlake.sources.lookup import MONTH
 from rosterlake.streaming.bronze import load_records
 from rosterlake.streaming.monitors import alert_on_missing_rn, monitor_quality
-from rosterlake.streaming.runner import backfill
-from rosterlake.streaming.staffing import maintain_gold, maintain_silver
+from rosterlake.streaming.monthly import maintain_fact
+from rosterlake.streaming.runner import rehearse
+from rosterlake.streaming.silver import maintain_silver
 
 
 def stream_landing_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,14 +25,14 @@ def stream_landing_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     table = Lake.temporary(spark).streamed_staffing
     selected = drive.selected_files(drive.read_listing(spark, data_dir), feed=STAFFING)
     records = drive.read_records(spark, data_dir)
-    backfill(records, lambda stream: load_records(stream, selected, STAFFING, table.path))
+    rehearse(records, lambda stream: load_records(stream, selected, STAFFING, table.path))
     return table.read(spark).drop(*LINEAGE)
 
 
 def stream_silver_staffing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver staffing, merged together batch by batch."""
     lake = Lake.temporary(spark, partition_column=MONTH)
-    backfill(Layers(spark, data_dir).bronze(STAFFING), lambda stream: maintain_silver(stream, lake))
+    rehearse(Layers(spark, data_dir).bronze(STAFFING), lambda stream: maintain_silver(stream, lake))
     return lake.staffing.read(spark).selectExpr(*DAY_COLUMNS)
 
 
@@ -39,14 +40,14 @@ def stream_gold_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly fact, kept current while deliveries and their amendments stream in."""
     lake, layers = Lake.temporary(spark, partition_column=MONTH), Layers(spark, data_dir)
     deliveries = layers.bronze(STAFFING).union(layers.bronze(AMENDMENTS))
-    backfill(deliveries, lambda stream: maintain_gold(stream, lake))
+    rehearse(deliveries, lambda stream: maintain_fact(stream, lake))
     return lake.fact.read(spark).selectExpr(*FACT_COLUMNS)
 
 
 def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rejection rates and delivery delays per load day."""
     lake = Lake.temporary(spark)
-    backfill(Layers(spark, data_dir).bronze(STAFFING), lambda stream: monitor_quality(stream, lake))
+    rehearse(Layers(spark, data_dir).bronze(STAFFING), lambda stream: monitor_quality(stream, lake))
     return lake.load_quality.read(spark)
 
 
@@ -54,5 +55,5 @@ def stream_no_rn_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days with residents but no registered nurse that no correction has withdrawn."""
     lake, layers = Lake.temporary(spark), Layers(spark, data_dir)
     lake.providers.overwrite(layers.providers)
-    backfill(layers.bronze(STAFFING), lambda stream: alert_on_missing_rn(stream, lake))
+    rehearse(layers.bronze(STAFFING), lambda stream: alert_on_missing_rn(stream, lake))
     return lake.alerts.read(spark).drop("year_month")

@@ -1,17 +1,19 @@
 """Starting a streaming job, on a live folder or on a table that is already stored."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from rosterlake.session import defaulting_to
+from rosterlake.session import is_local, overriding
 from rosterlake.sources import files, scratch
 
-# Days never close, so state grows with the data. RocksDB keeps it on disk rather than on the heap,
-# and with a changelog each batch uploads only the state that it changed.
-_STATE_ON_DISK = {
+# Each shuffle partition has a state store to save after every batch, and adaptive execution can't
+# merge them.
+_STORES = "spark.sql.shuffle.partitions"
+_ROCKSDB = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -19,6 +21,38 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+SMALL_STATE = {_STORES: "4"}
+
+
+@dataclass(frozen=True)
+class StreamJob:
+    """A stream that is ready to start, and the settings that apply to it alone."""
+
+    spark: SparkSession
+    writer: DataStreamWriter
+    settings: Mapping[str, str] = field(default_factory=dict)
+
+    def run(self, checkpoint: str, interval: str | None = None) -> None:
+        """Continue from the checkpoint, and stop once caught up unless given an ``interval``."""
+        trigger = {"processingTime": interval} if interval else {"availableNow": True}
+        # A stream copies the session's settings when it starts.
+        with overriding(self.spark, self.settings):
+            query = self.writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
+
+
+def large_state(spark: SparkSession) -> dict[str, str]:
+    """Settings for state that grows with the data.
+
+    RocksDB keeps it on disk rather than on the heap, and each batch uploads only what it changed.
+    """
+    if is_local(spark):
+        return _ROCKSDB | {_STORES: str(spark.sparkContext.defaultParallelism)}
+    return _ROCKSDB
+
 
 def watch(
     spark: SparkSession, folder: str, schema: str | StructType, max_files: int | None = None
@@ -32,35 +66,21 @@ def watch(
     return reader.parquet(folder)
 
 
-def run_stream(
-    spark: SparkSession, writer: DataStreamWriter, checkpoint: str, interval: str | None = None
-) -> None:
-    """Continue from the checkpoint, and stop once caught up unless an ``interval`` is given."""
-    trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    with defaulting_to(spark, _STATE_ON_DISK):
-        query = writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
-
-
-def backfill(
-    history: DataFrame, job: Callable[[DataFrame], DataStreamWriter], batches: int = 3
-) -> None:
-    """Feed all rows of a stored table to a streaming job, in even batches and in no useful order.
+def rehearse(history: DataFrame, build: Callable[[DataFrame], StreamJob], batches: int = 3) -> None:
+    """Try a job out on all rows of a stored table, in even batches and in no useful order.
 
-    This fills a job's tables through the very code that later keeps them current. The stream stops
-    after each batch and resumes from its checkpoint, as it does when run on a schedule.
+    The stream stops after each batch and resumes from its checkpoint, as it does when run on a
+    schedule.
     """
     spark = history.sparkSession
     work = scratch.new_folder(spark)
     waiting, arrived = files.join(work, "waiting"), files.join(work, "arrived")
     dealt = history.selectExpr("*", f"pmod(xxhash64(*), {batches}) AS batch")
-    dealt.write.partitionBy("batch").parquet(waiting)
+    # Dictionaries would take longer to build than these short-lived files take to read.
+    dealt.write.option("parquet.enable.dictionary", False).partitionBy("batch").parquet(waiting)
 
     files.make_folder(spark, arrived)
-    writer = job(watch(spark, arrived, history.schema))
+    job = build(watch(spark, arrived, history.schema))
     for name in files.entries(spark, waiting):
         files.move(spark, files.join(waiting, name), files.join(arrived, name))
-        run_stream(spark, writer, files.join(work, "checkpoint"))
+        job.run(files.join(work, "checkpoint"))

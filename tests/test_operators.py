@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+from rosterlake.operators import joins
 from rosterlake.operators.cleaning import strip_quotes
 from rosterlake.operators.components import connected_components
 from rosterlake.operators.dedupe import keep_greatest
@@ -65,6 +66,14 @@ def test_missing_from_counts_copies_across_chunks(spark):
     assert tally(missing_from(*frames, chunk_size=10), "v") == wanted - stored
 
 
+def test_narrowing_never_loses_a_row_that_has_a_partner(spark, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_LISTED_KEYS", 2)
+    rows = columns(spark, key="aabcd")
+    for partners, kept in {"ab": "aab", "abc": "aabcd"}.items():
+        narrowed = joins.narrowed_to(rows, columns(spark, key=partners), "key")
+        assert tally(narrowed, "key") == Counter(kept)
+
+
 def test_as_of_takes_the_version_in_force_even_if_its_value_is_null(spark):
     rows = columns(spark, key="aaaab", at=[0, 1, 4, 9, 5])
     versions = columns(spark, key="aa", since=[1, 5], value=["first", None])

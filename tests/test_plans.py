@@ -6,11 +6,12 @@ import pytest
 
 from rosterlake.dashboard import frames
 from rosterlake.dashboard.frames import Selection
+from rosterlake.dashboard.queries import DEFAULT_FACILITY
 from rosterlake.operators import joins
 from rosterlake.plans.layers import Layers
 from rosterlake.plans.monthly import monthly_fact
 from rosterlake.reports import REPORTS
-from rosterlake.session import defaulting_to
+from rosterlake.session import overriding
 from tests.builders import columns
 
 READ_ONLY = [
@@ -23,7 +24,7 @@ READ_ONLY = [
 @pytest.fixture
 def plan(spark, capsys):
     def explain(rows) -> str:
-        with defaulting_to(spark, {"spark.sql.maxMetadataStringLength": "10000"}):
+        with overriding(spark, {"spark.sql.maxMetadataStringLength": "10000"}):
             rows.explain()
         return capsys.readouterr().out
 
@@ -62,18 +63,25 @@ def test_a_selection_prunes_the_stored_fact(spark, lake, sample_dir, plan):
     lake.dimension.overwrite(layers.providers)
     star = lake.fact.read(spark), lake.dimension.read(spark)
 
-    text = plan(frames.serving_rows(*star, Selection("QV", "ELM")))
+    text = plan(frames.serving_rows(*star, Selection("QV", DEFAULT_FACILITY)))
     assert re.search(r"PartitionFilters: \[[^]]*state#\d+ = QV", text)
-    assert "EqualTo(provider_name,ELM)" in text
+    assert f"EqualTo(provider_name,{DEFAULT_FACILITY})" in text
+    assert re.search(r"fact_gold_monthly_staffing.*(In|EqualTo)\(ccn,", text)
     assert "TakeOrderedAndProject" in plan(frames.most_contract_hours(*star))
 
 
+def test_one_facility_is_picked_out_before_its_days_are_shuffled(spark, sample_dir, plan):
+    text = plan(REPORTS["dash_main_filtered"](spark, sample_dir))
+    (scan,) = re.findall(r"FileScan.*staffing_raw", text)
+    assert re.search(r"lpad\(trim\(provnum#\d+, None\), 6, 0\) (IN|=) ", scan)
+
+
 def test_a_side_is_broadcast_only_if_its_bytes_fit(spark, plan, monkeypatch):
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 1000)
 
     def is_broadcast(text: str) -> bool:
         side = joins.broadcast_if_small(columns(spark, id=[1, 2], notes=[[text], None]))
-        with defaulting_to(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        with overriding(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
             return "BroadcastHashJoin" in plan(spark.range(10).join(side, "id"))
 
     assert is_broadcast("short") and not is_broadcast("long" * 300)

@@ -6,15 +6,15 @@ from types import SimpleNamespace
 
 import pytest
 
-from rosterlake.session import defaulting_to, together
+from rosterlake.session import overriding, together
 from rosterlake.sources import scratch
 
 
-def test_defaults_yield_to_the_session_and_do_not_outlast_the_block(spark):
+def test_overrides_do_not_outlast_the_block(spark):
     own, unset = "spark.sql.shuffle.partitions", "spark.sql.files.maxRecordsPerFile"
     before = spark.conf.get(own)
-    with defaulting_to(spark, {own: "77", unset: "77"}):
-        assert (spark.conf.get(own), spark.conf.get(unset)) == (before, "77")
+    with overriding(spark, {own: "77", unset: "77"}):
+        assert (spark.conf.get(own), spark.conf.get(unset)) == ("77", "77")
     assert (spark.conf.get(own), spark.conf.get(unset, None)) == (before, None)
 
 

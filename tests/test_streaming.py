@@ -9,10 +9,11 @@ from pyspark.errors import StreamingQueryException
 from rosterlake.plans.providers import clean_providers
 from rosterlake.sources import drive
 from rosterlake.sources.feeds import STAFFING
-from rosterlake.streaming import staffing
+from rosterlake.streaming import silver
 from rosterlake.streaming.bronze import load_records
 from rosterlake.streaming.monitors import alert_on_missing_rn, monitor_quality
-from rosterlake.streaming.runner import run_stream, watch
+from rosterlake.streaming.monthly import maintain_fact
+from rosterlake.streaming.runner import watch
 from tests.builders import day, drive_export, frame, provider, tally, write_table
 
 OLD, NEW = datetime(2024, 4, 3), datetime(2024, 9, 1)
@@ -27,20 +28,20 @@ class Inbox:
         self._folder.mkdir()
         self.stream = watch(spark, str(self._folder), schema)
 
-    def deliver(self, writer, *rows):
+    def deliver(self, job, *rows):
         write_table(self._folder / f"{next(self._numbers)}.parquet", self._table, rows)
-        self.resume(writer)
+        self.resume(job)
 
-    def resume(self, writer):
-        run_stream(self.stream.sparkSession, writer, str(self._checkpoint))
+    def resume(self, job):
+        job.run(str(self._checkpoint))
 
-    def repeat_last_batch(self, writer):
+    def repeat_last_batch(self, job):
         """As after a crash between writing a batch and noting that it was written."""
         commits = self._checkpoint / "commits"
         last = max(int(path.name) for path in commits.glob("[0-9]*"))
         (commits / str(last)).unlink()
         (commits / f".{last}.crc").unlink(missing_ok=True)
-        self.resume(writer)
+        self.resume(job)
 
 
 @pytest.fixture
@@ -49,10 +50,10 @@ def inbox(spark, tmp_path):
 
 
 def test_silver_ignores_arrival_order_and_repeated_batches(spark, lake, inbox):
-    writer, invalid = staffing.maintain_silver(inbox.stream, lake), day(mdscensus="-1")
-    inbox.deliver(writer, day(NEW, mdscensus="11"), invalid)
-    inbox.deliver(writer, day(OLD, mdscensus="99"), day(OLD, workdate="20010101"), invalid)
-    inbox.repeat_last_batch(writer)
+    job, invalid = silver.maintain_silver(inbox.stream, lake), day(mdscensus="-1")
+    inbox.deliver(job, day(NEW, mdscensus="11"), invalid)
+    inbox.deliver(job, day(OLD, mdscensus="99"), day(OLD, workdate="20010101"), invalid)
+    inbox.repeat_last_batch(job)
     assert tally(lake.staffing.read(spark), "workdate", "mdscensus") == {
         (date(2024, 4, 1), 11): 1,
         (date(2001, 1, 1), 10): 1,
@@ -64,22 +65,36 @@ def test_gold_catches_up_after_a_stop_between_silver_and_gold(spark, lake, inbox
     def outage(*_):
         raise ConnectionError("made-up outage")
 
-    writer = staffing.maintain_gold(inbox.stream, lake)
-    inbox.deliver(writer, day(OLD, state="XA"))
+    job = silver.maintain_silver(inbox.stream, lake, refresh_gold=True)
+    inbox.deliver(job, day(OLD, state="XA"))
     assert tally(spark.table(lake.fact.catalog_name), "state") == {"XA": 1}
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(staffing, "refresh_fact", outage)
-        inbox.deliver(writer, day(NEW, hrs_cna="20"))
-    inbox.resume(writer)
+        patch.setattr(silver, "refresh_fact", outage)
+        inbox.deliver(job, day(NEW, hrs_cna="20"))
+    inbox.resume(job)
     fact = spark.table(lake.fact.catalog_name)
     assert tally(fact, "state", "total_nurse_hours") == {("QV", 36): 1}
 
 
+def test_a_restated_day_replaces_its_share_of_the_month(spark, lake, inbox):
+    def fact():
+        return tally(spark.table(lake.fact.catalog_name), "state", "year_month", "total_rn_hours")
+
+    job, march = maintain_fact(inbox.stream, lake), ("QV", "2024-03", 8)
+    inbox.deliver(job, day(OLD, state="XA"), day(workdate="20240430"), day(workdate="20240331"))
+    assert fact() == {("XA", "2024-04", 8): 1, ("QV", "2024-04", 8): 1, march: 1}
+    inbox.deliver(job, day(NEW, hrs_rn="1"), day(NEW, hrs_rn="99", mdscensus="-1"))
+    inbox.repeat_last_batch(job)
+    inbox.deliver(job, day(OLD, state="XA"), day(workdate="20240430"))
+    inbox.deliver(job, day(provnum=None))
+    assert fact() == {("QV", "2024-04", 9): 1, march: 1}
+
+
 def test_the_monitor_adds_late_rows_to_their_load_day(spark, lake, inbox):
-    writer = monitor_quality(inbox.stream, lake)
-    inbox.deliver(writer, day(OLD), day(NEW, provnum=""))
-    inbox.deliver(writer, day(OLD, workdate="20240404"))
-    inbox.repeat_last_batch(writer)
+    job = monitor_quality(inbox.stream, lake)
+    inbox.deliver(job, day(OLD), day(NEW, provnum=""))
+    inbox.deliver(job, day(OLD, workdate="20240404"))
+    inbox.repeat_last_batch(job)
     assert tally(lake.load_quality.read(spark)) == {
         (OLD.date(), 2, 0, 0, 0, 0, 0.5, 2): 1,
         (NEW.date(), 1, 1, 0, 0, 100, None, None): 1,
@@ -91,14 +106,14 @@ def test_an_alert_is_opened_withdrawn_and_not_reopened(spark, lake, inbox):
         return tally(lake.alerts.read(spark), "ccn", "provider_name")
 
     lake.providers.overwrite(clean_providers(frame(spark, "providers_raw", [provider()])))
-    writer = alert_on_missing_rn(inbox.stream, lake)
+    job = alert_on_missing_rn(inbox.stream, lake)
     unknown, vacant = day(provnum="2", hrs_rn="n/a"), day(provnum="3", hrs_rn="0", mdscensus="0")
-    inbox.deliver(writer, day(OLD, hrs_rn="0"), unknown, vacant)
-    inbox.repeat_last_batch(writer)
+    inbox.deliver(job, day(OLD, hrs_rn="0"), unknown, vacant)
+    inbox.repeat_last_batch(job)
     assert alerts() == {("000001", "ELM HOUSE"): 1, ("000002", None): 1}
-    inbox.deliver(writer, day(NEW))
+    inbox.deliver(job, day(NEW))
     assert alerts() == {("000002", None): 1}
-    inbox.deliver(writer, day(OLD, hrs_rn="0"), day(NEW, provnum="2"))
+    inbox.deliver(job, day(OLD, hrs_rn="0"), day(NEW, provnum="2"))
     assert alerts() == {}
 
 
@@ -112,11 +127,11 @@ def test_records_reach_bronze_exactly_once(spark, lake, tmp_path):
     inbox = Inbox(spark, tmp_path, "landing_records", drive.RECORDS_SCHEMA)
     listing = frame(spark, "landing_files", export["landing_files"])
     selected, table = drive.selected_files(listing, feed=STAFFING), lake.streamed_staffing
-    writer = load_records(inbox.stream, selected, STAFFING, table.path)
+    job = load_records(inbox.stream, selected, STAFFING, table.path)
 
     first, *others = export["landing_records"]
-    inbox.deliver(writer, first, {"record_id": 99, "file_id": 99, "record_text": "unlisted"})
-    inbox.deliver(writer, *others)
-    inbox.repeat_last_batch(writer)
+    inbox.deliver(job, first, {"record_id": 99, "file_id": 99, "record_text": "unlisted"})
+    inbox.deliver(job, *others)
+    inbox.repeat_last_batch(job)
     stamped = table.read(spark).dropna(subset="ingestion_date")
     assert tally(stamped, "provnum", "source_file_name") == {("1", one): 2, ("2", two): 1}
