@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from rosterlake.analytics import measures
 from rosterlake.functions import exact
 from rosterlake.functions.sql import named
+from rosterlake.operators.joins import by_shuffle
 from rosterlake.plans.citations import IS_SERIOUS, IS_STANDARD
 from rosterlake.plans.staffing import DAY_KEY
 
@@ -101,4 +102,4 @@ def _days_around(
     """
     wanted = events.selectExpr("*", f"explode(sequence({first}, {last})) AS day_offset")
     dated = wanted.selectExpr("*", f"date_add({date}, day_offset) AS workdate")
-    return dated.join(staffing, list(DAY_KEY), "left")
+    return by_shuffle(dated).join(staffing, list(DAY_KEY), "left")

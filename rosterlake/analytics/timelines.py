@@ -33,8 +33,9 @@ def low_streaks(staffing: DataFrame, target_hprd: float = 3.0, min_days: int = 3
     """The unbroken runs of at least ``min_days`` days with residents and HPRD below the target."""
     # Along consecutive days the date and the row number rise together, so their difference stays.
     low_days = (
-        staffing.selectExpr("*", f"{_shortfall(target_hprd)} AS shortfall")
-        .where("mdscensus > 0 AND shortfall > 0")
+        staffing.selectExpr("*", f"{exact.multiple('mdscensus', target_hprd)} AS target_hours")
+        .where("mdscensus > 0 AND total_nurse_hours < target_hours")
+        .selectExpr("*", f"{exact.add('target_hours', '-total_nurse_hours')} AS shortfall")
         .selectExpr("*", f"unix_date(workdate) - row_number() OVER ({_TIMELINE}) AS streak")
     )
     streaks = low_days.groupBy("ccn", "streak").agg(
@@ -105,11 +106,6 @@ def length_of_stay(staffing: DataFrame) -> DataFrame:
     ).orderBy("grouping_level", "state", "year_month")
 
 
-def _shortfall(target_hprd: float) -> str:
-    needed = exact.multiple("mdscensus", target_hprd)
-    return exact.add(needed, "-total_nurse_hours")
-
-
 def _with_census_step(staffing: DataFrame) -> DataFrame:
     """Add the census of the day before and the change since; null if that day is missing."""
     follows = f"datediff(workdate, lag(workdate) OVER ({_TIMELINE})) = 1"

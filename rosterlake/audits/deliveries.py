@@ -4,7 +4,6 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
-from rosterlake.functions.csv_fields import field_value
 from rosterlake.functions.inference import common_type, type_rank
 from rosterlake.functions.numbers import number
 from rosterlake.functions.sql import identifier, named
@@ -28,7 +27,7 @@ def inferred_types(records: DataFrame, selected: DataFrame) -> DataFrame:
     values = (
         data_records(records, selected)
         .selectExpr("file_id", "posexplode(slice(fields, 1, size(header))) AS (position, field)")
-        .selectExpr("file_id", "position", f"{field_value('field')} AS value")
+        .selectExpr("file_id", "position", "nullif(field, '') AS value")
         .selectExpr("file_id", "position", f"{type_rank('value')} AS rank")
     )
     seen = values.groupBy("file_id", "position").agg(

@@ -1,26 +1,18 @@
 """Splitting single CSV records whose width isn't known in advance.
 
-Spark's CSV reader needs one schema per scan, and hides how many fields a record had. These
-expressions work on records of any width, so files with different headers share one pass.
+Spark's CSV reader needs one schema per scan, and hides how many fields a record had. This
+expression works on records of any width, so files with different headers share one pass.
 """
 
 # One field with the comma before it: quoted, with doubled quotes inside, or plain.
 _FIELD = r',("(?:[^"]++|"")*+"[^,]*+|[^,]*+)'
+_UNQUOTED = """if(f LIKE '"%"', replace(substr(f, 2, length(f) - 2), '""', '"'), f)"""
 
 
-def raw_fields(record: str) -> str:
-    """The record's fields as written, quotes included. A trailing comma adds an empty field."""
-    return (
-        f"if(contains({record}, '\"'),"
-        f" regexp_extract_all(concat(',', {record}), r'{_FIELD}'), split({record}, ','))"
-    )
+def csv_fields(record: str) -> str:
+    """The record's fields, without enclosing quotes and with doubled quotes made single.
 
-
-def field_value(field: str) -> str:
-    """A raw field without enclosing quotes and with doubled quotes made single. Null if empty."""
-    return (
-        f"CASE WHEN {field} IN ('', '\"\"') THEN NULL"
-        f" WHEN {field} LIKE '\"%\"'"
-        f" THEN replace(substr({field}, 2, length({field}) - 2), '\"\"', '\"')"
-        f" ELSE {field} END"
-    )
+    A trailing comma adds an empty field.
+    """
+    quoted = f"transform(regexp_extract_all(concat(',', {record}), r'{_FIELD}'), f -> {_UNQUOTED})"
+    return f"if(contains({record}, '\"'), {quoted}, split({record}, ','))"

@@ -1,7 +1,5 @@
 """Reading numbers from text, and writing them for display."""
 
-# Spark's cast also accepts 'NaN', 'Infinity', '8d' and hexadecimal. Limiting the alphabet rules
-# those out and leaves the grammar to the cast, which is much cheaper than a full pattern.
 _DECIMAL_ALPHABET = r"^[0123456789.eE+\- \t\n\x0B\f\r]+\z"
 
 
@@ -10,23 +8,37 @@ def number(text: str) -> str:
 
     A sign, an exponent and surrounding ASCII white space are allowed.
     """
-    # None of the unwanted forms starts with 1 to 9 and ends in a digit, so most values need no
-    # pattern at all.
-    is_plain = f"{text} >= '1' AND contains('0123456789', substr({text}, -1))"
-    parsed = (
-        f"CASE WHEN {text} = '0' OR ({is_plain}) OR {text} RLIKE r'{_DECIMAL_ALPHABET}'"
-        f" THEN try_cast({text} AS DOUBLE) END"
-    )
-    # This keeps finite values, makes 0 of -0 and makes NaN of an infinity.
+    parsed = _decimal_text(text)
+    # The sum keeps finite values, makes 0 of -0 and makes NaN of an infinity.
     return f"nanvl({parsed} + 0d * abs({parsed}), NULL)"
 
 
+def is_quantity(text: str) -> str:
+    """Whether :func:`number` finds a value of at least 0. Never null.
+
+    A filter evaluates a repeated expression every time, so here the text is parsed only once. The
+    remainder keeps finite values and makes NaN of an infinity.
+    """
+    return f"coalesce(nanvl({_decimal_text(text)} % double('inf'), NULL) >= 0, false)"
+
+
 def whole_number(text: str) -> str:
     """The number without its fraction, or null if there is none or it exceeds 32 bits."""
-    return f"try_cast({number(text)} AS INT)"
+    return f"try_cast({_decimal_text(text)} AS INT)"
 
 
 def label(value: str, places: int, thousands: bool = False) -> str:
     """Display text with fixed decimals, halves to even, the same in every locale."""
     text = f"format_number(bround({value}, {places}), {places})"
     return text if thousands else f"replace({text}, ',', '')"
+
+
+def _decimal_text(text: str) -> str:
+    """Spark's cast to double, except that it refuses 'NaN', 'Infinity', '8d' and hexadecimal.
+
+    Limiting the alphabet rules those out and leaves the grammar to the cast. None of them starts
+    with 1 to 9 and ends in a digit, so most values are spared even that pattern.
+    """
+    is_plain = f"{text} = '0' OR ({text} >= '1' AND contains('0123456789', substr({text}, -1)))"
+    is_decimal = f"{is_plain} OR {text} RLIKE r'{_DECIMAL_ALPHABET}'"
+    return f"CASE WHEN {is_decimal} THEN try_cast({text} AS DOUBLE) END"

@@ -23,12 +23,9 @@ from rosterlake.sources.lake import Lake
 from rosterlake.sources.lookup import Lookup
 from rosterlake.sources.scratch import materialize
 
-# Other ways in which suppliers write a date, and how each becomes yyyyMMdd.
-DATE_REPAIRS = {
-    r"^(\d{4})-(\d\d)-(\d\d)\z": "$1$2$3",
-    r"^(\d\d)/(\d\d)/(\d{4})\z": "$3$1$2",
-    r"^(\d{8})\.0\z": "$1",
-}
+# Suppliers also write yyyy-MM-dd, MM/dd/yyyy and yyyyMMdd.0. Only one form's groups are filled.
+_OTHER_DATE_FORMS = r"^(?:(\d{4})-(\d\d)-(\d\d)|(\d\d)/(\d\d)/(\d{4})|(\d{8})\.0)\z"
+_AS_COMPACT_DATE = "$1$2$3$6$4$5$7"
 
 
 class Replay(NamedTuple):
@@ -71,9 +68,7 @@ def replay_quarantine(spark: SparkSession, lake: Lake, rules: Sequence[Rule] = R
     was delivered.
     """
     held = lake.rejected.read(spark, extras=True).where(f"{REASON} = '{INVALID_DATE.name}'")
-    workdate = F.col("workdate")
-    for pattern, replacement in DATE_REPAIRS.items():
-        workdate = F.regexp_replace(workdate, pattern, replacement)
+    workdate = F.regexp_replace("workdate", _OTHER_DATE_FORMS, _AS_COMPACT_DATE)
     repaired = held.drop(REASON, "quarantined_at", "stream_batch").withColumn("workdate", workdate)
 
     days = materialize(clean_staffing(repaired, rules))

@@ -12,7 +12,8 @@ from rosterlake.functions.sql import named
 from rosterlake.functions.statistics import varies
 from rosterlake.sources.scratch import materialize
 
-_ROWS_PER_TASK = 500_000
+_ROWS_PER_TASK = 200_000
+_LEAST_TASKS = 8
 
 
 def peer_groups(
@@ -37,7 +38,8 @@ def peer_groups(
 
     features = array_to_vector(F.expr(f"array({', '.join(scaled)})"))
     points = profiles.withColumn("features", features)
-    dealt = points.repartition(math.ceil(rows / _ROWS_PER_TASK), "ccn").sortWithinPartitions("ccn")
+    tasks = max(math.ceil(rows / _ROWS_PER_TASK), _LEAST_TASKS)
+    dealt = points.repartition(tasks, "ccn").sortWithinPartitions("ccn")
     model = KMeans(k=groups, seed=seed, initSteps=groups, maxIter=100, tol=1e-3).fit(dealt)
 
     centres = [tuple(centre) for centre in model.clusterCenters()]

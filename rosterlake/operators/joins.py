@@ -24,10 +24,18 @@ def size_in_memory(rows: DataFrame) -> str:
     return f"coalesce(sum({row}), 0)"
 
 
+def by_shuffle(rows: DataFrame) -> DataFrame:
+    """Mark one side of a join so that neither is broadcast.
+
+    Spark's size estimates ignore how ``explode`` multiplies rows, and checkpoints inherit them.
+    """
+    return rows.hint("merge")
+
+
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Measure the rows, and mark them for broadcast only if they fit. Others join by shuffle."""
+    """Measure the rows, and mark them for broadcast only if they fit."""
     (size,) = rows.selectExpr(size_in_memory(rows)).first()
-    return F.broadcast(rows) if size <= MAX_BROADCAST_BYTES else rows
+    return F.broadcast(rows) if size <= MAX_BROADCAST_BYTES else by_shuffle(rows)
 
 
 def narrowed_to(rows: DataFrame, partners: DataFrame, key: str) -> DataFrame:

@@ -9,7 +9,8 @@ into cubic *cells*. Two cells are then judged by the boxes around their sites:
 * otherwise small cells are compared site by site, and large ones are halved and judged again.
 
 A town thus costs a few cell pairs however many points it has. Only sites near the edge of a
-neighbourhood are ever compared, in blocks of bounded size.
+neighbourhood are ever compared, in blocks of bounded size. Pairs are shuffled anew at each level,
+so the work of a crowded town spreads over the cluster.
 """
 
 import math
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 
 from rosterlake.functions.sql import named
 from rosterlake.operators.components import connected_components
+from rosterlake.operators.joins import by_shuffle
 from rosterlake.operators.multiset import union_all
 from rosterlake.sources.scratch import materialize
 
@@ -156,15 +158,23 @@ class _Grid:
         return self._is_short([f"{one}.{axis} - {other}.{axis}" for axis in _AXES])
 
     def adjacent_cells(self) -> DataFrame:
-        """Each occupied top cell with those around it that the radius can reach, itself too."""
-        steps = product(range(-self._span, self._span + 1), repeat=len(_AXES))
-        offsets = ", ".join(f"array{step}" for step in steps)
-        moved = ", ".join(f"a.cell.{axis} + step[{i}] AS {axis}" for i, axis in enumerate(_AXES))
+        """Each occupied top cell with those around it that the radius may reach, itself too.
+
+        Cells meet in regions twice as wide as that reach, so a cell looks into two along each axis.
+        """
+        width = 2 * self._span
+        steps = ", ".join(f"array{step}" for step in product((0, 1), repeat=len(_AXES)))
+        own = ", ".join(f"floor(cell.{axis} / {width})" for axis in _AXES)
+        reached = ", ".join(
+            f"floor((a.cell.{axis} - {self._span}) / {width}) + step[{i}]"
+            for i, axis in enumerate(_AXES)
+        )
         cells = self._cells(0)
+        residents = cells.selectExpr(f"array({own}) AS region", "struct(*) AS b")
         return (
-            cells.selectExpr("struct(*) AS a", f"explode(array({offsets})) AS step")
-            .selectExpr("a", f"struct({moved}) AS cell")
-            .join(cells.selectExpr("cell", "struct(*) AS b"), "cell")
+            cells.selectExpr("struct(*) AS a", f"explode(array({steps})) AS step")
+            .selectExpr("a", f"array({reached}) AS region")
+            .join(by_shuffle(residents), "region")
             .select("a", "b")
         )
 
@@ -185,7 +195,7 @@ class _Grid:
         parents = pairs.selectExpr("a.cell AS parent_a", "b.cell AS parent_b")
         for side in "ab":
             children = cells.selectExpr(f"parent AS parent_{side}", f"struct(*) AS {side}")
-            parents = parents.join(children, f"parent_{side}")
+            parents = parents.join(by_shuffle(children), f"parent_{side}")
         return parents.select("a", "b")
 
     def close_sites(self, pairs: DataFrame, level: int) -> DataFrame:
@@ -193,7 +203,7 @@ class _Grid:
         blocks = pairs.where("verdict = 'compare'")
         for side in "ab":
             sites = self.members(level).selectExpr(f"struct(*) AS site_{side}")
-            blocks = blocks.join(sites, F.expr(f"{side}.cell = site_{side}.cell"))
+            blocks = blocks.join(by_shuffle(sites), F.expr(f"{side}.cell = site_{side}.cell"))
         return blocks.where(self.within_reach("site_a", "site_b"))
 
     def _cells(self, level: int) -> DataFrame:

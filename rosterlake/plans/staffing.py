@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from rosterlake.functions import exact
 from rosterlake.functions.dates import compact_date, year_month
-from rosterlake.functions.numbers import number
+from rosterlake.functions.numbers import is_quantity, number
 from rosterlake.functions.sql import identifier
 from rosterlake.functions.text import CCN_WIDTH, is_blank, zero_padded
 from rosterlake.operators.dedupe import keep_greatest
@@ -30,7 +30,7 @@ WORK_MONTH = f"{year_month('workdate')} AS {MONTH}"
 
 MISSING_PROVIDER = Rule("MISSING_PROVIDER_NUM", is_blank("provnum"))
 INVALID_DATE = Rule("INVALID_WORK_DATE", f"{WORK_DATE} IS NULL")
-INVALID_CENSUS = Rule("INVALID_CENSUS_VALUE", f"coalesce({number('mdscensus')} < 0, true)")
+INVALID_CENSUS = Rule("INVALID_CENSUS_VALUE", f"NOT {is_quantity('mdscensus')}")
 RULES = (MISSING_PROVIDER, INVALID_DATE, INVALID_CENSUS)
 # By default a key that is too long is cut, and may then pass for another facility's.
 STRICT_RULES = (*RULES, Rule("INVALID_PROVIDER_NUM", f"length(trim(provnum)) > {CCN_WIDTH}"))

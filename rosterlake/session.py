@@ -3,7 +3,6 @@
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from threading import RLock
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
@@ -20,6 +19,8 @@ DEFAULTS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The JVM never compiles longer methods, as a delivery with very many columns would bring about.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # A stream checkpoints a few tables per batch, which would otherwise pile up.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # With these two, the batches of a stream reuse each other's compiled code.
@@ -35,8 +36,6 @@ LOCAL_DEFAULTS = {
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
 }
 
-_SETTINGS_LOCK = RLock()
-
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -58,18 +57,17 @@ def is_local(spark: SparkSession) -> bool:
 @contextmanager
 def overriding(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change some of the session's settings for the length of a block."""
-    with _SETTINGS_LOCK:
-        former = {name: spark.conf.get(name, None) for name in settings}
-        try:
-            for name, value in settings.items():
+    former = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in former.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
                 spark.conf.set(name, value)
-            yield
-        finally:
-            for name, value in former.items():
-                if value is None:
-                    spark.conf.unset(name)
-                else:
-                    spark.conf.set(name, value)
 
 
 def concurrently(

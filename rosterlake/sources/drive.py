@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
-from rosterlake.functions.csv_fields import field_value, raw_fields
+from rosterlake.functions.csv_fields import csv_fields
 from rosterlake.functions.sql import literal
 from rosterlake.functions.text import is_blank
 from rosterlake.operators.joins import broadcast_if_small
@@ -28,6 +28,8 @@ INBOX = "inbox"
 MIN_RECORDS_PER_PART = 20_000
 MAX_RECORDS_PER_PART = 1_000_000
 
+_PART_FOLDERS = ("file", "part")
+
 
 def read_listing(spark: SparkSession, export: str) -> DataFrame:
     """One row per file of the drive."""
@@ -44,7 +46,7 @@ def selected_files(listing: DataFrame, folder: str = INBOX, feed: Feed | None =
 
     With ``feed``, only that feed's files.
     """
-    fields = f"transform({raw_fields('header_line')}, field -> {field_value('field')})"
+    fields = f"transform({csv_fields('header_line')}, name -> nullif(name, ''))"
     candidates = listing.where(
         f"folder = {literal(folder)} AND mime_type = 'text/csv' AND NOT trashed"
     ).selectExpr(
@@ -61,11 +63,11 @@ def selected_files(listing: DataFrame, folder: str = INBOX, feed: Feed | None =
 
 
 def data_records(records: DataFrame, selected: DataFrame) -> DataFrame:
-    """The non-blank records of loadable files, with their file's columns and raw ``fields``."""
+    """The non-blank records of loadable files, with their file's columns and their ``fields``."""
     return (
         records.where(f"NOT {is_blank('record_text')}")
         .join(broadcast_if_small(selected.where("skip_reason IS NULL")), "file_id")
-        .selectExpr("*", f"{raw_fields('record_text')} AS fields")
+        .selectExpr("*", f"{csv_fields('record_text')} AS fields")
     )
 
 
@@ -111,7 +113,8 @@ def read_laid_out(
         def field(name: str) -> str:
             return f"_c{header.index(name)}" if name in header else "string(NULL)"
 
-        fields = landing.read_fields(spark.read.option("basePath", folder), layouts[header])
+        reader = spark.read.option("basePath", folder)
+        fields = landing.read_fields(reader, layouts[header], partition_by=_PART_FOLDERS)
         return fields.selectExpr(
             "left(file, length(file) - length('.csv')) AS table_name",
             *(f"{field(name.lower())} AS {column}" for column, name in feed.headers.items()),
@@ -156,4 +159,4 @@ def _write_parts(loadable: Sequence[Row], records: DataFrame, folder: str) -> No
         .sortWithinPartitions("file", "part", "record_id")
         .drop("record_id")
     )
-    lines.write.partitionBy("file", "part").option("maxRecordsPerFile", 0).text(folder)
+    lines.write.partitionBy(*_PART_FOLDERS).option("maxRecordsPerFile", 0).text(folder)

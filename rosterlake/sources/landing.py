@@ -8,6 +8,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
+from rosterlake.functions.sql import ddl
 from rosterlake.operators.cleaning import with_inferred_types
 from rosterlake.session import concurrently
 from rosterlake.sources import files
@@ -94,22 +95,26 @@ def read_csv(spark: SparkSession, file: LandingFile, typed: bool = False) -> Dat
     return fields.toDF(*unique_names(file.header, taken=[*LINEAGE, MODIFIED_TIME]))
 
 
-def read_fields(reader: DataFrameReader, alike: Sequence[LandingFile]) -> DataFrame:
+def read_fields(
+    reader: DataFrameReader, alike: Sequence[LandingFile], partition_by: Sequence[str] = ()
+) -> DataFrame:
     """The data records of files with the same header, in columns ``_c0``, ``_c1`` and so on."""
     width = len(alike[0].header)
     # Spark takes a line of spaces in a multi-line file for a record. With two or more columns it is
     # a short one, whose text then shows in `_ragged`.
-    names = [f"_c{position}" for position in range(max(width, 2))]
+    header = [*alike[0].header, *[None] * (2 - width)]
+    names = [f"_c{position}" for position in range(len(header))]
+    declared = [*unique_names(header, taken=["_ragged", *partition_by]), "_ragged"]
     records = reader.csv(
         [_without_globs(file.path) for file in alike],
-        schema=", ".join(f"{name} STRING" for name in [*names, "_ragged"]),
+        schema=ddl(dict.fromkeys(declared, "STRING")),
         header=True,
         escape='"',
         encoding="UTF-8",
         multiLine=any(file.multi_line for file in alike),
         mode="PERMISSIVE",
         columnNameOfCorruptRecord="_ragged",
-    )
+    ).toDF(*names, "_ragged", *partition_by)
     is_blank_line = r"trim(_c0) = '' AND btrim(_ragged, ' \r\n') = ''"
     return records.where(f"({is_blank_line}) IS NOT TRUE").drop("_ragged", *names[width:])
 

@@ -28,7 +28,8 @@ class Lookup:
         """Measure materialized keys, one of whose columns is ``year_month``."""
         sizes = dict(keys.groupBy(MONTH).agg(*named(size=joins.size_in_memory(keys))).collect())
         is_small = sum(sizes.values()) <= joins.MAX_BROADCAST_BYTES
-        return cls(F.broadcast(keys) if is_small else keys, frozenset(sizes), is_small)
+        marked = F.broadcast(keys) if is_small else joins.by_shuffle(keys)
+        return cls(marked, frozenset(sizes), is_small)
 
     def hits(self, rows: DataFrame) -> DataFrame:
         """The rows that have one of the keys."""

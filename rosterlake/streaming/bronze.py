@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame
 
-from rosterlake.functions.csv_fields import field_value
 from rosterlake.functions.dates import utc_clock
 from rosterlake.functions.sql import literal
 from rosterlake.sources.drive import data_records
@@ -28,7 +27,7 @@ def bronze_rows(records: DataFrame, selected: DataFrame, feed: Feed) -> DataFram
     return picked.selectExpr(
         "record_id",
         "table_name",
-        *(f"{field_value(name)} AS {name}" for name in feed.columns),
+        *(f"nullif({name}, '') AS {name}" for name in feed.columns),
         "file_name AS source_file_name",
         f"{now} AS ingestion_timestamp",
         f"string(date({now})) AS ingestion_date",

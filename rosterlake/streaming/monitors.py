@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame
 
 from rosterlake.audits.loads import load_quality
 from rosterlake.plans.staffing import DAY_KEY, day_keys, staffing_figures
+from rosterlake.session import together
 from rosterlake.sources.lake import Lake
 from rosterlake.sources.lookup import MONTH, Lookup
 from rosterlake.sources.scratch import materialize
-from rosterlake.streaming.runner import SMALL_STATE, StreamJob, large_state
+from rosterlake.streaming.runner import SMALL_STATE, StreamJob, on_updates
 
 
 def monitor_quality(stream: DataFrame, lake: Lake) -> StreamJob:
@@ -24,13 +25,15 @@ def alert_on_missing_rn(stream: DataFrame, lake: Lake) -> StreamJob:
     comes late can't reopen an alert. A batch replaces the alerts of just the days it names, and
     takes the facilities' names from the silver provider table as it is then.
     """
-    spark = stream.sparkSession
 
-    def apply(days: DataFrame, _: int) -> None:
+    def apply(days: DataFrame) -> None:
         days = materialize(days)
         names = lake.providers.read(days.sparkSession).select("ccn", "provider_name")
-        opened = days.where("no_rn").join(names, "ccn", "left")
-        lake.alerts.replace_rows(Lookup.of(day_keys(days)), materialize(opened.drop("no_rn")))
+        opened = days.where("no_rn").drop("no_rn").join(names, "ccn", "left")
+        named_days, alerts = together(
+            days.sparkSession, lambda: Lookup.of(day_keys(days)), lambda: materialize(opened)
+        )
+        lake.alerts.replace_rows(named_days, alerts)
 
     winners = staffing_figures(stream).selectExpr(
         *DAY_KEY,
@@ -40,5 +43,4 @@ def alert_on_missing_rn(stream: DataFrame, lake: Lake) -> StreamJob:
         "total_nurse_hours",
         "mdscensus > 0 AND hrs_rn <= 0 AS no_rn",
     )
-    updates = winners.writeStream.outputMode("update")
-    return StreamJob(spark, updates.foreachBatch(apply), large_state(spark))
+    return on_updates(winners, apply)

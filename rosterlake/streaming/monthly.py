@@ -9,7 +9,7 @@ from rosterlake.sources import catalog
 from rosterlake.sources.lake import Lake
 from rosterlake.sources.lookup import MONTH, Lookup
 from rosterlake.sources.scratch import materialize
-from rosterlake.streaming.runner import StreamJob, large_state
+from rosterlake.streaming.runner import StreamJob, on_updates
 
 
 def maintain_fact(stream: DataFrame, lake: Lake) -> StreamJob:
@@ -21,14 +21,13 @@ def maintain_fact(stream: DataFrame, lake: Lake) -> StreamJob:
     """
     spark = stream.sparkSession
 
-    def apply(calendars: DataFrame, _: int) -> None:
+    def apply(calendars: DataFrame) -> None:
         days = calendars.selectExpr("ccn", "month AS workdate", "inline(days)")
         months = materialize(monthly_fact(with_derived(days)))
         lake.fact.replace_rows(Lookup.of(months.select("ccn", MONTH)), months)
         catalog.register(spark, lake.fact, months.schema)
 
-    updates = _calendars(stream).writeStream.outputMode("update")
-    return StreamJob(spark, updates.foreachBatch(apply), large_state(spark))
+    return on_updates(_calendars(stream), apply)
 
 
 def _calendars(bronze: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
@@ -23,6 +24,8 @@ _ROCKSDB = {
 
 SMALL_STATE = {_STORES: "4"}
 
+_STARTING = Lock()
+
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -36,7 +39,7 @@ class StreamJob:
         """Continue from the checkpoint, and stop once caught up unless given an ``interval``."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         # A stream copies the session's settings when it starts.
-        with overriding(self.spark, self.settings):
+        with _STARTING, overriding(self.spark, self.settings):
             query = self.writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
         try:
             query.awaitTermination()
@@ -44,14 +47,21 @@ class StreamJob:
             query.stop()
 
 
-def large_state(spark: SparkSession) -> dict[str, str]:
-    """Settings for state that grows with the data.
+def on_updates(aggregate: DataFrame, apply: Callable[[DataFrame], None]) -> StreamJob:
+    """A job that hands ``apply`` the rows that each batch changes in a large streaming aggregate.
 
-    RocksDB keeps it on disk rather than on the heap, and each batch uploads only what it changed.
+    RocksDB keeps the state on disk rather than on the heap, and uploads only what a batch changed.
     """
-    if is_local(spark):
-        return _ROCKSDB | {_STORES: str(spark.sparkContext.defaultParallelism)}
-    return _ROCKSDB
+    spark = aggregate.sparkSession
+
+    def run(changed: DataFrame, _: int) -> None:
+        # Spark turns this off for the stateful part, which is already planned by now.
+        with overriding(changed.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
+            apply(changed)
+
+    stores = {_STORES: str(spark.sparkContext.defaultParallelism)} if is_local(spark) else {}
+    writer = aggregate.writeStream.outputMode("update").foreachBatch(run)
+    return StreamJob(spark, writer, _ROCKSDB | stores)
 
 
 def watch(

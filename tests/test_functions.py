@@ -13,7 +13,7 @@ from itertools import product
 import pytest
 
 from rosterlake.functions import dates, exact, numbers, statistics, text
-from rosterlake.functions.csv_fields import field_value, raw_fields
+from rosterlake.functions.csv_fields import csv_fields
 from rosterlake.functions.sql import identifier, is_one_of, literal
 from tests.builders import columns
 
@@ -36,6 +36,8 @@ def test_number_accepts_exactly_the_decimal_grammar(spark):
     texts = ["".join(c) for size in range(5) for c in product("10.e+- \n\x01d", repeat=size)]
     expected = {t: float(t) if grammar.fullmatch(t) else None for t in texts}
     check(spark, numbers.number("v"), expected)
+    quantities = {t: value is not None and value >= 0 for t, value in expected.items()}
+    check(spark, numbers.is_quantity("v"), quantities | {"1e999": False, "NaN": False, None: False})
 
 
 def test_number_rejects_what_only_java_would_read(spark):
@@ -48,7 +50,7 @@ def test_negative_zero_becomes_zero(spark):
 
 
 def test_whole_number_drops_the_fraction_within_32_bits(spark):
-    expected = {"12.7": 12, "-12.7": -12, "0703": 703, "1e2": 100, "F0703": None}
+    expected = {"12.7": 12, "-12.7": -12, "0703": 703, "1e2": 100, "F0703": None, "1e999": None}
     limits = {"2147483647.9": 2**31 - 1, "2147483648": None, "-2147483648.9": -(2**31)}
     check(spark, numbers.whole_number("v"), expected | limits)
 
@@ -100,7 +102,7 @@ def test_csv_fields_undo_the_csv_module(spark):
         csv.writer(line, quoting=draw.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])).writerow(fields)
         expected[line.getvalue().removesuffix("\r\n")] = [field or None for field in fields]
     expected['"' + 'x""' * 50_000 + '",1'] = ['x"' * 50_000, "1"]
-    check(spark, f"transform({raw_fields('v')}, f -> {field_value('f')})", expected)
+    check(spark, f"transform({csv_fields('v')}, field -> nullif(field, ''))", expected)
 
 
 def test_totals_and_means_are_exact_in_any_order(spark):
