@@ -54,7 +54,8 @@ def shortfall(staffing: DataFrame, minimums: Minimums = FEDERAL_MINIMUMS) -> Dat
         "missing_cna_hours": exact.total("cna_gap"),
         "missing_hours": exact.total("gap"),
     }
-    quarters = days.groupBy("ccn", *named(start="trunc(workdate, 'quarter')")).agg(*named(**figures))
+    quarter = named(start="trunc(workdate, 'quarter')")
+    quarters = days.groupBy("ccn", *quarter).agg(*named(**figures))
     return quarters.selectExpr("ccn", f"{year_quarter('start')} AS year_quarter", *figures)
 
 

@@ -46,9 +46,8 @@ def hours_by_role(staffing: DataFrame) -> DataFrame:
     )
     roles = ", ".join(f"'{r.upper()}', hrs_{r}, hrs_{r}_emp, hrs_{r}_ctr" for r in ROLES)
     columns = ("nurse_role", "role_hours", "employee_hours", "contract_hours")
-    return months.selectExpr(
-        "state", "month", "hours", "residents", f"stack({len(ROLES)}, {roles}) ({','.join(columns)})"
-    ).selectExpr(
+    per_role = f"stack({len(ROLES)}, {roles}) AS ({', '.join(columns)})"
+    return months.selectExpr("state", "month", "hours", "residents", per_role).selectExpr(
         "state",
         f"{year_month('month')} AS year_month",
         *columns,

@@ -42,7 +42,8 @@ def quality_rule_combinations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_rejection_spikes(spark: SparkSession, data_dir: str, days: int = 28) -> DataFrame:
     """The load days that rejected far more rows than usual, which points to a broken export."""
-    return loads.rejection_spikes(loads.load_quality(Layers(spark, data_dir).bronze(STAFFING)), days)
+    quality = loads.load_quality(Layers(spark, data_dir).bronze(STAFFING))
+    return loads.rejection_spikes(quality, days)
 
 
 def monthly_restatements(spark: SparkSession, data_dir: str, grace_days: int = 15) -> DataFrame:

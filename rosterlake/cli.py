@@ -124,7 +124,8 @@ def _compact(spark: SparkSession, options: Options) -> DataFrame:
 def _dashboard(spark: SparkSession, options: Options) -> DataFrame:
     """Store every frame of the dashboard for one selection."""
     selection = Selection(options.state, options.facility, options.ccn)
-    return refresh_dashboard(spark, attach(spark, _lake(spark, options)), options.results, selection)
+    lake = attach(spark, _lake(spark, options))
+    return refresh_dashboard(spark, lake, options.results, selection)
 
 
 def _sql(spark: SparkSession, options: Options) -> DataFrame:

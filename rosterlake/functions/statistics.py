@@ -1,9 +1,14 @@
-"""Aggregates that have to tell a constant column from one that varies."""
+"""Statistics that hold up against constant columns and absurd values."""
 
 # Equal ratios of different sums can differ in the last digits of a double.
 _NOISE = "1e-14d"
 
 
+def clipped(value: str, low: float, high: float) -> str:
+    """The value pulled into a range. Null gives the lower end, NaN the upper."""
+    return f"least(greatest({value}, {low}d), {high}d)"
+
+
 def varies(value: str) -> str:
     """Whether a group holds at least two values that really differ."""
     return f"(max({value}) - min({value}) > {_NOISE} * max(abs({value})))"

@@ -9,11 +9,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterlake.functions.sql import named
-from rosterlake.functions.statistics import varies
+from rosterlake.functions.statistics import clipped, varies
 from rosterlake.sources.scratch import materialize
 
 _ROWS_PER_TASK = 200_000
 _LEAST_TASKS = 8
+# The squares of larger figures would overflow.
+_LARGEST_FIGURE = 1e100
 
 
 def peer_groups(
@@ -26,11 +28,15 @@ def peer_groups(
     groups, in any order and on a cluster of any size.
     """
     profiles = materialize(profiles)
-    moments = {name: f"struct(avg({name}), stddev_pop({name}), {varies(name)})" for name in figures}
+    values = {name: clipped(name, -_LARGEST_FIGURE, _LARGEST_FIGURE) for name in figures}
+    moments = {
+        name: f"struct(avg({value}), stddev_pop({value}), {varies(value)})"
+        for name, value in values.items()
+    }
     rows, *spreads = profiles.agg(*named(rows="count(*)", **moments)).first()
     scaled = [
-        f"({name} - {mean}d) / {deviation}d"
-        for name, (mean, deviation, is_varied) in zip(figures, spreads)
+        f"({value} - {mean}d) / {deviation}d"
+        for value, (mean, deviation, is_varied) in zip(values.values(), spreads)
         if is_varied
     ]
     if not scaled:

@@ -5,12 +5,15 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from rosterlake.functions.sql import named
+from rosterlake.functions.statistics import clipped
 from rosterlake.plans.staffing import DAY_KEY
 
 # A facility's level of hours drifts within weeks, while its weekly rota lasts for months.
 _LEVEL_HALF_LIFE_DAYS = 14
 _ROTA_HALF_LIFE_DAYS = 90
 _ACTIVE_WITHIN_DAYS = 28
+# Far beyond any facility, but small enough that a mistyped figure overflows no sum.
+_MOST_DAILY_HOURS = 100_000
 
 
 def forecast_hours(staffing: DataFrame, start: date, days: int = 28) -> DataFrame:
@@ -24,10 +27,11 @@ def forecast_hours(staffing: DataFrame, start: date, days: int = 28) -> DataFram
     history = staffing.where(f"workdate < {first_day}").selectExpr(
         "ccn",
         "weekday(workdate) AS weekday",
-        "greatest(total_nurse_hours, 0d) AS hours",
+        f"{clipped('total_nurse_hours', 0, _MOST_DAILY_HOURS)} AS hours",
         f"datediff({first_day}, workdate) AS age",
     )
-    recent, lasting = (f"pow(0.5, age / {h})" for h in (_LEVEL_HALF_LIFE_DAYS, _ROTA_HALF_LIFE_DAYS))
+    recent = f"pow(0.5, age / {_LEVEL_HALF_LIFE_DAYS})"
+    lasting = f"pow(0.5, age / {_ROTA_HALF_LIFE_DAYS})"
     weekdays = history.groupBy("ccn", "weekday").agg(
         *named(
             usual=f"try_divide(sum({lasting} * hours), sum({lasting}))",

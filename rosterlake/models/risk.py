@@ -9,14 +9,14 @@ from pyspark.ml.linalg import Matrices
 from pyspark.sql import DataFrame
 
 from rosterlake.functions.sql import named
-from rosterlake.functions.statistics import varies
+from rosterlake.functions.statistics import clipped, varies
 from rosterlake.sources.scratch import materialize
 
 # Values outside these ranges are reporting errors. They are pulled in, as a single one could
 # otherwise flatten the fitted curve.
 _FEATURES = {
-    "hprd": "least(greatest(hprd, 0d), 24d)",
-    "contractor_pct": "least(greatest(contractor_hour_pct, 0d), 100d)",
+    "hprd": clipped("hprd", 0, 24),
+    "contractor_pct": clipped("contractor_hour_pct", 0, 100),
 }
 _COEFFICIENT_BOUNDS = {"hprd": (-math.inf, 0.0), "contractor_pct": (0.0, math.inf)}
 

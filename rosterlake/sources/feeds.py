@@ -1,8 +1,9 @@
 """The kinds of data that suppliers deliver, and how to read each from a bronze folder.
 
-A bronze folder may hold a feed in two forms, which are read together:
+A bronze folder may hold a feed in three forms, which are read together:
 
 * an extract ``<feed name>.parquet`` that already has the feed's column names;
+* a table ``<feed name>_streamed`` of the same shape, which a stream appends to;
 * one table per ingested CSV file, named like the file and with the file's own headers.
 """
 
@@ -13,6 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from rosterlake.functions.sql import ddl, identifier
+from rosterlake.operators.multiset import union_all
 from rosterlake.sources import files
 from rosterlake.sources.frames import empty_frame
 
@@ -63,6 +65,11 @@ class Feed:
         """The declared bronze schema as DDL."""
         return ddl(self.types)
 
+    @property
+    def streamed_name(self) -> str:
+        """The bronze table of the records that were loaded one by one instead of file by file."""
+        return f"{self.name}_streamed"
+
     def owns(self, table_name: str) -> bool:
         """Whether a table ingested from a CSV file belongs to this feed."""
         return self.table_prefix is not None and table_name.startswith(self.table_prefix)
@@ -123,15 +130,15 @@ def read_feed(spark: SparkSession, bronze: str, feed: Feed, extras: bool = False
     if not files.exists(spark, bronze):
         raise FileNotFoundError(f"There is no bronze folder at {bronze}")
     names = files.entries(spark, bronze)
-    extract = f"{feed.name}.parquet"
+    parts = [
+        read_extract(spark, files.join(bronze, name), feed, extras)
+        for name in (f"{feed.name}.parquet", feed.streamed_name)
+        if name in names
+    ]
     tables = [files.join(bronze, name) for name in names if feed.owns(name)]
-    if extract not in names:
-        return read_ingested(spark, tables, feed, extras)
-    rows = read_extract(spark, files.join(bronze, extract), feed, extras)
-    if tables:
-        ingested = read_ingested(spark, tables, feed, extras)
-        rows = rows.unionByName(ingested, allowMissingColumns=True)
-    return rows
+    if tables or not parts:
+        parts.append(read_ingested(spark, tables, feed, extras))
+    return union_all(parts)
 
 
 def read_extract(spark: SparkSession, path: str, feed: Feed, extras: bool = False) -> DataFrame:

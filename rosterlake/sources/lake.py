@@ -115,7 +115,7 @@ class Lake:
     def streamed_staffing(self) -> Table:
         """Staffing records that were loaded one by one instead of file by file."""
         schema = f"record_id BIGINT, table_name STRING, {STAFFING.schema}"
-        return self._table("bronze", "streamed_staffing", schema)
+        return self._table("bronze", STAFFING.streamed_name, schema)
 
     @property
     def staffing(self) -> Table:

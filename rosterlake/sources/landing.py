@@ -1,6 +1,7 @@
 """CSV files that wait to be loaded: naming them, deciding which to skip, and reading them."""
 
 import csv
+import logging
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -8,16 +9,19 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
+from rosterlake.functions.csv_fields import csv_fields
 from rosterlake.functions.sql import ddl
 from rosterlake.operators.cleaning import with_inferred_types
 from rosterlake.session import concurrently
-from rosterlake.sources import files
+from rosterlake.sources import files, multiline
 from rosterlake.sources.feeds import LINEAGE, MODIFIED_TIME, unique_names
 from rosterlake.sources.frames import small_frame
 
 NAME_COLLISION = "NAME_COLLISION"
 NO_COLUMNS = "NO_COLUMNS"
 
+MAX_BYTES_PER_TASK = 256 * 2**20
+
 # A header spans more than one line only if its quoted names hold line breaks.
 _HEADER_LINES = 1000
 
@@ -25,12 +29,15 @@ _TABLE_NAME = (
     r"regexp_replace(regexp_replace(file_name, r'[^A-Za-z0-9._-]', '_'), r'(?i)\.csv\z', '')"
 )
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class LandingFile:
     """A delivered file. ``path`` is the file, or a folder of parts that each have its header.
 
-    ``multi_line`` tells whether quoted fields may hold line breaks.
+    ``multi_line`` tells whether quoted fields may hold line breaks, in which case Spark's reader
+    can't split the file, and ``oversized`` whether it is too large for one task.
     """
 
     file_id: int
@@ -41,6 +48,7 @@ class LandingFile:
     multi_line: bool
     table_name: str
     skip_reason: str | None
+    oversized: bool = False
 
 
 def classify(listing: DataFrame) -> DataFrame:
@@ -69,16 +77,18 @@ def list_folder(spark: SparkSession, folder: str) -> list[LandingFile]:
         file_id, name = numbered
         path = files.join(folder, name)
         system, location = files.locate(spark, path)
-        millis = system.getFileStatus(location).getModificationTime()
-        modified = datetime.fromtimestamp(millis / 1000, UTC).replace(tzinfo=None)
+        status = system.getFileStatus(location)
+        oversized = status.getLen() > MAX_BYTES_PER_TASK
+        seconds = status.getModificationTime() / 1000
+        modified = datetime.fromtimestamp(seconds, UTC).replace(tzinfo=None)
         header, multi_line = _read_header(spark, path), _has_quoted_line_break(spark, path)
-        return file_id, name, modified.isoformat(), header, path, multi_line
+        return file_id, name, modified.isoformat(), header, path, multi_line, oversized
 
     listing = small_frame(
         spark,
         concurrently(spark, inspect, enumerate(names, start=1)),
         "file_id BIGINT, file_name STRING, modified_time TIMESTAMP_NTZ, header ARRAY<STRING>,"
-        " path STRING, multi_line BOOLEAN",
+        " path STRING, multi_line BOOLEAN, oversized BOOLEAN",
     )
     return [LandingFile(**row.asDict()) for row in sorted(classify(listing).collect())]
 
@@ -89,7 +99,7 @@ def read_csv(spark: SparkSession, file: LandingFile, typed: bool = False) -> Dat
     Unless ``typed``, values stay text, which saves a pass over the file and keeps leading zeros.
     Empty fields are null, short records are filled with nulls and extra fields are dropped.
     """
-    fields = read_fields(spark.read.option("recursiveFileLookup", True), [file])
+    fields = _fields_of(spark, file)
     if typed:
         fields = with_inferred_types(fields)
     return fields.toDF(*unique_names(file.header, taken=[*LINEAGE, MODIFIED_TIME]))
@@ -119,6 +129,18 @@ def read_fields(
     return records.where(f"({is_blank_line}) IS NOT TRUE").drop("_ragged", *names[width:])
 
 
+def _fields_of(spark: SparkSession, file: LandingFile) -> DataFrame:
+    if file.multi_line and file.oversized:
+        try:
+            records = multiline.data_records(spark, _without_globs(file.path))
+        except multiline.BrokenQuoting as error:
+            log.warning("%s, so one task has to read all of it", error)
+        else:
+            values = (f"nullif(get(fields, {i}), '') AS _c{i}" for i in range(len(file.header)))
+            return records.selectExpr(f"{csv_fields('record_text')} AS fields").selectExpr(*values)
+    return read_fields(spark.read.option("recursiveFileLookup", True), [file])
+
+
 def _without_globs(path: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
@@ -132,6 +154,4 @@ def _read_header(spark: SparkSession, path: str) -> list[str | None]:
 
 def _has_quoted_line_break(spark: SparkSession, path: str) -> bool:
     """Spark can split a file among tasks only if each line is a record, so it pays to look."""
-    lines = spark.read.text(_without_globs(path))
-    quotes = "octet_length(value) - octet_length(replace(value, '\"', ''))"
-    return not lines.where(f"({quotes}) % 2 = 1").isEmpty()
+    return not spark.read.text(_without_globs(path)).where(multiline.HAS_ODD_QUOTES).isEmpty()

@@ -15,7 +15,7 @@ from tests.builders import citation, day, drive_export, provider
 KEYS = [f"{number:06d}" for number in range(1, 25)]
 ODD_KEYS = ["1", " 2 ", "0000031", "4a", "4A", "é5", '"6"', "\t7", "", "  ", None]
 STATES = ["QV", "XA", "01"]
-ODD_STATES = ["qv", " QV ", "1", "a/b", "x=y", "O'K", "{%}", "", " ", None]
+ODD_STATES = ["qv", " QV ", "1", "a/b", "x=y", "O'K", "{%}", "..", "É", "", " ", None]
 NUMBERS = ["0", "8", "8.00", "12.5", "0.1", "0.2", "0.3", "30.005", "2.245", "41.99", "100"]
 ODD_NUMBERS = ["-8", "-0", "+5", "5.", ".5", "1.5E1", "25e-1", " 7\t", "7\n", "0.1234567"]
 NOT_NUMBERS = ["NaN", "Infinity", "1,234.5", "8d", "0x10", "٣", "1e", "-", "n/a", "", None]
@@ -109,12 +109,13 @@ class _Draw(random.Random):
         return [citation(**self.dressed(values())) for _ in range(rows)]
 
     def export(self) -> dict[str, list[dict]]:
-        shuffled = self.sample(list(STAFFING.headers.items()), 15)
+        usual = list(STAFFING.headers.items())
+        shuffled = self.sample(usual, 15)
         drifted = [(name, header.upper()) for name, header in shuffled if name != "cy_qtr"]
         drifted += [("provname", "State"), ("state", "Batch No."), ("state", "ingestion_date")]
         types = ["1,2147483648,1.5,2024-02-29,,1", "-007,9, NaN ,2024-01-01,,2024-01-01", "+3"]
         return drive_export(
-            self.file("PBJ_Daily_Nurse_Staffing_a.csv", STAFFING.headers.items(), self.staffing(300)),
+            self.file("PBJ_Daily_Nurse_Staffing_a.csv", usual, self.staffing(300)),
             self.file("PBJ Daily Nurse Staffing é😀.CSV", drifted, self.staffing(300))
             | {"modified_time": LOADS[0]},
             self.file("NH_ProviderInfo", PROVIDERS.headers.items(), self.providers(40)),

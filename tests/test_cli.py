@@ -100,4 +100,5 @@ def test_a_lake_by_month_keeps_its_layout(command, landing, tmp_path):
 
 def test_the_list_of_reports(capsys):
     main(["list"])
-    assert "low_staffing_streaks [target_hprd=3.0] [min_days=3]\n    Runs" in capsys.readouterr().out
+    listed = capsys.readouterr().out
+    assert "low_staffing_streaks [target_hprd=3.0] [min_days=3]\n    Runs" in listed

@@ -1,6 +1,9 @@
 """Landing files to bronze. The files, and the damage in them, are made up for the tests."""
 
 import csv
+import io
+import random
+from collections import Counter
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -8,7 +11,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from rosterlake.jobs.ingest import find_files, ingest, table_path
-from rosterlake.sources import drive
+from rosterlake.session import overriding
+from rosterlake.sources import drive, landing
 from rosterlake.sources.feeds import STAFFING, read_feed
 from tests.builders import drive_export, tally, write_inputs
 
@@ -28,6 +32,14 @@ def load(spark, lake, tmp_path):
     return run
 
 
+@pytest.fixture
+def oversized(spark, monkeypatch):
+    """Treat every file as too large for one task, and read it in blocks of a few lines."""
+    monkeypatch.setattr(landing, "MAX_BYTES_PER_TASK", 0)
+    with overriding(spark, {"spark.sql.files.maxPartitionBytes": "200"}):
+        yield
+
+
 def test_a_folder_of_files_is_loaded_or_skipped(load, lake):
     outcomes = load(
         {
@@ -64,6 +76,28 @@ def test_values_reach_bronze_as_written(spark, load, lake, line_end, remark):
     }
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_records_that_span_blocks_are_put_together(spark, load, lake, oversized, caplog, line_end):
+    draw = random.Random(6)
+    rows = [
+        tuple("".join(draw.choices('aé ,"\n', k=draw.randrange(7))) or None for _ in range(3))
+        for _ in range(300)
+    ]
+    rows += [("long", "line\r\n" * 200, None), *rows[:5], ("a", "b\nc", "d")]
+    text = io.StringIO()
+    csv.writer(text, lineterminator=line_end).writerows([(), ("a", "b\nc", "d"), (), *rows, [" "]])
+
+    assert load({"t.csv": "\ufeff" + text.getvalue()}) == {"t": ("LOADED", len(rows))}
+    stored = spark.read.parquet(table_path(lake.bronze, "t"))
+    assert tally(stored, "a", "b\nc", "d") == Counter(rows)
+    assert "one task" not in caplog.text
+
+
+def test_stray_quotes_do_not_glue_records_together(spark, load, lake, oversized, caplog):
+    assert load({"t.csv": 'a,b\n1,a 5" gap\n2,none\n3,a 6" gap\n'}) == {"t": ("LOADED", 3)}
+    assert "one task" in caplog.text
+
+
 def test_bronze_is_snappy_parquet_with_lineage(spark, load, lake):
     start = datetime.now(UTC).replace(tzinfo=None)
     load({"t 1.csv": "a,A,ingestion_date,\n1,2,3,4\n"})

@@ -171,3 +171,11 @@ def test_the_forecast_uses_only_the_past_of_active_facilities(spark):
         ("one", 40, None): 27,
         ("minus", 0, None): 28,
     }
+
+
+def test_absurd_figures_overflow_no_model(spark):
+    absurd = [float("inf"), 1e308, 5.0]
+    staffing = columns(spark, ccn="abc", workdate=[BEFORE] * 3, total_nurse_hours=absurd)
+    assert np.isfinite(forecast_hours(staffing, CUTOFF).toPandas().predicted_hours).all()
+    groups = peer_groups(staffing, ["total_nurse_hours"], groups=2)
+    assert dict(groups.select("ccn", "cluster_id").collect()) == {"a": 1, "b": 1, "c": 0}

@@ -77,7 +77,8 @@ def test_narrowing_never_loses_a_row_that_has_a_partner(spark, monkeypatch):
 def test_as_of_takes_the_version_in_force_even_if_its_value_is_null(spark):
     rows = columns(spark, key="aaaab", at=[0, 1, 4, 9, 5])
     versions = columns(spark, key="aa", since=[1, 5], value=["first", None])
-    found = {(r.key, r.at): r.value for r in as_of(rows, versions, ["key"], "at", "since").collect()}
+    joined = as_of(rows, versions, ["key"], "at", "since")
+    found = {(row.key, row.at): row.value for row in joined.collect()}
     assert found == {("a", 1): "first", ("a", 4): "first"} | dict.fromkeys(
         [("a", 0), ("a", 9), ("b", 5)]
     )

@@ -8,7 +8,7 @@ from pyspark.errors import StreamingQueryException
 
 from rosterlake.plans.providers import clean_providers
 from rosterlake.sources import drive
-from rosterlake.sources.feeds import STAFFING
+from rosterlake.sources.feeds import STAFFING, read_feed
 from rosterlake.streaming import silver
 from rosterlake.streaming.bronze import load_records
 from rosterlake.streaming.monitors import alert_on_missing_rn, monitor_quality
@@ -135,3 +135,5 @@ def test_records_reach_bronze_exactly_once(spark, lake, tmp_path):
     inbox.repeat_last_batch(job)
     stamped = table.read(spark).dropna(subset="ingestion_date")
     assert tally(stamped, "provnum", "source_file_name") == {("1", one): 2, ("2", two): 1}
+    for_silver = read_feed(spark, lake.bronze, STAFFING, extras=True)
+    assert tally(for_silver, "provnum") == {"1": 2, "2": 1}

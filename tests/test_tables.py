@@ -91,7 +91,8 @@ def test_a_large_partition_is_split_into_ordered_files(spark, table):
             "md5(string(id)) key", f"{groups} state", f"{groups} year_month", "id value"
         )
     )
-    parts = sorted(pq.ParquetFile(path).read()["key"].to_pylist() for path in data_files(table, "a"))
+    contents = (pq.ParquetFile(path).read() for path in data_files(table, "a"))
+    parts = sorted(content["key"].to_pylist() for content in contents)
     keys = [key for part in parts for key in part]
     assert len(parts) > 2 and len(keys) == 180_000 and keys == sorted(keys)
 
