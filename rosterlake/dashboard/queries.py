@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rosterlake.dashboard import frames
 from rosterlake.dashboard.frames import Selection
-from rosterlake.dashboard.refresh import refresh_dashboard
+from rosterlake.dashboard.refresh import refresh_dashboard, serve_selection
 from rosterlake.plans.layers import Layers
 from rosterlake.session import together
 from rosterlake.sources import catalog, scratch
@@ -36,7 +36,7 @@ def dash_main_filtered(
 ) -> DataFrame:
     """The facility months of one state and facility name."""
     layers = Layers(spark, data_dir)
-    return frames.serving_rows(layers.fact, layers.providers, Selection(state, facility))
+    return serve_selection(layers.fact, layers.providers, Selection(state, facility))
 
 
 def dash_kpis(spark: SparkSession, data_dir: str) -> DataFrame:

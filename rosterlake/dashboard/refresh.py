@@ -1,4 +1,4 @@
-"""Storing every frame of the dashboard for one sidebar selection."""
+"""Serving the dashboard for one sidebar selection."""
 
 import logging
 
@@ -10,10 +10,18 @@ from rosterlake.session import concurrently
 from rosterlake.sources import files
 from rosterlake.sources.frames import small_frame
 from rosterlake.sources.lake import Lake
+from rosterlake.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
 
+def serve_selection(fact: DataFrame, dimension: DataFrame, selection: Selection) -> DataFrame:
+    """Compute the selection's detail rows now, and log a warning if there are none."""
+    rows = materialize(frames.serving_rows(fact, dimension, selection))
+    _warn_if_empty(rows, selection)
+    return rows
+
+
 def refresh_dashboard(
     spark: SparkSession, lake: Lake, results: str, selection: Selection = EVERYTHING
 ) -> DataFrame:
@@ -40,8 +48,7 @@ def refresh_dashboard(
         "dash_top_contract": frames.most_contract_hours(fact, dimension),
         "dash_state_ownership": frames.staffing_by_state_and_owner(fact, dimension),
     }
-    if selected.isEmpty():
-        log.warning("Nothing matches %s", selection)
+    if _warn_if_empty(selected, selection):
         views = {name: view.where("false") for name, view in views.items()}
     outputs = pickers | views
 
@@ -52,3 +59,10 @@ def refresh_dashboard(
 
     counts = concurrently(spark, store, outputs)
     return small_frame(spark, counts, "frame_name STRING, row_count BIGINT")
+
+
+def _warn_if_empty(rows: DataFrame, selection: Selection) -> bool:
+    is_empty = rows.isEmpty()
+    if is_empty:
+        log.warning("Nothing matches %s", selection)
+    return is_empty

@@ -1,5 +1,7 @@
 """Strict date parsing and calendar labels, independent of time zone and parser settings."""
 
+from rosterlake.functions.text import ends_in_digit
+
 
 def iso_date(text: str) -> str:
     """The date if ``text`` is exactly a real ``yyyy-MM-dd`` date, else null."""
@@ -9,9 +11,10 @@ def iso_date(text: str) -> str:
 
 def compact_date(text: str) -> str:
     """The date if ``text`` is exactly a real ``yyyyMMdd`` date, else null."""
-    shape = r"^(?!0000)\d{8}\z"
+    # The cast checks the rest, but would let the year 0 and a one-digit day with a suffix pass.
+    has_shape = f"octet_length({text}) = 8 AND {text} >= '0001' AND {ends_in_digit(text)}"
     dashed = f"concat_ws('-', substr({text}, 1, 4), substr({text}, 5, 2), substr({text}, 7, 2))"
-    return f"CASE WHEN {text} RLIKE r'{shape}' THEN try_cast({dashed} AS DATE) END"
+    return f"CASE WHEN {has_shape} THEN try_cast({dashed} AS DATE) END"
 
 
 def year_month(date: str) -> str:

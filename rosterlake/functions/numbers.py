@@ -1,5 +1,7 @@
 """Reading numbers from text, and writing them for display."""
 
+from rosterlake.functions.text import ends_in_digit
+
 _DECIMAL_ALPHABET = r"^[0123456789.eE+\- \t\n\x0B\f\r]+\z"
 
 
@@ -39,6 +41,6 @@ def _decimal_text(text: str) -> str:
     Limiting the alphabet rules those out and leaves the grammar to the cast. None of them starts
     with 1 to 9 and ends in a digit, so most values are spared even that pattern.
     """
-    is_plain = f"{text} = '0' OR ({text} >= '1' AND contains('0123456789', substr({text}, -1)))"
+    is_plain = f"{text} = '0' OR ({text} >= '1' AND {ends_in_digit(text)})"
     is_decimal = f"{is_plain} OR {text} RLIKE r'{_DECIMAL_ALPHABET}'"
     return f"CASE WHEN {is_decimal} THEN try_cast({text} AS DOUBLE) END"

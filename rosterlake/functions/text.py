@@ -8,6 +8,11 @@ def is_blank(value: str) -> str:
     return f"coalesce(trim({value}) = '', true)"
 
 
+def ends_in_digit(value: str) -> str:
+    """Whether non-empty text ends in 0 to 9. This is much cheaper than a pattern."""
+    return f"contains('0123456789', substr({value}, -1))"
+
+
 def unquoted(value: str) -> str:
     """Remove every double quote, then the surrounding spaces. Tabs and line breaks stay."""
     return f"trim(replace({value}, '\"', ''))"

@@ -199,11 +199,11 @@ def workflow_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     return restart_drill(spark, Lake.temporary(spark, bronze=data_dir))
 
 
-def gold_adhoc_sql(spark: SparkSession, data_dir: str) -> DataFrame:
+def gold_adhoc_sql(spark: SparkSession, data_dir: str, target_hprd: float = 3.0) -> DataFrame:
     """Build and register the lake, then answer :data:`UNDERSTAFFED_BY_OWNER_SQL` from it."""
     lake = Lake.temporary(spark, bronze=data_dir)
     run_workflow(spark, lake)
-    parameters = {"target_hprd": 3.0, "severity_pattern": r"^[G-Lg-l]\z"}
+    parameters = {"target_hprd": target_hprd, "severity_pattern": r"^[G-Lg-l]\z"}
     return run_sql(spark, lake, UNDERSTAFFED_BY_OWNER_SQL, parameters)
 
 

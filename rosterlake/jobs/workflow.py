@@ -53,6 +53,7 @@ def run_workflow(
     done = _succeeded_stages(spark, lake, run_id)
     pending = list(dropwhile(done.__contains__, stages))
     for position, stage in enumerate(pending):
+        log.info("Run %s: starting %s", run_id, stage)
         try:
             stages[stage]()
         except Exception as error:

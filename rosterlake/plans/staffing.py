@@ -81,12 +81,14 @@ def clean_staffing(bronze: DataFrame, rules: Sequence[Rule] = RULES) -> DataFram
 
 def staffing_figures(bronze: DataFrame) -> DataFrame:
     """Like :func:`clean_staffing`, without carrying names and lineage through the shuffle."""
-    needed = bronze.selectExpr("provnum", "workdate", *WINNER_ORDER)
-    return clean_staffing(needed).selectExpr(*DAY_COLUMNS, MONTH)
+    return with_derived(_winning(bronze, WINNER_ORDER)).selectExpr(*DAY_COLUMNS, MONTH)
 
 
 def census_figures(bronze: DataFrame) -> DataFrame:
     """Just the state and census of each day's winner, for which no hours have to be read."""
-    order = WINNER_ORDER[: -len(HOURS)]
-    winners = keep_greatest(valid_rows(bronze).select(*DAY_KEY, *order), DAY_KEY, order)
-    return winners.drop("ingestion_timestamp")
+    return _winning(bronze, WINNER_ORDER[: -len(HOURS)]).drop("ingestion_timestamp")
+
+
+def _winning(bronze: DataFrame, leading: Sequence[str]) -> DataFrame:
+    """The winner's values in the ``leading`` columns of the order, which later ones can't sway."""
+    return keep_greatest(valid_rows(bronze).selectExpr(*DAY_KEY, *leading), DAY_KEY, leading)

@@ -5,6 +5,7 @@ import io
 import math
 import random
 import re
+from contextlib import suppress
 from datetime import date
 from decimal import Decimal
 from fractions import Fraction
@@ -68,6 +69,17 @@ def test_dates_must_be_exact_and_real(spark):
     check(spark, dates.iso_date("v"), dict.fromkeys(bad) | {"2024-01-05": date(2024, 1, 5)})
 
 
+def test_compact_date_accepts_nothing_but_eight_digits(spark):
+    def strict(written: str) -> date | None:
+        with suppress(ValueError):
+            return date.fromisoformat(written) if re.fullmatch("[0-9]{8}", written) else None
+
+    parts = ["".join(chars) for chars in product("013-+ T\né", repeat=4)]
+    texts = [f"2024{part}" for part in parts] + [f"{part}0101" for part in parts]
+    texts += [written[:7] for written in texts]
+    check(spark, dates.compact_date("v"), {written: strict(written) for written in texts})
+
+
 def test_calendar_labels(spark):
     check(spark, dates.year_month("v"), {date(2024, 12, 31): "2024-12", date(999, 1, 1): "0999-01"})
     check(spark, dates.year_quarter("v"), {date(2024, 6, 30): "2024Q2", None: None})

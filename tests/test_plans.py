@@ -71,7 +71,8 @@ def test_a_selection_prunes_the_stored_fact(spark, lake, sample_dir, plan):
 
 
 def test_one_facility_is_picked_out_before_its_days_are_shuffled(spark, sample_dir, plan):
-    text = plan(REPORTS["dash_main_filtered"](spark, sample_dir))
+    layers, selection = Layers(spark, sample_dir), Selection(facility=DEFAULT_FACILITY)
+    text = plan(frames.serving_rows(layers.fact, layers.providers, selection))
     (scan,) = re.findall(r"FileScan.*staffing_raw", text)
     assert re.search(r"lpad\(trim\(provnum#\d+, None\), 6, 0\) (IN|=) ", scan)
 

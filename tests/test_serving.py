@@ -5,7 +5,7 @@ from pyspark.errors import ParseException
 
 from rosterlake.dashboard import frames
 from rosterlake.dashboard.frames import Selection
-from rosterlake.dashboard.refresh import refresh_dashboard
+from rosterlake.dashboard.refresh import refresh_dashboard, serve_selection
 from rosterlake.jobs.adhoc import run_sql
 from rosterlake.jobs.workflow import run_workflow
 from rosterlake.sources.lake import Lake
@@ -57,6 +57,15 @@ def test_a_selection_is_matched_literally(star, selection, facilities):
     }
 
 
+def test_an_empty_selection_is_reported_not_raised(star, caplog):
+    found = serve_selection(*star, Selection("QV"))
+    assert listed(found, "year_month") == ["2023-12"] * 2 + ["2024-04"] * 2
+    assert "Nothing matches" not in caplog.text
+    nothing = serve_selection(*star, Selection("XA", "O'Neil"))
+    assert (nothing.columns, nothing.count()) == (found.columns, 0)
+    assert "Nothing matches" in caplog.text
+
+
 def test_frames_come_in_display_order(star):
     months, dimension = frames.facility_months(*star), star[1]
     assert listed(frames.state_choices(dimension), "state") == ["QV", "XA", "qv", None]
