@@ -49,6 +49,7 @@ def quarantine_rejects(
     spark, table = bronze.sparkSession, lake.rejected
     rejected = rejected_rows(bronze, rules)
     batch = f"string({literal(stream_batch)})"
+    table.prepare_change(spark)
     if table.is_stored(spark):
         schema = rejected.selectExpr("*", f"{batch} AS stream_batch").schema
         stored = spark.read.schema(schema).parquet(table.path)
@@ -73,6 +74,7 @@ def replay_quarantine(spark: SparkSession, lake: Lake, rules: Sequence[Rule] = R
 
     days = materialize(clean_staffing(repaired, rules))
     lookup = Lookup.of(day_keys(days))
+    lake.staffing.prepare_change(spark)
     known = lookup.hits(lake.staffing.read_months(spark, lookup.months))
     added = materialize(days.join(known, list(DAY_KEY), "anti"))
     lake.staffing.append(added)

@@ -1,5 +1,6 @@
 """Folder listings and small files, on whichever file system Spark is configured to reach."""
 
+import re
 from collections.abc import Iterator
 from urllib.parse import unquote
 
@@ -12,6 +13,11 @@ def join(folder: str, *names: str) -> str:
     return "/".join([folder.rstrip("/"), *names])
 
 
+def without_globs(path: str) -> str:
+    """The path with every character escaped that would otherwise act as a wildcard."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system that holds ``path``, and the path in its terms."""
     context = spark.sparkContext
@@ -41,6 +47,12 @@ def any_entry(spark: SparkSession, folder: str) -> str | None:
     return next(_visible_names(spark, folder, folders_only=False), None)
 
 
+def hidden_entries(spark: SparkSession, folder: str, prefix: str) -> list[str]:
+    """The names in a folder that start with ``prefix``, also those that Spark hides."""
+    system, pattern = locate(spark, without_globs(join(folder, prefix)) + "*")
+    return [status.getPath().getName() for status in system.globStatus(pattern) or ()]
+
+
 def partition_columns(spark: SparkSession, folder: str) -> tuple[str, ...]:
     """The columns met on following one branch of ``column=value`` folders down to the files."""
     entry = any_entry(spark, folder)

@@ -2,7 +2,6 @@
 
 import csv
 import logging
-import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
@@ -116,7 +115,7 @@ def read_fields(
     names = [f"_c{position}" for position in range(len(header))]
     declared = [*unique_names(header, taken=["_ragged", *partition_by]), "_ragged"]
     records = reader.csv(
-        [_without_globs(file.path) for file in alike],
+        [files.without_globs(file.path) for file in alike],
         schema=ddl(dict.fromkeys(declared, "STRING")),
         header=True,
         escape='"',
@@ -132,7 +131,7 @@ def read_fields(
 def _fields_of(spark: SparkSession, file: LandingFile) -> DataFrame:
     if file.multi_line and file.oversized:
         try:
-            records = multiline.data_records(spark, _without_globs(file.path))
+            records = multiline.data_records(spark, files.without_globs(file.path))
         except multiline.BrokenQuoting as error:
             log.warning("%s, so one task has to read all of it", error)
         else:
@@ -141,12 +140,8 @@ def _fields_of(spark: SparkSession, file: LandingFile) -> DataFrame:
     return read_fields(spark.read.option("recursiveFileLookup", True), [file])
 
 
-def _without_globs(path: str) -> str:
-    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
-
-
 def _read_header(spark: SparkSession, path: str) -> list[str | None]:
-    lines = spark.read.text(_without_globs(path)).take(_HEADER_LINES)
+    lines = spark.read.text(files.without_globs(path)).take(_HEADER_LINES)
     names = next(filter(None, csv.reader(f"{line.value}\n" for line in lines)), [])
     is_blank = len(names) == 1 and not names[0].strip(" ")
     return [] if is_blank else [name or None for name in names]
@@ -154,4 +149,5 @@ def _read_header(spark: SparkSession, path: str) -> list[str | None]:
 
 def _has_quoted_line_break(spark: SparkSession, path: str) -> bool:
     """Spark can split a file among tasks only if each line is a record, so it pays to look."""
-    return not spark.read.text(_without_globs(path)).where(multiline.HAS_ODD_QUOTES).isEmpty()
+    lines = spark.read.text(files.without_globs(path))
+    return not lines.where(multiline.HAS_ODD_QUOTES).isEmpty()

@@ -1,8 +1,9 @@
 """Parquet tables: reading, writing with a sound file layout, and replacing rows by key."""
 
+import logging
 import secrets
 from collections.abc import Collection, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
@@ -15,6 +16,8 @@ from rosterlake.sources.lookup import MONTH, Lookup
 
 TARGET_FILE_BYTES = 64 * 2**20
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Table:
@@ -66,7 +69,7 @@ class Table:
 
     def append(self, rows: DataFrame) -> None:
         """Add rows and leave the stored files alone."""
-        self.check_layout(rows.sparkSession)
+        self.prepare_change(rows.sparkSession)
         # A job that is killed leaves its finished files under the number of its attempt, and the
         # next job with that number would publish them along with its own.
         attempt = {"mapreduce.job.application.attempt.id": 1 + secrets.randbits(30)}
@@ -80,7 +83,7 @@ class Table:
         ``rows`` is read more than once and must not read this table, so materialize it first.
         """
         spark, (column,) = rows.sparkSession, self.partition_by
-        self.check_layout(spark)
+        self.prepare_change(spark)
         if column == MONTH:
             stored = self.read_months(spark, outdated.months, extras=True)
         else:
@@ -110,9 +113,9 @@ class Table:
         A partition is left alone unless it has ``spare_files`` more than twice the files it needs.
         """
         (column,) = self.partition_by
+        self.prepare_change(spark)
         if not self.is_stored(spark):
             return []
-        self.check_layout(spark)
         stored = self.read(spark, extras=True)
         surplus = f"count(*) - 2 * sum(file_size) / {TARGET_FILE_BYTES}"
         scattered = self._partitions_of(
@@ -127,11 +130,27 @@ class Table:
             self._writer(rows, "dynamic").parquet(self.path, "overwrite")
         return sorted(scattered, key=lambda value: value or "")
 
-    def check_layout(self, spark: SparkSession) -> None:
-        """Refuse a folder that is partitioned differently; adding to it would ruin the table."""
+    def prepare_change(self, spark: SparkSession) -> None:
+        """Make sure that the stored rows are whole and in this layout, before building on them."""
         found = files.partition_columns(spark, self.path)
         if found != self.partition_by and self.is_stored(spark):
             raise ValueError(f"{self.path} is partitioned by {found}, not by {self.partition_by}")
+        self._finish_swaps(spark)
+
+    def _finish_swaps(self, spark: SparkSession) -> None:
+        """Complete an overwrite of partitions in the midst of which an application died.
+
+        Spark stages the new partitions, marks them complete, and then deletes each old one just
+        before it moves the new one in. What is still staged may be the only copy of its rows.
+        """
+        for name in files.hidden_entries(spark, self.path, ".spark-staging-"):
+            staged = replace(self, root=self.path, name=name)
+            complete, swapped = (files.join(staged.path, mark) for mark in ("_SUCCESS", "_SWAPPED"))
+            if files.exists(spark, complete) and not files.exists(spark, swapped):
+                log.warning("Finishing an interrupted overwrite of %s", self.path)
+                rows = staged.read(spark, extras=True)
+                self._writer(rows, "dynamic").parquet(self.path, "overwrite")
+                files.write_text(spark, swapped, "")
 
     def _scan(self, spark: SparkSession, folders: Sequence[str], extras: bool) -> DataFrame:
         if not folders:

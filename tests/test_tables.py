@@ -76,6 +76,19 @@ def test_files_left_by_a_killed_append_are_not_published(spark, table, rows):
     assert tally(table.read(spark), "key") == {"a1": 1, "a2": 1}
 
 
+def test_a_swap_that_was_cut_short_is_finished_once(spark, table, rows):
+    # Partition a was swapped, b was deleted but not yet replaced, and c was not reached.
+    table.overwrite(rows(a1=2, c1=1, d1=1))
+    replace(table, root=table.path, name=".spark-staging-1").overwrite(rows(b1=2, c1=2))
+    unfinished = replace(table, root=table.path, name=".spark-staging-2")
+    unfinished.overwrite(rows(d1=9))
+    Path(unfinished.path, "_SUCCESS").unlink()
+
+    table.append(rows(b2=3))
+    table.append(rows(c2=3))
+    assert stored(spark, table) == {"a1": 2, "b1": 2, "b2": 3, "c1": 2, "c2": 3, "d1": 1}
+
+
 def test_rows_are_not_added_in_another_layout(spark, table, rows):
     replace(table, partition_by=("key",)).overwrite(rows(a1=1))
     with pytest.raises(ValueError, match="is partitioned by"):
