@@ -93,7 +93,7 @@ def _crawl(spark: SparkSession, options: Options) -> DataFrame:
 
 
 def _update(spark: SparkSession, options: Options) -> DataFrame:
-    """Ingest newly landed staffing files, and change only their days and months."""
+    """Ingest newly landed files, and change only the days, months and tables they concern."""
     merge = update.apply_landing(spark, options.landing, _lake(spark, options), options.rules)
     return merge.changes.groupBy("change_type").count()
 
@@ -136,7 +136,7 @@ def _sql(spark: SparkSession, options: Options) -> DataFrame:
 
 def _stream(spark: SparkSession, options: Options) -> None:
     """Keep a table current from the Parquet files that arrive in a folder."""
-    lake = _lake(spark, options)
+    lake, rules = _lake(spark, options), options.rules
     schema = drive.RECORDS_SCHEMA if options.job == "bronze" else STAFFING.schema
     stream = watch(spark, options.source, schema, options.max_files)
     match options.job:
@@ -147,15 +147,15 @@ def _stream(spark: SparkSession, options: Options) -> None:
             selected = drive.selected_files(listing, feed=STAFFING)
             job = load_records(stream, selected, STAFFING, lake.streamed_staffing.path)
         case "silver":
-            job = maintain_silver(stream, lake, name=options.checkpoint)
+            job = maintain_silver(stream, lake, rules, name=options.checkpoint)
         case "gold":
-            job = maintain_silver(stream, lake, name=options.checkpoint, refresh_gold=True)
+            job = maintain_silver(stream, lake, rules, name=options.checkpoint, refresh_gold=True)
         case "fact":
-            job = maintain_fact(stream, lake)
+            job = maintain_fact(stream, lake, rules)
         case "quality":
             job = monitor_quality(stream, lake)
         case _:
-            job = alert_on_missing_rn(stream, lake)
+            job = alert_on_missing_rn(stream, lake, rules)
     job.run(options.checkpoint, options.interval)
 
 
@@ -258,7 +258,7 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("statement")
     sub.add_argument("--param", help="the value of a marker such as :state", **repeated)
 
-    sub = add(_stream)
+    sub = add(_stream, rules=True)
     sub.add_argument("job", choices=["bronze", "silver", "gold", "fact", "quality", "alerts"])
     sub.add_argument("source", help="where CSV records (for bronze) or staffing rows arrive")
     sub.add_argument("--checkpoint", required=True, help="a shared folder for this stream alone")

@@ -8,13 +8,16 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rosterlake.jobs.gold import refresh_fact
+from rosterlake.jobs.gold import build_dimension, refresh_fact
 from rosterlake.jobs.ingest import LOADED, find_files, load_files, table_path
 from rosterlake.jobs.merge import Merge, merge_delivery
 from rosterlake.jobs.quarantine import replay_quarantine
+from rosterlake.jobs.silver import write_citations, write_providers
 from rosterlake.operators.validation import Rule
 from rosterlake.plans.staffing import RULES
-from rosterlake.sources.feeds import STAFFING, read_ingested
+from rosterlake.session import together
+from rosterlake.sources import catalog
+from rosterlake.sources.feeds import CITATIONS, PROVIDERS, STAFFING, read_ingested
 from rosterlake.sources.lake import Lake
 
 
@@ -30,14 +33,22 @@ def apply_delivery(
 def apply_landing(
     spark: SparkSession, landing: str, lake: Lake, rules: Sequence[Rule] = RULES
 ) -> Merge:
-    """Ingest a landing folder's staffing files, and apply just these.
+    """Ingest a landing folder, and apply just its staffing rows.
 
-    The files stay in bronze, so a later rebuild of silver arrives at the same rows.
+    The much smaller provider and citation tables are rebuilt if a file came for them. All files
+    stay in bronze, so a later rebuild arrives at the same rows.
     """
-    outcomes = load_files(spark, find_files(spark, landing, feed=STAFFING), lake.bronze)
+    outcomes = load_files(spark, find_files(spark, landing), lake.bronze)
     loaded = [outcome.table_name for outcome in outcomes if outcome.status == LOADED]
-    tables = [table_path(lake.bronze, name) for name in loaded]
-    return apply_delivery(spark, read_ingested(spark, tables, STAFFING, extras=True), lake, rules)
+    tables = [table_path(lake.bronze, name) for name in loaded if STAFFING.owns(name)]
+    delivery = read_ingested(spark, tables, STAFFING, extras=True)
+
+    steps = [lambda: apply_delivery(spark, delivery, lake, rules)]
+    if any(map(PROVIDERS.owns, loaded)):
+        steps.append(lambda: _rebuild_providers(spark, lake))
+    if any(map(CITATIONS.owns, loaded)):
+        steps.append(lambda: _rebuild_citations(spark, lake))
+    return together(spark, *steps)[0]
 
 
 def apply_repairs(spark: SparkSession, lake: Lake, rules: Sequence[Rule] = RULES) -> DataFrame:
@@ -45,3 +56,14 @@ def apply_repairs(spark: SparkSession, lake: Lake, rules: Sequence[Rule] = RULES
     replay = replay_quarantine(spark, lake, rules)
     refresh_fact(spark, lake, replay.repaired)
     return replay.added
+
+
+def _rebuild_providers(spark: SparkSession, lake: Lake) -> None:
+    write_providers(spark, lake)
+    catalog.register(spark, lake.providers)
+    build_dimension(spark, lake)
+
+
+def _rebuild_citations(spark: SparkSession, lake: Lake) -> None:
+    write_citations(spark, lake)
+    catalog.register(spark, lake.citations)

@@ -79,16 +79,17 @@ def clean_staffing(bronze: DataFrame, rules: Sequence[Rule] = RULES) -> DataFram
     return with_derived(keep_greatest(valid_rows(bronze, rules), DAY_KEY, WINNER_ORDER))
 
 
-def staffing_figures(bronze: DataFrame) -> DataFrame:
+def staffing_figures(bronze: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     """Like :func:`clean_staffing`, without carrying names and lineage through the shuffle."""
-    return with_derived(_winning(bronze, WINNER_ORDER)).selectExpr(*DAY_COLUMNS, MONTH)
+    winners = _winning(valid_rows(bronze, rules), WINNER_ORDER)
+    return with_derived(winners).selectExpr(*DAY_COLUMNS, MONTH)
 
 
 def census_figures(bronze: DataFrame) -> DataFrame:
     """Just the state and census of each day's winner, for which no hours have to be read."""
-    return _winning(bronze, WINNER_ORDER[: -len(HOURS)]).drop("ingestion_timestamp")
+    return _winning(valid_rows(bronze), WINNER_ORDER[: -len(HOURS)]).drop("ingestion_timestamp")
 
 
-def _winning(bronze: DataFrame, leading: Sequence[str]) -> DataFrame:
+def _winning(valid: DataFrame, leading: Sequence[str]) -> DataFrame:
     """The winner's values in the ``leading`` columns of the order, which later ones can't sway."""
-    return keep_greatest(valid_rows(bronze).selectExpr(*DAY_KEY, *leading), DAY_KEY, leading)
+    return keep_greatest(valid.selectExpr(*DAY_KEY, *leading), DAY_KEY, leading)

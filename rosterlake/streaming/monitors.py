@@ -1,10 +1,14 @@
 """Watching the staffing stream: the quality of each day's load, and days without a nurse."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from rosterlake.audits.loads import load_quality
-from rosterlake.plans.staffing import DAY_KEY, day_keys, staffing_figures
+from rosterlake.operators.validation import Rule
+from rosterlake.plans.staffing import DAY_KEY, RULES, day_keys, staffing_figures
 from rosterlake.session import together
+from rosterlake.sources import catalog
 from rosterlake.sources.lake import Lake
 from rosterlake.sources.lookup import MONTH, Lookup
 from rosterlake.sources.scratch import materialize
@@ -13,12 +17,17 @@ from rosterlake.streaming.runner import SMALL_STATE, StreamJob, on_updates
 
 def monitor_quality(stream: DataFrame, lake: Lake) -> StreamJob:
     """Store each load day's rejects and delays after every batch. The state is one row per day."""
+    spark = stream.sparkSession
+
+    def store(days: DataFrame, _: int) -> None:
+        lake.load_quality.overwrite(days)
+        catalog.register(spark, lake.load_quality, days.schema)
+
     figures = load_quality(stream).writeStream.outputMode("complete")
-    writer = figures.foreachBatch(lambda days, _: lake.load_quality.overwrite(days))
-    return StreamJob(stream.sparkSession, writer, SMALL_STATE)
+    return StreamJob(spark, figures.foreachBatch(store), SMALL_STATE)
 
 
-def alert_on_missing_rn(stream: DataFrame, lake: Lake) -> StreamJob:
+def alert_on_missing_rn(stream: DataFrame, lake: Lake, rules: Sequence[Rule] = RULES) -> StreamJob:
     """Keep an alert open for each day that had residents but no registered nurse's hours.
 
     Spark's state store remembers the winning row of every facility day, so a superseded row that
@@ -34,8 +43,9 @@ def alert_on_missing_rn(stream: DataFrame, lake: Lake) -> StreamJob:
             days.sparkSession, lambda: Lookup.of(day_keys(days)), lambda: materialize(opened)
         )
         lake.alerts.replace_rows(named_days, alerts)
+        catalog.register(stream.sparkSession, lake.alerts, alerts.schema)
 
-    winners = staffing_figures(stream).selectExpr(
+    winners = staffing_figures(stream, rules).selectExpr(
         *DAY_KEY,
         MONTH,
         "state",

@@ -1,10 +1,13 @@
 """Keeping the monthly fact current straight from the deliveries, without a silver table."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from rosterlake.functions.sql import named
+from rosterlake.operators.validation import Rule
 from rosterlake.plans.monthly import monthly_fact
-from rosterlake.plans.staffing import WINNER_ORDER, valid_rows, with_derived
+from rosterlake.plans.staffing import RULES, WINNER_ORDER, valid_rows, with_derived
 from rosterlake.sources import catalog
 from rosterlake.sources.lake import Lake
 from rosterlake.sources.lookup import MONTH, Lookup
@@ -12,7 +15,7 @@ from rosterlake.sources.scratch import materialize
 from rosterlake.streaming.runner import StreamJob, on_updates
 
 
-def maintain_fact(stream: DataFrame, lake: Lake) -> StreamJob:
+def maintain_fact(stream: DataFrame, lake: Lake, rules: Sequence[Rule] = RULES) -> StreamJob:
     """Replace the fact rows of the facility months that each batch touches.
 
     Spark's state store holds the winning days of every facility month and hands over those of the
@@ -27,17 +30,17 @@ def maintain_fact(stream: DataFrame, lake: Lake) -> StreamJob:
         lake.fact.replace_rows(Lookup.of(months.select("ccn", MONTH)), months)
         catalog.register(spark, lake.fact, months.schema)
 
-    return on_updates(_calendars(stream), apply)
+    return on_updates(_calendars(valid_rows(stream, rules)), apply)
 
 
-def _calendars(bronze: DataFrame) -> DataFrame:
+def _calendars(valid: DataFrame) -> DataFrame:
     """Per facility and month, the winning row of each reported day.
 
     One slot per day bounds the state of a key, and lets each task reduce a flood of copies before
     the shuffle.
     """
     slots = ", ".join(f"max(version) FILTER (WHERE day = {day})" for day in range(1, 32))
-    versions = valid_rows(bronze).selectExpr(
+    versions = valid.selectExpr(
         "ccn",
         "trunc(workdate, 'month') AS month",
         "day(workdate) AS day",

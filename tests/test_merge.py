@@ -140,7 +140,7 @@ def test_a_merge_shows_new_partitions_by_name(spark, lake, store, merge):
 
 def test_an_update_from_landing_equals_a_rebuild(spark, lake, awkward_dir):
     def contents():
-        tables = (lake.staffing, lake.rejected, lake.fact)
+        tables = (lake.staffing, lake.rejected, lake.citations, lake.fact, lake.dimension)
         return [tally(table.read(spark).drop("quarantined_at")) for table in tables]
 
     earlier = [day(), day(workdate="20240115"), day(provnum=None)]

@@ -1,6 +1,8 @@
 """Reports on cases small enough to work out by hand. All rows are made up for the tests."""
 
+import re
 from datetime import date, datetime, timedelta
+from pathlib import Path
 
 import pytest
 
@@ -21,6 +23,11 @@ def on(offset: int, **values) -> dict:
     return day(**{"loaded": worked + timedelta(1), "workdate": f"{worked:%Y%m%d}"} | values)
 
 
+def test_the_documentation_names_every_report():
+    page = (Path(__file__).parents[1] / "docs" / "reports.md").read_text()
+    assert sorted(re.findall(r"^\| `(\w+)`", page, re.MULTILINE)) == sorted(REPORTS)
+
+
 def test_a_spike_is_a_large_bad_load_not_a_small_one(report):
     def load(offset: int, rows: int, rejected: int) -> list[dict]:
         return [on(offset)] * (rows - rejected) + [on(offset, mdscensus="?")] * rejected

@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from rosterlake.plans.providers import clean_providers
+from rosterlake.plans.staffing import STRICT_RULES
 from rosterlake.sources import drive
 from rosterlake.sources.feeds import STAFFING, read_feed
 from rosterlake.streaming import silver
@@ -95,7 +96,7 @@ def test_the_monitor_adds_late_rows_to_their_load_day(spark, lake, inbox):
     inbox.deliver(job, day(OLD), day(NEW, provnum=""))
     inbox.deliver(job, day(OLD, workdate="20240404"))
     inbox.repeat_last_batch(job)
-    assert tally(lake.load_quality.read(spark)) == {
+    assert tally(spark.table(lake.load_quality.catalog_name)) == {
         (OLD.date(), 2, 0, 0, 0, 0, 0.5, 2): 1,
         (NEW.date(), 1, 1, 0, 0, 100, None, None): 1,
     }
@@ -103,7 +104,7 @@ def test_the_monitor_adds_late_rows_to_their_load_day(spark, lake, inbox):
 
 def test_an_alert_is_opened_withdrawn_and_not_reopened(spark, lake, inbox):
     def alerts():
-        return tally(lake.alerts.read(spark), "ccn", "provider_name")
+        return tally(spark.table(lake.alerts.catalog_name), "ccn", "provider_name")
 
     lake.providers.overwrite(clean_providers(frame(spark, "providers_raw", [provider()])))
     job = alert_on_missing_rn(inbox.stream, lake)
@@ -117,6 +118,20 @@ def test_an_alert_is_opened_withdrawn_and_not_reopened(spark, lake, inbox):
     assert alerts() == {}
 
 
+@pytest.mark.parametrize(
+    "build, table",
+    [
+        (silver.maintain_silver, "staffing"),
+        (maintain_fact, "fact"),
+        (alert_on_missing_rn, "alerts"),
+    ],
+)
+def test_strict_rules_keep_long_keys_out_of_a_stream(spark, lake, inbox, build, table):
+    rows = [day(provnum=key, hrs_rn="0") for key in ("1", "1234567")]
+    inbox.deliver(build(inbox.stream, lake, STRICT_RULES), *rows)
+    assert tally(getattr(lake, table).read(spark), "ccn") == {"000001": 1}
+
+
 def test_records_reach_bronze_exactly_once(spark, lake, tmp_path):
     one, two = "PBJ_Daily_Nurse_Staffing_1", "PBJ_Daily_Nurse_Staffing_2"
     export = drive_export(
