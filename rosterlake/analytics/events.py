@@ -58,6 +58,7 @@ def staffing_by_survey_week(staffing: DataFrame, citations: DataFrame, weeks: in
             f"{measures.contractor_pct()} AS contractor_hour_pct",
             f"{exact.ratio('hours', 'usual_hours', otherwise='NULL')} AS staffing_index",
         )
+        .orderBy("week")
     )
 
 

@@ -67,14 +67,16 @@ def rejection_spikes(
             " / (sum(rows) FILTER (WHERE age > 0) + 1)",
         )
     )
-    return compared.selectExpr(
+    scored = compared.selectExpr(
         "load_date",
         "row_count",
         "rejected_rows",
         "100d * rejected_rows / row_count AS rejected_pct",
         "100d * usual AS usual_pct",
         "(rejected_rows - row_count * usual) / sqrt(row_count * usual * (1 - usual)) AS z_score",
-    ).where(f"rejected_pct >= {factor} * usual_pct AND z_score >= {deviations}")
+    )
+    spikes = scored.where(f"rejected_pct >= {factor} * usual_pct AND z_score >= {deviations}")
+    return spikes.orderBy("load_date")
 
 
 def restatements(bronze: DataFrame, grace_days: int = 15) -> DataFrame:

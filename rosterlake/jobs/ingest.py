@@ -38,6 +38,8 @@ def find_files(
     The folder holds either CSV files, or the export of a shared drive. The files in the export's
     ``drive_folder`` are first laid out as CSV in a working folder.
     """
+    if not files.exists(spark, folder):
+        raise FileNotFoundError(f"There is no landing folder at {folder}")
     if not files.exists(spark, files.join(folder, drive.LISTING)):
         found = landing.list_folder(spark, folder)
         return [file for file in found if feed is None or feed.owns(file.table_name)]

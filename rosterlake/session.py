@@ -19,7 +19,7 @@ DEFAULTS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # The JVM never compiles longer methods, as a delivery with very many columns would bring about.
+    # A delivery with very many columns yields longer methods, which the JVM would not compile.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # A stream checkpoints a few tables per batch, which would otherwise pile up.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",

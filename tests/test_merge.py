@@ -152,6 +152,17 @@ def test_an_update_from_landing_equals_a_rebuild(spark, lake, awkward_dir):
     assert contents() == updated
 
 
+def test_an_empty_landing_folder_is_no_news_but_a_missing_one_is_an_error(
+    spark, lake, store, tmp_path
+):
+    store(day())
+    with pytest.raises(FileNotFoundError):
+        update.apply_landing(spark, str(tmp_path / "inbox"), lake)
+    (tmp_path / "inbox").mkdir()
+    assert update.apply_landing(spark, str(tmp_path / "inbox"), lake).changes.count() == 0
+    assert spark.table(lake.fact.catalog_name).count() == 1
+
+
 def test_repairs_reach_gold_after_a_stop_between_the_layers(spark, lake, store, merge, monkeypatch):
     store(day())
     merge(day(workdate="2024-04-02"))
