@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterlake.functions.sql import identifier, is_one_of
+from rosterlake.session import shuffle_partitions
 
 MAX_BROADCAST_BYTES = 64 * 2**20
 MAX_LISTED_KEYS = 1000
@@ -18,7 +19,7 @@ def size_in_memory(rows: DataFrame) -> str:
     lengths = (
         f"coalesce(octet_length(string({identifier(name)})), 0)"
         for name, kind in rows.dtypes
-        if kind.startswith(("string", "array", "struct", "map"))
+        if kind.startswith(("string", "binary", "array", "struct", "map"))
     )
     row = " + ".join([f"{_BYTES_PER_FIELD * len(rows.columns)}L", *lengths])
     return f"coalesce(sum({row}), 0)"
@@ -38,6 +39,18 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if size <= MAX_BROADCAST_BYTES else by_shuffle(rows)
 
 
+def salted_lookup(rows: DataFrame, table: DataFrame, key: str, spread_by: str) -> DataFrame:
+    """Left-join a table with one row per key to rows of which very many may share a key.
+
+    The column ``spread_by`` deals the rows of a key over all partitions. A row of the table is
+    copied only to the partitions that ask for it, so a rare key costs nothing extra.
+    """
+    salts = shuffle_partitions(rows.sparkSession)
+    salted = rows.selectExpr("*", f"pmod(xxhash64({spread_by}), {salts}) AS _salt")
+    copies = salted.select(key, "_salt").distinct().join(by_shuffle(table), key)
+    return salted.join(by_shuffle(copies), [key, "_salt"], "left").drop("_salt")
+
+
 def narrowed_to(rows: DataFrame, partners: DataFrame, key: str) -> DataFrame:
     """Ahead of an inner join with a few partners, drop the rows that have none of their keys.
 

@@ -54,6 +54,11 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many partitions the session deals a shuffle into."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 @contextmanager
 def overriding(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change some of the session's settings for the length of a block."""

@@ -62,11 +62,16 @@ def partition_columns(spark: SparkSession, folder: str) -> tuple[str, ...]:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small file. Fails if it exists."""
+    """Create a small text file. Fails if it exists."""
+    write_bytes(spark, path, text.encode())
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a file. Fails if it exists."""
     system, location = locate(spark, path)
     stream = system.create(location, False)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
 
