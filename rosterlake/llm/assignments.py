@@ -5,8 +5,7 @@ The lexer knows the assignments that programming and configuration languages hav
     password = "..."      "apiKey": "..."      export DB_PASS=...      <secret>...</secret>
     pwd: str = first + '...'      auth => "${TOKEN}"      ENV['KEY'] := b"..."
 
-It starts at each operator rather than at the top of the text, so that a quote in the prose around a
-snippet cannot derail it.
+It starts afresh at each assignment, so that a quote in the prose around a snippet cannot derail it.
 """
 
 import math
@@ -26,18 +25,24 @@ KEY_QUALIFIERS = "api access account app auth client encryption master private s
 NEUTRAL_ENDINGS = "value val str string text plain b64 base hex prod dev old new"
 MIN_LENGTH = 6
 
-_MAX_NAME = 160
-_OPERATOR = re.compile(r":=|=>|<-(?= )|(?<![=!<>])=(?![=~])|(?<!:):(?![:/])|>(?=[^<>\n]*+</)")
-# Matched backwards from the operator: closing quotes and brackets, an annotation, and the name.
-_TARGET_REVERSED = re.compile(r"""\+?[ \t]*\]?["']?([\w.-]++)""")
-_ANNOTATED_REVERSED = re.compile(r"[ \t]+[\w.<>\[\]?&]++[ \t]*:[ \t]*(\w++)")
+_ASSIGNMENT = re.compile(
+    r"""(?<![\w.-]) (?P<name>[\w.-]++)
+    (?: > (?P<element>[^<>\n]++) </
+      | ["']? \]? [ \t]*+
+        (?: :[ \t]*+ (?:\w++\[)? &? (?:[sS]tr|[sS]tring|bytes|Final) [\]?]? [ \t]*+ (?==) )?
+        (?: := | => | <-(?=\ ) | \+?=(?![=~]) | :(?=[ \t"']) )
+    )""",
+    re.VERBOSE,
+)
+# A string in any of four quotings, or a bare word that ends where another assignment starts.
 _TERM = re.compile(
-    r'''[ \t(]*+(?:
-        (?P<prefix>[bfruBFRU@]{0,2})
-        (?: """(?P<long>(?:[^"]|"(?!""))*+)""" | "(?P<double>(?:[^"\\\n]|\\.)*+)"
+    r"""[ \t(]*+
+    (?: [bfruBFRU@]{0,2}
+        (?: "{3}(?P<long>(?:[^"]|"(?!""))*+)"{3} | "(?P<double>(?:[^"\\\n]|\\.)*+)"
           | '(?P<single>(?:[^'\\\n]|\\.)*+)' | `(?P<tick>[^`\n]*+)` )
-      | (?P<bare>(?:\$\{[\w.]+\}|[^\s"'`,;&<>()\[\]{}])++)(?![(\[])
-    )''',
+      | (?P<bare>(?: \$\{[\w.]++\} | (?!(?<![\w.-])[\w.-]++[:+]?=[^=\s]) [^\s"'`,;&<>()\[\]{}] )++)
+        (?![(\[])
+    )""",
     re.VERBOSE,
 )
 _JOINER = re.compile(r"""[ \t]*(?:\+|\|\||\.\.?(?=[ \t]+["'$]))\s*|[ \t]+(?=["'])""")
@@ -104,18 +109,18 @@ def name_weight(name: str) -> float:
 
 
 def _lex(text: str) -> Iterator[Binding]:
-    bare_until = 0
-    for operator in _OPERATOR.finditer(text):
-        if operator.start() < bare_until:
-            continue
-        before = text[max(0, operator.start() - _MAX_NAME) : operator.start()][::-1]
-        annotated = operator[0] == "=" and _ANNOTATED_REVERSED.match(before)
-        if (target := annotated or _TARGET_REVERSED.match(before)) is None:
-            continue
-        if terms := list(_value(text, operator.end())):
-            # A quoted value may hold assignments of its own, as a connection string does.
-            bare_until = terms[-1].end if terms[0].is_bare or len(terms) > 1 else 0
-            yield Binding(target[1][::-1], terms)
+    position = 0
+    while assignment := _ASSIGNMENT.search(text, position):
+        position = assignment.end()
+        if assignment["element"]:
+            terms, position = [Literal(*assignment.span("element"))], assignment.start("element")
+        else:
+            terms = list(_value(text, position))
+        # A lone value is searched again, as it may hold assignments, like a connection string.
+        if len(terms) > 1:
+            position = terms[-1].end
+        if terms:
+            yield Binding(assignment["name"], terms)
 
 
 def _value(text: str, position: int) -> Iterator[Literal]:
