@@ -1,12 +1,14 @@
 """Statistics that hold up against constant columns and absurd values."""
 
+import sys
+
 # Equal ratios of different sums can differ in the last digits of a double.
 _NOISE = "1e-14d"
 
 
-def clipped(value: str, low: float, high: float) -> str:
-    """The value pulled into a range. Null gives the lower end, NaN the upper."""
-    return f"least(greatest({value}, {low}d), {high}d)"
+def finite(value: str) -> str:
+    """The value, or the largest double of its sign if an earlier step has overflowed."""
+    return f"if(abs({value}) = double('inf'), signum({value}) * {sys.float_info.max}d, {value})"
 
 
 def varies(value: str) -> str:

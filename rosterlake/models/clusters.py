@@ -9,13 +9,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterlake.functions.sql import named
-from rosterlake.functions.statistics import clipped, varies
+from rosterlake.functions.statistics import finite, varies
 from rosterlake.sources.scratch import materialize
 
 _ROWS_PER_TASK = 200_000
 _LEAST_TASKS = 8
-# The squares of larger figures would overflow.
-_LARGEST_FIGURE = 1e100
 
 
 def peer_groups(
@@ -28,7 +26,9 @@ def peer_groups(
     groups, in any order and on a cluster of any size.
     """
     profiles = materialize(profiles)
-    values = {name: clipped(name, -_LARGEST_FIGURE, _LARGEST_FIGURE) for name in figures}
+    # As shares of the largest, figures of any size can be squared without overflow.
+    largest = profiles.selectExpr(*(f"max(abs({finite(name)}))" for name in figures)).first()
+    values = {name: f"({finite(name)} / {size or 1}d)" for name, size in zip(figures, largest)}
     moments = {
         name: f"struct(avg({value}), stddev_pop({value}), {varies(value)})"
         for name, value in values.items()

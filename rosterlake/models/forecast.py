@@ -5,15 +5,15 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from rosterlake.functions.sql import named
-from rosterlake.functions.statistics import clipped
+from rosterlake.functions.statistics import finite
 from rosterlake.plans.staffing import DAY_KEY
 
 # A facility's level of hours drifts within weeks, while its weekly rota lasts for months.
 _LEVEL_HALF_LIFE_DAYS = 14
 _ROTA_HALF_LIFE_DAYS = 90
 _ACTIVE_WITHIN_DAYS = 28
-# Far beyond any facility, but small enough that a mistyped figure overflows no sum.
-_MOST_DAILY_HOURS = 100_000
+# Hours are summed in this unit, so that no sum overflows. As a power of two it changes no digit.
+_UNIT = "pow(2, 64)"
 
 
 def forecast_hours(staffing: DataFrame, start: date, days: int = 28) -> DataFrame:
@@ -24,20 +24,25 @@ def forecast_hours(staffing: DataFrame, start: date, days: int = 28) -> DataFram
     sums over all history before ``start``. Facilities silent for four weeks get no forecast.
     """
     first_day = f"DATE '{start}'"
-    history = staffing.where(f"workdate < {first_day}").selectExpr(
+    last_day = f"date_add({first_day}, {days - 1})"
+    age = f"if(workdate < {first_day}, datediff({first_day}, workdate), NULL)"
+    known = staffing.where(f"workdate <= {last_day}").selectExpr(
         "ccn",
         "weekday(workdate) AS weekday",
-        f"{clipped('total_nurse_hours', 0, _MOST_DAILY_HOURS)} AS hours",
-        f"datediff({first_day}, workdate) AS age",
+        f"{finite('total_nurse_hours')} / {_UNIT} AS hours",
+        f"{age} AS age",
+        f"if(workdate >= {first_day}, struct(workdate, total_nurse_hours), NULL) AS actual",
     )
+    # The days to predict have no age, so they weigh nothing and are only carried along.
     recent = f"pow(0.5, age / {_LEVEL_HALF_LIFE_DAYS})"
     lasting = f"pow(0.5, age / {_ROTA_HALF_LIFE_DAYS})"
-    weekdays = history.groupBy("ccn", "weekday").agg(
+    weekdays = known.groupBy("ccn", "weekday").agg(
         *named(
             usual=f"try_divide(sum({lasting} * hours), sum({lasting}))",
             recent_hours=f"sum({recent} * hours)",
             recent_weight=f"sum({recent})",
             age="min(age)",
+            actuals="collect_list(actual)",
         )
     )
     facilities = weekdays.groupBy("ccn").agg(
@@ -46,17 +51,16 @@ def forecast_hours(staffing: DataFrame, start: date, days: int = 28) -> DataFram
             scale="try_divide(sum(recent_hours), sum(recent_weight * usual))",
             level="try_divide(sum(recent_hours), sum(recent_weight))",
             age="min(age)",
+            actuals="map_from_entries(flatten(collect_list(actuals)))",
         )
     )
-    last_day = f"date_add({first_day}, {days - 1})"
-    predicted = (
+    predicted = finite(f"({_UNIT} * coalesce(scale * rota[weekday(workdate)], level))")
+    return (
         facilities.where(f"age <= {_ACTIVE_WITHIN_DAYS}")
         .selectExpr("*", f"explode(sequence({first_day}, {last_day})) AS workdate")
         .selectExpr(
-            *DAY_KEY, "round(coalesce(scale * rota[weekday(workdate)], level), 2) predicted_hours"
+            *DAY_KEY,
+            f"round(greatest({predicted}, 0d), 2) AS predicted_hours",
+            "actuals[workdate] AS actual_hours",
         )
     )
-    actual = staffing.where(f"workdate BETWEEN {first_day} AND {last_day}").selectExpr(
-        *DAY_KEY, "total_nurse_hours AS actual_hours"
-    )
-    return predicted.join(actual, list(DAY_KEY), "left")

@@ -9,15 +9,12 @@ from pyspark.ml.linalg import Matrices
 from pyspark.sql import DataFrame
 
 from rosterlake.functions.sql import named
-from rosterlake.functions.statistics import clipped, varies
+from rosterlake.functions.statistics import varies
 from rosterlake.sources.scratch import materialize
 
-# Values outside these ranges are reporting errors. They are pulled in, as a single one could
-# otherwise flatten the fitted curve.
-_FEATURES = {
-    "hprd": clipped("hprd", 0, 24),
-    "contractor_pct": clipped("contractor_hour_pct", 0, 100),
-}
+# The arc tangent is nearly straight over ordinary values and keeps all values in order, yet one
+# absurd value can't flatten the fitted curve.
+_FEATURES = {"hprd": "atan(hprd / 10)", "contractor_pct": "atan(contractor_hour_pct / 100)"}
 _COEFFICIENT_BOUNDS = {"hprd": (-math.inf, 0.0), "contractor_pct": (0.0, math.inf)}
 
 
@@ -39,10 +36,12 @@ def _fit(past: DataFrame) -> str:
 
     Risk may only fall with more nurse hours and only rise with more contractors, so a small sample
     can't turn the model around. With nothing to tell outcomes apart, the risk is the smoothed share
-    of serious inspections, which is a half without any.
+    of serious inspections, which is a half without any. An unknown feature counts as average.
     """
     variation = {name: varies(name) for name in ("label", *_FEATURES)}
-    seen = past.agg(*named(share="(count_if(label = 1) + 1) / (count(*) + 2)", **variation)).first()
+    share = "(count_if(label = 1) + 1) / (count(*) + 2)"
+    means = f"struct({', '.join(f'avg({name}) AS {name}' for name in _FEATURES)})"
+    seen = past.agg(*named(share=share, means=means, **variation)).first()
     features = [name for name in _FEATURES if seen[name]]
     if not (seen.label and features):
         return f"{seen.share}d"
@@ -54,6 +53,9 @@ def _fit(past: DataFrame) -> str:
         upperBoundsOnCoefficients=Matrices.dense(1, len(features), upper),
     )
     assembler = VectorAssembler(inputCols=features, outputCol="features")
-    model = regression.fit(assembler.transform(past))
-    terms = (f"{weight}d * {name}" for weight, name in zip(model.coefficients.toArray(), features))
+    model = regression.fit(assembler.transform(past.fillna({n: seen.means[n] for n in features})))
+    terms = (
+        f"{weight}d * coalesce({name}, {seen.means[name]}d)"
+        for weight, name in zip(model.coefficients.toArray(), features)
+    )
     return f"1 / (1 + exp(-({model.intercept}d + {' + '.join(terms)})))"

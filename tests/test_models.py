@@ -179,3 +179,15 @@ def test_absurd_figures_overflow_no_model(spark):
     assert np.isfinite(forecast_hours(staffing, CUTOFF).toPandas().predicted_hours).all()
     groups = peer_groups(staffing, ["total_nurse_hours"], groups=2)
     assert dict(groups.select("ccn", "cluster_id").collect()) == {"a": 1, "b": 1, "c": 0}
+
+
+def test_no_model_caps_its_figures(spark):
+    staffing = columns(spark, ccn="a", workdate=[BEFORE], total_nurse_hours=[250_016.0])
+    assert tally(forecast_hours(staffing, CUTOFF), "predicted_hours") == {250_016: 28}
+
+    past = [(BEFORE, 2.0, 1), (BEFORE, 3.0, 0), (BEFORE, 3.5, 1), (BEFORE, 5.0, 0)]
+    scored = risks(spark, *past, *((CUTOFF, hprd, 0) for hprd in (-2.0, -1.0, 25.0, 30.0)))
+    assert scored == sorted(set(scored), reverse=True)
+
+    groups = peer_groups(columns(spark, ccn="abc", size=[1e150, 2e150, 1e200]), ["size"], groups=2)
+    assert dict(groups.select("ccn", "cluster_id").collect()) == {"a": 0, "b": 0, "c": 1}
