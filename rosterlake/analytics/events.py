@@ -5,9 +5,10 @@ from pyspark.sql import DataFrame
 from rosterlake.analytics import measures
 from rosterlake.functions import exact
 from rosterlake.functions.sql import named
-from rosterlake.operators.joins import by_shuffle
+from rosterlake.operators.joins import broadcast_if_small, by_shuffle
 from rosterlake.plans.citations import IS_SERIOUS, IS_STANDARD
 from rosterlake.plans.staffing import DAY_KEY
+from rosterlake.sources.scratch import materialize
 
 
 def staffing_before_surveys(staffing: DataFrame, citations: DataFrame, days: int = 30) -> DataFrame:
@@ -76,8 +77,9 @@ def staffing_across_owner_changes(
         .select("ccn", *named(changed_on="valid_from", former_owner=former, owner="ownership_type"))
         .where("lower(owner) <> lower(former_owner)")
     )
+    changed = broadcast_if_small(materialize(changes.select("ccn").distinct()))
     sides = (
-        _days_around(changes, "changed_on", staffing, -days, days - 1)
+        _days_around(changes, "changed_on", staffing.join(changed, "ccn", "semi"), -days, days - 1)
         .groupBy(*changes.columns, *named(side="if(day_offset < 0, 'before', 'after')"))
         .agg(*named(days="count(mdscensus)", **measures.sums()))
     )

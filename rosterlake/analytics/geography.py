@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 from rosterlake.analytics.facilities import staffed_providers
 from rosterlake.functions.sql import named
+from rosterlake.operators.joins import salted_lookup
 from rosterlake.operators.proximity import chained_groups, neighbour_sums, on_globe
 from rosterlake.sources.scratch import materialize
 
@@ -36,4 +37,4 @@ def market_areas(providers: DataFrame, radius_km: float = 3) -> DataFrame:
             area_beds="sum(greatest(certified_beds, 0))",
         )
     )
-    return members.join(areas, "chain").drop("chain", "certified_beds")
+    return salted_lookup(members, areas, "chain", spread_by="ccn").drop("chain", "certified_beds")

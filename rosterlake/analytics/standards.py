@@ -8,6 +8,7 @@ from rosterlake.functions import exact
 from rosterlake.functions.dates import year_quarter
 from rosterlake.functions.sql import named
 from rosterlake.operators.distribution import distribution
+from rosterlake.operators.joins import salted_lookup
 from rosterlake.sources.scratch import materialize
 
 
@@ -62,31 +63,54 @@ def shortfall(staffing: DataFrame, minimums: Minimums = FEDERAL_MINIMUMS) -> Dat
 def inspection_stars(citations: DataFrame, providers: DataFrame) -> DataFrame:
     """One to five stars for each facility, by how its weighted citations rank within its state.
 
-    A deficiency counts once per inspection however often it was delivered, and equal scores get
-    equal stars. Facilities whose register row names no state are not rated.
+    Equal scores get equal stars, and ``citation_count`` shows what a rating rests on. Facilities
+    whose register row names no state are not rated.
     """
-    weighted = f"{_map(SEVERITY_POINTS)}[upper(scope_severity_code)]"
-    weighted += f" * {_map(CYCLE_WEIGHTS)}[inspection_cycle]"
-    totals = (
-        citations.groupBy("ccn", "survey_date", "deficiency_tag_number")
-        .agg(*named(points=f"max({weighted})"))
-        .groupBy("ccn")
-        .agg(*named(points="sum(points)"))
-    )
+    points = f"points * {_map(CYCLE_WEIGHTS)}[cycle]"
+    figures = named(points=f"sum({points})", citation_count="sum(deficiencies)")
     scored = materialize(
         providers.where("state <> ''")
-        .join(totals, "ccn", "left")
-        .selectExpr("ccn", "upper(state) AS state", "-coalesce(points, 0) AS merit")
+        .join(_inspections(citations).groupBy("ccn").agg(*figures), "ccn", "left")
+        .selectExpr("ccn", "upper(state) AS state", "-nvl(points, 0) AS merit", "citation_count")
     )
     better = "(group_rows - rows_at_most)"
     stars = " + ".join(f"int(30 * {better} < {share} * group_rows)" for share in STAR_THIRTIETHS)
-    return scored.join(distribution(scored, ["state"], "merit"), ["state", "merit"]).selectExpr(
+    standing = "struct(state, merit) AS standing"
+    standings = distribution(scored, ["state"], "merit").selectExpr(
+        standing, f"{better} + 1 AS state_rank", f"1 + {stars} AS stars"
+    )
+    return salted_lookup(scored.selectExpr("*", standing), standings, "standing", "ccn").selectExpr(
         "ccn",
         "state",
+        "nvl(citation_count, 0) AS citation_count",
         f"-merit / {sum(CYCLE_WEIGHTS.values())} AS inspection_score",
-        f"{better} + 1 AS state_rank",
-        f"1 + {stars} AS stars",
+        "state_rank",
+        "stars",
+    )
+
+
+def _inspections(citations: DataFrame) -> DataFrame:
+    """Each inspection's ``deficiencies``, their ``points``, and its ``cycle``.
+
+    A deficiency counts once however often it was delivered, and one without a readable tag is told
+    by its description. The cycle is the latest that any of the inspection's rows names. If none
+    does, it goes by the years before the facility's last inspection; undated ones are the oldest.
+    """
+    oldest = max(CYCLE_WEIGHTS)
+    untagged = "if(deficiency_tag_number IS NULL, md5(deficiency_description), NULL)"
+    deficiencies = citations.groupBy(
+        "ccn", "survey_date", "deficiency_tag_number", *named(untagged=untagged)
+    ).agg(
+        *named(
+            points=f"max({_map(SEVERITY_POINTS)}[upper(scope_severity_code)])",
+            cycle=f"min(inspection_cycle) FILTER (WHERE inspection_cycle BETWEEN 1 AND {oldest})",
+        )
+    )
+    inspections = deficiencies.groupBy("ccn", "survey_date").agg(
+        *named(deficiencies="count(*)", points="sum(points)", named_cycle="min(cycle)")
     )
+    years = "datediff(max(survey_date) OVER (PARTITION BY ccn), survey_date) DIV 365"
+    return inspections.selectExpr("*", f"nvl(named_cycle, int(least(1 + {years}, {oldest}))) cycle")
 
 
 def _map(values: dict) -> str:
