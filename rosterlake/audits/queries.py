@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rosterlake.audits import deliveries, keys, loads, staffing
+from rosterlake.audits import deliveries, keys, lineage, loads, staffing
 from rosterlake.operators.validation import failure_combinations, rule_report
 from rosterlake.plans.layers import Layers
 from rosterlake.plans.staffing import STRICT_RULES
@@ -54,9 +54,8 @@ def monthly_restatements(spark: SparkSession, data_dir: str, grace_days: int = 1
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every staffing row and hour from bronze through quarantine and silver to gold, by month."""
     layers = Layers(spark, data_dir)
-    return staffing.reconciliation(
-        layers.bronze(STAFFING), layers.rejected, layers.staffing, layers.fact
-    )
+    stored = map(layers.stored, ("rejected", "staffing", "fact"))
+    return lineage.reconciliation(layers.bronze(STAFFING), *stored)
 
 
 def duplicate_day_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:

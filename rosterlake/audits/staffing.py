@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame
 from rosterlake.functions import exact
 from rosterlake.functions.dates import year_month
 from rosterlake.functions.sql import named
-from rosterlake.operators.multiset import union_all
 from rosterlake.operators.validation import REASON
 from rosterlake.plans.staffing import (
     CCN,
@@ -20,39 +19,6 @@ from rosterlake.plans.staffing import (
 from rosterlake.sources.feeds import HOURS, ROLES
 
 
-def reconciliation(
-    bronze: DataFrame, rejected: DataFrame, staffing: DataFrame, fact: DataFrame
-) -> DataFrame:
-    """Rows and hours per month in each layer. Rows without a readable date have a null month.
-
-    Each layer is counted on its own. What bronze has beyond the quarantine and silver counts as
-    superseded, so in a stored lake a negative figure shows rows that bronze can't account for.
-    """
-    delivered_month = named(year_month=year_month(WORK_DATE))
-    hours = exact.total("total_nurse_hours")
-    layers = [
-        bronze.groupBy(*delivered_month).agg(*named(bronze_rows="count(*)")),
-        rejected.groupBy(*delivered_month).agg(*named(quarantined_rows="count(*)")),
-        staffing.groupBy(*named(year_month=year_month("workdate"))).agg(
-            *named(silver_rows="count(*)", silver_hours=hours)
-        ),
-        fact.groupBy("year_month").agg(*named(gold_rows="count(*)", gold_hours=hours)),
-    ]
-    stacked = union_all(layers)
-    figures = {name: f"coalesce(max({name}), 0)" for name in stacked.columns[1:]}
-    months = stacked.groupBy("year_month").agg(*named(**figures))
-    return months.selectExpr(
-        "year_month",
-        "bronze_rows",
-        "quarantined_rows",
-        "bronze_rows - quarantined_rows - silver_rows AS superseded_rows",
-        "silver_rows",
-        "gold_rows",
-        "silver_hours",
-        "gold_hours",
-    )
-
-
 def conflicting_days(bronze: DataFrame) -> DataFrame:
     """The facility days delivered with differing values, and the range of their nurse hours."""
     versions = (

@@ -1,9 +1,9 @@
 """The command line: one command per job, and ``report`` for everything that only reads."""
 
 import argparse
-import json
 import logging
 from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,6 +14,7 @@ from rosterlake.jobs import gold, silver, update
 from rosterlake.jobs.adhoc import run_sql
 from rosterlake.jobs.crawl import attach, crawl_lake, crawl_report
 from rosterlake.jobs.ingest import find_files, ingest
+from rosterlake.jobs.rollback import withdraw_loads
 from rosterlake.jobs.workflow import run_log, run_workflow
 from rosterlake.plans.staffing import RULES, STRICT_RULES
 from rosterlake.session import build_session
@@ -21,9 +22,9 @@ from rosterlake.sources import catalog, drive
 from rosterlake.sources.feeds import STAFFING, read_extract
 from rosterlake.sources.frames import small_frame
 from rosterlake.sources.lake import PARTITION_COLUMNS, Lake
+from rosterlake.sources.tables import TARGET_FILE_BYTES
 from rosterlake.streaming.bronze import load_records
-from rosterlake.streaming.monitors import alert_on_missing_rn, monitor_quality
-from rosterlake.streaming.monthly import maintain_fact
+from rosterlake.streaming.monitors import monitor_quality
 from rosterlake.streaming.runner import watch
 from rosterlake.streaming.silver import maintain_silver
 
@@ -52,7 +53,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
 def _run(spark: SparkSession, options: Options) -> DataFrame:
     """Run ingest, silver, registration and gold, or continue a run that stopped."""
     lake = _lake(spark, options)
-    run_id = run_workflow(spark, lake, options.landing, options.run_id, options.rules)
+    run_id = run_workflow(
+        spark, lake, options.landing, options.run_id, options.rules, options.folder
+    )
     log = run_log(spark, lake)
     return log.where(log.run_id == run_id)
 
@@ -64,7 +67,7 @@ def _log(spark: SparkSession, options: Options) -> DataFrame:
 
 def _ingest(spark: SparkSession, options: Options) -> DataFrame:
     """Load each CSV file of a landing folder into its own bronze table."""
-    waiting = find_files(spark, options.landing, options.drive_folder)
+    waiting = find_files(spark, options.landing, options.folder)
     return ingest(spark, waiting, _lake(spark, options).bronze, options.infer_types)
 
 
@@ -94,7 +97,8 @@ def _crawl(spark: SparkSession, options: Options) -> DataFrame:
 
 def _update(spark: SparkSession, options: Options) -> DataFrame:
     """Ingest newly landed files, and change only the days, months and tables they concern."""
-    merge = update.apply_landing(spark, options.landing, _lake(spark, options), options.rules)
+    lake = _lake(spark, options)
+    merge = update.apply_landing(spark, options.landing, lake, options.rules, options.folder)
     return merge.changes.groupBy("change_type").count()
 
 
@@ -111,12 +115,19 @@ def _replay(spark: SparkSession, options: Options) -> DataFrame:
     return recovered.groupBy("state").count()
 
 
+def _withdraw(spark: SparkSession, options: Options) -> DataFrame:
+    """Undo the staffing loads of some days, and bring back the rows that they had replaced."""
+    lake = _lake(spark, options)
+    months = withdraw_loads(spark, lake, options.first, options.last, options.rules)
+    return months.groupBy("year_month").count().orderBy("year_month")
+
+
 def _compact(spark: SparkSession, options: Options) -> DataFrame:
-    """Rewrite the partitions that merges and streams have left in many small files."""
+    """Fold the changes and small files that merges and streams have left into few files."""
     lake = _lake(spark, options)
     counts = []
     for table in (lake.staffing, lake.rejected, lake.fact, lake.alerts):
-        counts.append((table.name, len(table.compact(spark))))
+        counts.append((table.name, len(table.compact(spark, options.target_mib * 2**20))))
         catalog.refresh(spark, table)
     return small_frame(spark, counts, "table_name STRING, compacted_partitions INT")
 
@@ -130,7 +141,7 @@ def _dashboard(spark: SparkSession, options: Options) -> DataFrame:
 
 def _sql(spark: SparkSession, options: Options) -> DataFrame:
     """Answer a SQL query from the lake's tables."""
-    parameters = {name: _json_or_text(value) for name, value in options.param}
+    parameters = dict(options.param) | {name: _number(text) for name, text in options.number}
     return run_sql(spark, attach(spark, _lake(spark, options)), options.statement, parameters)
 
 
@@ -149,13 +160,12 @@ def _stream(spark: SparkSession, options: Options) -> None:
         case "silver":
             job = maintain_silver(stream, lake, rules, name=options.checkpoint)
         case "gold":
-            job = maintain_silver(stream, lake, rules, name=options.checkpoint, refresh_gold=True)
-        case "fact":
-            job = maintain_fact(stream, lake, rules)
-        case "quality":
-            job = monitor_quality(stream, lake)
+            job = maintain_silver(stream, lake, rules, options.checkpoint, [gold.refresh_gold])
+        case "alerts":
+            both = [gold.refresh_fact, gold.refresh_alerts]
+            job = maintain_silver(stream, lake, rules, options.checkpoint, both)
         case _:
-            job = alert_on_missing_rn(stream, lake, rules)
+            job = monitor_quality(stream, lake)
     job.run(options.checkpoint, options.interval)
 
 
@@ -189,12 +199,8 @@ def _assignment(text: str) -> tuple[str, str]:
     return name, value
 
 
-def _json_or_text(text: str) -> object:
-    """``3.5`` is a number, while ``QV`` and ``047310`` stay text."""
-    try:
-        return json.loads(text)
-    except json.JSONDecodeError:
-        return text
+def _number(text: str) -> int | float:
+    return int(text) if text.lstrip("+-").isdecimal() else float(text)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -202,7 +208,9 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     repeated = {"action": "append", "default": [], "type": _assignment, "metavar": "NAME=VALUE"}
 
-    def add(command: Callable, lake: bool = True, rules: bool = False) -> argparse.ArgumentParser:
+    def add(
+        command: Callable, lake: bool = True, rules: bool = False, folders: bool = False
+    ) -> argparse.ArgumentParser:
         name, summary = command.__name__.lstrip("_"), command.__doc__
         sub = commands.add_parser(name, help=summary, description=summary)
         sub.set_defaults(command=command)
@@ -228,25 +236,31 @@ def _parser() -> argparse.ArgumentParser:
                 default=RULES,
                 help="quarantine facility keys that are too long, instead of cutting them",
             )
+        if folders:
+            hint = "a folder within the landing, in place of its top level or the drive's inbox"
+            sub.add_argument("--folder", action="append", default=[], help=hint)
         return sub
 
-    sub = add(_run, rules=True)
+    sub = add(_run, rules=True, folders=True)
     sub.add_argument("--landing", help="start from this folder of CSV files or drive export")
     sub.add_argument("--run-id", help="the run to continue, or a name for a new one")
     add(_log)
 
-    sub = add(_ingest)
+    sub = add(_ingest, folders=True)
     sub.add_argument("landing", help="a folder of CSV files, or a drive export")
-    sub.add_argument("--drive-folder", default=drive.INBOX, help="the export's folder to load")
     sub.add_argument("--infer-types", action="store_true", help="for files that stay in bronze")
     add(_silver, rules=True)
     add(_history)
     add(_gold)
     add(_crawl)
-    add(_update, rules=True).add_argument("landing", help="a folder of CSV files or drive export")
+    sub = add(_update, rules=True, folders=True)
+    sub.add_argument("landing", help="a folder of CSV files or drive export")
     add(_merge, rules=True).add_argument("delivery", help="a Parquet table of staffing rows")
     add(_replay, rules=True)
-    add(_compact)
+    sub = add(_withdraw, rules=True)
+    for end in ("first", "last"):
+        sub.add_argument(end, type=date.fromisoformat, help=f"the {end} load day, as yyyy-MM-dd")
+    add(_compact).add_argument("--target-mib", type=int, default=TARGET_FILE_BYTES // 2**20)
 
     sub = add(_dashboard)
     sub.add_argument("results", help="the folder that holds one table per frame")
@@ -256,10 +270,11 @@ def _parser() -> argparse.ArgumentParser:
 
     sub = add(_sql)
     sub.add_argument("statement")
-    sub.add_argument("--param", help="the value of a marker such as :state", **repeated)
+    sub.add_argument("--param", help="the text for a marker such as :state", **repeated)
+    sub.add_argument("--number", help="the number for a marker such as :target", **repeated)
 
     sub = add(_stream, rules=True)
-    sub.add_argument("job", choices=["bronze", "silver", "gold", "fact", "quality", "alerts"])
+    sub.add_argument("job", choices=["bronze", "silver", "gold", "quality", "alerts"])
     sub.add_argument("source", help="where CSV records (for bronze) or staffing rows arrive")
     sub.add_argument("--checkpoint", required=True, help="a shared folder for this stream alone")
     sub.add_argument("--interval", help="such as '5 minutes'; by default, stop once caught up")

@@ -5,6 +5,7 @@ allows. Sorted results end in a unique key, which makes the order repeatable and
 state with many rows spread over several tasks.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -19,6 +20,9 @@ from rosterlake.sources.lake import MONTHLY_FIGURES
 ALL_STATES = "All"
 ALL_FACILITIES = "All Facilities"
 
+RANKED_FACILITY = ("provider_name", "state", "ownership_type")
+RANKING = f"contractor_hour_pct DESC, {', '.join(RANKED_FACILITY)}"
+
 OCCUPANCY_RATE = exact.rounded_ratio(
     "avg_daily_census", "certified_beds", times=100, otherwise="NULL"
 )
@@ -91,7 +95,8 @@ def facility_months(
 ) -> DataFrame:
     """The selected fact rows that have a provider, with its details. ``state`` is the fact's.
 
-    This is the input of every function below that takes ``months``.
+    This is the input of every function below that takes ``months``. Those with a ``by`` give their
+    frame once for each value of these further columns.
     """
     details = dimension.where(selection.is_facility).selectExpr(
         "ccn", "provider_name", "city", "ownership_type", "certified_beds"
@@ -109,12 +114,14 @@ def serving_rows(
     return months.selectExpr(*_SERVING_COLUMNS).orderBy("year_month", "ccn", "state")
 
 
-def headline_figures(months: DataFrame) -> DataFrame:
+def headline_figures(months: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Total hours and three plain means, with their display text. No row if there is no data."""
     return (
-        months.agg(*_headline_measures())
+        months.groupBy(*by)
+        .agg(*_headline_measures())
         .where("row_count > 0")
         .select(
+            *by,
             "total_nurse_hours",
             *_HEADLINE_MEANS,
             *named(
@@ -156,19 +163,19 @@ def headline_figures_per_selection(months: DataFrame) -> DataFrame:
     )
 
 
-def hprd_trend(months: DataFrame) -> DataFrame:
+def hprd_trend(months: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """HPRD per month: the plain mean over facilities, and weighted by resident days."""
-    trend = months.groupBy("year_month").agg(
+    trend = months.groupBy(*by, "year_month").agg(
         *named(monthly_hprd=exact.mean("monthly_hprd"), weighted_hprd=_WEIGHTED_HPRD)
     )
     return trend.orderBy("year_month")
 
 
-def hours_by_month(months: DataFrame) -> DataFrame:
+def hours_by_month(months: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Each role's hours per month, and how many of all these were worked by contractors."""
     columns = ("total_rn_hours", "total_lpn_hours", "total_cna_hours", "total_contract_hours")
     totals = named(**{name: exact.total(name) for name in columns})
-    return months.groupBy("year_month").agg(*totals).orderBy("year_month")
+    return months.groupBy(*by, "year_month").agg(*totals).orderBy("year_month")
 
 
 def contractor_share_by_owner(months: DataFrame) -> DataFrame:
@@ -182,12 +189,16 @@ def contractor_share_by_owner(months: DataFrame) -> DataFrame:
     )
 
 
+def contractor_means(months: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The mean contractor share and HPRD of each facility that is fully named."""
+    means = named(**{name: exact.mean(name) for name in ("contractor_hour_pct", "monthly_hprd")})
+    return months.dropna(subset=RANKED_FACILITY).groupBy(*by, *RANKED_FACILITY).agg(*means)
+
+
 def most_reliant_on_contractors(months: DataFrame, top: int = 10) -> DataFrame:
-    """The facilities with the highest mean contractor share, among those fully named."""
-    facility = ["provider_name", "state", "ownership_type"]
-    means = {name: exact.mean(name) for name in ("contractor_hour_pct", "monthly_hprd")}
-    ranked = months.dropna(subset=facility).groupBy(facility).agg(*named(**means))
-    return ranked.orderBy(F.desc("contractor_hour_pct"), *facility).limit(top)
+    """The rows of :func:`contractor_means` with the highest share."""
+    ranked = contractor_means(months).orderBy(F.desc("contractor_hour_pct"), *RANKED_FACILITY)
+    return ranked.limit(top)
 
 
 def with_ranking_labels(ranking: DataFrame) -> DataFrame:

@@ -3,24 +3,21 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rosterlake.dashboard import frames
-from rosterlake.dashboard.frames import Selection
+from rosterlake.dashboard.comparison import selection_figures
+from rosterlake.dashboard.frames import ALL_FACILITIES, ALL_STATES, EVERYTHING, Selection
 from rosterlake.dashboard.refresh import refresh_dashboard, serve_selection
 from rosterlake.plans.layers import Layers
 from rosterlake.session import together
 from rosterlake.sources import catalog, scratch
 from rosterlake.sources.lake import Lake
 
-# What is selected unless the caller chooses otherwise.
-DEFAULT_STATE = "QV"
-DEFAULT_FACILITY = "O'VARREL GLEN CARE CENTER"
-
 
 def dash_states(spark: SparkSession, data_dir: str) -> DataFrame:
     """The states for the state picker."""
     return frames.state_choices(Layers(spark, data_dir).providers)
 
 
-def dash_providers(spark: SparkSession, data_dir: str, state: str = DEFAULT_STATE) -> DataFrame:
+def dash_providers(spark: SparkSession, data_dir: str, state: str = ALL_STATES) -> DataFrame:
     """The facilities of a state for the facility picker."""
     return frames.facility_choices(Layers(spark, data_dir).providers, Selection(state))
 
@@ -32,16 +29,27 @@ def dash_main(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dash_main_filtered(
-    spark: SparkSession, data_dir: str, state: str = DEFAULT_STATE, facility: str = DEFAULT_FACILITY
+    spark: SparkSession,
+    data_dir: str,
+    state: str = ALL_STATES,
+    facility: str = ALL_FACILITIES,
+    ccn: str | None = None,
 ) -> DataFrame:
     """The facility months of one state and facility name."""
     layers = Layers(spark, data_dir)
-    return serve_selection(layers.fact, layers.providers, Selection(state, facility))
+    return serve_selection(layers.fact, layers.providers, Selection(state, facility, ccn))
 
 
-def dash_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+def dash_kpis(
+    spark: SparkSession,
+    data_dir: str,
+    state: str = ALL_STATES,
+    facility: str = ALL_FACILITIES,
+    ccn: str | None = None,
+) -> DataFrame:
     """The four headline figures and their display text."""
-    return frames.headline_figures(_months(spark, data_dir))
+    months = _months(spark, data_dir, Selection(state, facility, ccn))
+    return frames.headline_figures(months)
 
 
 def dash_kpis_weighted(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,14 +62,28 @@ def dash_kpis_every_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     return frames.headline_figures_per_selection(_months(spark, data_dir))
 
 
-def dash_trend_hprd(spark: SparkSession, data_dir: str) -> DataFrame:
+def dash_trend_hprd(
+    spark: SparkSession,
+    data_dir: str,
+    state: str = ALL_STATES,
+    facility: str = ALL_FACILITIES,
+    ccn: str | None = None,
+) -> DataFrame:
     """HPRD by month, plain and weighted by resident days."""
-    return frames.hprd_trend(_months(spark, data_dir))
+    months = _months(spark, data_dir, Selection(state, facility, ccn))
+    return frames.hprd_trend(months)
 
 
-def dash_hours_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+def dash_hours_by_month(
+    spark: SparkSession,
+    data_dir: str,
+    state: str = ALL_STATES,
+    facility: str = ALL_FACILITIES,
+    ccn: str | None = None,
+) -> DataFrame:
     """RN, LPN, CNA and contract hours by month."""
-    return frames.hours_by_month(_months(spark, data_dir))
+    months = _months(spark, data_dir, Selection(state, facility, ccn))
+    return frames.hours_by_month(months)
 
 
 def dash_contract_by_owner(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,9 +91,16 @@ def dash_contract_by_owner(spark: SparkSession, data_dir: str) -> DataFrame:
     return frames.contractor_share_by_owner(_months(spark, data_dir))
 
 
-def dash_rank_contractor(spark: SparkSession, data_dir: str) -> DataFrame:
+def dash_rank_contractor(
+    spark: SparkSession,
+    data_dir: str,
+    state: str = ALL_STATES,
+    facility: str = ALL_FACILITIES,
+    ccn: str | None = None,
+) -> DataFrame:
     """The ten facilities with the highest mean contractor share."""
-    return frames.most_reliant_on_contractors(_months(spark, data_dir))
+    months = _months(spark, data_dir, Selection(state, facility, ccn))
+    return frames.most_reliant_on_contractors(months)
 
 
 def dash_rank_contractor_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,6 +108,18 @@ def dash_rank_contractor_labels(spark: SparkSession, data_dir: str) -> DataFrame
     return frames.with_ranking_labels(dash_rank_contractor(spark, data_dir))
 
 
+def dash_selection_figures(
+    spark: SparkSession,
+    data_dir: str,
+    state: str = ALL_STATES,
+    facility: str = ALL_FACILITIES,
+    ccn: str | None = None,
+) -> DataFrame:
+    """Every figure of a selection's headline, trend, hours and ranking, one per row."""
+    layers, selection = Layers(spark, data_dir), Selection(state, facility, ccn)
+    return selection_figures(layers.fact, layers.providers, {"selected": selection})
+
+
 def dash_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each facility month's occupancy beside its staffing, fullest first."""
     return frames.fullest_first(_months(spark, data_dir))
@@ -96,7 +137,13 @@ def dash_state_ownership(spark: SparkSession, data_dir: str) -> DataFrame:
     return frames.staffing_by_state_and_owner(layers.fact, layers.providers)
 
 
-def dashboard_refresh(spark: SparkSession, data_dir: str, state: str = DEFAULT_STATE) -> DataFrame:
+def dashboard_refresh(
+    spark: SparkSession,
+    data_dir: str,
+    state: str = ALL_STATES,
+    facility: str = ALL_FACILITIES,
+    ccn: str | None = None,
+) -> DataFrame:
     """Publish gold in a temporary lake, store every frame for a state, and count their rows."""
     lake, layers = Lake.temporary(spark), Layers(spark, data_dir)
     together(
@@ -104,9 +151,10 @@ def dashboard_refresh(spark: SparkSession, data_dir: str, state: str = DEFAULT_S
         lambda: catalog.publish(lake.fact, layers.fact),
         lambda: catalog.publish(lake.dimension, layers.providers),
     )
-    return refresh_dashboard(spark, lake, scratch.new_folder(spark), Selection(state))
+    selection = Selection(state, facility, ccn)
+    return refresh_dashboard(spark, lake, scratch.new_folder(spark), selection)
 
 
-def _months(spark: SparkSession, data_dir: str) -> DataFrame:
+def _months(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
     layers = Layers(spark, data_dir)
-    return frames.facility_months(layers.fact, layers.providers)
+    return frames.facility_months(layers.fact, layers.providers, selection)

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rosterlake.functions.sql import ddl
 from rosterlake.session import concurrently, together
 from rosterlake.sources import catalog, files
+from rosterlake.sources.changes import IS_ROW, REPLACES, VERSION
 from rosterlake.sources.frames import small_frame
 from rosterlake.sources.lake import Lake
 from rosterlake.sources.tables import Table
@@ -43,7 +44,7 @@ def crawl(spark: SparkSession, root: str, database: str) -> list[Finding]:
     present = {name.lower() for name in folders}
     for name in sorted(set(catalog.table_names(spark, database)) - present):
         table = Table(root, database, name, schema="")
-        location = catalog.describe(spark, table.catalog_name).location
+        location = catalog.describe(spark, catalog.folder_entry_name(spark, table)).location
         if location.lower() == files.qualified(spark, table.path).lower():
             catalog.set_status(spark, table.catalog_name, catalog.DEPRECATED)
             findings.append(Finding(table, catalog.DEPRECATED))
@@ -90,11 +91,14 @@ def _crawl_folder(spark: SparkSession, root: str, database: str, name: str) -> F
         log.warning("Skipping %s: a table can't have that name", name)
         return None
     table = Table(root, database, name, schema="")
-    before = catalog.describe(spark, table.catalog_name)
+    before = catalog.describe(spark, catalog.folder_entry_name(spark, table))
     old_partitions = _partitions(spark, table, before.partition_by) if before else set()
 
-    if table.is_stored(spark):
+    if files.any_entry(spark, table.path):
         table = replace(table, partition_by=files.partition_columns(spark, table.path))
+    elif table.is_stored(spark):
+        columns = table.changes(spark).read(spark).drop(REPLACES, IS_ROW, VERSION)
+        table = replace(table, schema=ddl(dict(columns.dtypes)))
     elif before:
         # An emptied table has no file to tell its columns, so it keeps the ones it had.
         table = replace(table, schema=ddl(before.types), partition_by=before.partition_by)
@@ -115,4 +119,6 @@ def _crawl_folder(spark: SparkSession, root: str, database: str, name: str) -> F
 
 
 def _partitions(spark: SparkSession, table: Table, partition_by: tuple[str, ...]) -> set[str]:
-    return catalog.partitions(spark, table.catalog_name) if partition_by else set()
+    if not partition_by:
+        return set()
+    return catalog.partitions(spark, catalog.folder_entry_name(spark, table))

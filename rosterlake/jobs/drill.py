@@ -1,14 +1,14 @@
-"""A recovery drill: stop the workflow halfway, restart it, and count what is stored."""
+"""Drills that make the workflow fail on purpose, and count what is stored afterwards."""
 
 import uuid
 from contextlib import suppress
-from dataclasses import asdict
+from dataclasses import asdict, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rosterlake.jobs.silver import silver_tables
-from rosterlake.jobs.workflow import run_workflow
-from rosterlake.sources import catalog
+from rosterlake.jobs.workflow import FAILED, SUCCEEDED, run_log, run_workflow
+from rosterlake.sources import catalog, files, scratch
 from rosterlake.sources.frames import small_frame
 from rosterlake.sources.lake import Lake
 from rosterlake.sources.tables import Table
@@ -46,3 +46,22 @@ def restart_drill(spark: SparkSession, lake: Lake) -> DataFrame:
         zip((table.name for table in tables), restarted, rerun),
         "table_name STRING, row_count BIGINT, rerun_row_count BIGINT",
     )
+
+
+def input_drill(spark: SparkSession, lake: Lake) -> DataFrame:
+    """Each table's rows after a run on the lake's bronze, on a missing folder and on an empty one.
+
+    The run log should show the last two as failed, and no count should change.
+    """
+    empty = scratch.new_folder(spark)
+    tables, lines = [*silver_tables(lake), lake.fact, lake.dimension], []
+    for attempt, bronze in enumerate([lake.bronze, files.join(empty, "missing"), empty], start=1):
+        run_id = f"drill-{uuid.uuid4().hex[:8]}"
+        with suppress(FileNotFoundError):
+            run_workflow(spark, replace(lake, bronze=bronze), run_id=run_id)
+        failures = run_log(spark, lake).where(f"run_id = '{run_id}' AND outcome = '{FAILED}'")
+        status = SUCCEEDED if failures.isEmpty() else FAILED
+        counts = catalog.row_counts(spark, tables)
+        lines += [(attempt, table.name, status, count) for table, count in zip(tables, counts)]
+    schema = "attempt INT, table_name STRING, run_status STRING, row_count BIGINT"
+    return small_frame(spark, lines, schema)

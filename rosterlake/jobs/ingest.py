@@ -2,7 +2,9 @@
 
 import logging
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import UTC, datetime
+from itertools import chain
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -12,10 +14,10 @@ from rosterlake.session import concurrently
 from rosterlake.sources import drive, files, landing, scratch
 from rosterlake.sources.feeds import FEEDS, MODIFIED_TIME, Feed
 from rosterlake.sources.frames import small_frame
+from rosterlake.sources.lake import Lake
 from rosterlake.sources.landing import LandingFile
 
 LOADED = "LOADED"
-NO_ROWS = "NO_ROWS"
 
 log = logging.getLogger(__name__)
 
@@ -31,21 +33,46 @@ class Outcome(NamedTuple):
 
 
 def find_files(
-    spark: SparkSession, folder: str, drive_folder: str = drive.INBOX, feed: Feed | None = None
+    spark: SparkSession,
+    root: str,
+    folders: Sequence[str] = (),
+    feed: Feed | None = None,
+    seen: DataFrame | None = None,
 ) -> list[LandingFile]:
-    """The files waiting in ``folder``, all or those of one feed.
+    """The files waiting under ``root``: all or those of one feed, except the versions ``seen``.
 
-    The folder holds either CSV files, or the export of a shared drive. The files in the export's
-    ``drive_folder`` are first laid out as CSV in a working folder.
+    The root holds either CSV files, or the export of a shared drive, whose files are first laid out
+    as CSV in a working folder. ``folders`` names subfolders to take in place of the root itself or
+    the drive's inbox. Names collide only within a folder.
     """
-    if not files.exists(spark, folder):
-        raise FileNotFoundError(f"There is no landing folder at {folder}")
-    if not files.exists(spark, files.join(folder, drive.LISTING)):
-        found = landing.list_folder(spark, folder)
-        return [file for file in found if feed is None or feed.owns(file.table_name)]
-    selected = drive.selected_files(drive.read_listing(spark, folder), drive_folder, feed)
-    target = files.join(scratch.new_folder(spark), "landing")
-    return drive.lay_out(selected, drive.read_records(spark, folder), target)
+    if not files.exists(spark, root):
+        raise FileNotFoundError(f"There is no landing folder at {root}")
+    is_export = files.exists(spark, files.join(root, drive.LISTING))
+    usual = drive.INBOX if is_export else "."
+
+    def find(folder: str) -> list[LandingFile]:
+        if is_export:
+            found = drive.lay_out(spark, root, scratch.new_folder(spark), folder, feed, seen)
+        else:
+            found = landing.list_folder(spark, files.join(root, folder), seen)
+        return [
+            replace(file, folder=None if folder == usual else folder)
+            for file in found
+            if feed is None or feed.owns(file.table_name)
+        ]
+
+    return list(chain(*concurrently(spark, find, dict.fromkeys(folders or [usual]))))
+
+
+def record_applied(spark: SparkSession, lake: Lake, applied: Sequence[LandingFile]) -> None:
+    """Note files as having reached gold. Those skipped for their name are tried again next time."""
+    versions = [
+        (file.source, file.size, file.modified_time)
+        for file in applied
+        if file.skip_reason not in (landing.NAME_COLLISION, landing.HIDDEN_NAME)
+    ]
+    if versions:
+        lake.applied_files.append(small_frame(spark, versions, lake.applied_files.schema))
 
 
 def load_files(
@@ -101,16 +128,13 @@ def _load(
     if file.skip_reason:
         return Outcome(file.file_id, file.table_name, file.skip_reason)
     records = landing.read_csv(spark, file, typed)
-    if records.isEmpty():
-        return Outcome(file.file_id, file.table_name, NO_ROWS)
-
     written = Observation()
     rows = records.observe(written, *named(rows="count(*)")).selectExpr(
         "*",
-        f"{literal(file.file_name)} AS source_file_name",
+        f"{literal(file.source)} AS source_file_name",
         f"TIMESTAMP_NTZ '{now}' AS ingestion_timestamp",
         f"'{now.date()}' AS ingestion_date",
         f"TIMESTAMP_NTZ '{file.modified_time}' AS {MODIFIED_TIME}",
     )
-    rows.write.parquet(table_path(bronze, file.table_name), "overwrite", compression="snappy")
+    rows.write.parquet(table_path(bronze, file.bronze_name), "overwrite", compression="snappy")
     return Outcome(file.file_id, file.table_name, LOADED, len(file.header), written.get["rows"])

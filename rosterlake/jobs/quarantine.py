@@ -1,38 +1,15 @@
-"""Keeping rejected staffing rows, and recovering those that can be repaired."""
+"""Keeping rejected staffing rows."""
 
 from collections.abc import Sequence
-from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from rosterlake.functions.dates import utc_clock
 from rosterlake.functions.sql import literal
 from rosterlake.operators.multiset import missing_from
-from rosterlake.operators.validation import REASON, Rule
-from rosterlake.plans.staffing import (
-    DAY_KEY,
-    INVALID_DATE,
-    RULES,
-    clean_staffing,
-    day_keys,
-    rejected_rows,
-)
-from rosterlake.sources import catalog
-from rosterlake.sources.lake import Lake
-from rosterlake.sources.lookup import Lookup
-from rosterlake.sources.scratch import materialize
-
-# Suppliers also write yyyy-MM-dd, MM/dd/yyyy and yyyyMMdd.0. Only one form's groups are filled.
-_OTHER_DATE_FORMS = r"^(?:(\d{4})-(\d\d)-(\d\d)|(\d\d)/(\d\d)/(\d{4})|(\d{8})\.0)\z"
-_AS_COMPACT_DATE = "$1$2$3$6$4$5$7"
-
-
-class Replay(NamedTuple):
-    """All days that could be repaired, and those of them that silver lacked until now."""
-
-    repaired: DataFrame
-    added: DataFrame
+from rosterlake.operators.validation import Rule
+from rosterlake.plans.staffing import RULES, rejected_rows
+from rosterlake.sources.lake import BATCH, Lake
 
 
 def quarantine_rejects(
@@ -43,43 +20,20 @@ def quarantine_rejects(
     Rows have no id, so they are compared whole and by their number of copies. A second run adds
     nothing, a run after a crash adds what is missing, and rows of other input stay.
 
-    A stream may spread the copies of a row over several batches. Naming the ``stream_batch``
-    limits the comparison to what earlier attempts at that same batch wrote.
+    Copies of a row may come in several deliveries. The ``stream_batch``, given here or as a column,
+    limits the comparison to what earlier attempts at that same delivery wrote.
     """
     spark, table = bronze.sparkSession, lake.rejected
-    rejected = rejected_rows(bronze, rules)
     batch = f"string({literal(stream_batch)})"
+    if BATCH not in bronze.columns:
+        bronze = bronze.selectExpr("*", f"{batch} AS {BATCH}")
+    rejected = rejected_rows(bronze, rules)
     table.prepare_change(spark)
     if table.is_stored(spark):
-        schema = rejected.selectExpr("*", f"{batch} AS stream_batch").schema
-        stored = spark.read.schema(schema).parquet(table.path)
-        comparable = _same_load_days(bronze) if stream_batch is None else f"stream_batch = {batch}"
+        stored = spark.read.schema(rejected.schema).parquet(table.path)
+        comparable = _same_load_days(bronze) if stream_batch is None else f"{BATCH} = {batch}"
         rejected = missing_from(rejected, stored.where(comparable))
-    table.append(
-        rejected.selectExpr(
-            "*", f"{utc_clock('current_timestamp()')} AS quarantined_at", f"{batch} AS stream_batch"
-        )
-    )
-
-
-def replay_quarantine(spark: SparkSession, lake: Lake, rules: Sequence[Rule] = RULES) -> Replay:
-    """Add to silver the days whose rows were rejected only for the format of their date.
-
-    A day that silver has is never replaced. The quarantine is left as it is, as the record of what
-    was delivered.
-    """
-    held = lake.rejected.read(spark, extras=True).where(f"{REASON} = '{INVALID_DATE.name}'")
-    workdate = F.regexp_replace("workdate", _OTHER_DATE_FORMS, _AS_COMPACT_DATE)
-    repaired = held.drop(REASON, "quarantined_at", "stream_batch").withColumn("workdate", workdate)
-
-    days = materialize(clean_staffing(repaired, rules))
-    lookup = Lookup.of(day_keys(days))
-    lake.staffing.prepare_change(spark)
-    known = lookup.hits(lake.staffing.read_months(spark, lookup.months))
-    added = materialize(days.join(known, list(DAY_KEY), "anti"))
-    lake.staffing.append(added)
-    catalog.refresh(spark, lake.staffing)
-    return Replay(days, added)
+    table.append(rejected.selectExpr("*", f"{utc_clock('current_timestamp()')} AS quarantined_at"))
 
 
 def _same_load_days(bronze: DataFrame) -> str:

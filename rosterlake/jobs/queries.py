@@ -5,33 +5,39 @@ the job stored there. That shows what a delivery would do without touching a rea
 """
 
 from dataclasses import replace
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rosterlake.audits.lineage import file_lineage
 from rosterlake.dashboard.frames import serving_rows
 from rosterlake.functions import exact
 from rosterlake.functions.sql import literal, named
 from rosterlake.jobs import gold, silver
 from rosterlake.jobs.adhoc import run_sql
 from rosterlake.jobs.crawl import crawl_lake, crawl_report
-from rosterlake.jobs.drill import restart_drill
-from rosterlake.jobs.ingest import find_files, ingest
+from rosterlake.jobs.drill import input_drill, restart_drill
+from rosterlake.jobs.ingest import find_files, ingest, load_files
 from rosterlake.jobs.merge import UNCHANGED, Merge, merge_delivery
-from rosterlake.jobs.quarantine import replay_quarantine
-from rosterlake.jobs.update import apply_landing
+from rosterlake.jobs.repair import replay_quarantine
+from rosterlake.jobs.rollback import withdraw_loads
+from rosterlake.jobs.update import apply_delivery, apply_landing, apply_repairs
 from rosterlake.jobs.workflow import run_workflow
 from rosterlake.operators.joins import broadcast_if_small
 from rosterlake.operators.multiset import union_all
 from rosterlake.operators.validation import REASON
 from rosterlake.plans.layers import Layers
-from rosterlake.plans.monthly import FACT_COLUMNS, monthly_fact
-from rosterlake.plans.staffing import DAY_COLUMNS, DAY_KEY, TOTALS
+from rosterlake.plans.monthly import FACT_COLUMNS, FACT_KEY, monthly_fact
+from rosterlake.plans.staffing import DAY_COLUMNS, DAY_KEY, TOTALS, clean_staffing
 from rosterlake.session import together
 from rosterlake.sources import catalog, drive, files, scratch
 from rosterlake.sources.feeds import AMENDMENTS, CITATIONS, STAFFING, read_feed
-from rosterlake.sources.lake import Lake
+from rosterlake.sources.frames import small_frame
+from rosterlake.sources.lake import MONTHLY_FIGURES, Lake
 from rosterlake.sources.lookup import MONTH
 from rosterlake.sources.tables import Table
+from rosterlake.streaming.runner import rehearse
+from rosterlake.streaming.silver import maintain_fact
 
 # An analyst's question that spans silver and gold: per kind of owner, how many facilities fell
 # below a staffing target in some month, and how many serious citations did those collect?
@@ -65,9 +71,8 @@ def landing_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_staffing_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of all staffing files as one text table, although their headers drift."""
-    folder = files.join(scratch.new_folder(spark), "landing")
-    selected = drive.selected_files(drive.read_listing(spark, data_dir), feed=STAFFING)
-    laid_out = drive.lay_out(selected, drive.read_records(spark, data_dir), folder)
+    folder = scratch.new_folder(spark)
+    laid_out = drive.lay_out(spark, data_dir, folder, feed=STAFFING)
     return drive.read_laid_out(spark, folder, laid_out, STAFFING)
 
 
@@ -247,6 +252,121 @@ def landing_incremental_update(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.table(lake.fact.catalog_name).selectExpr(*FACT_COLUMNS)
 
 
+def bronze_input_guard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each table's rows after a good run, then after runs on a missing and an empty bronze."""
+    return input_drill(spark, Lake.temporary(spark, bronze=data_dir))
+
+
+def delivery_rollback(
+    spark: SparkSession,
+    data_dir: str,
+    first: date = date(2024, 4, 29),
+    last: date = date(2024, 5, 12),
+) -> DataFrame:
+    """What withdrawing the loads of some days does to each row of the stored fact."""
+    lake = _filled_lake(spark, data_dir)
+
+    def fact(name: str) -> DataFrame:
+        figures = f"struct({', '.join(MONTHLY_FIGURES)}) AS {name}"
+        return spark.table(lake.fact.catalog_name).selectExpr(*FACT_KEY, figures)
+
+    before = scratch.materialize(fact("before"))
+    withdraw_loads(spark, lake, first, last)
+    both = named(before="max(before)", after="max(after)")
+    return (
+        union_all([before, fact("after")])
+        .groupBy(*FACT_KEY)
+        .agg(*both)
+        .selectExpr(
+            *FACT_KEY,
+            "after.*",
+            "CASE WHEN after IS NULL THEN 'REMOVED' WHEN before IS NULL THEN 'ADDED'"
+            " WHEN before = after THEN 'UNCHANGED' ELSE 'CHANGED' END AS change_type",
+        )
+    )
+
+
+def lake_rebuild(
+    spark: SparkSession, data_dir: str, streamed_from: date = date(2024, 11, 8)
+) -> DataFrame:
+    """The fact rebuilt after a merge, a stream and a replay, beside the hours that these left."""
+    lake, amendments = _filled_lake(spark, data_dir), read_feed(spark, data_dir, AMENDMENTS)
+    is_streamed = f"(ingestion_timestamp >= TIMESTAMP_NTZ '{streamed_from}')"
+    apply_delivery(spark, amendments.where(f"{is_streamed} IS NOT TRUE"), lake)
+    rehearse(amendments.where(is_streamed), lambda stream: maintain_fact(stream, lake), batches=2)
+    apply_repairs(spark, lake)
+
+    key = f"struct({', '.join(FACT_KEY)}) AS month"
+    former = spark.table(lake.fact.catalog_name)
+    before = scratch.materialize(former.selectExpr(key, "total_nurse_hours hours_before_rebuild"))
+    _build_staffing_tables(spark, lake)
+    rebuilt = spark.table(lake.fact.catalog_name).selectExpr(*FACT_COLUMNS, key)
+    return rebuilt.join(before, "month", "left").drop("month")
+
+
+def silver_compaction(spark: SparkSession, data_dir: str, target_mib: int = 128) -> DataFrame:
+    """Each state's rows and files after monthly loads and a merge were compacted."""
+    lake = Lake.temporary(spark, bronze=data_dir)
+    table = lake.staffing
+    table.overwrite_in_loads(clean_staffing(read_feed(spark, data_dir, STAFFING, True)), MONTH)
+    catalog.register(spark, table)
+    _merge_amendments(spark, lake)
+
+    before = scratch.materialize(table.file_sizes(spark).selectExpr("state", "files files_before"))
+    table.compact(spark, target_mib * 2**20)
+    catalog.refresh(spark, table)
+    after = table.file_sizes(spark).selectExpr("state", "files files_after", "bytes bytes_after")
+    figures = named(
+        row_count="count(*)",
+        facility_count="count(DISTINCT ccn)",
+        total_nurse_hours=exact.total("total_nurse_hours"),
+    )
+    states = spark.table(table.catalog_name).groupBy("state").agg(*figures)
+    stacked = union_all([states, before, after])
+    each = named(**{name: f"coalesce(max({name}), 0)" for name in stacked.columns[1:]})
+    return stacked.groupBy("state").agg(*each).where("row_count > 0")
+
+
+def source_file_lineage(
+    spark: SparkSession, data_dir: str, folders: str = "inbox,inbox/drafts"
+) -> DataFrame:
+    """Load several landing folders into one lake, and trace each staffing file through to gold."""
+    lake = Lake.temporary(spark)
+    waiting = {name: find_files(spark, data_dir, [name]) for name in folders.split(",")}
+    files.make_folder(spark, lake.bronze)
+    load_files(spark, [file for found in waiting.values() for file in found], lake.bronze)
+    _build_staffing_tables(spark, lake)
+
+    sources = [
+        (name, file.table_name, file.source) for name, found in waiting.items() for file in found
+    ]
+    listed = small_frame(spark, sources, "folder STRING, table_name STRING, source STRING")
+    stored = (table.read(spark) for table in (lake.rejected, lake.staffing, lake.fact))
+    traced = file_lineage(read_feed(spark, lake.bronze, STAFFING), *stored)
+    return listed.join(traced, listed.source == traced.source_file_name).drop("source")
+
+
+def _filled_lake(spark: SparkSession, data_dir: str) -> Lake:
+    lake = Lake.temporary(spark, bronze=data_dir)
+    _build_staffing_tables(spark, lake)
+    return lake
+
+
+def _build_staffing_tables(spark: SparkSession, lake: Lake) -> None:
+    """The part of the workflow that depends on staffing alone."""
+
+    def days_and_months() -> None:
+        silver.write_staffing(spark, lake)
+        catalog.register(spark, lake.staffing)
+        gold.build_fact(spark, lake)
+
+    def quarantine() -> None:
+        silver.write_quarantine(spark, lake)
+        catalog.register(spark, lake.rejected)
+
+    together(spark, days_and_months, quarantine)
+
+
 def _store_days_and_months(spark: SparkSession, lake: Lake) -> None:
     silver.write_staffing(spark, lake)
     catalog.publish(lake.fact, monthly_fact(lake.staffing.read(spark)))

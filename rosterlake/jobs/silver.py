@@ -10,14 +10,22 @@ from rosterlake.plans.citations import clean_citations
 from rosterlake.plans.providers import clean_providers, provider_versions
 from rosterlake.plans.staffing import RULES, clean_staffing
 from rosterlake.session import concurrently, together
-from rosterlake.sources import catalog
-from rosterlake.sources.feeds import CITATIONS, PROVIDERS, STAFFING, read_feed
-from rosterlake.sources.lake import Lake
+from rosterlake.sources import catalog, files, history
+from rosterlake.sources.feeds import CITATIONS, FEEDS, PROVIDERS, read_feed
+from rosterlake.sources.lake import BATCH, KEPT_DELIVERIES, Lake
 from rosterlake.sources.tables import Table
 
 
-def build_silver(spark: SparkSession, lake: Lake, rules: Sequence[Rule] = RULES) -> None:
-    """Rebuild silver from all of bronze. The four tables don't depend on each other."""
+def build_silver(
+    spark: SparkSession, lake: Lake, rules: Sequence[Rule] = RULES, may_be_empty: bool = False
+) -> None:
+    """Rebuild silver from all of bronze. The four tables don't depend on each other.
+
+    A feed that never came counts as empty. If none came, the folder is most likely the wrong one,
+    so unless it ``may_be_empty`` the job fails before it replaces anything.
+    """
+    if not (may_be_empty or _has_input(spark, lake)):
+        raise FileNotFoundError(f"{lake.bronze} holds no staffing, provider or citation table")
     together(
         spark,
         lambda: write_staffing(spark, lake, rules),
@@ -39,13 +47,13 @@ def register_silver(spark: SparkSession, lake: Lake) -> None:
 
 def write_staffing(spark: SparkSession, lake: Lake, rules: Sequence[Rule] = RULES) -> None:
     """Overwrite the daily staffing table."""
-    bronze = read_feed(spark, lake.bronze, STAFFING, extras=True)
+    bronze = history.standing_rows(spark, lake, extras=True).drop(BATCH)
     lake.staffing.overwrite(clean_staffing(bronze, rules))
 
 
 def write_quarantine(spark: SparkSession, lake: Lake, rules: Sequence[Rule] = RULES) -> None:
     """Add bronze's invalid staffing rows to the quarantine."""
-    quarantine_rejects(read_feed(spark, lake.bronze, STAFFING, extras=True), lake, rules)
+    quarantine_rejects(history.standing_rows(spark, lake, extras=True), lake, rules)
 
 
 def write_providers(spark: SparkSession, lake: Lake) -> None:
@@ -61,3 +69,11 @@ def write_citations(spark: SparkSession, lake: Lake) -> None:
 def write_provider_history(spark: SparkSession, lake: Lake) -> None:
     """Overwrite the history of names, owners and beds."""
     lake.provider_history.overwrite(provider_versions(read_feed(spark, lake.bronze, PROVIDERS)))
+
+
+def _has_input(spark: SparkSession, lake: Lake) -> bool:
+    """Kept deliveries alone will do for a lake that only merges and streams have filled."""
+    names = files.entries(spark, lake.bronze)
+    if any(feed.is_stored_as(name) for feed in FEEDS for name in names):
+        return True
+    return KEPT_DELIVERIES in names and lake.providers.read(spark).isEmpty()

@@ -8,16 +8,17 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rosterlake.jobs.gold import build_dimension, refresh_fact
-from rosterlake.jobs.ingest import LOADED, find_files, load_files, table_path
-from rosterlake.jobs.merge import Merge, merge_delivery
-from rosterlake.jobs.quarantine import replay_quarantine
+from rosterlake.jobs.gold import build_dimension, refresh_gold
+from rosterlake.jobs.ingest import find_files, load_files, record_applied, table_path
+from rosterlake.jobs.merge import Merge, merge_delivery, merge_rows
+from rosterlake.jobs.repair import replay_quarantine
 from rosterlake.jobs.silver import write_citations, write_providers
 from rosterlake.operators.validation import Rule
 from rosterlake.plans.staffing import RULES
 from rosterlake.session import together
 from rosterlake.sources import catalog
 from rosterlake.sources.feeds import CITATIONS, PROVIDERS, STAFFING, read_ingested
+from rosterlake.sources.frames import empty_frame
 from rosterlake.sources.lake import Lake
 
 
@@ -26,38 +27,56 @@ def apply_delivery(
 ) -> Merge:
     """Merge staffing rows into silver, then recompute the facility months they touch in gold."""
     merge = merge_delivery(spark, delivery, lake, rules)
-    refresh_fact(spark, lake, merge.delivered)
+    refresh_gold(spark, lake, merge.delivered)
     return merge
 
 
 def apply_landing(
-    spark: SparkSession, landing: str, lake: Lake, rules: Sequence[Rule] = RULES
+    spark: SparkSession,
+    landing: str,
+    lake: Lake,
+    rules: Sequence[Rule] = RULES,
+    folders: Sequence[str] = (),
 ) -> Merge:
-    """Ingest a landing folder, and apply just its staffing rows.
+    """Ingest the new and changed files of a landing folder, and apply just their staffing rows.
 
     The much smaller provider and citation tables are rebuilt if a file came for them. All files
-    stay in bronze, so a later rebuild arrives at the same rows.
+    stay in bronze, so a later rebuild arrives at the same rows. A file counts as applied only once
+    gold has it, so one whose update was stopped is taken up again.
     """
-    outcomes = load_files(spark, find_files(spark, landing), lake.bronze)
-    loaded = [outcome.table_name for outcome in outcomes if outcome.status == LOADED]
+    waiting = find_files(spark, landing, folders, seen=lake.applied_files.read(spark))
+    load_files(spark, waiting, lake.bronze)
+    loaded = [file.bronze_name for file in waiting if not file.skip_reason]
     tables = [table_path(lake.bronze, name) for name in loaded if STAFFING.owns(name)]
-    delivery = read_ingested(spark, tables, STAFFING, extras=True)
 
-    steps = [lambda: apply_delivery(spark, delivery, lake, rules)]
+    steps = [lambda: _apply_tables(spark, tables, lake, rules)]
     if any(map(PROVIDERS.owns, loaded)):
         steps.append(lambda: _rebuild_providers(spark, lake))
     if any(map(CITATIONS.owns, loaded)):
         steps.append(lambda: _rebuild_citations(spark, lake))
-    return together(spark, *steps)[0]
+    merge, *_ = together(spark, *steps)
+    if tables:
+        refresh_gold(spark, lake, merge.delivered)
+    record_applied(spark, lake, waiting)
+    return merge
 
 
 def apply_repairs(spark: SparkSession, lake: Lake, rules: Sequence[Rule] = RULES) -> DataFrame:
     """Recover the quarantined days that can be repaired, in silver and gold, and return them."""
     replay = replay_quarantine(spark, lake, rules)
-    refresh_fact(spark, lake, replay.repaired)
+    refresh_gold(spark, lake, replay.repaired)
     return replay.added
 
 
+def _apply_tables(
+    spark: SparkSession, tables: Sequence[str], lake: Lake, rules: Sequence[Rule]
+) -> Merge:
+    if not tables:
+        nothing = empty_frame(spark, "ccn STRING, workdate DATE, change_type STRING")
+        return Merge(nothing, nothing)
+    return merge_rows(spark, read_ingested(spark, tables, STAFFING, extras=True), lake, rules)
+
+
 def _rebuild_providers(spark: SparkSession, lake: Lake) -> None:
     write_providers(spark, lake)
     catalog.register(spark, lake.providers)

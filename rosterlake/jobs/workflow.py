@@ -4,14 +4,14 @@ import json
 import logging
 import re
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from datetime import UTC, datetime
 from itertools import dropwhile
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rosterlake.jobs.gold import build_gold
-from rosterlake.jobs.ingest import find_files, ingest
+from rosterlake.jobs.ingest import find_files, ingest, record_applied
 from rosterlake.jobs.silver import build_silver, register_silver
 from rosterlake.operators.validation import Rule
 from rosterlake.plans.staffing import RULES
@@ -34,21 +34,39 @@ def run_workflow(
     landing: str | None = None,
     run_id: str | None = None,
     rules: Sequence[Rule] = RULES,
+    folders: Sequence[str] = (),
 ) -> str:
     """Ingest ``landing`` if given, build silver, register it, then build gold. Returns the run id.
 
     A stage that fails blocks all later ones, so gold is never built on unfinished silver. Called
     again with the same ``run_id``, the run continues at the first stage that has not succeeded.
+    ``folders`` chooses among those of the landing, as in :func:`find_files`.
     """
     run_id = run_id or f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
     if not re.fullmatch(r"[A-Za-z0-9][\w.-]*", run_id, re.ASCII):
         raise ValueError(f"A run id names a folder, which {run_id!r} can't")
-    stages: dict[str, Callable[[], object]] = {}
-    if landing is not None:
-        stages["ingest"] = lambda: ingest(spark, find_files(spark, landing), lake.bronze)
-    stages["silver"] = lambda: build_silver(spark, lake, rules)
+    ingested = []
+
+    def ingest_stage() -> None:
+        ingested.extend(find_files(spark, landing, folders))
+        ingest(spark, ingested, lake.bronze)
+        files.make_folder(spark, lake.bronze)
+
+    def silver_stage() -> None:
+        is_first_load = landing is not None and not files.exists(spark, lake.silver)
+        build_silver(spark, lake, rules, is_first_load)
+
+    def gold_stage() -> None:
+        # The catalog may have ended with the process that registered silver.
+        if "register" not in pending:
+            register_silver(spark, lake)
+        build_gold(spark, lake)
+        record_applied(spark, lake, ingested)
+
+    stages = {} if landing is None else {"ingest": ingest_stage}
+    stages["silver"] = silver_stage
     stages["register"] = lambda: register_silver(spark, lake)
-    stages["gold"] = lambda: build_gold(spark, lake)
+    stages["gold"] = gold_stage
 
     done = _succeeded_stages(spark, lake, run_id)
     pending = list(dropwhile(done.__contains__, stages))

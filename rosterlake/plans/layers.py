@@ -1,6 +1,7 @@
 """One way for reports to get at the clean tables, whether or not they have been stored."""
 
 from collections.abc import Callable
+from dataclasses import replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,9 +10,9 @@ from rosterlake.plans.citations import clean_citations
 from rosterlake.plans.monthly import monthly_fact
 from rosterlake.plans.providers import clean_providers, provider_versions
 from rosterlake.plans.staffing import census_figures, rejected_rows, staffing_figures
-from rosterlake.sources import files
+from rosterlake.sources import files, history
 from rosterlake.sources.feeds import CITATIONS, PROVIDERS, STAFFING, Feed, read_feed
-from rosterlake.sources.lake import Lake
+from rosterlake.sources.lake import BATCH, Lake
 from rosterlake.sources.tables import Table
 
 
@@ -24,12 +25,19 @@ class Layers:
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
-        self._lake = Lake.at(folder)
-        self._bronze = self._lake.bronze if files.exists(spark, self._lake.bronze) else folder
+        lake = Lake.at(folder)
+        self._lake = lake if files.exists(spark, lake.bronze) else replace(lake, bronze=folder)
 
     def bronze(self, feed: Feed) -> DataFrame:
-        """A feed as delivered."""
-        return read_feed(self._spark, self._bronze, feed)
+        """A feed as delivered. Staffing includes what was merged in, but not what was withdrawn."""
+        if feed is STAFFING:
+            return history.standing_rows(self._spark, self._lake).drop(BATCH)
+        return read_feed(self._spark, self._lake.bronze, feed)
+
+    def stored(self, name: str) -> DataFrame | None:
+        """One of the lake's tables, such as ``fact``, if a job has written it."""
+        table = getattr(self._lake, name)
+        return table.read(self._spark) if files.exists(self._spark, table.path) else None
 
     @cached_property
     def staffing(self) -> DataFrame:

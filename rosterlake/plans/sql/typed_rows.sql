@@ -2,6 +2,7 @@
 -- uses: checked_rows
 WITH typed AS (
     SELECT is_amendment, quarantine_reason, ingestion_timestamp, workdate AS delivered_date,
+           source_file_name,
            lpad(trim(provnum, ' '), 6, '0') AS ccn,
            parsed_date AS workdate,
            nullif(trim(state, ' '), '') AS state,

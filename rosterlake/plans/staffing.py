@@ -12,14 +12,15 @@ from rosterlake.functions.text import CCN_WIDTH, is_blank, zero_padded
 from rosterlake.operators.dedupe import keep_greatest
 from rosterlake.operators.validation import Rule, failing, passing
 from rosterlake.sources.feeds import HOURS, ROLES
-from rosterlake.sources.lake import DAILY_FIGURES
+from rosterlake.sources.lake import DAILY_FIGURES, DAY_KEY
 from rosterlake.sources.lookup import MONTH
 
-DAY_KEY = ("ccn", "workdate")
 # What a facility reports for a day. Two rows that agree in these are the same version.
 REPORTED = ("state", "mdscensus", *HOURS)
 # Of several rows for a day the latest delivery wins, then the greatest reported values.
 WINNER_ORDER = ("ingestion_timestamp", *REPORTED)
+# Rows that agree even in these are credited to the file with the greatest path.
+CREDIT_ORDER = (*WINNER_ORDER, "source_file_name")
 DAY_COLUMNS = (*DAY_KEY, "state", *DAILY_FIGURES)
 TOTALS = ("total_nurse_hours", "total_contract_hours", "nurse_hours_per_resident_day")
 DERIVED = (*TOTALS, MONTH)
@@ -43,6 +44,11 @@ def rejected_rows(bronze: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame
 
 def valid_rows(bronze: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     """The other rows, typed. Unreadable hours are 0, and a day may still come several times."""
+    return typed_rows(passing(bronze, rules))
+
+
+def typed_rows(bronze: DataFrame) -> DataFrame:
+    """Rows with silver's key and types, whether or not they are valid."""
     typed = {
         "ccn": CCN,
         "workdate": WORK_DATE,
@@ -50,7 +56,7 @@ def valid_rows(bronze: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
         "mdscensus": number("mdscensus"),
         **{name: f"coalesce({number(name)}, 0d)" for name in HOURS},
     }
-    return passing(bronze, rules).selectExpr(
+    return bronze.selectExpr(
         *(f"{sql} AS {name}" for name, sql in typed.items()),
         *(identifier(name) for name in bronze.columns if name not in typed),
     )
@@ -76,7 +82,12 @@ def with_derived(days: DataFrame) -> DataFrame:
 
 def clean_staffing(bronze: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     """The winning row of each facility day, with its totals and all its other bronze columns."""
-    return with_derived(keep_greatest(valid_rows(bronze, rules), DAY_KEY, WINNER_ORDER))
+    return winning_days(valid_rows(bronze, rules))
+
+
+def winning_days(valid: DataFrame) -> DataFrame:
+    """:func:`clean_staffing` for rows that are already validated and typed."""
+    return with_derived(keep_greatest(valid, DAY_KEY, CREDIT_ORDER))
 
 
 def staffing_figures(bronze: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:

@@ -38,8 +38,5 @@ def parse_arguments(name: str, texts: Mapping[str, str]) -> dict[str, object]:
     known = parameters(name)
     if not texts.keys() <= known.keys():
         raise ValueError(f"{name} takes {', '.join(known) or 'no parameters'}")
-    kinds = {key: known[key].annotation for key in texts}
-    return {
-        key: date.fromisoformat(text) if kinds[key] is date else kinds[key](text)
-        for key, text in texts.items()
-    }
+    parsers = {date: date.fromisoformat, int: int, float: float}
+    return {key: parsers.get(known[key].annotation, str)(text) for key, text in texts.items()}

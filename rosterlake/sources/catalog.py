@@ -2,7 +2,7 @@
 
 import json
 from collections.abc import Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -10,11 +10,13 @@ from pyspark.sql.types import StructType
 from rosterlake.functions.sql import ddl, identifier, literal
 from rosterlake.session import concurrently
 from rosterlake.sources import files
+from rosterlake.sources.changes import IS_ROW, REPLACES, VERSION, current_rows
 from rosterlake.sources.tables import Table
 
 STATUS_PROPERTY = "rosterlake.status"
 ACTIVE = "ACTIVE"
 DEPRECATED = "DEPRECATED"
+FILES_SUFFIX = "_files"
 
 
 @dataclass(frozen=True)
@@ -25,11 +27,12 @@ class Entry:
     partition_by: tuple[str, ...]
     location: str
     is_external: bool
+    is_view: bool
 
 
 def create_database(spark: SparkSession, database: str, root: str) -> None:
     """Create the database if missing, at a folder of its own so that dropping it loses no table."""
-    location = literal(files.qualified(spark, files.join(root, "_database")))
+    location = literal(files.qualified(spark, files.join(root, "_database", database)))
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {identifier(database)} LOCATION {location}")
 
 
@@ -42,43 +45,52 @@ def publish(table: Table, rows: DataFrame) -> None:
 def register(spark: SparkSession, table: Table, schema: StructType | None = None) -> None:
     """Create or update the table's entry, and match its partitions to the folders.
 
-    ``schema`` saves reading it from the files. New columns are added in place. Spark can't alter a
-    Parquet table in any other way, so for other changes the entry is made anew.
+    ``schema`` saves reading it from the files. While the table has changes that are not compacted,
+    its name is a view that applies them. The two folders behind the view are then tables of a
+    second database, whose name ends in ``_files``.
     """
     schema = schema or table.read(spark, extras=True).schema
     types = {field.name: field.dataType.simpleString() for field in schema}
-    name, location = table.catalog_name, files.qualified(spark, table.path)
-    create_database(spark, table.database, table.root)
-    entry = describe(spark, name)
-    if entry and not entry.is_external:
-        raise ValueError(f"{name} is not an external table, so replacing it would lose its data")
+    changes = table.changes(spark)
+    if not changes.count:
+        _register_folder(spark, table, table.path, types)
+        return
 
-    fits = entry and (entry.partition_by, entry.location) == (table.partition_by, location)
-    if fits and entry.types.items() <= types.items():
-        added = {column: kind for column, kind in types.items() if column not in entry.types}
-        if added:
-            spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({ddl(added)})")
-        set_status(spark, name, ACTIVE)
-    else:
-        if entry:
-            spark.sql(f"DROP TABLE {name}")
-        files.make_folder(spark, location)
-        columns = ", ".join(map(identifier, table.partition_by))
-        spark.sql(
-            f"CREATE TABLE {name} ({ddl(types)}) USING parquet"
-            f" {f'PARTITIONED BY ({columns})' if columns else ''} LOCATION {literal(location)}"
-            f" TBLPROPERTIES ('{STATUS_PROPERTY}' = '{ACTIVE}')"
-        )
-    refresh(spark, table)
+    key = table.key or changes.read(spark).schema[REPLACES].dataType.names
+    key_type = StructType([schema[name] for name in key]).simpleString()
+    stored = _behind_view(table)
+    records = replace(stored, name=f"{table.name}__changes", partition_by=(VERSION,))
+    record_types = types | {REPLACES: key_type, IS_ROW: "boolean", VERSION: "int"}
+    _register_folder(spark, stored, table.path, types)
+    _register_folder(spark, records, changes.path, record_types)
+
+    entry = _own_entry(spark, table)
+    if entry and not entry.is_view:
+        spark.sql(f"DROP TABLE {table.catalog_name}")
+    complete = f"(SELECT * FROM {records.catalog_name} WHERE {VERSION} <= {changes.count})"
+    columns = sorted(types, key=table.partition_by.__contains__)
+    spark.sql(
+        f"CREATE OR REPLACE VIEW {table.catalog_name}"
+        f" TBLPROPERTIES ('{STATUS_PROPERTY}' = '{ACTIVE}')"
+        f" AS {current_rows(stored.catalog_name, complete, columns, key)}"
+    )
 
 
 def refresh(spark: SparkSession, table: Table) -> None:
-    """Let queries by name see the table's present partitions and files, if it is registered."""
+    """Let queries by name see the table's present rows, if it is registered."""
     if not spark.catalog.tableExists(table.catalog_name):
         return
-    if table.partition_by:
-        spark.sql(f"REPAIR TABLE {table.catalog_name} SYNC PARTITIONS")
-    spark.catalog.refreshTable(table.catalog_name)
+    if table.changes(spark).count or folder_entry_name(spark, table) != table.catalog_name:
+        register(spark, table)
+    else:
+        _synchronise(spark, table)
+
+
+def folder_entry_name(spark: SparkSession, table: Table) -> str:
+    """The name of the entry that has the table's folder and partitions: its own, unless a view."""
+    behind = _behind_view(table).catalog_name
+    entry = spark.catalog.tableExists(behind) and describe(spark, table.catalog_name)
+    return behind if entry and entry.is_view else table.catalog_name
 
 
 def describe(spark: SparkSession, name: str) -> Entry | None:
@@ -92,6 +104,7 @@ def describe(spark: SparkSession, name: str) -> Entry | None:
         partition_by=tuple(details.get("partition_columns", ())),
         location=details.get("location", ""),
         is_external=details["type"] == "EXTERNAL",
+        is_view=details["type"] == "VIEW",
     )
 
 
@@ -119,3 +132,46 @@ def set_status(spark: SparkSession, name: str, value: str) -> None:
 def row_counts(spark: SparkSession, tables: Iterable[Table]) -> list[int]:
     """How many rows a query by name sees in each table."""
     return concurrently(spark, lambda table: spark.table(table.catalog_name).count(), tables)
+
+
+def _behind_view(table: Table) -> Table:
+    return replace(table, database=table.database + FILES_SUFFIX)
+
+
+def _own_entry(spark: SparkSession, table: Table) -> Entry | None:
+    """The entry under the table's name, if there is one and it is safe to replace."""
+    create_database(spark, table.database, table.root)
+    name = table.catalog_name
+    entry = describe(spark, name)
+    if entry and not (entry.is_external or (entry.is_view and status(spark, name))):
+        raise ValueError(f"{name} is not an external table, so replacing it would lose its data")
+    return entry
+
+
+def _register_folder(spark: SparkSession, table: Table, path: str, types: dict[str, str]) -> None:
+    """New columns are added in place. For any other change, Spark needs the entry made anew."""
+    name, location = table.catalog_name, files.qualified(spark, path)
+    entry = _own_entry(spark, table)
+    fits = entry and (entry.partition_by, entry.location) == (table.partition_by, location)
+    if fits and entry.types.items() <= types.items():
+        added = {column: kind for column, kind in types.items() if column not in entry.types}
+        if added:
+            spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({ddl(added)})")
+        set_status(spark, name, ACTIVE)
+    else:
+        if entry:
+            spark.sql(f"DROP {'VIEW' if entry.is_view else 'TABLE'} {name}")
+        files.make_folder(spark, location)
+        columns = ", ".join(map(identifier, table.partition_by))
+        spark.sql(
+            f"CREATE TABLE {name} ({ddl(types)}) USING parquet"
+            f" {f'PARTITIONED BY ({columns})' if columns else ''} LOCATION {literal(location)}"
+            f" TBLPROPERTIES ('{STATUS_PROPERTY}' = '{ACTIVE}')"
+        )
+    _synchronise(spark, table)
+
+
+def _synchronise(spark: SparkSession, table: Table) -> None:
+    if table.partition_by:
+        spark.sql(f"REPAIR TABLE {table.catalog_name} SYNC PARTITIONS")
+    spark.catalog.refreshTable(table.catalog_name)

@@ -71,26 +71,41 @@ def data_records(records: DataFrame, selected: DataFrame) -> DataFrame:
     )
 
 
-def lay_out(selected: DataFrame, records: DataFrame, folder: str) -> list[LandingFile]:
-    """Write the selected files as CSV into ``folder``, which must not exist yet.
+def lay_out(
+    spark: SparkSession,
+    export: str,
+    target: str,
+    folder: str = INBOX,
+    feed: Feed | None = None,
+    seen: DataFrame | None = None,
+) -> list[LandingFile]:
+    """Write the selected files as CSV into the empty folder ``target``, but for those ``seen``.
 
     A CSV file with quoted line breaks can be neither written nor read by several tasks. So each
-    file becomes a folder of parts of bounded size, and every part starts with the header.
+    file becomes a folder of parts of bounded size, and every part starts with the header. A file's
+    source is its table's name within the export's folder, and its size is its number of records.
     """
-    listed = sorted(selected.collect())
-    loadable = [file for file in listed if file.skip_reason is None]
-    if loadable:
-        _write_parts(loadable, records, folder)
+    records = read_records(spark, export).where(f"NOT {is_blank('record_text')}")
+    place = literal(files.join(files.qualified(spark, export), folder, ""))
+    versions = (
+        selected_files(read_listing(spark, export), folder, feed)
+        .join(records.groupBy("file_id").count(), "file_id", "left")
+        .selectExpr("*", f"{place} || table_name AS source", "nvl(count, 0) AS size")
+    )
+    listed = sorted(landing.unseen(versions, seen).collect(), key=lambda file: file.file_id)
+    if loadable := [file for file in listed if file.size and not file.skip_reason]:
+        _write_parts(loadable, records, target)
     return [
         LandingFile(
             file.file_id,
-            file.file_name,
+            file.source,
+            file.size,
             file.modified_time,
+            file.table_name,
+            file.skip_reason or (None if file.size else landing.NO_ROWS),
             file.header,
-            path=files.join(folder, f"file={file.table_name}.csv"),
-            multi_line=True,
-            table_name=file.table_name,
-            skip_reason=file.skip_reason,
+            path=files.join(target, f"file={file.table_name}.csv"),
+            in_parts=True,
         )
         for file in listed
     ]
@@ -128,14 +143,13 @@ def read_laid_out(
 def _write_parts(loadable: Sequence[Row], records: DataFrame, folder: str) -> None:
     spark = records.sparkSession
     records = records.where(f"file_id IN ({', '.join(str(file.file_id) for file in loadable)})")
-    counts = dict(records.groupBy("file_id").count().collect())
-    even_share = sum(counts.values()) // spark.sparkContext.defaultParallelism
+    even_share = sum(file.size for file in loadable) // spark.sparkContext.defaultParallelism
     part_size = min(max(even_share, MIN_RECORDS_PER_PART), MAX_RECORDS_PER_PART)
 
     # Parts are numbered through all files, and each gets a task of its own.
     plan, total_parts = [], 0
     for file in loadable:
-        parts = math.ceil(counts.get(file.file_id, 1) / part_size)
+        parts = math.ceil(file.size / part_size)
         plan.append((file.file_id, f"{file.table_name}.csv", file.header_line, total_parts, parts))
         total_parts += parts
     targets = small_frame(
@@ -148,10 +162,8 @@ def _write_parts(loadable: Sequence[Row], records: DataFrame, folder: str) -> No
         "bigint(NULL) AS record_id",
         "header_line AS line",
     )
-    body = (
-        records.where(f"NOT {is_blank('record_text')}")
-        .join(broadcast_if_small(targets.drop("header_line")), "file_id")
-        .selectExpr("file", "first_part + pmod(hash(record_id), parts)", "record_id", "record_text")
+    body = records.join(broadcast_if_small(targets.drop("header_line")), "file_id").selectExpr(
+        "file", "first_part + pmod(hash(record_id), parts)", "record_id", "record_text"
     )
     lines = (
         headers.union(body)
@@ -159,4 +171,5 @@ def _write_parts(loadable: Sequence[Row], records: DataFrame, folder: str) -> No
         .sortWithinPartitions("file", "part", "record_id")
         .drop("record_id")
     )
-    lines.write.partitionBy(*_PART_FOLDERS).option("maxRecordsPerFile", 0).text(folder)
+    writer = lines.write.mode("append").partitionBy(*_PART_FOLDERS)
+    writer.option("maxRecordsPerFile", 0).text(folder)

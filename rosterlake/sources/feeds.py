@@ -36,6 +36,7 @@ _DERIVED = (
     "total_contract_hours",
     "nurse_hours_per_resident_day",
     "change_type",
+    "change_version",
     "quarantine_reason",
     "quarantined_at",
     "stream_batch",
@@ -74,6 +75,10 @@ class Feed:
         """Whether a table ingested from a CSV file belongs to this feed."""
         return self.table_prefix is not None and table_name.startswith(self.table_prefix)
 
+    def is_stored_as(self, name: str) -> bool:
+        """Whether an entry of a bronze folder holds this feed, in any of its forms."""
+        return name in (f"{self.name}.parquet", self.streamed_name) or self.owns(name)
+
 
 # File names and column headers of the public CMS nursing-home exports.
 STAFFING = Feed(

@@ -2,11 +2,15 @@
 
 import re
 from collections.abc import Iterator
+from datetime import UTC, datetime
 from urllib.parse import unquote
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+# Spark puts this file into a folder once a write to it is whole.
+COMPLETE = "_SUCCESS"
+
 
 def join(folder: str, *names: str) -> str:
     """A path or URI below ``folder``."""
@@ -47,10 +51,44 @@ def any_entry(spark: SparkSession, folder: str) -> str | None:
     return next(_visible_names(spark, folder, folders_only=False), None)
 
 
-def hidden_entries(spark: SparkSession, folder: str, prefix: str) -> list[str]:
-    """The names in a folder that start with ``prefix``, also those that Spark hides."""
-    system, pattern = locate(spark, without_globs(join(folder, prefix)) + "*")
-    return [status.getPath().getName() for status in system.globStatus(pattern) or ()]
+def is_hidden(name: str) -> bool:
+    """Whether Spark's readers pass over a file or folder of this name."""
+    return name.startswith(("_", "."))
+
+
+def details(spark: SparkSession, folder: str) -> Iterator[tuple[str, str, int, datetime]]:
+    """The name, full path, size and UTC modified time of every file in a folder, hidden or not."""
+    system, location = locate(spark, folder)
+    for status in system.listStatus(location):
+        if status.isFile():
+            path = status.getPath().toString()
+            modified = datetime.fromtimestamp(status.getModificationTime() / 1000, UTC)
+            yield path.rpartition("/")[2], path, status.getLen(), modified.replace(tzinfo=None)
+
+
+def descendants(spark: SparkSession, folder: str, depth: int) -> list[list[str]]:
+    """For each visible entry so many levels below a folder, the names that lead to it."""
+    system, pattern = locate(spark, join(without_globs(folder), *["[^_.]*"] * depth))
+    paths = (status.getPath().toString() for status in system.globStatus(pattern))
+    return [path.split("/")[-depth:] for path in paths]
+
+
+def total_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of all files in and below a folder."""
+    system, location = locate(spark, folder)
+    return system.getContentSummary(location).getLength()
+
+
+def mark(spark: SparkSession, folder: str, marker: str = COMPLETE) -> None:
+    """Make sure that the folder holds an empty file of that name."""
+    if not exists(spark, join(folder, marker)):
+        write_text(spark, join(folder, marker), "")
+
+
+def marked_folders(spark: SparkSession, folder: str, marker: str = COMPLETE) -> list[str]:
+    """The names of the subfolders that hold the marker."""
+    system, pattern = locate(spark, join(without_globs(folder), "*", marker))
+    return [status.getPath().getParent().getName() for status in system.globStatus(pattern) or ()]
 
 
 def partition_columns(spark: SparkSession, folder: str) -> tuple[str, ...]:
@@ -96,5 +134,5 @@ def _visible_names(spark: SparkSession, folder: str, folders_only: bool) -> Iter
         return
     for status in system.listStatus(location):
         name = status.getPath().getName()
-        if not name.startswith(("_", ".")) and (not folders_only or status.isDirectory()):
+        if not is_hidden(name) and (not folders_only or status.isDirectory()):
             yield name

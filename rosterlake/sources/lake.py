@@ -1,16 +1,23 @@
 """Where the lake's layers lie, and the name, columns and layout of each table in them."""
 
+import atexit
 import uuid
 from dataclasses import dataclass, replace
 
 from pyspark.sql import SparkSession
 
+from rosterlake.functions.sql import ddl, identifier
 from rosterlake.sources import files, scratch
 from rosterlake.sources.feeds import HOURS, STAFFING
+from rosterlake.sources.landing import FILE_VERSION
 from rosterlake.sources.lookup import MONTH
 from rosterlake.sources.tables import Table
 
 PARTITION_COLUMNS = ("state", MONTH)
+DAY_KEY = ("ccn", "workdate")
+# Names the merge or the stream's batch that brought a row. Null for the rows of a feed.
+BATCH = "stream_batch"
+KEPT_DELIVERIES = "staffing_deliveries"
 
 DAILY_FIGURES = (
     "mdscensus",
@@ -37,10 +44,12 @@ def _doubles(names: tuple[str, ...]) -> str:
     return ", ".join(f"{name} DOUBLE" for name in names)
 
 
-_STAFFING = f"ccn STRING, workdate DATE, state STRING, {_doubles(DAILY_FIGURES)}, {MONTH} STRING"
+_STAFFING = (
+    f"ccn STRING, workdate DATE, state STRING, {_doubles(DAILY_FIGURES)}, {MONTH} STRING,"
+    " source_file_name STRING"
+)
 _REJECTED = (
-    f"{STAFFING.schema}, quarantined_at TIMESTAMP_NTZ, stream_batch STRING,"
-    " quarantine_reason STRING"
+    f"{STAFFING.schema}, quarantined_at TIMESTAMP_NTZ, {BATCH} STRING, quarantine_reason STRING"
 )
 _PROVIDERS = (
     "ccn STRING, provider_name STRING, city STRING, state STRING, zip_code STRING, county STRING,"
@@ -67,6 +76,16 @@ _LOAD_QUALITY = (
     "load_date DATE, row_count BIGINT, missing_provider_rows BIGINT, invalid_date_rows BIGINT,"
     " invalid_census_rows BIGINT, rejected_pct DOUBLE, avg_delay_days DOUBLE, max_delay_days INT"
 )
+# Marks the trial databases of this process, and of no other that shares the metastore.
+_TRIAL_PREFIX = f"trial_{uuid.uuid4().hex[:12]}"
+
+
+@atexit.register
+def drop_trial_databases() -> None:
+    """Remove this process's trial lakes from the catalog, if its session is still running."""
+    if spark := SparkSession.getActiveSession():
+        for (name,) in spark.sql(f"SHOW DATABASES LIKE '{_TRIAL_PREFIX}*'").collect():
+            spark.sql(f"DROP DATABASE {identifier(name)} CASCADE")
 
 
 @dataclass(frozen=True)
@@ -76,6 +95,9 @@ class Lake:
     ``partition_column`` lays out daily staffing and the monthly fact. ``state`` suits a lake that
     is rebuilt whole. One that takes many small deliveries is better off with ``year_month``: a
     delivery touches every state, but only a few months.
+
+    ``deliveries`` is the part of bronze that keeps what was merged or streamed in. ``control``
+    records which files were applied and which loads were withdrawn.
     """
 
     bronze: str
@@ -83,6 +105,8 @@ class Lake:
     quarantine: str
     gold: str
     runs: str
+    control: str
+    deliveries: str
     catalog_prefix: str = "staffing"
     partition_column: str = "state"
 
@@ -93,13 +117,18 @@ class Lake:
     @classmethod
     def at(cls, root: str, **overrides: str) -> "Lake":
         """A lake with one folder per layer below ``root``; any field can be given instead."""
-        layers = ("bronze", "silver", "quarantine", "gold", "runs")
-        return cls(**{layer: files.join(root, layer) for layer in layers} | overrides)
+        layers = ("bronze", "silver", "quarantine", "gold", "runs", "control")
+        folders = {layer: files.join(root, layer) for layer in layers}
+        folders["deliveries"] = files.join(folders["bronze"], KEPT_DELIVERIES)
+        return cls(**folders | overrides)
 
     @classmethod
     def temporary(cls, spark: SparkSession, **overrides: str) -> "Lake":
-        """A new lake with databases of its own, for a trial run that must touch no real table."""
-        prefix = f"trial_{uuid.uuid4().hex[:12]}"
+        """A new lake with databases of its own, for a trial run that must touch no real table.
+
+        It lasts until :func:`drop_trial_databases` is called or the application ends.
+        """
+        prefix = f"{_TRIAL_PREFIX}{uuid.uuid4().hex[:8]}"
         return cls.at(scratch.new_folder(spark), catalog_prefix=prefix, **overrides)
 
     def as_stored(self, spark: SparkSession) -> "Lake":
@@ -121,7 +150,7 @@ class Lake:
     def staffing(self) -> Table:
         """One clean row per facility and day."""
         name, order = "silver_daily_nurse_staffing", (*PARTITION_COLUMNS, "ccn", "workdate")
-        return self._table("silver", name, _STAFFING, (self.partition_column,), order)
+        return self._table("silver", name, _STAFFING, (self.partition_column,), order, DAY_KEY)
 
     @property
     def providers(self) -> Table:
@@ -148,7 +177,7 @@ class Lake:
     def fact(self) -> Table:
         """Staffing per facility, state and month."""
         name, order = "fact_gold_monthly_staffing", (*PARTITION_COLUMNS, "ccn")
-        return self._table("gold", name, _FACT, (self.partition_column,), order)
+        return self._table("gold", name, _FACT, (self.partition_column,), order, ("ccn", MONTH))
 
     @property
     def dimension(self) -> Table:
@@ -158,12 +187,22 @@ class Lake:
     @property
     def alerts(self) -> Table:
         """Days with residents but no registered nurse."""
-        return self._table("gold", "no_rn_alerts", _ALERTS, (MONTH,))
+        return self._table("gold", "no_rn_alerts", _ALERTS, (MONTH,), (), DAY_KEY)
 
     @property
     def load_quality(self) -> Table:
         """Rejections and delays per load day."""
         return self._table("gold", "daily_load_quality", _LOAD_QUALITY)
 
+    @property
+    def applied_files(self) -> Table:
+        """The versions of landing files that have reached gold."""
+        return self._table("control", "applied_files", ddl(FILE_VERSION))
+
+    @property
+    def withdrawals(self) -> str:
+        """A folder with one empty file per withdrawal, named after its first and last load day."""
+        return files.join(self.control, "withdrawals")
+
     def _table(self, layer: str, name: str, schema: str, *layout: tuple[str, ...]) -> Table:
         return Table(getattr(self, layer), self.database(layer), name, schema, *layout)

@@ -1,95 +1,108 @@
 """CSV files that wait to be loaded: naming them, deciding which to skip, and reading them."""
 
 import csv
-import logging
+import hashlib
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import UTC, datetime
+from datetime import datetime
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, Row, SparkSession
+from pyspark.sql import functions as F
 
-from rosterlake.functions.csv_fields import csv_fields
-from rosterlake.functions.sql import ddl
+from rosterlake.functions.sql import ddl, named
 from rosterlake.operators.cleaning import with_inferred_types
-from rosterlake.session import concurrently
-from rosterlake.sources import files, multiline
+from rosterlake.operators.joins import broadcast_if_small
+from rosterlake.sources import files, multiline, scratch
 from rosterlake.sources.feeds import LINEAGE, MODIFIED_TIME, unique_names
 from rosterlake.sources.frames import small_frame
 
 NAME_COLLISION = "NAME_COLLISION"
 NO_COLUMNS = "NO_COLUMNS"
+NO_ROWS = "NO_ROWS"
+# Spark reads no file whose name starts with an underscore or a dot.
+HIDDEN_NAME = "HIDDEN_NAME"
 
-MAX_BYTES_PER_TASK = 256 * 2**20
-
-# A header spans more than one line only if its quoted names hold line breaks.
-_HEADER_LINES = 1000
+# What tells one version of a file from every other.
+FILE_VERSION = {"source": "STRING", "size": "BIGINT", "modified_time": "TIMESTAMP_NTZ"}
 
+_DIALECT = {"escape": '"', "encoding": "UTF-8", "mode": "PERMISSIVE"}
 _TABLE_NAME = (
     r"regexp_replace(regexp_replace(file_name, r'[^A-Za-z0-9._-]', '_'), r'(?i)\.csv\z', '')"
 )
 
-log = logging.getLogger(__name__)
-
 
 @dataclass(frozen=True)
 class LandingFile:
-    """A delivered file. ``path`` is the file, or a folder of parts that each have its header.
+    """A delivered file: its full ``source`` path, and where its records can be read.
 
-    ``multi_line`` tells whether quoted fields may hold line breaks, in which case Spark's reader
-    can't split the file, and ``oversized`` whether it is too large for one task.
+    ``path`` is the file itself if Spark can split it by lines. With ``in_parts`` it is a folder
+    of small files that each have the header. With ``as_records`` it is a table of whole records.
+    ``folder`` is set for a file that came from another folder than the usual one.
     """
 
     file_id: int
-    file_name: str
+    source: str
+    size: int
     modified_time: datetime
-    header: Sequence[str | None]
-    path: str
-    multi_line: bool
     table_name: str
     skip_reason: str | None
-    oversized: bool = False
+    header: Sequence[str | None] = ()
+    path: str = ""
+    in_parts: bool = False
+    as_records: bool = False
+    folder: str | None = None
 
+    @property
+    def bronze_name(self) -> str:
+        """The table's name, with a suffix that keeps equal names from several folders apart."""
+        if self.folder is None:
+            return self.table_name
+        return f"{self.table_name}~{hashlib.sha256(self.folder.encode()).hexdigest()[:12]}"
 
-def classify(listing: DataFrame) -> DataFrame:
-    """Add each file's ``table_name``, and a ``skip_reason`` if it can't be loaded.
+
+def classify(listing: DataFrame, has_no_header: str = "size(header) = 0") -> DataFrame:
+    """Add the ``table_name`` for each ``file_name``, and a ``skip_reason`` if it can't be loaded.
 
     Files whose names are equal once made safe would overwrite each other, so all of them are
-    skipped. The listing needs ``file_name`` and the ``header`` fields.
+    skipped.
     """
     return listing.selectExpr("*", f"{_TABLE_NAME} AS table_name").selectExpr(
         "*",
         f"CASE WHEN count(*) OVER (PARTITION BY table_name) > 1 THEN '{NAME_COLLISION}'"
-        f" WHEN size(header) = 0 THEN '{NO_COLUMNS}' END AS skip_reason",
+        f" WHEN {has_no_header} THEN '{NO_COLUMNS}' END AS skip_reason",
     )
 
 
-def list_folder(spark: SparkSession, folder: str) -> list[LandingFile]:
-    """The ``.csv`` files directly inside a folder, numbered in the order of their names."""
-    subfolders = files.entries(spark, folder, folders_only=True)
-    names = [
-        name
-        for name in files.entries(spark, folder)
-        if name.lower().endswith(".csv") and name not in subfolders
-    ]
-
-    def inspect(numbered: tuple[int, str]) -> tuple:
-        file_id, name = numbered
-        path = files.join(folder, name)
-        system, location = files.locate(spark, path)
-        status = system.getFileStatus(location)
-        oversized = status.getLen() > MAX_BYTES_PER_TASK
-        seconds = status.getModificationTime() / 1000
-        modified = datetime.fromtimestamp(seconds, UTC).replace(tzinfo=None)
-        header, multi_line = _read_header(spark, path), _has_quoted_line_break(spark, path)
-        return file_id, name, modified.isoformat(), header, path, multi_line, oversized
+def unseen(listing: DataFrame, seen: DataFrame | None) -> DataFrame:
+    """The files of a listing that are new or changed, given the versions ``seen`` so far."""
+    return listing if seen is None else listing.join(seen, list(FILE_VERSION), "anti")
+
 
+def list_folder(
+    spark: SparkSession, folder: str, seen: DataFrame | None = None
+) -> list[LandingFile]:
+    """The unseen ``.csv`` files directly inside a folder, numbered in the order of their names.
+
+    All of them are inspected together, so the number of Spark jobs does not depend on theirs.
+    """
+    found = sorted(file for file in files.details(spark, folder) if file[0][-4:].lower() == ".csv")
     listing = small_frame(
         spark,
-        concurrently(spark, inspect, enumerate(names, start=1)),
-        "file_id BIGINT, file_name STRING, modified_time TIMESTAMP_NTZ, header ARRAY<STRING>,"
-        " path STRING, multi_line BOOLEAN, oversized BOOLEAN",
+        [(number, *file) for number, file in enumerate(found, start=1)],
+        f"file_id BIGINT, file_name STRING, {ddl(FILE_VERSION)}",
     )
-    return [LandingFile(**row.asDict()) for row in sorted(classify(listing).collect())]
+    waiting = unseen(classify(listing, has_no_header="false"), seen).orderBy("file_id").collect()
+    readable = [f for f in waiting if not f.skip_reason and not files.is_hidden(f.file_name)]
+    contents = _inspect(spark, readable) if readable else {}
+
+    def described(file: Row) -> LandingFile:
+        fields = file.asDict()
+        reason = HIDDEN_NAME if files.is_hidden(fields.pop("file_name")) else NO_COLUMNS
+        skipped = {"skip_reason": file.skip_reason or reason}
+        return LandingFile(**fields | contents.get(file.file_name, skipped))
+
+    return list(map(described, waiting))
 
 
 def read_csv(spark: SparkSession, file: LandingFile, typed: bool = False) -> DataFrame:
@@ -98,7 +111,12 @@ def read_csv(spark: SparkSession, file: LandingFile, typed: bool = False) -> Dat
     Unless ``typed``, values stay text, which saves a pass over the file and keeps leading zeros.
     Empty fields are null, short records are filled with nulls and extra fields are dropped.
     """
-    fields = _fields_of(spark, file)
+    if file.as_records:
+        schema = ddl({f"_c{position}": "STRING" for position in range(len(file.header))})
+        records = spark.read.schema("value STRING").parquet(file.path)
+        fields = records.select(F.from_csv("value", schema, _DIALECT).alias("f")).select("f.*")
+    else:
+        fields = read_fields(spark.read.option("recursiveFileLookup", True), [file])
     if typed:
         fields = with_inferred_types(fields)
     return fields.toDF(*unique_names(file.header, taken=[*LINEAGE, MODIFIED_TIME]))
@@ -118,36 +136,59 @@ def read_fields(
         [files.without_globs(file.path) for file in alike],
         schema=ddl(dict.fromkeys(declared, "STRING")),
         header=True,
-        escape='"',
-        encoding="UTF-8",
-        multiLine=any(file.multi_line for file in alike),
-        mode="PERMISSIVE",
+        multiLine=any(file.in_parts for file in alike),
         columnNameOfCorruptRecord="_ragged",
+        **_DIALECT,
     ).toDF(*names, "_ragged", *partition_by)
     is_blank_line = r"trim(_c0) = '' AND btrim(_ragged, ' \r\n') = ''"
     return records.where(f"({is_blank_line}) IS NOT TRUE").drop("_ragged", *names[width:])
 
 
-def _fields_of(spark: SparkSession, file: LandingFile) -> DataFrame:
-    if file.multi_line and file.oversized:
-        try:
-            records = multiline.data_records(spark, files.without_globs(file.path))
-        except multiline.BrokenQuoting as error:
-            log.warning("%s, so one task has to read all of it", error)
-        else:
-            values = (f"nullif(get(fields, {i}), '') AS _c{i}" for i in range(len(file.header)))
-            return records.selectExpr(f"{csv_fields('record_text')} AS fields").selectExpr(*values)
-    return read_fields(spark.read.option("recursiveFileLookup", True), [file])
-
-
-def _read_header(spark: SparkSession, path: str) -> list[str | None]:
-    lines = spark.read.text(files.without_globs(path)).take(_HEADER_LINES)
-    names = next(filter(None, csv.reader(f"{line.value}\n" for line in lines)), [])
-    is_blank = len(names) == 1 and not names[0].strip(" ")
-    return [] if is_blank else [name or None for name in names]
+def _inspect(spark: SparkSession, listed: Sequence[Row]) -> dict[str, dict]:
+    """By name, the fields of a :class:`LandingFile` that depend on its content, if it has any."""
+    by_name = {file.file_name: file for file in listed}
+    found = _summaries(multiline.read_lines(spark, [file.source for file in listed]))
+    places = {name: {"path": by_name[name].source} for name in found}
+    if irregular := [by_name[name] for name, summary in found.items() if not summary.is_plain]:
+        lines = multiline.read_lines(spark, [file.source for file in irregular])
+        records = scratch.materialize(multiline.join_lines(lines).where(multiline.IS_FILLED))
+        whole = _summaries(records)
+        folder = _store_data_records(records, {by_name[n].file_id: whole[n] for n in whole})
+        found |= whole
+        for file in irregular:
+            path = files.join(folder, f"file_id={file.file_id}")
+            places[file.file_name] = {"path": path, "as_records": True}
+    return {
+        name: {
+            "header": [field or None for field in next(csv.reader([summary.first.value]))],
+            "skip_reason": None if summary.filled > 1 else NO_ROWS,
+            **places[name],
+        }
+        for name, summary in found.items()
+    }
+
+
+def _summaries(lines: DataFrame) -> dict[str, Row]:
+    """A file ``is_plain`` if Spark can split it: the header comes first, and lines are records."""
+    first = f"min(struct(position, value)) FILTER (WHERE {multiline.IS_FILLED})"
+    figures = named(
+        first=first,
+        filled=f"count_if({multiline.IS_FILLED})",
+        is_plain=f"({first}).position = min(position) AND NOT bool_or({multiline.OPENS_A_FIELD})",
+    )
+    per_file = lines.groupBy("file").agg(*figures).where("filled > 0")
+    return {unquote(summary.file): summary for summary in per_file.collect()}
 
 
-def _has_quoted_line_break(spark: SparkSession, path: str) -> bool:
-    """Spark can split a file among tasks only if each line is a record, so it pays to look."""
-    lines = spark.read.text(files.without_globs(path))
-    return not lines.where(multiline.HAS_ODD_QUOTES).isEmpty()
+def _store_data_records(records: DataFrame, summaries: dict[int, Row]) -> str:
+    """Write all but each file's first record to a working folder, partitioned by ``file_id``."""
+    spark = records.sparkSession
+    headers = small_frame(
+        spark,
+        [(file_id, row.file, row.first.position.asDict()) for file_id, row in summaries.items()],
+        "file_id BIGINT, file STRING, header STRUCT<block: BIGINT, line: BIGINT>",
+    )
+    data = records.join(broadcast_if_small(headers), "file").where("position <> header")
+    folder = files.join(scratch.new_folder(spark), "records")
+    data.select("file_id", "value").write.partitionBy("file_id").parquet(folder)
+    return folder

@@ -1,71 +1,107 @@
-"""Cutting a large CSV file with quoted line breaks into records, in parallel.
+"""Cutting CSV files with quoted line breaks into records, in parallel.
 
 Spark gives such a file to a single task, because a task that starts in the middle can't know
-whether it is inside quotes. But only a line with an odd number of quotes opens or closes a
-multi-line record. Counting these lines in each block of the file tells every block where it starts.
+whether it is inside quotes. But a line can do only three things to that state: leave it, flip it,
+or settle it whatever it was. So can a block of lines, and a running total over the few blocks of a
+file tells each of them where it starts.
+
+Lines end in LF, CRLF or CR. Inside a field, each of these becomes LF.
 """
 
-from itertools import accumulate
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rosterlake.functions.sql import named
 from rosterlake.operators.joins import broadcast_if_small
-from rosterlake.sources.frames import small_frame
+from rosterlake.sources import files
 from rosterlake.sources.scratch import materialize
 
-HAS_ODD_QUOTES = """(octet_length(value) - octet_length(replace(value, '"', ''))) % 2 = 1"""
+IS_FILLED = r"value RLIKE r'[^\x00-\x20]'"
 
-# Complete fields, then a quoted one that the line leaves open.
-_OPENS_A_FIELD = r'^(?:(?:"(?:[^"]++|"")*+"|[^,"]*+),)*+"(?:[^"]++|"")*+\z'
+# Complete fields, then a quoted one that is left open. A quote opens only at a field's start.
+_ENDS_IN_QUOTES = r'^(?:(?:"(?:[^"]++|"")*+"|(?!"))[^,]*+,)*+"(?:[^"]++|"")*+\z'
+OPENS_A_FIELD = f"""(contains(value, '"') AND value RLIKE r'{_ENDS_IN_QUOTES}')"""
+_KEEPS_A_FIELD_OPEN = f"""(NOT contains(value, '"') OR '"' || value RLIKE r'{_ENDS_IN_QUOTES}')"""
 
+_BLOCK = ["file", "block"]
+_LINES_SO_FAR = "OVER (PARTITION BY file, block ORDER BY position ROWS UNBOUNDED PRECEDING)"
+_BY_BLOCK = "PARTITION BY file ORDER BY block"
 
-class BrokenQuoting(ValueError):
-    """A stray quote makes it impossible to tell records apart by counting quotes."""
 
+def read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """Each line's ``value``, with its ``file`` name, its ``block`` and a sortable ``position``."""
+    block = "_metadata.file_block_start AS block"
+    return spark.read.text([files.without_globs(path) for path in paths]).selectExpr(
+        "_metadata.file_name AS file",
+        block,
+        f"struct({block}, monotonically_increasing_id() AS line) AS position",
+        "value",
+    )
 
-def data_records(spark: SparkSession, path: str) -> DataFrame:
-    """The ``record_text`` of every non-blank record below the header."""
-    lines = materialize(
-        spark.read.text(path, lineSep="\n").selectExpr(
-            "_metadata.file_block_start AS block",
-            "monotonically_increasing_id() AS line",
-            "value",
-            f"int({HAS_ODD_QUOTES}) AS toggles",
-        )
+
+def join_lines(lines: DataFrame) -> DataFrame:
+    """The ``file``, ``position`` and whole ``value`` of each record.
+
+    A quote that is never closed joins nothing: the lines after it stay records of their own.
+    """
+    marked = _with_states(lines)
+    pieces = _with_records(marked.where("starts_inside OR ends_inside"))
+    joined = (
+        pieces.where("is_closed")
+        .groupBy("file", "record")
+        .agg(*named(lines="sort_array(collect_list(struct(position, value)))"))
+        .selectExpr("file", "record", r"array_join(lines.value, '\n')")
     )
-    first_filled = r"min(line) FILTER (WHERE value NOT IN ('', '\r'))"
-    summary = lines.groupBy("block").agg(*named(toggles="sum(toggles)", first_filled=first_filled))
-    blocks = sorted(summary.collect())
-    header = next(block.first_filled for block in blocks if block.first_filled is not None)
-    earlier = accumulate((block.toggles for block in blocks), initial=0)
-    offsets = small_frame(
-        spark, zip((block.block for block in blocks), earlier), "block BIGINT, earlier BIGINT"
+    whole, unclosed = (
+        rows.select("file", "position", "value")
+        for rows in (marked.where("NOT (starts_inside OR ends_inside)"), pieces.where("!is_closed"))
     )
+    return whole.union(unclosed).union(joined)
 
-    so_far = "sum(toggles) OVER (PARTITION BY block ORDER BY line ROWS UNBOUNDED PRECEDING)"
-    counted = lines.join(broadcast_if_small(offsets), "block").selectExpr(
-        "*", f"earlier + {so_far} - toggles AS toggled"
+
+def _with_states(lines: DataFrame) -> DataFrame:
+    """Add whether each line ``starts_inside`` and ``ends_inside`` a quoted field.
+
+    The state after a line is the last one that was settled, flipped as often as it was since.
+    """
+    effects = lines.select("*", *named(opens=OPENS_A_FIELD, stays=_KEEPS_A_FIELD_OPEN))
+    counted = effects.selectExpr("*", f"count_if(opens AND NOT stays) {_LINES_SO_FAR} AS flips")
+    settled = f"last(if(opens = stays, int(opens) - flips, NULL), true) {_LINES_SO_FAR}"
+    running = counted.selectExpr("*", f"struct({settled} AS settled, flips) AS after")
+    before = "lag(after) OVER (PARTITION BY file, block ORDER BY position)"
+    local = materialize(running.selectExpr(*lines.columns, "after", f"{before} AS before"))
+
+    earlier = f"OVER ({_BY_BLOCK} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    start = f"nvl(last(after.settled - flips, true) {earlier}, 0) + flips"
+    starts = (
+        local.groupBy(_BLOCK)
+        .agg(*named(after="max_by(after, position)"))
+        .selectExpr("*", f"nvl(sum(after.flips) {earlier}, 0) AS flips")
+        .selectExpr(*_BLOCK, f"{start} AS start")
     )
-    openers = counted.where("toggles = 1 AND toggled % 2 = 0")
-    if not openers.where(f"value NOT RLIKE r'{_OPENS_A_FIELD}'").isEmpty():
-        raise BrokenQuoting(f"{path} has a quote in the middle of a field")
-
-    return (
-        _joined(counted)
-        .where(f"line <> {header}")
-        .selectExpr(r"regexp_replace(value, r'\r\z', '') AS record_text")
-        .where("trim(record_text) <> ''")
+    return local.join(broadcast_if_small(materialize(starts)), _BLOCK).selectExpr(
+        *lines.columns,
+        "pmod(nvl(before.settled, start) + nvl(before.flips, 0), 2) = 1 AS starts_inside",
+        "pmod(nvl(after.settled, start) + after.flips, 2) = 1 AS ends_inside",
     )
 
 
-def _joined(lines: DataFrame) -> DataFrame:
-    """Each record's first ``line`` and whole ``value``. Only multi-line records are regrouped."""
-    is_whole = "toggles = 0 AND toggled % 2 = 0"
-    broken = (
-        lines.where(f"NOT ({is_whole})")
-        .groupBy(*named(record="toggled div 2"))
-        .agg(*named(pieces="sort_array(collect_list(struct(block, line, value)))"))
-        .selectExpr("pieces[0].line", r"array_join(pieces.value, '\n')")
+def _with_records(pieces: DataFrame) -> DataFrame:
+    """Add the position of the line that opens each line's ``record``, and if that ``is_closed``."""
+    opener, closer = "if(starts_inside, NULL, position)", "if(ends_inside, NULL, position)"
+    earlier = f"OVER ({_BY_BLOCK} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    blocks = (
+        pieces.groupBy(_BLOCK)
+        .agg(*named(opener=f"max({opener})", closer=f"max({closer})"))
+        .selectExpr(
+            *_BLOCK,
+            f"max(opener) {earlier} AS carried",
+            "max(closer) OVER (PARTITION BY file) AS last_closer",
+        )
+    )
+    return pieces.join(broadcast_if_small(materialize(blocks)), _BLOCK).selectExpr(
+        *pieces.columns,
+        f"nvl(max({opener}) {_LINES_SO_FAR}, carried) AS record",
+        "(position <= last_closer) IS TRUE AS is_closed",
     )
-    return lines.where(is_whole).select("line", "value").union(broken)

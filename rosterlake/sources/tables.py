@@ -1,22 +1,28 @@
 """Parquet tables: reading, writing with a sound file layout, and replacing rows by key."""
 
-import logging
-import secrets
+import math
+import uuid
 from collections.abc import Collection, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from rosterlake.functions.sql import identifier, is_one_of, literal, named
-from rosterlake.session import concurrently
+from rosterlake.operators.joins import broadcast_if_small
 from rosterlake.sources import files
-from rosterlake.sources.frames import empty_frame
-from rosterlake.sources.lookup import MONTH, Lookup
+from rosterlake.sources.changes import IS_ROW, REPLACES, VERSION, Changes, current_rows, key_struct
+from rosterlake.sources.frames import empty_frame, small_frame
+from rosterlake.sources.lookup import MONTH
 
-TARGET_FILE_BYTES = 64 * 2**20
+TARGET_FILE_BYTES = 128 * 2**20
+# A table compacts itself beyond so many changes, or once they are a full file and this share of it.
+MAX_CHANGES = 32
+MAX_CHANGED_SHARE = 0.2
 
-log = logging.getLogger(__name__)
+# A folder's name takes 255 bytes, and escaping can make three of each.
+_LONGEST_PARTITION_VALUE = 72
 
 
 @dataclass(frozen=True)
@@ -24,8 +30,12 @@ class Table:
     """A Parquet folder ``root/name`` and the name it has once registered.
 
     ``schema`` lists the columns that are always there; stored files may have more. Partition
-    columns are text. Files are ordered by ``cluster_by``, which should be close to unique. A table
-    takes one writer at a time.
+    columns are text. Files are ordered by ``cluster_by``, which should be close to unique.
+
+    The rows of a table with a ``key`` can be replaced. That writes only the new rows and the
+    outdated keys, as :mod:`~rosterlake.sources.changes` that are applied on reading until
+    :meth:`compact` folds them in. Rows whose partition value can't name a folder stay there for
+    good. A table takes one writer at a time.
     """
 
     root: str
@@ -34,6 +44,7 @@ class Table:
     schema: str
     partition_by: tuple[str, ...] = ()
     cluster_by: tuple[str, ...] = ()
+    key: tuple[str, ...] = ()
 
     @property
     def path(self) -> str:
@@ -45,112 +56,153 @@ class Table:
         """The quoted name by which SQL finds the table."""
         return f"{identifier(self.database)}.{identifier(self.name)}"
 
+    def changes(self, spark: SparkSession) -> Changes:
+        """The changes that are not yet folded into the partitions."""
+        return Changes.of(spark, self.path)
+
     def is_stored(self, spark: SparkSession) -> bool:
-        """Whether the folder holds any data files or partitions."""
-        return files.any_entry(spark, self.path) is not None
+        """Whether the folder holds any data files, partitions or changes."""
+        return bool(self._folders(spark) or self.changes(spark).count)
 
     def read(self, spark: SparkSession, extras: bool = False) -> DataFrame:
         """The stored rows; none if nothing was written. ``extras`` adds undeclared columns."""
-        return self._scan(spark, [self.path] if self.is_stored(spark) else [], extras)
+        return self._changed(self._scan(spark, self._folders(spark), extras), extras)
 
     def read_months(
         self, spark: SparkSession, months: Collection[str], extras: bool = False
     ) -> DataFrame:
         """The stored rows of some months. Partitions of other months are not even listed."""
-        if self.partition_by != (MONTH,):
-            return self.read(spark, extras).where(is_one_of(MONTH, months))
-        stored = set(files.entries(spark, self.path))
-        folders = sorted(stored.intersection(f"{MONTH}={month}" for month in months))
-        return self._scan(spark, [files.join(self.path, name) for name in folders], extras)
+        folders = self._folders(spark)
+        if self.partition_by == (MONTH,):
+            stored = set(files.entries(spark, self.path))
+            names = sorted(stored.intersection(f"{MONTH}={month}" for month in months))
+            folders = [files.join(self.path, name) for name in names]
+        rows = self._changed(self._scan(spark, folders, extras), extras)
+        return rows.where(is_one_of(MONTH, months))
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table."""
-        self._writer(self._spread(rows), "static").parquet(self.path, "overwrite")
+        if not self.key:
+            self._writer(self._spread(rows), "static").parquet(self.path, "overwrite")
+            return
+        spark, seen = rows.sparkSession, Observation()
+        watched = rows.observe(seen, *named(all_fit=f"bool_and({self._fits_a_folder})"))
+        fitting = self._spread(watched.where(self._fits_a_folder))
+        self._writer(fitting, "static").parquet(self.path, "overwrite")
+        # Spark observes nothing if no row was written.
+        if not (self._folders(spark) and seen.get["all_fit"]):
+            self._keep_without_folder(rows, Changes(self.path))
+
+    def overwrite_in_loads(self, rows: DataFrame, column: str) -> None:
+        """Replace the whole table, with the files that a load per value of a column would leave."""
+        self.overwrite(empty_frame(rows.sparkSession, self.schema))
+        loads = rows.where(self._fits_a_folder).selectExpr("*", f"{column} AS load")
+        self._add_files(loads.hint("rebalance", *self.partition_by, "load"), apart_by=["load"])
+        self._keep_without_folder(rows, Changes(self.path))
 
     def append(self, rows: DataFrame) -> None:
         """Add rows and leave the stored files alone."""
-        self.prepare_change(rows.sparkSession)
-        # A job that is killed leaves its finished files under the number of its attempt, and the
-        # next job with that number would publish them along with its own.
-        attempt = {"mapreduce.job.application.attempt.id": 1 + secrets.randbits(30)}
-        self._writer(self._spread(rows), "static").options(**attempt).parquet(self.path, "append")
-
-    def replace_rows(self, outdated: Lookup, rows: DataFrame) -> None:
-        """Remove the stored rows that ``outdated`` finds, and add ``rows``.
-
-        Only partitions that lose a row are rewritten, and Spark swaps them in when the new files
-        are complete; all others just get new files. The table must have one partition column.
-        ``rows`` is read more than once and must not read this table, so materialize it first.
-        """
-        spark, (column,) = rows.sparkSession, self.partition_by
-        self.prepare_change(spark)
-        if column == MONTH:
-            stored = self.read_months(spark, outdated.months, extras=True)
+        if self.key:
+            self.replace_rows(rows.where("false"), rows)
         else:
-            stored = self.read(spark, extras=True)
-        losing, gaining = concurrently(spark, self._partitions_of, [outdated.hits(stored), rows])
+            self.prepare_change(rows.sparkSession)
+            self._add_files(self._spread(rows))
+
+    def replace_rows(self, outdated: DataFrame, rows: DataFrame) -> None:
+        """In one step, remove the stored rows with the keys of ``outdated``, and add ``rows``.
 
-        if gaining - losing:
-            self.append(rows.where(is_one_of(column, gaining - losing)))
-        if not losing:
+        No stored file is read or rewritten, until enough changes call for a compaction.
+        """
+        spark = rows.sparkSession
+        self.prepare_change(spark)
+        if not self.is_stored(spark):
+            self.overwrite(rows)
             return
-        kept = outdated.misses(stored.where(is_one_of(column, losing)))
-        emptied = losing - gaining
-        if emptied:
-            emptied -= self._partitions_of(kept.where(is_one_of(column, emptied)))
-        added = rows.where(is_one_of(column, losing))
-        if outdated.is_broadcast:
-            # The kept rows go from scan to writer without a shuffle.
-            content = kept.unionByName(self._spread(added), allowMissingColumns=True)
-        else:
-            content = self._spread(kept.unionByName(added, allowMissingColumns=True))
-        self._writer(content, "dynamic").parquet(self.path, "overwrite")
-        self._truncate(spark, emptied)
+        removals = outdated.select(*named(**{REPLACES: key_struct(self.key), IS_ROW: "false"}))
+        additions = rows.selectExpr("*", f"true AS {IS_ROW}")
+        records = additions.unionByName(removals, allowMissingColumns=True).hint("rebalance")
+        changes = self.changes(spark)
+        changes.add(records.sortWithinPartitions(IS_ROW, *self._file_order))
+
+        changed = files.total_bytes(spark, changes.path)
+        if changes.count >= MAX_CHANGES or (
+            changed > TARGET_FILE_BYTES
+            and changed > MAX_CHANGED_SHARE * files.total_bytes(spark, self.path)
+        ):
+            self.compact(spark)
+
+    def delete(self, spark: SparkSession, condition: str) -> None:
+        """Rewrite the partitions that have rows meeting the condition, without those rows."""
+        self.prepare_change(spark)
+        rows = self.read(spark, extras=True)
+        partitions = self._partitions_of(rows.where(condition)) | self._changed_partitions(spark)
+        self._rewrite(partitions, rows.where(f"({condition}) IS NOT TRUE"), TARGET_FILE_BYTES)
 
-    def compact(self, spark: SparkSession, spare_files: int = 16) -> list[str | None]:
-        """Rewrite the partitions that many appends have left in small files, and name them.
+    def compact(
+        self, spark: SparkSession, target_bytes: int = TARGET_FILE_BYTES
+    ) -> list[str | None]:
+        """Fold in the changes, bring files to about the target size, and name what was rewritten.
 
-        A partition is left alone unless it has ``spare_files`` more than twice the files it needs.
+        A partition without changes is left alone if its files average half the target and none is
+        twice as large. Readers see the same rows throughout, also if the job is stopped.
         """
-        (column,) = self.partition_by
         self.prepare_change(spark)
-        if not self.is_stored(spark):
-            return []
-        stored = self.read(spark, extras=True)
-        surplus = f"count(*) - 2 * sum(file_size) / {TARGET_FILE_BYTES}"
-        scattered = self._partitions_of(
-            stored.select(column, "_metadata.file_path", "_metadata.file_size")
-            .distinct()
-            .groupBy(column)
-            .agg(*named(surplus=surplus))
-            .where(f"surplus > {spare_files}")
-        )
-        if scattered:
-            rows = self._spread(stored.where(is_one_of(column, scattered)))
-            self._writer(rows, "dynamic").parquet(self.path, "overwrite")
-        return sorted(scattered, key=lambda value: value or "")
+        partitions = self._changed_partitions(spark) | self._ill_sized(spark, target_bytes)
+        self._rewrite(partitions, self.read(spark, extras=True), target_bytes)
+        return sorted(partitions, key=lambda value: value or "")
+
+    def file_sizes(self, spark: SparkSession) -> DataFrame:
+        """Per partition, its number of data ``files``, their ``bytes``, and the ``largest``."""
+        (column,) = self.partition_by
+        listed = empty_frame(spark, f"{column} STRING, file_path STRING, file_size BIGINT")
+        if folders := self._folders(spark):
+            stored = self._scan(spark, folders, extras=False)
+            listed = stored.select(column, "_metadata.file_path", "_metadata.file_size").distinct()
+        sizes = named(files="count(*)", bytes="sum(file_size)", largest="max(file_size)")
+        return listed.groupBy(column).agg(*sizes)
 
     def prepare_change(self, spark: SparkSession) -> None:
-        """Make sure that the stored rows are whole and in this layout, before building on them."""
+        """Make sure that the stored files are whole and in this layout, before building on them."""
         found = files.partition_columns(spark, self.path)
-        if found != self.partition_by and self.is_stored(spark):
+        if found != self.partition_by and self._folders(spark):
             raise ValueError(f"{self.path} is partitioned by {found}, not by {self.partition_by}")
-        self._finish_swaps(spark)
+        if not self.key and self.changes(spark).count:
+            # Without a key, only a rewrite that was stopped leaves a change.
+            rows = self.read(spark, extras=True)
+            self._rewrite(self._changed_partitions(spark), rows, TARGET_FILE_BYTES)
 
-    def _finish_swaps(self, spark: SparkSession) -> None:
-        """Complete an overwrite of partitions in the midst of which an application died.
+    @property
+    def _change_key(self) -> tuple[str, ...]:
+        return self.key or self.partition_by
 
-        Spark stages the new partitions, marks them complete, and then deletes each old one just
-        before it moves the new one in. What is still staged may be the only copy of its rows.
+    @property
+    def _file_order(self) -> list[str]:
+        return list(dict.fromkeys([*self.partition_by, *self.cluster_by]))
+
+    @property
+    def _fits_a_folder(self) -> str:
+        (column,) = self.partition_by
+        is_too_long = f"octet_length({column}) > {_LONGEST_PARTITION_VALUE}"
+        return f"({is_too_long} OR {column} = '__HIVE_DEFAULT_PARTITION__') IS NOT TRUE"
+
+    def _add_files(self, rows: DataFrame, apart_by: Sequence[str] = ()) -> None:
+        """Write the rows to a new hidden folder, and move the files into their partitions.
+
+        Appending in place would also publish the files that a killed job left behind.
         """
-        for name in files.hidden_entries(spark, self.path, ".spark-staging-"):
-            staged = replace(self, root=self.path, name=name)
-            complete, swapped = (files.join(staged.path, mark) for mark in ("_SUCCESS", "_SWAPPED"))
-            if files.exists(spark, complete) and not files.exists(spark, swapped):
-                log.warning("Finishing an interrupted overwrite of %s", self.path)
-                rows = staged.read(spark, extras=True)
-                self._writer(rows, "dynamic").parquet(self.path, "overwrite")
-                files.write_text(spark, swapped, "")
+        spark, levels = rows.sparkSession, [*self.partition_by, *apart_by]
+        incoming = files.join(self.path, f"_incoming-{uuid.uuid4().hex}")
+        self._writer(rows, "static").partitionBy(*levels).parquet(incoming)
+        for names in files.descendants(spark, incoming, depth=len(levels) + 1):
+            folder = files.join(self.path, *names[: len(self.partition_by)])
+            target = files.join(folder, f"part-{uuid.uuid4().hex}.snappy.parquet")
+            files.make_folder(spark, folder)
+            files.move(spark, files.join(incoming, *names), target)
+        system, emptied = files.locate(spark, incoming)
+        system.delete(emptied, True)
+
+    def _folders(self, spark: SparkSession) -> list[str]:
+        return [] if files.any_entry(spark, self.path) is None else [self.path]
 
     def _scan(self, spark: SparkSession, folders: Sequence[str], extras: bool) -> DataFrame:
         if not folders:
@@ -163,9 +215,23 @@ class Table:
                 return stored
         return spark.read.option("basePath", self.path).schema(schema).parquet(*folders)
 
-    @property
-    def _file_order(self) -> list[str]:
-        return list(dict.fromkeys([*self.partition_by, *self.cluster_by]))
+    def _changed(self, stored: DataFrame, extras: bool) -> DataFrame:
+        spark = stored.sparkSession
+        changes = self.changes(spark)
+        if not changes.count:
+            return stored
+        if extras:
+            records = changes.read(spark)
+        else:
+            key_type = stored.select(*self._change_key).schema.simpleString()
+            records = changes.read(spark, f"{self.schema}, {REPLACES} {key_type}, {IS_ROW} BOOLEAN")
+        # Either side may have columns that the other lacks.
+        no_records = records.drop(REPLACES, IS_ROW, VERSION).where("false")
+        stored = stored.unionByName(no_records, allowMissingColumns=True)
+        records = records.unionByName(stored.where("false"), allowMissingColumns=True)
+        key = records.schema[REPLACES].dataType.names
+        query = current_rows("{stored}", "{records}", stored.columns, key)
+        return spark.sql(query, stored=stored, records=records)
 
     def _spread(self, rows: DataFrame) -> DataFrame:
         """Give each partition few, evenly sized files, while a large one still gets many tasks."""
@@ -180,16 +246,87 @@ class Table:
         return writer.options(compression="snappy", partitionOverwriteMode=overwrite_mode)
 
     def _partitions_of(self, rows: DataFrame) -> set[str | None]:
-        return {value for (value,) in rows.select(*self.partition_by).distinct().collect()}
+        values = rows.where(self._fits_a_folder).select(*self.partition_by).distinct()
+        return {value for (value,) in values.collect()}
+
+    def _changed_partitions(self, spark: SparkSession) -> set[str | None]:
+        changes = self.changes(spark)
+        if not changes.count:
+            return set()
+        records, stored = changes.read(spark), self._scan(spark, self._folders(spark), False)
+        is_replaced = F.expr(f"{key_struct(self._change_key)} = {REPLACES}")
+        losing = stored.join(records.select(REPLACES), is_replaced, "semi")
+        return self._partitions_of(losing) | self._partitions_of(records.where(IS_ROW))
+
+    def _ill_sized(self, spark: SparkSession, target_bytes: int) -> set[str | None]:
+        is_off = f"files > ceil(2 * bytes / {target_bytes}) OR largest > {2 * target_bytes}"
+        return self._partitions_of(self.file_sizes(spark).where(is_off))
+
+    def _as_replacements(self, rows: DataFrame) -> DataFrame:
+        replaces = key_struct(self._change_key)
+        return rows.select("*", *named(**{REPLACES: replaces, IS_ROW: "true"}))
+
+    def _keep_without_folder(self, rows: DataFrame, changes: Changes) -> None:
+        homeless = rows.where(f"NOT ({self._fits_a_folder})")
+        if not homeless.isEmpty() or files.exists(rows.sparkSession, changes.path):
+            changes.add(self._as_replacements(homeless))
+
+    def _rewrite(self, partitions: set[str | None], rows: DataFrame, target_bytes: int) -> None:
+        """Store the ``rows`` of some partitions, among them all that have changes, as new files.
+
+        Spark deletes a partition before it moves the new one in. So the rows are first stored as
+        one more change, which stands in for those partitions whatever state they are left in.
+        """
+        spark, (column,) = rows.sparkSession, self.partition_by
+        if partitions:
+            records = self._as_replacements(rows.where(is_one_of(column, partitions)))
+            if not self.key:
+                values = small_frame(spark, zip(partitions), f"{column} STRING")
+                removals = self._as_replacements(values).withColumn(IS_ROW, F.lit(False))
+                records = records.unionByName(removals, allowMissingColumns=True)
+            clustered = records.hint("rebalance", column).sortWithinPartitions(*self._file_order)
+            self.changes(spark).add(clustered)
+            self._swap_in(partitions, *self.changes(spark).latest(spark), target_bytes)
+
+        changes = self.changes(spark)
+        if changes.count:
+            self._keep_without_folder(self.read(spark, extras=True), changes.following)
+            changes.following.start(spark)
+            nothing = empty_frame(spark, self.schema)
+            self._writer(nothing, "static").parquet(changes.path, "overwrite")
+
+    def _swap_in(
+        self, partitions: set[str | None], records: DataFrame, size: int, target_bytes: int
+    ) -> None:
+        """Overwrite the partitions, with a task for each file that their share of bytes fills."""
+        spark, (column,) = records.sparkSession, self.partition_by
+        place = "hash(_metadata.file_name, _metadata.row_index) AS _hash"
+        rows = records.where(IS_ROW).selectExpr(f"* EXCEPT ({REPLACES}, {IS_ROW})", place)
+        counts = dict(rows.groupBy(column).count().collect())
+        files_per_row = size / target_bytes / max(1, sum(counts.values()))
+        plan, tasks = [], 0
+        for value, count in counts.items():
+            plan.append((value, tasks, max(1, math.floor(count * files_per_row + 0.4))))
+            tasks += plan[-1][-1]
+        if plan:
+            shares = broadcast_if_small(small_frame(spark, plan, "_of STRING, _first INT, _n INT"))
+            dealt = rows.join(shares, F.expr(f"{column} <=> _of")).selectExpr(
+                "* EXCEPT (_of, _first, _n, _hash)", "_first + pmod(_hash, _n) AS _task"
+            )
+            content = dealt.repartitionById(tasks, "_task").drop("_task")
+            self._writer(content, "dynamic").parquet(self.path, "overwrite")
+        self._truncate(spark, partitions - counts.keys())
 
     def _truncate(self, spark: SparkSession, partitions: Collection[str | None]) -> None:
         """Overwrite partitions with no rows; a dynamic overwrite would leave them as they were."""
         (column,) = self.partition_by
         for value in partitions:
+            if not self._folders(spark):
+                return
             spec = f"{column} = {literal(value)}".replace("{", "{{").replace("}", "}}")
             spark.sql(
                 f"INSERT OVERWRITE {{target}} PARTITION ({spec}) SELECT * FROM {{nothing}}",
-                target=self.read(spark),
+                target=self._scan(spark, [self.path], extras=False),
                 nothing=empty_frame(spark, self.schema).drop(column),
             )
 

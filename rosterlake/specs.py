@@ -3,7 +3,7 @@
 Each package keeps its statements in ``sql/``, in DuckDB's dialect, over views named like the input
 tables. They use true decimals and favour the obvious way over the fast one. A statement may build
 on others by listing them in a ``-- uses:`` comment, where ``one as table`` lets a statement stand
-in for an input table.
+in for an input table. Within a statement, ``{one}`` is another one whole, as a subquery.
 """
 
 import re
@@ -23,6 +23,7 @@ def spec(name: str) -> str:
 def expand(statement: str) -> str:
     """Put the statements that one uses, directly or not, before it as named subqueries."""
     paths, parts = _paths(), {}
+    nested = re.sub(r"\{([a-z_]+)\}", lambda match: f"(\n{spec(match[1])})", statement)
 
     def gather(text: str) -> None:
         listed = ",".join(re.findall(r"^-- uses:(.*)", text, re.MULTILINE))
@@ -35,8 +36,8 @@ def expand(statement: str) -> str:
 
     gather(statement)
     if not parts:
-        return statement
-    return "WITH " + ",\n".join(parts.values()) + f"\nSELECT * FROM (\n{statement})"
+        return nested
+    return "WITH " + ",\n".join(parts.values()) + f"\nSELECT * FROM (\n{nested})"
 
 
 def _paths() -> dict[str, Path]:

@@ -1,18 +1,11 @@
-"""Watching the staffing stream: the quality of each day's load, and days without a nurse."""
-
-from collections.abc import Sequence
+"""Watching the quality of each day's load on the staffing stream."""
 
 from pyspark.sql import DataFrame
 
 from rosterlake.audits.loads import load_quality
-from rosterlake.operators.validation import Rule
-from rosterlake.plans.staffing import DAY_KEY, RULES, day_keys, staffing_figures
-from rosterlake.session import together
 from rosterlake.sources import catalog
 from rosterlake.sources.lake import Lake
-from rosterlake.sources.lookup import MONTH, Lookup
-from rosterlake.sources.scratch import materialize
-from rosterlake.streaming.runner import SMALL_STATE, StreamJob, on_updates
+from rosterlake.streaming.runner import SMALL_STATE, StreamJob
 
 
 def monitor_quality(stream: DataFrame, lake: Lake) -> StreamJob:
@@ -25,32 +18,3 @@ def monitor_quality(stream: DataFrame, lake: Lake) -> StreamJob:
 
     figures = load_quality(stream).writeStream.outputMode("complete")
     return StreamJob(spark, figures.foreachBatch(store), SMALL_STATE)
-
-
-def alert_on_missing_rn(stream: DataFrame, lake: Lake, rules: Sequence[Rule] = RULES) -> StreamJob:
-    """Keep an alert open for each day that had residents but no registered nurse's hours.
-
-    Spark's state store remembers the winning row of every facility day, so a superseded row that
-    comes late can't reopen an alert. A batch replaces the alerts of just the days it names, and
-    takes the facilities' names from the silver provider table as it is then.
-    """
-
-    def apply(days: DataFrame) -> None:
-        days = materialize(days)
-        names = lake.providers.read(days.sparkSession).select("ccn", "provider_name")
-        opened = days.where("no_rn").drop("no_rn").join(names, "ccn", "left")
-        named_days, alerts = together(
-            days.sparkSession, lambda: Lookup.of(day_keys(days)), lambda: materialize(opened)
-        )
-        lake.alerts.replace_rows(named_days, alerts)
-        catalog.register(stream.sparkSession, lake.alerts, alerts.schema)
-
-    winners = staffing_figures(stream, rules).selectExpr(
-        *DAY_KEY,
-        MONTH,
-        "state",
-        "mdscensus",
-        "total_nurse_hours",
-        "mdscensus > 0 AND hrs_rn <= 0 AS no_rn",
-    )
-    return on_updates(winners, apply)

@@ -14,10 +14,9 @@ from rosterlake.sources.feeds import AMENDMENTS, LINEAGE, STAFFING
 from rosterlake.sources.lake import Lake
 from rosterlake.sources.lookup import MONTH
 from rosterlake.streaming.bronze import load_records
-from rosterlake.streaming.monitors import alert_on_missing_rn, monitor_quality
-from rosterlake.streaming.monthly import maintain_fact
+from rosterlake.streaming.monitors import monitor_quality
 from rosterlake.streaming.runner import rehearse
-from rosterlake.streaming.silver import maintain_silver
+from rosterlake.streaming.silver import alert_on_missing_rn, maintain_fact, maintain_silver
 
 
 def stream_landing_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +52,7 @@ def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_no_rn_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days with residents but no registered nurse that no correction has withdrawn."""
-    lake, layers = Lake.temporary(spark), Layers(spark, data_dir)
+    lake, layers = Lake.temporary(spark, partition_column=MONTH), Layers(spark, data_dir)
     lake.providers.overwrite(layers.providers)
     rehearse(layers.bronze(STAFFING), lambda stream: alert_on_missing_rn(stream, lake))
     return lake.alerts.read(spark).drop("year_month")

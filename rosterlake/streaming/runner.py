@@ -8,21 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from rosterlake.session import is_local, overriding
+from rosterlake.session import overriding
 from rosterlake.sources import files, scratch
 
 # Each shuffle partition has a state store to save after every batch, and adaptive execution can't
 # merge them.
-_STORES = "spark.sql.shuffle.partitions"
-_ROCKSDB = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-
-SMALL_STATE = {_STORES: "4"}
+SMALL_STATE = {"spark.sql.shuffle.partitions": "4"}
 
 _STARTING = Lock()
 
@@ -47,23 +38,6 @@ class StreamJob:
             query.stop()
 
 
-def on_updates(aggregate: DataFrame, apply: Callable[[DataFrame], None]) -> StreamJob:
-    """A job that hands ``apply`` the rows that each batch changes in a large streaming aggregate.
-
-    RocksDB keeps the state on disk rather than on the heap, and uploads only what a batch changed.
-    """
-    spark = aggregate.sparkSession
-
-    def run(changed: DataFrame, _: int) -> None:
-        # Spark turns this off for the stateful part, which is already planned by now.
-        with overriding(changed.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
-            apply(changed)
-
-    stores = {_STORES: str(spark.sparkContext.defaultParallelism)} if is_local(spark) else {}
-    writer = aggregate.writeStream.outputMode("update").foreachBatch(run)
-    return StreamJob(spark, writer, _ROCKSDB | stores)
-
-
 def watch(
     spark: SparkSession, folder: str, schema: str | StructType, max_files: int | None = None
 ) -> DataFrame:

@@ -8,6 +8,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from rosterlake.sources.feeds import AMENDMENTS, CITATIONS, PROVIDERS, STAFFING
 
@@ -85,7 +86,8 @@ def write_inputs(folder: str | Path, **tables: Iterable[dict]) -> str:
 
 def frame(spark: SparkSession, table: str, rows: Iterable[dict]) -> DataFrame:
     """Rows as a DataFrame with the schema of an input table."""
-    return spark.createDataFrame(pa.Table.from_pylist(list(rows), SCHEMAS[table]))
+    schema = from_arrow_schema(SCHEMAS[table], prefer_timestamp_ntz=True)
+    return spark.createDataFrame(pa.Table.from_pylist(list(rows), SCHEMAS[table]), schema)
 
 
 def columns(spark: SparkSession, **values: Iterable) -> DataFrame:

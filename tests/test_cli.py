@@ -60,6 +60,15 @@ def test_a_whole_run_then_corrections(command, landing, tmp_path):
     write_table(tmp_path / "in" / "1.parquet", "staffing_raw", [correction | {"hrs_rn": "9"}])
     command("stream", "gold", tmp_path / "in", "--checkpoint", tmp_path / "checkpoint")
     assert command("report", "dash_kpis", tmp_path / "lake")[0]["hours_label"] == "38"
+    command("run")
+    assert hours(command) == 38
+    assert command("withdraw", "2999-01-01", "2999-01-01") and hours(command) == 35
+
+
+def test_parameters_are_text_unless_given_as_numbers(command):
+    statement = "SELECT '01A009' = :ccn AS same, :target / 2 AS half"
+    answer = command("sql", statement, "--param", "ccn=123456", "--number", "target=3.5")
+    assert answer == [{"same": False, "half": 1.75}]
 
 
 def test_the_jobs_one_by_one(command, landing, tmp_path):
@@ -92,7 +101,7 @@ def test_a_lake_by_month_keeps_its_layout(command, landing, tmp_path):
         "PROVNUM,STATE,WorkDate,MDScensus,Hrs_RN\n15009,QV,20240501,10,7\n"
     )
     assert command("update", tmp_path / "may") == [{"change_type": "INSERTED", "count": 1}]
-    assert {line["compacted_partitions"] for line in command("compact")} == {0}
+    assert [line["compacted_partitions"] for line in command("compact")] == [1, 0, 1, 0]
     fact = tmp_path / "lake" / "gold" / "fact_gold_monthly_staffing"
     assert {path.name for path in fact.glob("*=*")} == {"year_month=2024-04", "year_month=2024-05"}
     assert command("report", "dash_kpis", tmp_path / "lake")[0]["total_nurse_hours"] == 37

@@ -12,7 +12,7 @@ import pytest
 
 from rosterlake.jobs.ingest import find_files, ingest, table_path
 from rosterlake.session import overriding
-from rosterlake.sources import drive, landing
+from rosterlake.sources import drive
 from rosterlake.sources.feeds import STAFFING, read_feed
 from tests.builders import drive_export, tally, write_inputs
 
@@ -33,9 +33,8 @@ def load(spark, lake, tmp_path):
 
 
 @pytest.fixture
-def oversized(spark, monkeypatch):
-    """Treat every file as too large for one task, and read it in blocks of a few lines."""
-    monkeypatch.setattr(landing, "MAX_BYTES_PER_TASK", 0)
+def small_blocks(spark):
+    """Read every file in blocks of a few lines."""
     with overriding(spark, {"spark.sql.files.maxPartitionBytes": "200"}):
         yield
 
@@ -77,7 +76,7 @@ def test_values_reach_bronze_as_written(spark, load, lake, line_end, remark):
 
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
-def test_records_that_span_blocks_are_put_together(spark, load, lake, oversized, caplog, line_end):
+def test_records_that_span_blocks_are_put_together(spark, load, lake, small_blocks, line_end):
     draw = random.Random(6)
     rows = [
         tuple("".join(draw.choices('aé ,"\n', k=draw.randrange(7))) or None for _ in range(3))
@@ -89,22 +88,58 @@ def test_records_that_span_blocks_are_put_together(spark, load, lake, oversized,
 
     assert load({"t.csv": "\ufeff" + text.getvalue()}) == {"t": ("LOADED", len(rows))}
     stored = spark.read.parquet(table_path(lake.bronze, "t"))
-    assert tally(stored, "a", "b\nc", "d") == Counter(rows)
-    assert "one task" not in caplog.text
+    with_lf = (tuple(field and field.replace("\r\n", "\n") for field in row) for row in rows)
+    assert tally(stored, "a", "b\nc", "d") == Counter(with_lf)
 
 
-def test_stray_quotes_do_not_glue_records_together(spark, load, lake, oversized, caplog):
+def test_stray_quotes_do_not_glue_records_together(spark, load, lake, small_blocks):
     assert load({"t.csv": 'a,b\n1,a 5" gap\n2,none\n3,a 6" gap\n'}) == {"t": ("LOADED", 3)}
-    assert "one task" in caplog.text
 
 
-def test_bronze_is_snappy_parquet_with_lineage(spark, load, lake):
+@pytest.mark.parametrize("block_bytes", ["16", "128m"])
+def test_neither_size_nor_line_ends_change_the_rows(spark, load, lake, block_bytes):
+    lines = ["a,b", '1,"Oak" ', '2,a 5" gap', '3,"x', "", 'y"', '4,"never closed', "5,on its own"]
+    ends = {"lf": "\n", "crlf": "\r\n", "cr": "\r"}
+    contents = {f"{name} %20é.csv": end.join(lines) for name, end in ends.items()}
+    contents |= {f"{name}.csv": end.join(lines[:3]) + end for name, end in ends.items()}
+    with overriding(spark, {"spark.sql.files.maxPartitionBytes": block_bytes}):
+        outcomes = load(contents)
+    values = ["Oak", 'a 5" gap', "x\n\ny", "never closed", "on its own"]
+    for name in outcomes:
+        stored = spark.read.parquet(table_path(lake.bronze, name)).orderBy("a").collect()
+        assert [row.b for row in stored] == (values[:2] if name in ends else values)
+
+
+@pytest.mark.parametrize("block_bytes", ["500", "128m"])
+def test_a_header_is_found_after_any_number_of_empty_lines(spark, load, block_bytes):
+    with overriding(spark, {"spark.sql.files.maxPartitionBytes": block_bytes}):
+        assert load({"t.csv": "\n" * 2000 + "a,b\n1,2\n"}) == {"t": ("LOADED", 1)}
+
+
+def test_files_that_spark_would_pass_over_are_reported(load):
+    outcomes = load({"_under.csv": "a\n1\n", ".dot.csv": "a\n1\n"})
+    assert outcomes == dict.fromkeys(["_under", ".dot"], ("HIDDEN_NAME", 0))
+
+
+def test_inspecting_more_files_takes_no_more_jobs(spark, tmp_path):
+    def jobs(file_count: int) -> int:
+        for number in range(file_count):
+            (tmp_path / f"{number}.csv").write_text('a\n"1\n2"\n' if number % 2 else "a\n1\n")
+        group = f"{tmp_path}/{file_count}"
+        spark.sparkContext.setJobGroup(group, "inspection")
+        assert len(find_files(spark, str(tmp_path))) == file_count
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+    assert jobs(2) == jobs(40)
+
+
+def test_bronze_is_snappy_parquet_with_lineage(spark, load, lake, tmp_path):
     start = datetime.now(UTC).replace(tzinfo=None)
     load({"t 1.csv": "a,A,ingestion_date,\n1,2,3,4\n"})
     path = table_path(lake.bronze, "t_1")
     row = spark.read.parquet(path).first()
     assert (row.a, row.A_2, row.ingestion_date_3, row.column_4) == ("1", "2", "3", "4")
-    assert row.source_file_name == "t 1.csv"
+    assert row.source_file_name == f"file:{tmp_path}/landing/t 1.csv"
     assert start <= row.ingestion_timestamp <= datetime.now(UTC).replace(tzinfo=None)
     assert row.ingestion_date == str(row.ingestion_timestamp.date())
     metadata = pq.read_metadata(next(Path(path).glob("*.parquet")))

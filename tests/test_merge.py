@@ -14,6 +14,7 @@ from rosterlake.operators import joins
 from rosterlake.plans.monthly import monthly_fact
 from rosterlake.plans.staffing import clean_staffing
 from rosterlake.sources import catalog
+from rosterlake.sources.changes import Changes
 from rosterlake.sources.feeds import AMENDMENTS, STAFFING, read_feed
 from rosterlake.sources.lake import PARTITION_COLUMNS
 from rosterlake.sources.tables import Table
@@ -85,16 +86,29 @@ def test_a_confirmed_day_outranks_an_older_correction(spark, lake, store, merge)
     assert tally(lake.staffing.read(spark), "mdscensus") == {10: 1}
 
 
-def test_a_merge_stopped_between_partitions_is_finished(spark, lake, store, merge, monkeypatch):
+def test_a_stopped_merge_changes_nothing_until_it_is_repeated(
+    spark, lake, store, merge, monkeypatch
+):
     store(day(state="XA"))
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
-        patch.setattr(Table, "_truncate", stop)
+        patch.setattr(Changes, "add", stop)
         merge(day(NEW, state="ZB"))
-    assert tally(lake.staffing.read(spark), "state") == {"XA": 1, "ZB": 1}
+    assert tally(lake.staffing.read(spark), "state") == {"XA": 1}
     merge(day(NEW, state="ZB"))
     assert tally(lake.staffing.read(spark), "state") == {"ZB": 1}
 
 
+def test_a_merge_writes_far_less_than_the_table(spark, lake, data_root):
+    def sizes() -> dict[Path, int]:
+        return {path: path.stat().st_size for path in Path(lake.silver).rglob("*.parquet")}
+
+    first, second = (read_feed(spark, str(data_root / "sf0.1"), f) for f in (STAFFING, AMENDMENTS))
+    lake.staffing.overwrite(clean_staffing(first))
+    before = sizes()
+    assert merge_delivery(spark, second, lake).changes.count() > 10_000
+    assert sizes().items() > before.items() and sum(sizes().values()) < 1.1 * sum(before.values())
+
+
 def test_a_refresh_replaces_figures_and_shows_new_months(spark, lake, store, merge):
     store(day(), day(workdate="20240402"), day(workdate="20240301"))
     delivered = merge(day(NEW, hrs_cna="26"), day(NEW, workdate="20240501")).delivered
@@ -147,11 +161,36 @@ def test_an_update_from_landing_equals_a_rebuild(spark, lake, awkward_dir):
     write_table(Path(lake.bronze, "staffing_raw.parquet"), "staffing_raw", earlier)
     run_workflow(spark, lake)
     assert update.apply_landing(spark, awkward_dir, lake).changes.count() > 0
+    assert update.apply_landing(spark, awkward_dir, lake).delivered.isEmpty()
     updated = contents()
     run_workflow(spark, lake)
     assert contents() == updated
 
 
+def test_an_update_takes_up_only_files_that_have_not_reached_gold(
+    spark, lake, tmp_path, monkeypatch
+):
+    def land(month: int, hours: int) -> None:
+        text = f"provnum,workdate,mdscensus,hrs_rn\n1,20240{month}01,10,{hours}\n"
+        (tmp_path / f"PBJ_Daily_Nurse_Staffing_{month}.csv").write_text(text)
+
+    def apply() -> set[Path]:
+        update.apply_landing(spark, str(tmp_path), lake)
+        return set((tmp_path / "lake").rglob("*.parquet"))
+
+    land(1, 5)
+    january = apply()
+    assert apply() == january
+    land(2, 6)
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(update, "refresh_gold", stop)
+        apply()
+    assert apply() > january
+    land(1, 70)
+    apply()
+    assert tally(spark.table(lake.fact.catalog_name), "total_rn_hours") == {70: 1, 6: 1}
+
+
 def test_an_empty_landing_folder_is_no_news_but_a_missing_one_is_an_error(
     spark, lake, store, tmp_path
 ):
@@ -167,7 +206,7 @@ def test_repairs_reach_gold_after_a_stop_between_the_layers(spark, lake, store,
     store(day())
     merge(day(workdate="2024-04-02"))
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
-        patch.setattr(update, "refresh_fact", stop)
+        patch.setattr(update, "refresh_gold", stop)
         update.apply_repairs(spark, lake)
     assert update.apply_repairs(spark, lake).count() == 0
     assert tally(spark.table(lake.fact.catalog_name), "total_nurse_hours") == {64: 1}

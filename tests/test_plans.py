@@ -5,8 +5,8 @@ import re
 import pytest
 
 from rosterlake.dashboard import frames
+from rosterlake.dashboard.examples import FACILITY
 from rosterlake.dashboard.frames import Selection
-from rosterlake.dashboard.queries import DEFAULT_FACILITY
 from rosterlake.operators import joins
 from rosterlake.plans.layers import Layers
 from rosterlake.plans.monthly import monthly_fact
@@ -46,6 +46,11 @@ def test_copies_of_a_day_collapse_before_the_only_shuffle(spark, sample_dir, pla
     assert "partial_max" in source
 
 
+@pytest.mark.parametrize("name", ["layer_reconciliation", "nurse_hours_forecast"])
+def test_bronze_is_scanned_once(spark, sample_dir, plan, name):
+    assert plan(REPORTS[name](spark, sample_dir)).count("FileScan") == 1
+
+
 def test_reports_read_only_the_columns_they_need(spark, sample_dir, plan):
     def read(name: str) -> set[str]:
         (schema,) = re.findall(r"ReadSchema: struct<(.*)>", plan(REPORTS[name](spark, sample_dir)))
@@ -63,15 +68,15 @@ def test_a_selection_prunes_the_stored_fact(spark, lake, sample_dir, plan):
     lake.dimension.overwrite(layers.providers)
     star = lake.fact.read(spark), lake.dimension.read(spark)
 
-    text = plan(frames.serving_rows(*star, Selection("QV", DEFAULT_FACILITY)))
+    text = plan(frames.serving_rows(*star, Selection("QV", FACILITY)))
     assert re.search(r"PartitionFilters: \[[^]]*state#\d+ = QV", text)
-    assert f"EqualTo(provider_name,{DEFAULT_FACILITY})" in text
+    assert f"EqualTo(provider_name,{FACILITY})" in text
     assert re.search(r"fact_gold_monthly_staffing.*(In|EqualTo)\(ccn,", text)
     assert "TakeOrderedAndProject" in plan(frames.most_contract_hours(*star))
 
 
 def test_one_facility_is_picked_out_before_its_days_are_shuffled(spark, sample_dir, plan):
-    layers, selection = Layers(spark, sample_dir), Selection(facility=DEFAULT_FACILITY)
+    layers, selection = Layers(spark, sample_dir), Selection(facility=FACILITY)
     text = plan(frames.serving_rows(layers.fact, layers.providers, selection))
     (scan,) = re.findall(r"FileScan.*staffing_raw", text)
     assert re.search(r"lpad\(trim\(provnum#\d+, None\), 6, 0\) (IN|=) ", scan)

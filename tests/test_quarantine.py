@@ -5,7 +5,8 @@ from pathlib import Path
 
 import pytest
 
-from rosterlake.jobs.quarantine import quarantine_rejects, replay_quarantine
+from rosterlake.jobs.quarantine import quarantine_rejects
+from rosterlake.jobs.repair import replay_quarantine
 from rosterlake.plans.staffing import clean_staffing
 from tests.builders import day, frame, tally
 

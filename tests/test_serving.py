@@ -8,6 +8,7 @@ from rosterlake.dashboard.frames import Selection
 from rosterlake.dashboard.refresh import refresh_dashboard, serve_selection
 from rosterlake.jobs.adhoc import run_sql
 from rosterlake.jobs.workflow import run_workflow
+from rosterlake.reports import REPORTS
 from rosterlake.sources.lake import Lake
 from tests.builders import day, provider, tally, write_inputs
 
@@ -57,6 +58,33 @@ def test_a_selection_is_matched_literally(star, selection, facilities):
     }
 
 
+@pytest.mark.parametrize(
+    "chosen, hours, hprd, weighted, contract_hours, ranked",
+    [
+        ({"state": "XA"}, 64, 6.4, 6.4, 5, "Birch"),
+        ({"facility": "O'Neil"}, 128, 24, 64 / 3, 3, "O'Neil"),
+        ({"state": "QV", "ccn": "000002"}, 64, 16, 16, 2, "O'Neil"),
+    ],
+)
+def test_each_frame_takes_the_selection(
+    spark, served, chosen, hours, hprd, weighted, contract_hours, ranked
+):
+    def frame(name: str) -> list:
+        return REPORTS[name](spark, served.bronze, **chosen).collect()
+
+    assert [(row.total_nurse_hours, row.avg_hprd) for row in frame("dash_kpis")] == [(hours, hprd)]
+    assert [row[1:] for row in frame("dash_trend_hprd")] == [(hprd, weighted)] * 2
+    assert [row[1:] for row in frame("dash_hours_by_month")] == 2 * [
+        (hours / 8, hours / 8, hours / 4, contract_hours)
+    ]
+    assert [row.provider_name for row in frame("dash_rank_contractor")] == [ranked]
+
+
+def test_nothing_is_selected_unless_asked(spark, served):
+    assert REPORTS["dash_providers"](spark, served.bronze).count() == 5
+    assert REPORTS["dash_main_filtered"](spark, served.bronze).count() == 10
+
+
 def test_an_empty_selection_is_reported_not_raised(star, caplog):
     found = serve_selection(*star, Selection("QV"))
     assert listed(found, "year_month") == ["2023-12"] * 2 + ["2024-04"] * 2

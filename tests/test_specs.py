@@ -2,10 +2,13 @@
 
 import pytest
 
-from rosterlake.reports import REPORTS
+from rosterlake import reports
+from rosterlake.dashboard import examples
 from rosterlake.specs import spec, spec_names
 from tests.comparison import assert_matches_sql
 
+# The SQL of a query that takes a selection is written for an example one.
+REPORTS = {name: getattr(examples, name, report) for name, report in reports.REPORTS.items()}
 STATED = sorted(set(REPORTS) & set(spec_names()))
 # These have tests of their own, by error bounds, brute force or held-out accuracy.
 NOT_STATED = [
@@ -17,11 +20,16 @@ NOT_STATED = [
     "serious_citation_risk",
     "staffing_profile_clusters",
 ]
+# Of these, SQL can state all but the paths and sizes of files.
+PARTLY_STATED = {
+    "silver_compaction": ("merged_state_totals", "files_before", "files_after", "bytes_after"),
+    "source_file_lineage": ("staffing_file_counts", "source_file_name"),
+}
 NEED_A_FILE = ["landing_to_bronze", "landing_to_gold_run"]
 
 
 def test_no_query_goes_unchecked():
-    assert sorted(STATED + NOT_STATED) == sorted(REPORTS)
+    assert sorted([*STATED, *NOT_STATED, *PARTLY_STATED]) == sorted(REPORTS)
 
 
 @pytest.mark.parametrize("name", STATED)
@@ -39,6 +47,20 @@ def test_on_empty_tables(spark, empty_dir, name):
     assert_matches_sql(REPORTS[name](spark, empty_dir), spec(name), empty_dir)
 
 
+@pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir", "empty_dir"])
+@pytest.mark.parametrize("name", PARTLY_STATED)
+def test_apart_from_files(spark, request, folder, name):
+    data_dir, (statement, *about_files) = request.getfixturevalue(folder), PARTLY_STATED[name]
+    result = REPORTS[name](spark, data_dir)
+    assert_matches_sql(result.drop(*about_files), spec(statement), data_dir)
+    for row in result.collect():
+        if name == "silver_compaction":
+            assert row.files_after == 1 and row.bytes_after > 0
+            assert row.files_before > 1 or row.row_count < 100
+        else:
+            assert row.source_file_name.endswith(f"/{row.folder}/{row.table_name}")
+
+
 @pytest.mark.parametrize("name", NOT_STATED)
 def test_estimates_and_models_of_nothing_are_empty(spark, empty_dir, name):
     assert REPORTS[name](spark, empty_dir).collect() == []

@@ -12,9 +12,9 @@ from rosterlake.sources import drive
 from rosterlake.sources.feeds import STAFFING, read_feed
 from rosterlake.streaming import silver
 from rosterlake.streaming.bronze import load_records
-from rosterlake.streaming.monitors import alert_on_missing_rn, monitor_quality
-from rosterlake.streaming.monthly import maintain_fact
+from rosterlake.streaming.monitors import monitor_quality
 from rosterlake.streaming.runner import watch
+from rosterlake.streaming.silver import alert_on_missing_rn, maintain_fact
 from tests.builders import day, drive_export, frame, provider, tally, write_table
 
 OLD, NEW = datetime(2024, 4, 3), datetime(2024, 9, 1)
@@ -36,6 +36,9 @@ class Inbox:
     def resume(self, job):
         job.run(str(self._checkpoint))
 
+    def has_state(self) -> bool:
+        return (self._checkpoint / "state").exists()
+
     def repeat_last_batch(self, job):
         """As after a crash between writing a batch and noting that it was written."""
         commits = self._checkpoint / "commits"
@@ -62,16 +65,16 @@ def test_silver_ignores_arrival_order_and_repeated_batches(spark, lake, inbox):
     assert lake.rejected.read(spark).count() == 2
 
 
-def test_gold_catches_up_after_a_stop_between_silver_and_gold(spark, lake, inbox, monkeypatch):
+def test_gold_catches_up_after_a_stop_between_silver_and_gold(spark, lake, inbox):
     def outage(*_):
         raise ConnectionError("made-up outage")
 
-    job = silver.maintain_silver(inbox.stream, lake, refresh_gold=True)
+    job = maintain_fact(inbox.stream, lake)
     inbox.deliver(job, day(OLD, state="XA"))
     assert tally(spark.table(lake.fact.catalog_name), "state") == {"XA": 1}
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(silver, "refresh_fact", outage)
-        inbox.deliver(job, day(NEW, hrs_cna="20"))
+    failing = silver.maintain_silver(inbox.stream, lake, then=[outage])
+    with pytest.raises(StreamingQueryException):
+        inbox.deliver(failing, day(NEW, hrs_cna="20"))
     inbox.resume(job)
     fact = spark.table(lake.fact.catalog_name)
     assert tally(fact, "state", "total_nurse_hours") == {("QV", 36): 1}
@@ -130,6 +133,7 @@ def test_strict_rules_keep_long_keys_out_of_a_stream(spark, lake, inbox, build,
     rows = [day(provnum=key, hrs_rn="0") for key in ("1", "1234567")]
     inbox.deliver(build(inbox.stream, lake, STRICT_RULES), *rows)
     assert tally(getattr(lake, table).read(spark), "ccn") == {"000001": 1}
+    assert not inbox.has_state()
 
 
 def test_records_reach_bronze_exactly_once(spark, lake, tmp_path):

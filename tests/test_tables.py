@@ -7,8 +7,9 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from rosterlake.operators import joins
-from rosterlake.sources.lookup import Lookup
+from rosterlake.jobs.crawl import crawl
+from rosterlake.sources import catalog, tables
+from rosterlake.sources.changes import Changes
 from rosterlake.sources.tables import Table
 from tests.builders import columns, tally
 
@@ -16,8 +17,9 @@ SCHEMA = "key STRING, state STRING, year_month STRING, value BIGINT"
 
 
 @pytest.fixture(params=["state", "year_month"])
-def table(request, tmp_path):
-    return Table(str(tmp_path), "unused", "t", SCHEMA, (request.param,), ("year_month", "key"))
+def table(request, lake):
+    layout = (request.param,), ("year_month", "key"), ("key",)
+    return Table(lake.silver, lake.database("silver"), "t", SCHEMA, *layout)
 
 
 @pytest.fixture
@@ -32,30 +34,59 @@ def rows(spark):
 
 
 def stored(spark, table) -> dict:
-    return dict(table.read(spark).select("key", "value").collect())
+    found = table.read(spark).select("key", "value").collect()
+    assert len(found) == len(dict(found))
+    return dict(found)
 
 
 def data_files(table: Table, partition: str) -> set[Path]:
     return set(Path(table.path, f"{table.partition_by[0]}={partition}").glob("*.parquet"))
 
 
-@pytest.mark.parametrize("broadcast_limit", [0, joins.MAX_BROADCAST_BYTES])
-def test_only_partitions_that_lose_rows_are_rewritten(
-    spark, table, rows, monkeypatch, broadcast_limit
-):
-    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", broadcast_limit)
+def test_rows_are_replaced_without_rewriting_a_file_until_compaction(spark, table, rows):
     table.overwrite(rows(a1=1, a2=1, b1=1, c1=1, d1=1, e1=1, e2=1))
-    before = {partition: data_files(table, partition) for partition in "abc"}
-
-    outdated = Lookup.of(rows(a1=0, d1=0, e1=0, z9=0).select("key", "year_month"))
-    assert outdated.is_broadcast == (broadcast_limit > 0)
-    table.replace_rows(outdated, rows(a1=2, b2=2, f1=2))
-
-    assert stored(spark, table) == {"a1": 2, "a2": 1, "b1": 1, "b2": 2, "c1": 1, "e2": 1, "f1": 2}
-    assert table.read(spark).count() == 7
-    assert data_files(table, "a").isdisjoint(before["a"])
-    assert data_files(table, "b") > before["b"]
-    assert data_files(table, "c") == before["c"]
+    before = {partition: data_files(table, partition) for partition in "abcde"}
+    table.replace_rows(rows(a1=0, d1=0, e1=0, e2=0, z9=0), rows(a1=2, b2=2, f1=2, g1=2))
+    table.replace_rows(rows(a1=0, g1=0), rows(a1=3, e2=3))
+    expected = {"a1": 3, "a2": 1, "b1": 1, "b2": 2, "c1": 1, "e2": 3, "f1": 2}
+    assert stored(spark, table) == expected
+    assert all(data_files(table, partition) == paths for partition, paths in before.items())
+
+    crawl(spark, table.root, table.database)
+    by_name = tally(spark.table(table.catalog_name), "key", "value")
+    assert by_name == dict.fromkeys(expected.items(), 1)
+
+    assert table.compact(spark) == list("abdefg") and data_files(table, "c") == before["c"]
+    catalog.refresh(spark, table)
+    assert catalog.describe(spark, table.catalog_name).partition_by == table.partition_by
+    assert tally(spark.table(table.catalog_name), "key", "value") == by_name
+    on_disk = (pq.read_metadata(path).num_rows for path in Path(table.path).rglob("*.parquet"))
+    assert sum(on_disk) == len(expected)
+
+
+def test_many_changes_are_folded_in_unasked(spark, table, rows, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_CHANGES", 1)
+    for value in range(4):
+        table.replace_rows(rows(a1=0), rows(a1=value))
+    assert stored(spark, table) == {"a1": 3} and table.changes(spark).count == 1
+
+
+def test_a_change_that_was_cut_short_is_ignored_and_written_over(spark, table, rows):
+    table.overwrite(rows(a1=1, b1=1))
+    table.replace_rows(rows(a1=0), rows(a1=2))
+    next(Path(table.changes(spark).path).rglob("_SUCCESS")).unlink()
+    assert stored(spark, table) == {"a1": 1, "b1": 1}
+    table.replace_rows(rows(b1=0), rows(b1=3))
+    assert stored(spark, table) == {"a1": 1, "b1": 3}
+
+
+@pytest.mark.parametrize("others", [[], ["a"]])
+def test_a_value_that_can_name_no_folder_is_kept_as_it_is(spark, table, others):
+    groups = ["é" * 300, "__HIVE_DEFAULT_PARTITION__", *others]
+    odd = columns(spark, key=groups, state=groups, year_month=groups, value=range(len(groups)))
+    catalog.publish(table, odd)
+    assert tally(spark.table(table.catalog_name), *odd.columns) == tally(odd)
+    assert table.compact(spark) == [] and tally(table.read(spark), *odd.columns) == tally(odd)
 
 
 def test_months_are_read_alone(spark, table, rows):
@@ -66,6 +97,7 @@ def test_months_are_read_alone(spark, table, rows):
 
 
 def test_files_left_by_a_killed_append_are_not_published(spark, table, rows):
+    table = replace(table, key=())
     table.append(rows(a1=1))
     (finished,) = data_files(table, "a")
     task = Path(table.path, "_temporary/0/task_202401010000_0001_m_000000", finished.parent.name)
@@ -76,17 +108,28 @@ def test_files_left_by_a_killed_append_are_not_published(spark, table, rows):
     assert tally(table.read(spark), "key") == {"a1": 1, "a2": 1}
 
 
-def test_a_swap_that_was_cut_short_is_finished_once(spark, table, rows):
-    # Partition a was swapped, b was deleted but not yet replaced, and c was not reached.
-    table.overwrite(rows(a1=2, c1=1, d1=1))
-    replace(table, root=table.path, name=".spark-staging-1").overwrite(rows(b1=2, c1=2))
-    unfinished = replace(table, root=table.path, name=".spark-staging-2")
-    unfinished.overwrite(rows(d1=9))
-    Path(unfinished.path, "_SUCCESS").unlink()
+@pytest.mark.parametrize("key", [("key",), ()])
+@pytest.mark.parametrize("owner, step", [(Table, "_swap_in"), (Changes, "start")])
+def test_a_stopped_compaction_loses_and_doubles_no_row(
+    spark, lake, rows, monkeypatch, key, owner, step
+):
+    def stop_halfway(*_):
+        # As when Spark has deleted a partition, but not yet moved the new one in.
+        shutil.rmtree(Path(table.path, "state=a"))
+        raise ConnectionError("made-up outage")
+
+    table = Table(lake.silver, "unused", "t", SCHEMA, ("state",), key=key)
+    table.overwrite(rows(a1=1, b1=1, c1=1))
+    table.append(rows(a2=2, b2=2))
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(owner, step, stop_halfway)
+        table.compact(spark)
+    expected = {"a1": 1, "a2": 2, "b1": 1, "b2": 2, "c1": 1}
+    assert stored(spark, table) == expected
 
-    table.append(rows(b2=3))
-    table.append(rows(c2=3))
-    assert stored(spark, table) == {"a1": 2, "b1": 2, "b2": 3, "c1": 2, "c2": 3, "d1": 1}
+    table.append(rows(a3=3))
+    table.compact(spark)
+    assert stored(spark, table) == expected | {"a3": 3} and table.changes(spark).count == 0
 
 
 def test_rows_are_not_added_in_another_layout(spark, table, rows):
@@ -111,13 +154,27 @@ def test_a_large_partition_is_split_into_ordered_files(spark, table):
 
 
 def test_compaction_rewrites_only_scattered_partitions(spark, table, rows):
+    table = replace(table, key=())
     assert table.compact(spark) == []
     table.append(rows(b1=0))
     for number in range(4):
         table.append(rows(**{f"a{number}": number}).selectExpr("*", "'kept' AS remark"))
     before, tidy = tally(table.read(spark, extras=True), "key", "remark"), data_files(table, "b")
 
-    assert table.compact(spark, spare_files=2) == ["a"]
+    assert table.compact(spark) == ["a"]
     assert len(data_files(table, "a")) == 1 and data_files(table, "b") == tidy
     assert tally(table.read(spark, extras=True), "key", "remark") == before
-    assert table.compact(spark, spare_files=2) == []
+    assert table.compact(spark) == []
+
+
+def test_compaction_comes_close_to_the_target_size(spark, table):
+    groups, target = "if(id % 100 = 0, 'b', 'a')", 200_000
+    table.overwrite(
+        spark.range(100_000).selectExpr(
+            "md5(string(id)) key", f"{groups} state", f"{groups} year_month", "id value"
+        )
+    )
+    assert "a" in table.compact(spark, target)
+    sizes = [path.stat().st_size for path in data_files(table, "a")]
+    assert target / 2 < min(sizes) and max(sizes) < 2 * target
+    assert table.compact(spark, target) == [] and table.read(spark).count() == 100_000

@@ -7,7 +7,9 @@ import pytest
 from rosterlake.jobs import silver, workflow
 from rosterlake.jobs.workflow import run_log, run_workflow
 from rosterlake.plans.layers import Layers
-from rosterlake.sources.lake import Lake
+from rosterlake.reports import REPORTS
+from rosterlake.sources import catalog
+from rosterlake.sources.lake import Lake, drop_trial_databases
 from tests.builders import drive_export, tally, write_inputs
 
 
@@ -61,6 +63,19 @@ def test_a_restart_skips_the_stages_that_succeeded(
     assert contents(spark, lake) == undisturbed
 
 
+@pytest.mark.parametrize("step", ["build_silver", "register_silver", "build_gold"])
+def test_a_run_continues_with_a_catalog_that_knows_nothing(
+    spark, lake, awkward_dir, undisturbed, monkeypatch, step
+):
+    lake = replace(lake, bronze=awkward_dir)
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(workflow, step, outage)
+        run_workflow(spark, lake, run_id="night")
+    in_a_new_process = replace(lake, catalog_prefix=f"{lake.catalog_prefix}_new")
+    run_workflow(spark, in_a_new_process, run_id="night")
+    assert contents(spark, in_a_new_process) == undisturbed
+
+
 def test_loading_the_same_files_again_changes_no_table(spark, lake, awkward_dir):
     run_workflow(spark, lake, landing=awkward_dir)
     first = contents(spark, lake)
@@ -83,6 +98,40 @@ def test_a_wrong_bronze_folder_is_an_error_not_an_empty_lake(spark, lake):
         run_workflow(spark, lake)
 
 
+def test_a_bronze_folder_without_any_feed_leaves_the_lake_alone(
+    spark, lake, awkward_dir, undisturbed, tmp_path
+):
+    run_workflow(spark, replace(lake, bronze=awkward_dir))
+    with pytest.raises(FileNotFoundError, match=str(tmp_path)):
+        run_workflow(spark, replace(lake, bronze=str(tmp_path)))
+    assert [outcome for _, outcome in outcomes(spark, lake)[3:]] == ["FAILED", "BLOCKED", "BLOCKED"]
+    assert contents(spark, lake) == undisturbed
+
+
+def test_equal_names_in_two_folders_are_traced_apart(spark, tmp_path):
+    def file(folder: str, *records: str) -> dict:
+        name, header = "PBJ_Daily_Nurse_Staffing.csv", "provnum,workdate,mdscensus,hrs_rn"
+        return {"file_name": name, "folder": folder, "header_line": header, "records": records}
+
+    export = drive_export(
+        file("inbox", "1,20240401,10,8", "1,20240402,10,5", "1,20240501,10,2", "1,soon,10,8"),
+        file("inbox/drafts", "000001,20240401,10,8", "1,20240402,10,4"),
+    )
+    traced = REPORTS["source_file_lineage"](spark, write_inputs(tmp_path, **export))
+    assert tally(traced.drop("table_name", "source_file_name")) == {
+        ("inbox", 4, 1, 1, 2, 7, 2): 1,
+        ("inbox/drafts", 2, 0, 1, 1, 8, 1): 1,
+    }
+
+
+def test_trial_databases_are_dropped_and_no_others(spark, lake):
+    trial = Lake.temporary(spark)
+    for each in (trial, lake):
+        catalog.register(spark, each.fact)
+    drop_trial_databases()
+    assert [spark.catalog.databaseExists(each.database("gold")) for each in (trial, lake)] == [0, 1]
+
+
 def test_reports_read_a_lakes_stored_tables(spark, lake, awkward_dir, tmp_path):
     run_workflow(spark, lake, landing=awkward_dir)
     stored, derived = Layers(spark, str(tmp_path / "lake")), Layers(spark, lake.bronze)
