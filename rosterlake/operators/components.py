@@ -3,9 +3,11 @@
 from itertools import count
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from rosterlake.functions.sql import named
-from rosterlake.sources.scratch import materialize
+from rosterlake.operators.joins import fits_a_broadcast, salted_lookup
+from rosterlake.sources.scratch import as_written_table, materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -17,19 +19,22 @@ def connected_components(edges: DataFrame) -> DataFrame:
     takes a logarithmic number of steps, and no task ever lists a node's neighbours.
     """
     edges = materialize(edges.select("a", "b"))
-    merges = []
+    merges, is_small = [], False
     for step in count():
         ends = edges.selectExpr("explode(array(a, b)) AS node", "a", "b")
         least = f"least({_priority('a', step)}, {_priority('b', step)})"
         merged = materialize(ends.groupBy("node").agg(*named(component=f"min({least}).node")))
-        merges.append(merged)
-        edges = materialize(_renamed(_renamed(edges, merged, "a"), merged, "b").transform(_simple))
+        is_small = is_small or fits_a_broadcast(merged)
+        merges.append((merged, is_small))
+        for end in ("a", "b"):
+            edges = _renamed(edges, merged, end, is_small)
+        edges = as_written_table(_simple(edges))
         if edges.isEmpty():
             break
 
-    labels = merges.pop()
-    for earlier in reversed(merges):
-        labels = _renamed(earlier, labels, "component")
+    labels, is_small = merges.pop()
+    for earlier, was_small in reversed(merges):
+        labels, is_small = _renamed(earlier, labels, "component", is_small), was_small
     return labels
 
 
@@ -37,10 +42,14 @@ def _priority(node: str, step: int) -> str:
     return f"struct(xxhash64({step}, {node}) AS hash, {node} AS node)"
 
 
-def _renamed(rows: DataFrame, merged: DataFrame, column: str) -> DataFrame:
-    """Replace the nodes in a column by those they were merged into, if any."""
+def _renamed(rows: DataFrame, merged: DataFrame, column: str, is_small: bool) -> DataFrame:
+    """Replace the nodes in a column by those they were merged into, if any. One may be a hub."""
     targets = merged.selectExpr(f"node AS {column}", "component AS _target")
-    return rows.join(targets, column, "left").selectExpr(
+    if is_small:
+        joined = rows.join(F.broadcast(targets), column, "left")
+    else:
+        joined = salted_lookup(rows, targets, column, spread_by=", ".join(rows.columns))
+    return joined.selectExpr(
         f"* EXCEPT ({column}, _target)", f"coalesce(_target, {column}) AS {column}"
     )
 

@@ -33,10 +33,15 @@ def by_shuffle(rows: DataFrame) -> DataFrame:
     return rows.hint("merge")
 
 
+def fits_a_broadcast(rows: DataFrame) -> bool:
+    """Measure whether every executor can hold the rows."""
+    (size,) = rows.selectExpr(size_in_memory(rows)).first()
+    return size <= MAX_BROADCAST_BYTES
+
+
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Measure the rows, and mark them for broadcast only if they fit."""
-    (size,) = rows.selectExpr(size_in_memory(rows)).first()
-    return F.broadcast(rows) if size <= MAX_BROADCAST_BYTES else by_shuffle(rows)
+    return F.broadcast(rows) if fits_a_broadcast(rows) else by_shuffle(rows)
 
 
 def salted_lookup(rows: DataFrame, table: DataFrame, key: str, spread_by: str) -> DataFrame:

@@ -40,3 +40,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(shared_folder(spark))
     return rows.checkpoint()
+
+
+def as_written_table(rows: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, but Spark then knows the rows' true size.
+
+    A checkpoint keeps the estimate, which joins multiply. In a loop that number soon has millions
+    of digits, and planning stalls on it.
+    """
+    folder = files.join(new_folder(rows.sparkSession), "rows")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)

@@ -16,6 +16,7 @@ from rosterlake.operators.joins import as_of
 from rosterlake.operators.multiset import missing_from
 from rosterlake.operators.proximity import chained_groups, neighbour_sums
 from rosterlake.operators.validation import Rule, failing, passing, rule_report
+from rosterlake.session import overriding
 from tests.builders import columns, tally
 
 RULES = [Rule("NEGATIVE", "v < 0"), Rule("ODD", "v % 2 <> 0")]
@@ -96,7 +97,19 @@ def test_distribution_gives_exact_ranks_and_medians(spark):
     }
 
 
-def test_components_of_a_long_chain_a_star_and_a_sparse_graph(spark):
+def test_a_salted_lookup_is_a_left_join_that_spreads_a_hot_key(spark):
+    rows = spark.range(900).selectExpr("id", "if(id < 600, 1, nullif(id % 5, 0)) AS key")
+    table = columns(spark, key=[1, 2, 9], name="abc")
+    joined = joins.salted_lookup(rows, table, "key", spread_by="id")
+    assert tally(joined) == tally(rows.join(table, "key", "left"))
+    with overriding(spark, {"spark.sql.adaptive.enabled": "false"}):
+        tasks = joined.selectExpr("key", "spark_partition_id() AS task").where("key = 1")
+        assert len(tally(tasks, "task")) > 1
+
+
+@pytest.mark.parametrize("broadcast_limit", [0, joins.MAX_BROADCAST_BYTES])
+def test_components_of_a_long_chain_a_star_and_a_sparse_graph(spark, monkeypatch, broadcast_limit):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", broadcast_limit)
     draw = random.Random(4)
     edges = [(n, n + 1) for n in range(400)] + [(1000, n) for n in range(1000, 1300)]
     edges += [(draw.randrange(2000, 2400), draw.randrange(2000, 2400)) for _ in range(200)]
