@@ -5,8 +5,6 @@ The levels drop out once every observation is taken relative to its facility's m
 one linear equation per month.
 """
 
-from collections.abc import Callable
-
 import numpy as np
 from pyspark.sql import DataFrame
 
@@ -38,20 +36,11 @@ def season_effects(staffing: DataFrame) -> DataFrame:
     )
     sums = named(**{name: f"sum({name})" for name in ("facilities", "census", "deviation")})
     months = sorted(cohorts.groupBy("month").agg(*sums).collect())
-
-    def explained(effects: np.ndarray) -> np.ndarray:
-        """Each month's summed deviations, if the census followed these effects exactly."""
-        pairs = ", ".join(f"'{row.month}', {effect}d" for row, effect in zip(months, effects))
-        level = "aggregate(months, 0d, (sum, other) -> sum + effect[other]) / size(months)"
-        totals = (
-            cohorts.selectExpr("*", f"map({pairs}) AS effect")
-            .groupBy("month")
-            .agg(*named(deviation=f"sum(facilities * (effect[month] - {level}))"))
-        )
-        return np.array([row.deviation for row in sorted(totals.collect())])
-
     counts, census, deviations = (np.array([row[i] for row in months]) for i in (1, 2, 3))
-    effects = _conjugate_gradients(explained, deviations, _TOLERANCE * np.linalg.norm(census))
+    # The shortest solution is the one whose effects sum to zero within every set of months that
+    # shared facilities connect.
+    equations = _equations(cohorts, [row.month for row in months])
+    effects = np.linalg.lstsq(equations, deviations, rcond=_TOLERANCE)[0]
     overall = census.sum() / max(counts.sum(), 1)
     return small_frame(
         staffing.sparkSession,
@@ -64,21 +53,16 @@ def season_effects(staffing: DataFrame) -> DataFrame:
     )
 
 
-def _conjugate_gradients(
-    multiply: Callable[[np.ndarray], np.ndarray], target: np.ndarray, tolerance: float
-) -> np.ndarray:
-    """Solve a symmetric, positive semi-definite system given only its product with a vector.
-
-    Starting from zero yields the shortest of all solutions. Here that is the one whose effects sum
-    to zero within every set of months that shared facilities connect.
-    """
-    solution, residual, direction = np.zeros_like(target), target, target
-    for _ in range(10 * len(target) + 1):
-        if np.linalg.norm(residual) <= tolerance:
-            return solution
-        image = multiply(direction)
-        step = (residual @ residual) / (direction @ image)
-        solution, remaining = solution + step * direction, residual - step * image
-        direction = remaining + (remaining @ remaining) / (residual @ residual) * direction
-        residual = remaining
-    raise ArithmeticError("The month effects did not converge")
+def _equations(cohorts: DataFrame, months: list[str]) -> np.ndarray:
+    """How each month's effect shows in each month's summed deviations. The calendar bounds this."""
+    links = (
+        cohorts.selectExpr("month", "explode(months) AS other", "facilities / size(months) AS link")
+        .where("month <> other")
+        .groupBy("month", "other")
+        .sum("link")
+    )
+    place = {month: position for position, month in enumerate(months)}
+    weights = np.zeros((len(months), len(months)))
+    for month, other, weight in links.collect():
+        weights[place[month], place[other]] = weight
+    return np.diag(weights.sum(axis=1)) - weights
