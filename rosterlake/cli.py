@@ -127,8 +127,10 @@ def _compact(spark: SparkSession, options: Options) -> DataFrame:
     lake = _lake(spark, options)
     counts = []
     for table in (lake.staffing, lake.rejected, lake.fact, lake.alerts):
-        counts.append((table.name, len(table.compact(spark, options.target_mib * 2**20))))
-        catalog.refresh(spark, table)
+        try:
+            counts.append((table.name, len(table.compact(spark, options.target_mib * 2**20))))
+        finally:
+            catalog.refresh(spark, table)
     return small_frame(spark, counts, "table_name STRING, compacted_partitions INT")
 
 

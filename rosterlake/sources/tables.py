@@ -144,7 +144,7 @@ class Table:
         """Fold in the changes, bring files to about the target size, and name what was rewritten.
 
         A partition without changes is left alone if its files average half the target and none is
-        twice as large. Readers see the same rows throughout, also if the job is stopped.
+        twice as large. Wherever the job is stopped, :meth:`read` still gives the same rows.
         """
         self.prepare_change(spark)
         partitions = self._changed_partitions(spark) | self._ill_sized(spark, target_bytes)
