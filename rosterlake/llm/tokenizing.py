@@ -14,6 +14,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
@@ -93,20 +94,30 @@ class SegmentCache:
     def encode(self, texts: pa.Array) -> pa.Array:
         """The packed ids of each text."""
         segments, text_offsets = _cut_after_words(texts)
-        known = len(self._segments)
-        coded = pa.concat_arrays([self._segments, segments]).dictionary_encode()
-        new_ids = [
-            self._encode_new(coded.dictionary[start : start + _SEGMENTS_PER_CALL])
-            for start in range(known, len(coded.dictionary), _SEGMENTS_PER_CALL)
-        ]
-        self._segments, self._ids = coded.dictionary, pa.concat_arrays([self._ids, *new_ids])
-        data, offsets = bytes_and_offsets(self._ids.take(coded.indices[known:]))
+        coded = segments.dictionary_encode()
+        slots = self._slots_of(coded.dictionary)
+        data, offsets = bytes_and_offsets(self._ids.take(slots).take(coded.indices))
 
         while len(self._ids) and self._segments.nbytes + self._ids.nbytes > self._max_bytes:
             half = len(self._ids) // 2
             self._segments, self._ids = self._segments[:half], self._ids[:half]
         return cut_bytes(data, offsets[text_offsets])
 
+    def _slots_of(self, distinct: pa.Array) -> np.ndarray:
+        """Where each segment is cached, new ones included. Only these go into a hash table."""
+        asked = pc.index_in(self._segments, distinct)
+        slots = np.full(len(distinct), -1)
+        slots[asked.drop_null()] = np.flatnonzero(asked.is_valid())
+        new = distinct.filter(slots < 0)
+        slots[slots < 0] = len(self._segments) + np.arange(len(new))
+        new_ids = (
+            self._encode_new(new[start : start + _SEGMENTS_PER_CALL])
+            for start in range(0, len(new), _SEGMENTS_PER_CALL)
+        )
+        self._ids = pa.concat_arrays([self._ids, *new_ids])
+        self._segments = pa.concat_arrays([self._segments, new])
+        return slots
+
     def _encode_new(self, segments: pa.Array) -> pa.Array:
         ids = list(self._encode_segments(as_objects(segments.cast(pa.large_string())).tolist()))
         packed = np.fromiter(chain.from_iterable(ids), TOKEN_ID)

@@ -49,6 +49,8 @@ def map_texts(
     def over_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
             yield from (function(texts[rows]) for rows in bounded_slices(texts))
+            # Workers are reused, and Arrow's allocator would keep each operator's peak for good.
+            pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(over_texts, returns)(F.expr(readable(text)))
 
