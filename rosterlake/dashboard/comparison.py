@@ -38,22 +38,25 @@ def selection_figures(
         log.warning("Nothing matches %s", selections[name])
 
     by = ["selection"]
-    ranking = _long("dash_rank_contractor", frames.contractor_means(months, by), frames.RANKING)
-    figures = [
-        _long("dash_kpis", frames.headline_figures(months, by), "selection"),
-        _long("dash_trend_hprd", frames.hprd_trend(months, by), "year_month"),
-        _long("dash_hours_by_month", frames.hours_by_month(months, by), "year_month"),
-        ranking.where(F.col("row_position") <= top),
-    ]
-    return union_all(figures).select(
+    ranking = _numbered(frames.contractor_means(months, by), frames.RANKING)
+    by_name = {
+        "dash_kpis": _numbered(frames.headline_figures(months, by), "selection"),
+        "dash_trend_hprd": _numbered(frames.hprd_trend(months, by), "year_month"),
+        "dash_hours_by_month": _numbered(frames.hours_by_month(months, by), "year_month"),
+        "dash_rank_contractor": ranking.where(F.col("row_position") <= top),
+    }
+    return union_all(_one_row_per_figure(*item) for item in by_name.items()).select(
         "selection", "frame_name", "row_position", "measure", *_ROW_NAMES, "measure_value"
     )
 
 
-def _long(name: str, frame: DataFrame, order: str) -> DataFrame:
-    """Number each selection's rows, and give every figure a row of its own."""
-    position = f"row_number() OVER (PARTITION BY selection ORDER BY {order}) AS row_position"
+def _numbered(frame: DataFrame, order: str) -> DataFrame:
+    position = f"row_number() OVER (PARTITION BY selection ORDER BY {order})"
+    return frame.selectExpr("*", f"{position} AS row_position")
+
+
+def _one_row_per_figure(name: str, frame: DataFrame) -> DataFrame:
     keys = ["selection", "row_position", *(key for key in _ROW_NAMES if key in frame.columns)]
     measures = [column for column, kind in frame.dtypes if kind == "double"]
-    stacked = frame.selectExpr("*", position).unpivot(keys, measures, "measure", "measure_value")
+    stacked = frame.unpivot(keys, measures, "measure", "measure_value")
     return stacked.withColumn("frame_name", F.lit(name))
