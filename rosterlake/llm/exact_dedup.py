@@ -108,7 +108,8 @@ def _merge_runs(rows: DataFrame, fan_in: int, entries_per_slice: int) -> DataFra
     while span < runs:
         span *= fan_in
         merged = _merged(merged.selectExpr(f"run - run % {span} AS run", "slice", "entries"))
-    return merged.selectExpr("inline(entries)")
+    # For a plain inline, Spark would infer a filter that repeats the last merge for every entry.
+    return merged.selectExpr("inline_outer(entries)")
 
 
 def _merged(runs: DataFrame) -> DataFrame:
