@@ -50,6 +50,31 @@ def unpack_runs(packed: pa.Array, lengths: np.ndarray) -> np.ndarray:
     return padded.view("<u8").ravel()
 
 
+def pack_varints(numbers: np.ndarray, offsets: np.ndarray) -> pa.LargeBinaryArray:
+    """Each run of unsigned numbers as LEB128, which suits them if most are small."""
+    numbers = numbers.astype(np.uint64)
+    limits = np.uint64(128) ** np.arange(1, 10, dtype=np.uint64)
+    starts = offsets_of(1 + np.searchsorted(limits, numbers, side="right"))
+    data, places = np.empty(starts[-1], np.uint8), starts[:-1]
+    while len(numbers):
+        continues = numbers > 127
+        data[places] = numbers.astype(np.uint8) | continues.view(np.uint8) << 7
+        numbers, places = numbers[continues] >> np.uint64(7), places[continues] + 1
+    return cut_bytes(data, starts[offsets])
+
+
+def unpack_varints(packed: pa.Array) -> np.ndarray:
+    """The numbers that :func:`pack_varints` was given."""
+    data, _ = bytes_and_offsets(packed)
+    places = np.flatnonzero(data < 128)
+    numbers, unfinished = data[places].astype(np.uint64), np.arange(len(places))
+    while len(places):
+        has_more = data[places - 1] >= 128
+        places, unfinished = places[has_more] - 1, unfinished[has_more]
+        numbers[unfinished] = numbers[unfinished] << np.uint64(7) | data[places] & 127
+    return numbers
+
+
 def table_bytes(table: pa.Table | pa.RecordBatch, compression: pa.Codec | None = None) -> bytes:
     """The rows as an Arrow file."""
     sink, options = pa.BufferOutputStream(), pa.ipc.IpcWriteOptions(compression=compression)

@@ -17,7 +17,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from rosterlake.llm.arrays import offsets_of, pack_runs, table_bytes, unpack_runs
+from rosterlake.llm.arrays import (
+    offsets_of,
+    pack_runs,
+    pack_varints,
+    table_bytes,
+    unpack_runs,
+    unpack_varints,
+)
 from rosterlake.llm.backoff_automaton import BackoffAutomaton, NGramTrie, Smoothing
 from rosterlake.llm.workers import bounded_slices, readable, ship_library
 from rosterlake.session import shuffle_partitions
@@ -27,7 +34,7 @@ ORDER = 2
 BLOCK_BYTES = 6 * 2**20
 
 _QUESTIONS = "shard long, block long, size long, key_gaps binary, counts binary"
-_ANSWERS = "shard long, block long, size long, counts binary, tokens long, types long"
+_ANSWERS = "shard long, block long, counts binary, tokens long, types long"
 _SCORES = """is_training boolean, n_tokens long, n_known long, train_tokens long,
     unigram_score double, score double"""
 
@@ -71,7 +78,7 @@ def score_documents(
 
     def score(block: pa.Table, totals: pa.Table) -> pa.Table:
         rows = _unpacked(block["rows"][0])
-        counts = _numbers(totals.sort_by("shard"), "counts")
+        counts = _counts(totals.sort_by("shard"))
         return _score_block(rows, counts, order, tokens, types, smoothing)
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
@@ -90,8 +97,8 @@ def _unpacked(rows: pa.BinaryScalar) -> pa.RecordBatch:
     return pa.ipc.open_file(rows.as_buffer()).get_batch(0)
 
 
-def _numbers(messages: pa.Table, column: str) -> np.ndarray:
-    return unpack_runs(messages[column].combine_chunks(), messages["size"].to_numpy())
+def _counts(messages: pa.Table) -> np.ndarray:
+    return unpack_varints(messages["counts"].combine_chunks())
 
 
 def _ask(batches: Iterator[pa.RecordBatch], order: int, shards: int) -> Iterator[pa.RecordBatch]:
@@ -115,7 +122,7 @@ def _ask(batches: Iterator[pa.RecordBatch], order: int, shards: int) -> Iterator
                     "block": pa.repeat(block, len(asked)),
                     "size": sizes,
                     "key_gaps": pack_runs(gaps, offsets).cast(pa.binary()),
-                    "counts": pack_runs(counts[by_key], offsets).cast(pa.binary()),
+                    "counts": pack_varints(counts[by_key], offsets).cast(pa.binary()),
                 }
             )
 
@@ -123,16 +130,16 @@ def _ask(batches: Iterator[pa.RecordBatch], order: int, shards: int) -> Iterator
 def _answer(questions: pa.Table) -> pa.Table:
     """Each question's totals, in its own order. The first row also has the shard's word totals."""
     sizes = questions["size"].to_numpy()
-    offsets, gaps = offsets_of(sizes), _numbers(questions, "key_gaps")
+    offsets, gaps = offsets_of(sizes), unpack_runs(questions["key_gaps"].combine_chunks(), sizes)
     running = np.cumsum(gaps)
     keys = running - np.repeat((running - gaps)[offsets[:-1]], sizes)
     distinct, which = np.unique(keys, return_inverse=True)
-    totals = np.bincount(which, _numbers(questions, "counts")).astype(np.int64)
+    totals = np.bincount(which, _counts(questions)).astype(np.int64)
     word_totals = totals[distinct % 2 == 1]
     is_first = np.arange(len(questions)) == 0
     return (
-        questions.select(["shard", "block", "size"])
-        .append_column("counts", pack_runs(totals[which], offsets).cast(pa.binary()))
+        questions.select(["shard", "block"])
+        .append_column("counts", pack_varints(totals[which], offsets).cast(pa.binary()))
         .append_column("tokens", pa.array(is_first * word_totals.sum()))
         .append_column("types", pa.array(is_first * np.count_nonzero(word_totals)))
     )

@@ -12,7 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from rosterlake.llm import queries
-from rosterlake.llm.arrays import offsets_of, pack_runs, unpack_runs
+from rosterlake.llm.arrays import offsets_of, pack_runs, pack_varints, unpack_runs, unpack_varints
 from rosterlake.llm.backoff_automaton import BackoffAutomaton, NGramTrie, Smoothing
 from rosterlake.llm.language_model import score_documents
 from tests.llm.texts import ODD_ROWS, documents, prose, stored_rows
@@ -110,3 +110,4 @@ def test_the_sample_with_a_tenth_held_out(spark, sample_dir):
 def test_packed_numbers_come_back(runs):
     numbers, lengths = np.array(sum(runs, []), np.uint64), np.array(list(map(len, runs)))
     assert (unpack_runs(pack_runs(numbers, offsets_of(lengths)), lengths) == numbers).all()
+    assert (unpack_varints(pack_varints(numbers, offsets_of(lengths))) == numbers).all()
