@@ -21,7 +21,9 @@ def shared_folder(spark: SparkSession) -> str:
         return folder
     if not is_local(spark):
         raise RuntimeError(f"Set {SETTING} to a folder that every executor can reach")
-    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="rosterlake-"))
+    system, own = files.locate(spark, "file:" + tempfile.mkdtemp(prefix="rosterlake-"))
+    system.deleteOnExit(own)
+    spark.sparkContext.setCheckpointDir(own.toString())
     return spark.sparkContext.getCheckpointDir()
 
 
