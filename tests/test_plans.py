@@ -7,12 +7,15 @@ import pytest
 from rosterlake.dashboard import frames
 from rosterlake.dashboard.examples import FACILITY
 from rosterlake.dashboard.frames import Selection
+from rosterlake.jobs.merge import merge_delivery
 from rosterlake.operators import joins
 from rosterlake.plans.layers import Layers
 from rosterlake.plans.monthly import monthly_fact
+from rosterlake.plans.staffing import clean_staffing
 from rosterlake.reports import REPORTS
 from rosterlake.session import overriding
-from tests.builders import columns
+from rosterlake.sources import catalog
+from tests.builders import columns, day, frame
 
 READ_ONLY = [
     name
@@ -75,6 +78,15 @@ def test_a_selection_prunes_the_stored_fact(spark, lake, sample_dir, plan):
     assert "TakeOrderedAndProject" in plan(frames.most_contract_hours(*star))
 
 
+def test_pending_changes_neither_shuffle_a_table_nor_stop_its_pruning(spark, lake, plan):
+    catalog.publish(lake.staffing, clean_staffing(frame(spark, "staffing_raw", [day()])))
+    merge_delivery(spark, frame(spark, "staffing_raw", [day(hrs_rn="9")]), lake)
+    for days in (spark.table(lake.staffing.catalog_name), lake.staffing.read(spark)):
+        text = plan(days.where("state = 'QV'").select("hrs_rn"))
+        assert re.search(r"PartitionFilters: \[[^]]*state#\d+ = QV", text)
+        assert "LeftAnti" in text and "hashpartitioning" not in text and "hrs_cna" not in text
+
+
 def test_one_facility_is_picked_out_before_its_days_are_shuffled(spark, sample_dir, plan):
     layers, selection = Layers(spark, sample_dir), Selection(facility=FACILITY)
     text = plan(frames.serving_rows(layers.fact, layers.providers, selection))
