@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from rosterlake.llm.arrays import as_objects, bytes_and_offsets, cut_bytes, offsets_of
 from rosterlake.llm.backtracking import BacktrackingEncoder
 from rosterlake.llm.tokenizing import TOKEN_ID, SegmentCache, read_definition, word_splitter
-from rosterlake.llm.workers import map_texts, ship_library
+from rosterlake.llm.workers import map_texts, prepare_workers
 
 # In a byte-level vocabulary these bytes stand for themselves. The rest count up from U+0100.
 _PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
@@ -40,7 +40,7 @@ def decode(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
     Null or no ids give the empty text, and ids outside the vocabulary are skipped. If the file
     names no decoder, the text is the tokens' own strings with spaces between them.
     """
-    ship_library(encoded.sparkSession)
+    prepare_workers(encoded.sparkSession)
     definition = read_definition(tokenizer_path)
 
     @F.arrow_udf("string")

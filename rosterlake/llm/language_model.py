@@ -26,7 +26,7 @@ from rosterlake.llm.arrays import (
     unpack_varints,
 )
 from rosterlake.llm.backoff_automaton import BackoffAutomaton, NGramTrie, Smoothing
-from rosterlake.llm.workers import bounded_slices, readable, ship_library
+from rosterlake.llm.workers import bounded_slices, prepare_workers, readable
 from rosterlake.session import shuffle_partitions
 from rosterlake.sources.scratch import materialize
 
@@ -60,7 +60,7 @@ def score_documents(
     if order < 1:
         raise ValueError("The order must be at least 1")
     spark = docs.sparkSession
-    ship_library(spark)
+    prepare_workers(spark)
     texts = docs.selectExpr(
         "doc_id", f"({is_training}) IS TRUE AS is_training", f"{readable('text')} AS text"
     )

@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from rosterlake.functions.sql import named
 from rosterlake.llm.tokenizing import TOKEN_ID
-from rosterlake.llm.workers import ship_library
+from rosterlake.llm.workers import prepare_workers
 
 SEQUENCE_TOKENS = 4096
 DOCUMENTS_PER_SHARD = 50_000
@@ -64,7 +64,7 @@ def pack(
     are kept, except those named like the two results. A ``length`` that is null or not from 1 to
     ``capacity`` is an error.
     """
-    ship_library(pieces.sparkSession)
+    prepare_workers(pieces.sparkSession)
     shards = max(1, math.ceil(document_count / documents_per_shard))
     queued = pieces.drop("sequence_id", "offset").selectExpr(
         f"pmod(xxhash64(doc_id, piece, length), {shards}) AS shard", "struct(*) AS item"

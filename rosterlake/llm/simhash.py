@@ -21,7 +21,7 @@ from rosterlake.functions.sql import named
 from rosterlake.llm.arrays import HASH_SEED, bytes_and_offsets, offsets_of, owners, split_words
 from rosterlake.llm.gray_index import GrayIndex, gray_rank, join_groups
 from rosterlake.llm.survivors import ROW_KEY, surviving_rows
-from rosterlake.llm.workers import map_texts, ship_library
+from rosterlake.llm.workers import map_texts, prepare_workers
 from rosterlake.operators.components import connected_components
 from rosterlake.operators.joins import broadcast_if_small, by_shuffle, salted_lookup
 from rosterlake.session import shuffle_partitions
@@ -79,7 +79,7 @@ def spanning_links(
     of their own. That bounds each task without losing a link. The input is read three times.
     """
     spark = fingerprints.sparkSession
-    ship_library(spark)
+    prepare_workers(spark)
     count = fingerprints.count()
     masks = _bucket_masks(count, max_distance, bucket_rows)
     keys = ", ".join(f"fingerprint & {mask}L" for mask in masks)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from rosterlake.functions.sql import named
 from rosterlake.llm.arrays import as_objects, hash_strings, table_bytes
-from rosterlake.llm.workers import readable, ship_library
+from rosterlake.llm.workers import prepare_workers, readable
 from rosterlake.operators.joins import size_in_memory
 from rosterlake.sources import files, scratch
 
@@ -49,7 +49,7 @@ def index_rules(
     may spend on it.
     """
     spark = rules.sparkSession
-    ship_library(spark)
+    prepare_workers(spark)
     entries = scratch.materialize(_entries(rules))
     size, longest_host = entries.selectExpr(
         size_in_memory(entries), "coalesce(max(length(key)) FILTER (WHERE verdict IS NULL), 0)"

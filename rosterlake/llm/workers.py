@@ -16,12 +16,21 @@ from rosterlake.llm.arrays import bytes_and_offsets
 from rosterlake.sources import files, scratch
 
 SLICE_BYTES = 4 * 2**20
+BATCH_BYTES = 11 * 2**20
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _supplied_contexts = weakref.WeakSet()
 
 
-def ship_library(spark: SparkSession) -> None:
-    """Let every executor import this library, also those that join later. Acts once per context."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Let every executor import this library, also those that join later, and keep batches small.
+
+    The JVM and the worker each hold a batch several times over, outside the heap. So unless the
+    session has chosen a limit for Arrow batches, it gets one well below Spark's default.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
+
     package = Path(__file__).parents[1]
     # A library that was itself imported from an archive came with --py-files.
     if spark.sparkContext in _supplied_contexts or not package.is_dir():
@@ -44,7 +53,7 @@ def map_texts(
     The function sees whole texts, a few megabytes at a time, so its working memory does not depend
     on Spark's batch size. Null arrives as the empty text, and invalid UTF-8 as U+FFFD.
     """
-    ship_library(spark)
+    prepare_workers(spark)
 
     def over_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
