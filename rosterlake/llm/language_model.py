@@ -12,10 +12,11 @@ N-grams are told apart by 63 bits of hash, and a message carries all that a bloc
 import math
 from collections.abc import Iterator
 from functools import partial
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 
 from rosterlake.llm.arrays import (
     offsets_of,
@@ -66,14 +67,15 @@ def score_documents(
     )
     blocks = materialize(
         texts.mapInArrow(
-            partial(_gather, block_bytes=block_bytes), "bytes long, rows binary"
-        ).selectExpr("monotonically_increasing_id() AS block", "*")
+            partial(_gather, block_bytes=block_bytes), "n long, bytes long, rows binary"
+        ).selectExpr("spark_partition_id() AS part", "*")
     )
-    (corpus_bytes,) = blocks.selectExpr("coalesce(sum(bytes), 0)").first()
+    corpus_bytes, per_part = blocks.selectExpr("nvl(sum(bytes), 0)", "nvl(max(n), 0) + 1").first()
+    blocks = blocks.selectExpr(f"part * {per_part}L + n AS block", "rows")
     shards = max(2, shuffle_partitions(spark), math.ceil(corpus_bytes * order / 2 / block_bytes))
 
     questions = blocks.mapInArrow(partial(_ask, order=order, shards=shards), _QUESTIONS)
-    answers = materialize(questions.groupBy("shard").applyInArrow(_answer, _ANSWERS))
+    answers = materialize(_dealt_by(questions, "shard").applyInArrow(_answer, _ANSWERS))
     tokens, types = answers.selectExpr("sum(tokens)", "sum(types)").first()
 
     def score(block: pa.Table, totals: pa.Table) -> pa.Table:
@@ -82,15 +84,24 @@ def score_documents(
         return _score_block(rows, counts, order, tokens, types, smoothing)
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    with_answers = blocks.groupBy("block").cogroup(answers.groupBy("block"))
+    with_answers = _dealt_by(blocks, "block").cogroup(_dealt_by(answers, "block"))
     return with_answers.applyInArrow(score, f"doc_id {id_type}, {_SCORES}")
 
 
+def _dealt_by(rows: DataFrame, number: str) -> GroupedData:
+    """Numbered groups go to the tasks in turn. Being few and large, they would pile up by hash."""
+    tasks = shuffle_partitions(rows.sparkSession)
+    dealt = rows.selectExpr("*", f"int({number} % {tasks}) AS task").repartitionById(tasks, "task")
+    return dealt.groupBy("task", number)
+
+
 def _gather(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
+    numbers = count()
     for batch in batches:
         for rows in bounded_slices(batch["text"], block_bytes):
             packed = table_bytes(batch[rows], pa.Codec("zstd", compression_level=3))
-            yield pa.record_batch({"bytes": [batch[rows].nbytes], "rows": [packed]})
+            block = {"n": next(numbers), "bytes": batch[rows].nbytes, "rows": packed}
+            yield pa.RecordBatch.from_pylist([block])
 
 
 def _unpacked(rows: pa.BinaryScalar) -> pa.RecordBatch:

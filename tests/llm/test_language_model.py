@@ -15,7 +15,7 @@ from rosterlake.llm import queries
 from rosterlake.llm.arrays import offsets_of, pack_runs, pack_varints, unpack_runs, unpack_varints
 from rosterlake.llm.backoff_automaton import BackoffAutomaton, NGramTrie, Smoothing
 from rosterlake.llm.language_model import score_documents
-from tests.llm.texts import ODD_ROWS, documents, prose, stored_rows
+from tests.llm.texts import ODD_ROWS, documents, physical_plan, prose, stored_rows
 
 
 class CountedModel:
@@ -99,7 +99,9 @@ def test_the_sample_with_a_tenth_held_out(spark, sample_dir):
     texts = dict(stored_rows(sample_dir))
     held_out = {doc_id for doc_id in texts if zlib.crc32(str(doc_id).encode()) % 10 == 0}
     model = CountedModel([texts[doc_id] for doc_id in texts.keys() - held_out], order=2)
-    found = queries.language_model_scores(spark, sample_dir).collect()
+    scores = queries.language_model_scores(spark, sample_dir)
+    assert physical_plan(scores).count("Exchange") == 2
+    found = scores.collect()
     assert len(found) == len(texts) and {r.doc_id for r in found if r.held_out} == held_out
     for row in found:
         assert row[2:7] == pytest.approx(model.figures(texts[row.doc_id]), rel=1e-9)
