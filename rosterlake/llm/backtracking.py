@@ -62,7 +62,10 @@ class BacktrackingEncoder:
         """The ids of a non-empty word in the model's alphabet."""
         symbols = word[:-1].translate(self._inner) + self._final[word[-1]]
         # Positions count from the word's end. At each, the longest match is reported first.
-        longest = dict(reversed(list(self._automaton.iter(symbols[::-1]))))
+        longest = {}
+        for position, token in self._automaton.iter(symbols[::-1]):
+            if position not in longest:
+                longest[position] = token
         length, next_shorter, compatible = self._length, self._next_shorter, self._are_compatible
 
         # A prefix has only one encoding, so a position that failed once need never be tried again.
