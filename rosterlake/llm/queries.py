@@ -6,6 +6,7 @@ The digests let two runs, or two implementations, be compared without storing id
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rosterlake.functions.sql import named
 from rosterlake.llm import bpe, chat, packing
@@ -46,13 +47,12 @@ def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_path: str = "")
     return packing_layout(read_table(spark, data_dir, "documents"), tokenizer_path)
 
 
-def packing_layout(docs: DataFrame, tokenizer_path: str = "") -> DataFrame:
-    """Pack documents, carrying only the CRC-32 of each piece's ids through the shuffle."""
+def packing_layout(docs: DataFrame, tokenizer_path: str = "", with_ids: bool = False) -> DataFrame:
+    """Pack documents. Each piece has the CRC-32 of its ids, and on request its ``token_ids``."""
     encoded = tokenize(docs, tokenizer_path or default_tokenizer())
-    pieces = packing.cut_into_pieces(encoded, END_OF_DOCUMENT_ID).selectExpr(
-        "* EXCEPT (token_ids)", "crc32(token_ids) AS ids_crc32"
-    )
-    return packing.pack(pieces, docs.count())
+    pieces = packing.cut_into_pieces(encoded, END_OF_DOCUMENT_ID)
+    checked = pieces.withColumn("ids_crc32", F.crc32("token_ids"))
+    return packing.pack(checked if with_ids else checked.drop("token_ids"), docs.count())
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
