@@ -1,4 +1,4 @@
-"""From raw documents to the layout of training sequences, in five stages.
+"""From raw documents to the pieces of training sequences, in five stages.
 
 Every stage takes ``(spark, docs, sf_dir)``. All but the last return the columns of ``docs``.
 """
@@ -34,8 +34,8 @@ def secret_scan(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def best_fit_packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every piece of every row in a sequence. A null text is a piece of one token."""
-    return packing_layout(docs)
+    """Every piece of every row, with its ids and its place in a sequence. Null is one token."""
+    return packing_layout(docs, with_ids=True)
 
 
 STAGES = [
