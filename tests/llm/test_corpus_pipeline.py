@@ -3,6 +3,7 @@
 import pyarrow as pa
 
 import corpus_pipeline
+from rosterlake.llm.packing import assemble_sequences
 from rosterlake.llm.queries import read_table
 from rosterlake.sources.scratch import materialize
 from tests.builders import tally
@@ -42,6 +43,8 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, tmp_path):
     assert masked.n_chars == len(masked.text) and set(tally(docs, "fingerprint")) == {"given"}
     layout = corpus_pipeline.best_fit_packing(spark, docs, folder)
     assert tally(corpus_pipeline.run(spark, folder)) == tally(layout)
+    sequences = assemble_sequences(layout).collect()
+    assert {piece.doc_id for row in sequences for piece in row.pieces} == set(tally(docs, "doc_id"))
 
 
 def test_an_empty_corpus(spark, tmp_path):
