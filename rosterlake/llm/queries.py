@@ -17,6 +17,7 @@ from rosterlake.llm.secret_scan import LEXED_KIND, PATTERNS, find_secrets
 from rosterlake.llm.simhash import find_near_copies
 from rosterlake.llm.tokenizing import TOKEN_ID, tokenize
 from rosterlake.llm.url_filter import index_rules, judge_urls
+from rosterlake.operators.joins import broadcast_if_small
 from rosterlake.sources import files
 from rosterlake.sources.frames import small_frame
 
@@ -65,28 +66,39 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def chat_digests(turns: DataFrame) -> DataFrame:
     """Format conversations, and digest the turns and the masked text that read back from them.
 
-    SHA-256 has to see a text in one piece, so this audit joins the parts of each conversation.
+    SHA-256 has to see a text in one piece, so the rare conversation that is formatted in several
+    parts is put together for this audit. All others are shuffled just once.
     """
-    parts = "sort_array(collect_list(struct(part IS NULL, part, turns, masked)))"
-    transcript = r"array_join(transform(turns, turn -> turn.role || '\n' || turn.text || '\n'), '')"
-    return (
-        chat.format_conversations(turns)
-        .selectExpr(
-            "*",
+
+    def read_back(chosen: DataFrame) -> DataFrame:
+        return chat.format_conversations(chosen).selectExpr(
+            "conv_id",
+            "part",
             f"{chat.read_turns('formatted')} AS turns",
             f"{chat.masked_text('formatted', 'loss_spans')} AS masked",
+            "bigint(length(formatted)) AS formatted_chars",
         )
+
+    turns = turns.select("conv_id", "turn", "role", "text")
+    beyond_first = turns.where(f"turn DIV {chat.TURNS_PER_PART} IS DISTINCT FROM 0")
+    in_parts = broadcast_if_small(beyond_first.selectExpr("conv_id AS long_id").distinct())
+    is_long = F.expr("conv_id <=> long_id")
+    parts = "sort_array(collect_list(struct(part IS NULL, part, turns, masked)))"
+    joined = (
+        read_back(turns.join(in_parts, is_long, "semi"))
         .groupBy("conv_id")
-        .agg(*named(parts=parts, formatted_chars="sum(length(formatted))"))
-        .selectExpr("*", "flatten(parts.turns) AS turns", "array_join(parts.masked, '') AS masked")
-        .selectExpr(
-            "conv_id",
-            "bigint(size(turns)) AS n_turns",
-            f"sha2({transcript}, 256) AS turns_sha256",
-            "bigint(length(masked)) AS loss_chars",
-            "sha2(masked, 256) AS loss_sha256",
-            "formatted_chars",
-        )
+        .agg(*named(parts=parts, chars="sum(formatted_chars)"))
+        .selectExpr("conv_id", "flatten(parts.turns)", "array_join(parts.masked, '')", "chars")
+    )
+    whole = read_back(turns.join(in_parts, is_long, "anti")).drop("part").union(joined)
+    transcript = r"array_join(transform(turns, turn -> turn.role || '\n' || turn.text || '\n'), '')"
+    return whole.selectExpr(
+        "conv_id",
+        "bigint(size(turns)) AS n_turns",
+        f"sha2({transcript}, 256) AS turns_sha256",
+        "bigint(length(masked)) AS loss_chars",
+        "sha2(masked, 256) AS loss_sha256",
+        "formatted_chars",
     )
 
 
