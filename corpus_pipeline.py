@@ -1,4 +1,4 @@
-"""From raw documents to the pieces of training sequences, in five stages.
+"""From raw documents to the layout of training sequences, in five stages.
 
 Every stage takes ``(spark, docs, sf_dir)``. All but the last return the columns of ``docs``.
 """
@@ -34,8 +34,8 @@ def secret_scan(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def best_fit_packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every piece of every row, with its ids and its place in a sequence. Null is one token."""
-    return packing_layout(docs, with_ids=True)
+    """Place every piece of every row in a sequence. A null text is a piece of one token."""
+    return packing_layout(docs)
 
 
 STAGES = [
@@ -47,13 +47,14 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, keep_in: str | None = None) -> DataFrame:
     """Apply the stages to the folder's ``documents``. An empty table gives no rows.
 
-    Each result is written to the shared working folder and read back, so a lost executor costs
-    part of one stage at most. That folder lasts until the application ends.
+    Each result is written under its stage's name and read back, so a lost executor costs part of
+    one stage at most. Without ``keep_in``, that happens in a shared working folder, which lasts
+    until the application ends.
     """
-    folder = scratch.new_folder(spark)
+    folder = keep_in or scratch.new_folder(spark)
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         path = files.join(folder, name)
