@@ -3,8 +3,7 @@
 import pyarrow as pa
 
 import corpus_pipeline
-from rosterlake.llm.packing import assemble_sequences
-from rosterlake.llm.queries import read_table
+from rosterlake.llm.queries import packing_layout, read_table
 from rosterlake.sources.scratch import materialize
 from tests.builders import tally
 from tests.llm.texts import DOCUMENT, prose, write_rows
@@ -42,9 +41,9 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, tmp_path):
     assert masked.text.endswith("password=[REDACTED] and so on.")
     assert masked.n_chars == len(masked.text) and set(tally(docs, "fingerprint")) == {"given"}
     layout = corpus_pipeline.best_fit_packing(spark, docs, folder)
-    assert tally(corpus_pipeline.run(spark, folder)) == tally(layout)
-    sequences = assemble_sequences(layout).collect()
-    assert {piece.doc_id for row in sequences for piece in row.pieces} == set(tally(docs, "doc_id"))
+    assert tally(corpus_pipeline.run(spark, folder, keep_in=folder)) == tally(layout)
+    with_ids = packing_layout(spark.read.parquet(f"{folder}/secret_scan"), with_ids=True)
+    assert tally(with_ids.where("crc32(token_ids) = ids_crc32").drop("token_ids")) == tally(layout)
 
 
 def test_an_empty_corpus(spark, tmp_path):
