@@ -12,6 +12,8 @@ import re
 from pyspark.sql import DataFrame
 
 from rosterlake.functions.sql import literal, named
+from rosterlake.operators.joins import broadcast_if_small, by_shuffle
+from rosterlake.sources.scratch import materialize
 
 MARKERS = {
     "system": ("[SYS]", "[/SYS]"),
@@ -22,6 +24,7 @@ MARKERS = {
 ROLE_START, ROLE_SAYS, ROLE_END = "[ROLE]", "[SAYS]", "[/ROLE]"
 NEXT_TURN = "[NEXT]"
 TURNS_PER_PART = 1024
+SAMPLE_KEY = ("conv_id", "part", "section")
 
 _OPENERS = (*(start for start, _ in MARKERS.values()), ROLE_START)
 _CLOSERS = (*(end for _, end in MARKERS.values()), ROLE_END)
@@ -34,27 +37,27 @@ def format_conversations(
 ) -> DataFrame:
     """Turn rows of ``conv_id``, ``turn`` (a position from 0), ``role`` and ``text`` into samples.
 
-    Returns ``conv_id``, ``part``, ``formatted`` and ``loss_spans``: the ``start`` and exclusive
-    ``end``, in code points, of each text of ``trained_role``. A part covers ``turns_per_part``
-    positions, so an endless conversation is spread over many tasks while an ordinary one is a
-    single part 0. Joined in order, the parts read as the whole conversation.
+    Returns ``conv_id``, ``part``, ``section``, ``formatted`` and ``loss_spans``: the ``start`` and
+    exclusive ``end``, in code points, of each text of ``trained_role``. A part covers
+    ``turns_per_part`` positions. Where null or repeated positions crowd more rows than that into
+    it, it is cut into sections of so many rows. An endless conversation is thus spread over many
+    tasks, while an ordinary one is section 0 of part 0. Joined in order, the samples read as the
+    whole conversation.
 
     A null text or role counts as empty, and null ids form one conversation. Rows without a turn
     make up a last part, whose number is null. Ties go by role, then text, and repeated rows all
     stay. No rows give no rows, and other columns are ignored.
     """
     in_order = "sort_array(collect_list(struct(turn, role, text)))"
-    collected = (
-        turns.selectExpr("conv_id", "turn", "nvl(role, '') AS role", "nvl(text, '') AS text")
-        .groupBy("conv_id", *named(part=f"turn DIV {turns_per_part}"))
-        .agg(*named(turns=in_order))
-    )
+    cleaned = named(part=f"turn DIV {turns_per_part}", role="nvl(role, '')", text="nvl(text, '')")
     return (
-        collected.selectExpr("conv_id", "part", f"{_messages('turns')} AS messages")
-        .selectExpr("conv_id", "part", f"{_chunks('messages', trained_role)} AS chunks")
+        _with_sections(turns.select("conv_id", "turn", *cleaned), turns_per_part)
+        .groupBy(*SAMPLE_KEY)
+        .agg(*named(turns=in_order))
+        .selectExpr(*SAMPLE_KEY, f"{_messages('turns')} AS messages")
+        .selectExpr(*SAMPLE_KEY, f"{_chunks('messages', trained_role)} AS chunks")
         .selectExpr(
-            "conv_id",
-            "part",
+            *SAMPLE_KEY,
             "array_join(transform(chunks, c -> c.before || c.text || c.after), '') AS formatted",
             f"{_loss_spans('chunks')} AS loss_spans",
         )
@@ -98,6 +101,41 @@ def _control_start() -> str:
     return rf"(?=[<\[])({'|'.join(starts)})"
 
 
+def _with_sections(turns: DataFrame, max_rows: int) -> DataFrame:
+    """Add each turn's ``section``. Only the turns of crowded parts have to be ranked for that."""
+    place = "struct(conv_id, part) AS place"
+    sizes = turns.groupBy("conv_id", "part").count()
+    crowded = materialize(sizes.where(f"count > {max_rows}").selectExpr(place))
+    if crowded.isEmpty():
+        return turns.selectExpr("*", "0L AS section")
+    placed, crowded = turns.selectExpr("*", place), broadcast_if_small(crowded)
+    ordinary = placed.join(crowded, "place", "anti").selectExpr(*turns.columns, "0L AS section")
+    ranked = _with_ranks(placed.join(crowded, "place", "semi"))
+    return ordinary.union(ranked.selectExpr(*turns.columns, f"rank DIV {max_rows}"))
+
+
+def _with_ranks(turns: DataFrame) -> DataFrame:
+    """Add each turn's ``rank`` in its ``place``, by sorting ranges and adding up their sizes.
+
+    A number of its own for each row lets even identical rows fall into different ranges.
+    """
+    order = ("place", "turn", "role", "text")
+    in_ranges = materialize(
+        materialize(turns.selectExpr("*", "monotonically_increasing_id() AS copy"))
+        .repartitionByRange(*order, "copy")
+        .sortWithinPartitions(*order)
+        .selectExpr("*", "spark_partition_id() AS block", "monotonically_increasing_id() AS row")
+    )
+    earlier = "sum(size) OVER (PARTITION BY place ORDER BY block) - size"
+    shifts = (
+        in_ranges.groupBy("place", "block")
+        .agg(*named(first_row="min(row)", size="count(*)"))
+        .selectExpr("place", "block", f"{earlier} - first_row AS shift")
+    )
+    shifted = in_ranges.join(by_shuffle(shifts), ["place", "block"])
+    return shifted.selectExpr(*turns.columns, "row + shift AS rank")
+
+
 def _messages(turns: str) -> str:
     """Fold the turns into messages: a role, and the escaped texts that it said in a row."""
     earlier = "slice(done, 1, size(done) - 1)"

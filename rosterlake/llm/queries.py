@@ -20,6 +20,7 @@ from rosterlake.llm.url_filter import index_rules, judge_urls
 from rosterlake.operators.joins import broadcast_if_small
 from rosterlake.sources import files
 from rosterlake.sources.frames import small_frame
+from rosterlake.sources.scratch import materialize
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_OF_DOCUMENT_ID = 1
@@ -66,31 +67,28 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def chat_digests(turns: DataFrame) -> DataFrame:
     """Format conversations, and digest the turns and the masked text that read back from them.
 
-    SHA-256 has to see a text in one piece, so the rare conversation that is formatted in several
-    parts is put together for this audit. All others are shuffled just once.
+    SHA-256 has to see a text in one piece, so the rare conversation that is formatted as several
+    samples is put together for this audit. The texts of all others are shuffled just once.
     """
-
-    def read_back(chosen: DataFrame) -> DataFrame:
-        return chat.format_conversations(chosen).selectExpr(
-            "conv_id",
-            "part",
-            f"{chat.read_turns('formatted')} AS turns",
-            f"{chat.masked_text('formatted', 'loss_spans')} AS masked",
-            "bigint(length(formatted)) AS formatted_chars",
-        )
-
-    turns = turns.select("conv_id", "turn", "role", "text")
-    beyond_first = turns.where(f"turn DIV {chat.TURNS_PER_PART} IS DISTINCT FROM 0")
-    in_parts = broadcast_if_small(beyond_first.selectExpr("conv_id AS long_id").distinct())
+    samples = chat.format_conversations(turns).selectExpr(
+        *chat.SAMPLE_KEY,
+        f"{chat.read_turns('formatted')} AS turns",
+        f"{chat.masked_text('formatted', 'loss_spans')} AS masked",
+        "bigint(length(formatted)) AS formatted_chars",
+    )
+    limit = chat.TURNS_PER_PART
+    is_split = f"count(*) > {limit} OR bool_or(turn DIV {limit} IS DISTINCT FROM 0)"
+    split = turns.groupBy(*named(long_id="conv_id")).agg(*named(is_split=is_split))
+    in_parts = broadcast_if_small(materialize(split.where("is_split").select("long_id")))
     is_long = F.expr("conv_id <=> long_id")
-    parts = "sort_array(collect_list(struct(part IS NULL, part, turns, masked)))"
+    parts = "sort_array(collect_list(struct(part IS NULL, part, section, turns, masked)))"
     joined = (
-        read_back(turns.join(in_parts, is_long, "semi"))
+        samples.join(in_parts, is_long, "semi")
         .groupBy("conv_id")
         .agg(*named(parts=parts, chars="sum(formatted_chars)"))
         .selectExpr("conv_id", "flatten(parts.turns)", "array_join(parts.masked, '')", "chars")
     )
-    whole = read_back(turns.join(in_parts, is_long, "anti")).drop("part").union(joined)
+    whole = samples.join(in_parts, is_long, "anti").drop("part", "section").union(joined)
     transcript = r"array_join(transform(turns, turn -> turn.role || '\n' || turn.text || '\n'), '')"
     return whole.selectExpr(
         "conv_id",

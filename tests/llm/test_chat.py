@@ -6,6 +6,7 @@ from hashlib import sha256
 
 from rosterlake.llm import chat
 from rosterlake.llm.queries import chat_digests, read_table
+from rosterlake.session import overriding
 from rosterlake.sources.frames import small_frame
 from tests.llm.texts import physical_plan, stored_rows
 
@@ -73,6 +74,28 @@ def test_an_endless_conversation_is_formatted_in_parts(spark):
     assert [row.formatted.count(chat.NEXT_TURN) + 1 for row in parts] == [4, 4, 2]
 
 
+def test_null_and_repeated_positions_cannot_crowd_one_sample(spark):
+    rows = [
+        *((1, None, "assistant", f"<s>{n}") for n in range(2500)),
+        *[(None, 3, "user", "again")] * 1500,
+        (None, 4, "assistant", "enough"),
+        (2, 0, "user", "alone"),
+    ]
+    turns = small_frame(spark, rows, SCHEMA)
+    with overriding(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        samples, digests = chat.format_conversations(turns), found_digests(turns)
+    sizes = samples.selectExpr(*chat.SAMPLE_KEY, f"size({chat.read_turns('formatted')})").collect()
+    assert {row[:3]: row[3] for row in sizes} == {
+        (1, None, 0): 1024,
+        (1, None, 1): 1024,
+        (1, None, 2): 452,
+        (None, 0, 0): 1024,
+        (None, 0, 1): 477,
+        (2, 0, 0): 1,
+    }
+    assert digests == expected_digests(rows)
+
+
 def test_no_turns(spark):
     assert found_digests(small_frame(spark, [], SCHEMA)) == {}
 
