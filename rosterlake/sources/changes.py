@@ -51,8 +51,10 @@ class Changes:
 
     def add(self, records: DataFrame) -> None:
         """Write the next change, over whatever an attempt that was stopped left of it."""
-        records.write.parquet(self._folder(self.count + 1), "overwrite", compression="snappy")
-        files.mark(records.sparkSession, self._folder(self.count + 1))
+        spark, folder = records.sparkSession, self._folder(self.count + 1)
+        records.write.parquet(folder, "overwrite", compression="snappy")
+        files.mark(spark, folder)
+        files.mark(spark, folder, _own_marker(spark))
 
     def latest(self, spark: SparkSession) -> tuple[DataFrame, int]:
         """The records of the last change, and their size in bytes."""
@@ -63,10 +65,26 @@ class Changes:
         """Make this the present generation."""
         files.mark(spark, self.path, _STARTED)
 
+    def discard_own(self, spark: SparkSession) -> None:
+        """Of a generation that is folded in, delete the changes that this application wrote."""
+        for name in files.marked_folders(spark, self.path, _own_marker(spark)):
+            system, folder = files.locate(spark, files.join(self.path, name))
+            system.delete(folder, True)
+
+    def obsolete(self, spark: SparkSession) -> list[str]:
+        """The folders of earlier generations that still hold changes. Nothing reads them."""
+        root = files.join(self.table_path, _FOLDER)
+        filled = {int(generation) for generation, _ in files.descendants(spark, root, depth=2)}
+        return [files.join(root, str(n)) for n in sorted(filled) if n < self.generation]
+
     def _folder(self, version: int) -> str:
         return files.join(self.path, f"{VERSION}={version}")
 
 
+def _own_marker(spark: SparkSession) -> str:
+    return f"_by-{spark.sparkContext.applicationId}"
+
+
 def key_struct(key: Sequence[str]) -> str:
     """The value by which a record names the rows that it replaces."""
     return f"struct({', '.join(map(identifier, key))})"

@@ -1,5 +1,6 @@
 """Parquet tables: reading, writing with a sound file layout, and replacing rows by key."""
 
+import logging
 import math
 import uuid
 from collections.abc import Collection, Sequence
@@ -24,6 +25,8 @@ MAX_CHANGED_SHARE = 0.2
 # A folder's name takes 255 bytes, and escaping can make three of each.
 _LONGEST_PARTITION_VALUE = 72
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Table:
@@ -145,10 +148,15 @@ class Table:
 
         A partition without changes is left alone if its files average half the target and none is
         twice as large. Wherever the job is stopped, :meth:`read` still gives the same rows.
+
+        Folded changes are deleted only if this application wrote them. Those of other runs are no
+        longer part of the table, and a warning names their folders for the lake's owner to remove.
         """
         self.prepare_change(spark)
         partitions = self._changed_partitions(spark) | self._ill_sized(spark, target_bytes)
         self._rewrite(partitions, self.read(spark, extras=True), target_bytes)
+        for folder in self.changes(spark).obsolete(spark):
+            log.warning("%s is folded in, and can be deleted", folder)
         return sorted(partitions, key=lambda value: value or "")
 
     def file_sizes(self, spark: SparkSession) -> DataFrame:
@@ -292,8 +300,7 @@ class Table:
         if changes.count:
             self._keep_without_folder(self.read(spark, extras=True), changes.following)
             changes.following.start(spark)
-            nothing = empty_frame(spark, self.schema)
-            self._writer(nothing, "static").parquet(changes.path, "overwrite")
+            changes.discard_own(spark)
 
     def _swap_in(
         self, partitions: set[str | None], records: DataFrame, size: int, target_bytes: int

@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from rosterlake.jobs.crawl import crawl
-from rosterlake.sources import catalog, tables
+from rosterlake.sources import catalog, changes, tables
 from rosterlake.sources.changes import Changes
 from rosterlake.sources.tables import Table
 from tests.builders import columns, tally
@@ -64,6 +64,23 @@ def test_rows_are_replaced_without_rewriting_a_file_until_compaction(spark, tabl
     assert sum(on_disk) == len(expected)
 
 
+def test_compaction_deletes_no_change_that_another_run_wrote(
+    spark, table, rows, monkeypatch, caplog
+):
+    table.overwrite(rows(a1=1, b1=1))
+    with monkeypatch.context() as earlier_run:
+        earlier_run.setattr(changes, "_own_marker", lambda _: "_by-another-application")
+        table.replace_rows(rows(a1=0), rows(a1=2))
+    folder = Path(table.changes(spark).path)
+    foreign = set(folder.rglob("*.parquet"))
+    table.replace_rows(rows(a1=0), rows(a1=3))
+
+    assert table.compact(spark) == ["a"] and stored(spark, table) == {"a1": 3, "b1": 1}
+    assert foreign and set(folder.rglob("*.parquet")) == foreign and str(folder) in caplog.text
+    shutil.rmtree(folder)
+    assert table.compact(spark) == [] and stored(spark, table) == {"a1": 3, "b1": 1}
+
+
 def test_many_changes_are_folded_in_unasked(spark, table, rows, monkeypatch):
     monkeypatch.setattr(tables, "MAX_CHANGES", 1)
     for value in range(4):
