@@ -28,6 +28,8 @@ MAX_INDEX_BYTES = 16 * 2**30
 
 _VERDICTS = ("allow", "block")
 _URL_PARTS = "'://([^/?#]*)([^?#]*)'"
+# A user before the host's name, and a final dot or a port after it.
+_AROUND_THE_NAME = r"r'(?s)^.*@|\.?(?::[0-9]*+)?\z'"
 
 
 @dataclass(frozen=True)
@@ -72,7 +74,9 @@ def index_rules(
     return RuleIndex(tuple(names), longest_host)
 
 
-def judge_urls(pages: DataFrame, index: RuleIndex, default: str = "allow") -> DataFrame:
+def judge_urls(
+    pages: DataFrame, index: RuleIndex, default: str = "allow", bare_hosts: bool = False
+) -> DataFrame:
     """Add to each row the ``host`` and ``path`` of its ``url``, its ``rule`` and its ``verdict``.
 
     The host runs from the first ``://`` to the next ``/``, ``?`` or ``#``, with A-Z lower-cased,
@@ -80,6 +84,9 @@ def judge_urls(pages: DataFrame, index: RuleIndex, default: str = "allow") -> Da
     starts with its own. The longest wins, and of equal lengths the one with the longer host.
     Where none fits, the rule is null and the verdict ``default``.
 
+    With ``bare_hosts`` the host loses its user, port and final dot, so that
+    ``me@example.org.:443`` cannot slip past a rule for ``example.org``.
+
     A null URL, or one without ``://``, has an empty host and path. Repeated rows are each judged.
     Other columns are kept, except those named like the four results.
     """
@@ -93,12 +100,10 @@ def judge_urls(pages: DataFrame, index: RuleIndex, default: str = "allow") -> Da
             yield _best_rules(arrays, index.longest_host, as_objects(hosts), as_objects(paths))
 
     url = readable("url")
-    parts = pages.withColumns(
-        {
-            "host": F.expr(_lower_case(f"regexp_extract({url}, {_URL_PARTS}, 1)")),
-            "path": F.expr(f"regexp_extract({url}, {_URL_PARTS}, 2)"),
-        }
-    )
+    host, path = (f"regexp_extract({url}, {_URL_PARTS}, {group})" for group in (1, 2))
+    if bare_hosts:
+        host = f"regexp_replace({host}, {_AROUND_THE_NAME}, '')"
+    parts = pages.withColumns({"host": F.expr(_lower_case(host)), "path": F.expr(path)})
     return parts.withColumn("rule", best_rule("host", "path")).withColumns(
         {"rule": F.col("rule.rule"), "verdict": F.coalesce("rule.verdict", F.lit(default))}
     )

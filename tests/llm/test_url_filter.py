@@ -87,6 +87,20 @@ def test_odd_rules(spark):
         index_rules(rule_frame(spark, rules), max_bytes=10)
 
 
+def test_users_ports_and_final_dots_hide_no_bare_host(spark):
+    wanted = {
+        "s://A.net:443/x": ("a.net", "block"),
+        "s://me:word@you@www.a.net.:/": ("www.a.net", "block"),
+        "s://a.net./": ("a.net", "block"),
+        "s://a.net@b.net/@a.net": ("b.net", "allow"),
+        "s://[::1]:80/": ("[::1]", "allow"),
+        None: ("", "allow"),
+    }
+    index = index_rules(rule_frame(spark, [("a.net", "/", "block")]))
+    judged = judge_urls(columns(spark, url=wanted), index, bare_hosts=True)
+    assert {row.url: (row.host, row.verdict) for row in judged.collect()} == wanted
+
+
 def test_a_colliding_digest_counts_only_for_its_own_string(tmp_path):
     stored = pa.table({"digest": [5, 5, 9], "key": list("abc")})
     (tmp_path / "rules").write_bytes(table_bytes(stored))
