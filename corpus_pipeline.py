@@ -3,13 +3,20 @@
 Every stage takes ``(spark, docs, sf_dir)``. All but the last return the columns of ``docs``.
 """
 
+import argparse
+import uuid
+from collections.abc import Callable, Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from rosterlake.llm.exact_dedup import drop_copies
+from rosterlake.llm.packing import assemble_sequences
 from rosterlake.llm.quality import drop_junk
 from rosterlake.llm.queries import packing_layout, read_table
 from rosterlake.llm.secret_scan import redact_secrets
 from rosterlake.llm.simhash import drop_near_copies
+from rosterlake.session import build_session
 from rosterlake.sources import files, scratch
 
 
@@ -47,17 +54,68 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, keep_in: str | None = None) -> DataFrame:
+def run(
+    spark: SparkSession, sf_dir: str, keep_in: str | None = None, resume: bool = False
+) -> DataFrame:
     """Apply the stages to the folder's ``documents``. An empty table gives no rows.
 
     Each result is written under its stage's name and read back, so a lost executor costs part of
     one stage at most. Without ``keep_in``, that happens in a shared working folder, which lasts
-    until the application ends.
+    until the application ends. A result that is already there is an error, unless ``resume`` says
+    to carry on from it.
     """
     folder = keep_in or scratch.new_folder(spark)
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        path = files.join(folder, name)
-        stage(spark, docs, sf_dir).write.parquet(path)
-        docs = spark.read.parquet(path)
+        docs = _stored(spark, folder, name, partial(stage, spark, docs, sf_dir), resume)
     return docs
+
+
+def write_sequences(
+    spark: SparkSession, sf_dir: str, folder: str, resume: bool = False
+) -> dict[str, int]:
+    """Keep the stages in a folder, and beside them the ``sequences`` of token ids to train on.
+
+    Returns the number of rows of the input and of each result.
+    """
+    run(spark, sf_dir, folder, resume)
+    results = {"documents": read_table(spark, sf_dir, "documents")}
+    results |= {name: spark.read.parquet(files.join(folder, name)) for name, _ in STAGES}
+
+    def sequences() -> DataFrame:
+        return assemble_sequences(packing_layout(results["secret_scan"], with_ids=True))
+
+    results["sequences"] = _stored(spark, folder, "sequences", sequences, resume)
+    return {name: rows.count() for name, rows in results.items()}
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Turn a folder's documents into training sequences, and print what each stage left."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("corpus", help="the folder that holds documents.parquet")
+    parser.add_argument("results", help="the folder for each stage's table and the sequences")
+    parser.add_argument("--resume", action="store_true", help="carry on after a stopped run")
+    parser.add_argument("--master", help="by default, the choice is left to spark-submit")
+    options = parser.parse_args(arguments)
+    spark = build_session(options.master)
+    counts = write_sequences(spark, options.corpus, options.results, options.resume)
+    for name, count in counts.items():
+        print(f"{name}: {count} rows")
+
+
+def _stored(
+    spark: SparkSession, folder: str, name: str, compute: Callable[[], DataFrame], resume: bool
+) -> DataFrame:
+    """A result gets its name only once it is whole, so a stopped write is never taken for one."""
+    path = files.join(folder, name)
+    if not files.exists(spark, path):
+        attempt = files.join(folder, f"unfinished-{name}-{uuid.uuid4().hex}")
+        compute().write.parquet(attempt)
+        files.move(spark, attempt, path)
+    elif not resume:
+        raise FileExistsError(f"{path} holds the result of an earlier run")
+    return spark.read.parquet(path)
+
+
+if __name__ == "__main__":
+    main()
