@@ -1,6 +1,9 @@
 """The five stages together. The texts and the password in them are made up for the tests."""
 
+from zlib import crc32
+
 import pyarrow as pa
+import pytest
 
 import corpus_pipeline
 from rosterlake.llm.queries import packing_layout, read_table
@@ -46,5 +49,30 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, tmp_path):
     assert tally(with_ids.where("crc32(token_ids) = ids_crc32").drop("token_ids")) == tally(layout)
 
 
+def test_a_stopped_run_resumes_and_ends_in_training_sequences(spark, tmp_path, monkeypatch, capsys):
+    def outage(spark, docs, sf_dir):
+        return docs.where("raise_error('made-up outage') IS NULL")
+
+    corpus, results = write_corpus(tmp_path, PLANTED + CLEAN), str(tmp_path / "results")
+    first, second, *later = corpus_pipeline.STAGES
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [first, (second[0], outage), *later])
+    with pytest.raises(Exception, match="made-up outage"):
+        corpus_pipeline.main([corpus, results])
+    with pytest.raises(FileExistsError, match=first[0]):
+        corpus_pipeline.main([corpus, results])
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(first[0], outage), second, *later])
+    corpus_pipeline.main([corpus, results, "--resume"])
+    assert "documents: 39 rows\nquality_classifier: 37 rows\n" in capsys.readouterr().out
+    sequences = spark.read.parquet(f"{results}/sequences").select("sequence_id", "token_ids")
+    ids, layout = dict(sequences.collect()), spark.read.parquet(f"{results}/best_fit_packing")
+    pieces = layout.collect()
+    assert len({piece.doc_id for piece in pieces}) == 34
+    assert sum(map(len, ids.values())) == 4 * sum(piece.length for piece in pieces)
+    for piece in pieces:
+        placed = ids[piece.sequence_id][4 * piece.offset :][: 4 * piece.length]
+        assert crc32(placed) == piece.ids_crc32
+
+
 def test_an_empty_corpus(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(tmp_path, [])).collect() == []
