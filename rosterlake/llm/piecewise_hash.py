@@ -1,13 +1,14 @@
 """Document fingerprints by context-triggered piecewise hashing.
 
-A chunk ends wherever a rolling hash of the last seven bytes is a multiple of the block size, and
-gives one symbol of a signature. Boundaries depend on content and not on position, so an edit
+A chunk ends wherever a rolling hash of the last seven bytes is one below a multiple of the block
+size, and gives one symbol of a signature. Boundaries depend on content, not position, so an edit
 changes only the symbols around it (Kornblum, "Identifying almost identical files using context
 triggered piecewise hashing", 2006). A fingerprint is ``size:signature:signature``; the second is
 for twice the block size, which keeps texts of somewhat different lengths comparable.
 """
 
 import string
+from functools import cache, partial
 from itertools import pairwise
 
 import numpy as np
@@ -66,15 +67,17 @@ def _fingerprints(texts: pa.Array) -> pa.Array:
 
 
 def fingerprint_bytes(data: bytes) -> str:
-    """Start at the block size that should fill a signature, and halve it until one is half full."""
+    """Use the finest block size at which every chunk of the text has a symbol of its own."""
     rolling = _rolling_hashes(data)
     size = MIN_BLOCK_SIZE
     while size * SIGNATURE_SYMBOLS < len(data):
         size *= 2
-    while size > MIN_BLOCK_SIZE and len(_triggers(rolling, size)) < SIGNATURE_SYMBOLS // 2:
+    triggers = cache(partial(_triggers, rolling))
+    while len(triggers(size)) >= SIGNATURE_SYMBOLS:
+        size *= 2
+    while size > MIN_BLOCK_SIZE and len(triggers(size // 2)) < SIGNATURE_SYMBOLS:
         size //= 2
-    fine, coarse = (_signature(data, _triggers(rolling, each)) for each in (size, 2 * size))
-    return f"{size}:{fine}:{coarse}"
+    return f"{size}:{_signature(data, triggers(size))}:{_signature(data, triggers(2 * size))}"
 
 
 def _rolling_hashes(data: bytes) -> np.ndarray:
@@ -85,11 +88,16 @@ def _rolling_hashes(data: bytes) -> np.ndarray:
 
 
 def _triggers(rolling: np.ndarray, size: int) -> np.ndarray:
-    return np.flatnonzero(rolling // size * size == rolling) + 1
+    """Where chunks end. A context that ended the last one ends no other, so runs stay whole."""
+    if size > np.iinfo(rolling.dtype).max:
+        return np.empty(0, np.intp)
+    ends = np.flatnonzero(rolling - rolling // size * size == size - 1)
+    contexts, is_new = rolling[ends], np.ones(len(ends), bool)
+    is_new[1:] = contexts[1:] != contexts[:-1]
+    return ends[is_new] + 1
 
 
 def _signature(data: bytes, triggers: np.ndarray) -> str:
-    """One symbol per chunk. The last chunk takes all that is left, so every byte counts."""
-    bounds = pairwise([0, *triggers[: SIGNATURE_SYMBOLS - 1].tolist(), len(data)])
+    bounds = pairwise([0, *triggers.tolist(), len(data)])
     hashes = (xxhash.xxh32_intdigest(data[start:end]) for start, end in bounds if start < end)
     return "".join([_SYMBOLS[value % len(_SYMBOLS)] for value in hashes])

@@ -59,6 +59,18 @@ def test_a_text_twice_as_long_is_still_comparable(spark):
     assert sum(score > 0.3 for score in compare_texts(spark, pairs)) >= 18
 
 
+def test_a_repetitive_opening_does_not_hide_the_rest(spark):
+    menus = (f"Menu {n}: home, news, contact, imprint and privacy\n" * 80 for n in range(200))
+    first, second = prose(1, 2000), prose(2, 2000)
+    assert max(compare_texts(spark, [(menu + first, menu + second) for menu in menus])) < 0.3
+
+
+@pytest.mark.parametrize("unit", [b"\0", b"\xff", b"ab", bytes(9) + b"x", bytes(range(256))])
+def test_a_periodic_text_has_a_bounded_fingerprint(unit):
+    _, fine, coarse = fingerprint_bytes(unit * 5000).split(":")
+    assert 0 < len(coarse) <= len(fine) <= 64
+
+
 def test_odd_rows(spark):
     found = tally(fingerprint_documents(documents(spark, ODD_ROWS)), "doc_id", "fingerprint")
     assert found == Counter((i, fingerprint_bytes((text or "").encode())) for i, text in ODD_ROWS)
