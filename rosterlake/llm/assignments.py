@@ -4,6 +4,8 @@ The lexer knows the assignments that programming and configuration languages hav
 
     password = "..."      "apiKey": "..."      export DB_PASS=...      <secret>...</secret>
     pwd: str = first + '...'      auth => "${TOKEN}"      ENV['KEY'] := b"..."
+    #define PWD "..."      define('DB_PASS', '...')      setPassword("...")      --password ...
+    <add key="token" value="..."/>      postgres://user:...@host      private_key: |
 
 It starts afresh at each assignment, so that a quote in the prose around a snippet cannot derail it.
 """
@@ -26,17 +28,32 @@ NEUTRAL_ENDINGS = "value val str string text plain b64 base hex prod dev old new
 MIN_LENGTH = 6
 
 _ASSIGNMENT = re.compile(
-    r"""(?<![\w.-]) (?P<name>[\w.-]++)
-    (?: > (?P<element>[^<>\n]++) </
-      | ["']? \]? [ \t]*+
-        (?: :[ \t]*+ (?:\w++\[)? &? (?:[sS]tr|[sS]tring|bytes|Final) [\]?]? [ \t]*+ (?==) )?
-        (?: := | => | <-(?=\ ) | \+?=(?![=~]) | :(?=[ \t"']) )
+    r"""(?<!\w)
+    (?: (?:define|(?:get|put|set)(?:env|default|Property)?|option|config)
+        \( [ \t]*+ ["'] (?P<argument>[\w.-]++) ["'] [ \t]*+ , \s*+
+      | (?:set|with) (?P<setter>[A-Z_]\w*+) \(
+      | (?<=:) // [^\s/:@"']*+ : (?P<login>[^\s/@"']++) @
+      | (?<![.-])
+        (?: (?i:name|key) ["']? [ \t]*+ [:=] [ \t]*+ ["']? (?P<setting>[\w.-]++) ["']? ,? \s*+
+            ["']? (?i:value) ["']? [ \t]*+ [:=]
+          | (?:\#define[ \t]++|ENV[ \t]++|--) (?P<directive>\w[\w-]*+) (?=[ \t]++[^\s:=-])
+          | (?P<name>[\w.-]++)
+            (?: > (?P<element>[^<>\n]++) </
+              | ["']? (?:\[\d*+)? \]? [ \t]*+
+                (?: :?[ \t]*+ (?:\w++\[)? &? (?:[sS]tr|[sS]tring|bytes|Final) [\]?]? [ \t]*+(?==) )?
+                (?: := | => | <-(?=\ ) | \+?=(?![=~]) | :(?=[ \t"']) )
+            )
+        )
     )""",
     re.VERBOSE,
 )
+_TARGETS = ("name", "setting", "directive", "argument", "setter")
+# A YAML value on the following lines: its marker, and the lines that share their indentation.
+_BLOCK_START = re.compile(r"[ \t]++[|>][+-]?[ \t]*+\r?\n(?=( ++))")
+_BLOCK = re.compile(r"( ++)([^\r\n]*+(?:[\r\n]++\1[^\r\n]*+)*+)")
 # A string in any of four quotings, or a bare word that ends where another assignment starts.
 _TERM = re.compile(
-    r"""[ \t(]*+
+    r"""[ \t(]*+ (?: (?:Bearer|Basic)\ (?=\S{12}|\$) )?
     (?: [bfruBFRU@]{0,2}
         (?: "{3}(?P<long>(?:[^"]|"(?!""))*+)"{3} | "(?P<double>(?:[^"\\\n]|\\.)*+)"
           | '(?P<single>(?:[^'\\\n]|\\.)*+)' | `(?P<tick>[^`\n]*+)` )
@@ -58,11 +75,15 @@ _PLACEHOLDER = re.compile(
 
 
 class Literal(NamedTuple):
-    """A stretch of the text that is a value in itself. A bare one has no quotes."""
+    """A stretch of the text that is a value in itself.
+
+    A bare one has no quotes. As the argument of a call, it can only be the name of a variable.
+    """
 
     start: int
     end: int
     is_bare: bool = False
+    is_argument: bool = False
 
 
 @dataclass(eq=False)
@@ -112,20 +133,36 @@ def _lex(text: str) -> Iterator[Binding]:
     position = 0
     while assignment := _ASSIGNMENT.search(text, position):
         position = assignment.end()
-        if assignment["element"]:
-            terms, position = [Literal(*assignment.span("element"))], assignment.start("element")
+        # Only the password in a URL is known by its place instead of a name.
+        name = next(filter(None, assignment.group(*_TARGETS)), "url password")
+        if (form := assignment.lastgroup) in ("element", "login"):
+            terms, position = [Literal(*assignment.span(form))], assignment.start(form)
+        elif block := _secret_block(text, name, assignment):
+            terms, position = [block], block.end
         else:
-            terms = list(_value(text, position))
+            terms = list(_value(text, position, is_argument=form in ("argument", "setter")))
         # A lone value is searched again, as it may hold assignments, like a connection string.
         if len(terms) > 1:
             position = terms[-1].end
         if terms:
-            yield Binding(assignment["name"], terms)
+            yield Binding(name, terms)
+
 
+def _secret_block(text: str, name: str, assignment: re.Match) -> Literal | None:
+    """The lines indented under a sensitive name. Other blocks are searched like any text."""
+    opening = _BLOCK_START.match(text, assignment.end())
+    if opening is None or not name_weight(name):
+        return None
+    column = assignment.start() - text.rfind("\n", 0, assignment.start()) - 1
+    if len(opening[1]) <= column:
+        return None
+    block = Literal(*_BLOCK.match(text, opening.end()).span(2))
+    return block if _is_concrete(text, block) else None
 
-def _value(text: str, position: int) -> Iterator[Literal]:
+
+def _value(text: str, position: int, is_argument: bool) -> Iterator[Literal]:
     while term := _TERM.match(text, position):
-        yield Literal(*term.span(term.lastgroup), is_bare=term.lastgroup == "bare")
+        yield Literal(*term.span(term.lastgroup), term.lastgroup == "bare", is_argument)
         if (joiner := _JOINER.match(text, term.end())) is None:
             return
         position = joiner.end()
@@ -164,6 +201,8 @@ def _is_concrete(text: str, literal: Literal) -> bool:
         return False
     if not literal.is_bare:
         return True
+    if literal.is_argument:
+        return False
     if value.isalpha():
         return _STATEMENT_END.match(text, literal.end) is not None
     return not re.sub("[_.]", "", value).isalpha()

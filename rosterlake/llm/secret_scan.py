@@ -34,7 +34,7 @@ Span = tuple[str, int, int, float]
 _SPANS = "array<struct<kind: string, start: int, end: int, score: double>>"
 _SPAN = pa.struct({"kind": "string", "start": "int32", "end": "int32", "score": "double"})
 # Every finding contains a match of this, which one pass of Arrow's DFA rules out for most prose.
-_ANY_SIGN = r"[:=]|<[-/]|AKIA|[0-9a-f]{24}"
+_ANY_SIGN = r"[:=]|<[-/]|\S\(|--|#define|ENV|AKIA|[0-9a-f]{24}"
 
 
 def find_secrets(docs: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:

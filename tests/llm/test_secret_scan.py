@@ -60,16 +60,48 @@ def test_lexing_never_disturbs_the_patterns(text):
         ('x = "first-1"\nx = "second-2"\npwd = x\nx = "third-3"', ["second-2"]),
         ("pwd: ${LATER}\nLATER=l4ter-on", ["l4ter-on"]),
         ('part = "9f8e7d"\nauth = f"k-{part}"', ["9f8e7d", "k-"]),
+        ('var pwd string = "g0pher-hole"', ["g0pher-hole"]),
+        ('const char pwd[] = "c4stle!"', ["c4stle!"]),
+        ('#define WIFI_PASS "r0uter-9"', ["r0uter-9"]),
+        ("ENV DB_PASS wh4le-song", ["wh4le-song"]),
+        ("client --user me --password t0p-hat --verbose", ["t0p-hat"]),
+        ("define('DB_PASSWORD', 'el3phant!');", ["el3phant!"]),
+        ('os.environ.get("API_TOKEN", "f4ll-back")', ["f4ll-back"]),
+        ('K = "c0ffee-bean"; source.setPassword(K);', ["c0ffee-bean"]),
+        ('<add key="smtp.password" value="p0st-box"/>', ["p0st-box"]),
+        ("- name: DB_PASSWORD\n  value: h3lm-wheel\n- name: X\n  value: pl4in-1", ["h3lm-wheel"]),
+        ('url = "postgres://me:sl0w!owl@db.test:5432/x"', ["sl0w!owl"]),
+        ("X=r3d-kite\nURL=redis://:${X}@cache.test", ["r3d-kite"]),
+        ("Authorization: Bearer m4de.up.t0ken", ["m4de.up.t0ken"]),
+        ("tls:\n  private_key: |\n    Zm9v\n    YmFy\n  port: 1", ["Zm9v\n    YmFy"]),
+        ("script: |\n  cd app\n  pwd='n3sted!'\n", ["n3sted!"]),
     ],
 )
 def test_literals_that_reach_a_sensitive_name_are_found(text, secrets):
     assert lexed(text) == secrets
 
 
+def test_secrets_without_an_assignment_sign_are_masked(spark):
+    forms = ['#define PWD "{}"', "ENV PWD {}", "run --pwd {}", 'setPwd("{}")']
+    docs = documents(spark, enumerate(form.format("s1lent-fox") for form in forms))
+    assert tally(redact_secrets(docs, mask="*"), "text") == Counter(f.format("*") for f in forms)
+
+
+@pytest.mark.parametrize("unit", ["-", " pwd: |\n", "://a:", "name:", "setA(", "--a ", "ENV "])
+def test_repeated_openings_take_linear_time(unit):
+    start = time.process_time()
+    scan(unit * 30_000)
+    assert time.process_time() - start < 5
+
+
 @pytest.mark.parametrize(
     "text",
     [
         'password_file = "/etc/app/pw.txt"',
+        'rows.select("password", "user_1"); user.set_password(typed_in2)',
+        "Use the --password option, or --token --verbose1.",
+        "https://db.test:5432/a@b and ftp://me:password@db.test",
+        "db:\n  pwd: |\n  host: db-0001",
         'sort_key = "created_at"; compass = "north-east"',
         'pwd = "changeme"; auth = "<your key>"; creds = "${UNSET}"; pw = "********"',
         'pwd = os.environ["PWD_1"]; auth = load_auth2(); creds = other.creds',
