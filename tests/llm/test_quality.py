@@ -84,6 +84,24 @@ def test_a_corpus_without_junk_loses_nothing(spark):
     assert drop_junk(documents(spark, [(n, prose(n, 10 * n)) for n in range(1, 40)])).count() == 39
 
 
+def in_script(text: str, first_letter: str, marks: dict[str, str]) -> str:
+    """The same made-up prose in another alphabet, with that script's spacing and punctuation."""
+    spelt = "".join(chr(ord(first_letter) + ord(c) % 26) if c.isalpha() else c for c in text)
+    return spelt.translate(str.maketrans(marks))
+
+
+def test_prose_in_other_scripts_is_kept_and_its_junk_is_not(spark, model):
+    scripts = {"а": {}, "ا": {".": "۔"}, "क": {".": "।"}, "一": {".": "。", ",": "，", " ": ""}}
+    texts = [
+        in_script(prose(seed, 300).replace(" and", ", and"), letter, marks)
+        for letter, marks in scripts.items()
+        for seed in range(5)
+    ]
+    junk = [(-1, SPOILERS[-1](text)) for text in texts]
+    kept = drop_junk(documents(spark, [*enumerate(texts), *junk]), model)
+    assert tally(kept, "doc_id") == Counter(range(len(texts)))
+
+
 def test_odd_rows(spark, model):
     docs = documents(spark, ODD_ROWS)
     scored = classify_quality(docs).collect()
