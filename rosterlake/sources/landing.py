@@ -1,15 +1,15 @@
 """CSV files that wait to be loaded: naming them, deciding which to skip, and reading them."""
 
-import csv
 import hashlib
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, DataFrameReader, Row, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, Row, SparkSession
 from pyspark.sql import functions as F
 
+from rosterlake.functions.csv_fields import csv_fields
 from rosterlake.functions.sql import ddl, named
 from rosterlake.operators.cleaning import with_inferred_types
 from rosterlake.operators.joins import broadcast_if_small
@@ -112,9 +112,8 @@ def read_csv(spark: SparkSession, file: LandingFile, typed: bool = False) -> Dat
     Empty fields are null, short records are filled with nulls and extra fields are dropped.
     """
     if file.as_records:
-        schema = ddl({f"_c{position}": "STRING" for position in range(len(file.header))})
         records = spark.read.schema("value STRING").parquet(file.path)
-        fields = records.select(F.from_csv("value", schema, _DIALECT).alias("f")).select("f.*")
+        fields = records.select(_parsed(len(file.header))).select("fields.*")
     else:
         fields = read_fields(spark.read.option("recursiveFileLookup", True), [file])
     if typed:
@@ -144,6 +143,12 @@ def read_fields(
     return records.where(f"({is_blank_line}) IS NOT TRUE").drop("_ragged", *names[width:])
 
 
+def _parsed(width: int) -> Column:
+    """The first so many ``fields`` of the record in ``value``."""
+    schema = ddl({f"_c{position}": "STRING" for position in range(width)})
+    return F.from_csv("value", schema, _DIALECT).alias("fields")
+
+
 def _inspect(spark: SparkSession, listed: Sequence[Row]) -> dict[str, dict]:
     """By name, the fields of a :class:`LandingFile` that depend on its content, if it has any."""
     by_name = {file.file_name: file for file in listed}
@@ -158,9 +163,10 @@ def _inspect(spark: SparkSession, listed: Sequence[Row]) -> dict[str, dict]:
         for file in irregular:
             path = files.join(folder, f"file_id={file.file_id}")
             places[file.file_name] = {"path": path, "as_records": True}
+    headers = _headers(spark, found)
     return {
         name: {
-            "header": [field or None for field in next(csv.reader([summary.first.value]))],
+            "header": headers[name],
             "skip_reason": None if summary.filled > 1 else NO_ROWS,
             **places[name],
         }
@@ -168,6 +174,17 @@ def _inspect(spark: SparkSession, listed: Sequence[Row]) -> dict[str, dict]:
     }
 
 
+def _headers(spark: SparkSession, summaries: dict[str, Row]) -> dict[str, list[str | None]]:
+    """Each file's column names, read by the same parser as its records."""
+    firsts = [(name, summary.first.value) for name, summary in summaries.items()]
+    sized = small_frame(spark, firsts, "name STRING, value STRING").select(
+        "*", *named(width=f"size({csv_fields('value')})")
+    )
+    (widest,) = sized.selectExpr("nvl(max(width), 1)").first()
+    parsed = sized.select("name", "width", _parsed(widest)).collect()
+    return {name: list(fields[:width]) for name, width, fields in parsed}
+
+
 def _summaries(lines: DataFrame) -> dict[str, Row]:
     """A file ``is_plain`` if Spark can split it: the header comes first, and lines are records."""
     first = f"min(struct(position, value)) FILTER (WHERE {multiline.IS_FILLED})"

@@ -116,6 +116,22 @@ def test_a_header_is_found_after_any_number_of_empty_lines(spark, load, block_by
         assert load({"t.csv": "\n" * 2000 + "a,b\n1,2\n"}) == {"t": ("LOADED", 1)}
 
 
+def test_a_header_is_parsed_like_a_record(spark, load, lake):
+    line = '"Oak" ,"a, ""b""",a 5" gap,'
+    assert load({"t.csv": f"{line}\n{line}\n", "wider.csv": "a,b,c,d,e\n"})["t"] == ("LOADED", 1)
+    stored = spark.read.parquet(table_path(lake.bronze, "t"))
+    assert stored.columns[:5] == [*stored.first()[:3], "column_4", "source_file_name"]
+
+
+def test_one_endless_line_does_not_stop_the_other_files(load):
+    outcomes = load({"blob.csv": "x" * 200_000, "t.csv": "a\n1\n"})
+    assert outcomes == {"blob": ("NO_ROWS", 0), "t": ("LOADED", 1)}
+
+
+def test_a_folder_of_only_empty_files_is_reported(load):
+    assert load({"empty.csv": ""}) == {"empty": ("NO_COLUMNS", 0)}
+
+
 def test_files_that_spark_would_pass_over_are_reported(load):
     outcomes = load({"_under.csv": "a\n1\n", ".dot.csv": "a\n1\n"})
     assert outcomes == dict.fromkeys(["_under", ".dot"], ("HIDDEN_NAME", 0))
