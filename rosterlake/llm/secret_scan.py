@@ -37,19 +37,24 @@ _SPAN = pa.struct({"kind": "string", "start": "int32", "end": "int32", "score":
 _ANY_SIGN = r"[:=]|<[-/]|\S\(|--|#define|ENV|AKIA|[0-9a-f]{24}"
 
 
-def find_secrets(docs: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
+def find_secrets(
+    docs: DataFrame, min_score: float = MIN_SCORE, whole_matches: bool = False
+) -> DataFrame:
     """Each row's ``doc_id`` and the ``spans`` of the secrets in its whole text.
 
     A span has a ``kind``, a ``start`` and an exclusive ``end`` in code points, and a ``score``,
     which is 1 for a pattern. Spans are sorted by start, then by kind as :data:`PATTERNS` lists
     them. Kinds may overlap, but lexing does not repeat a span that a pattern found.
 
+    A span covers just the secret. With ``whole_matches`` it covers all that its pattern matched,
+    which for an assignment starts at the name.
+
     A null or empty text has no spans. Repeated rows are each scanned, no rows give no rows, and
     other columns are ignored.
     """
 
     def spans(texts: pa.Array) -> pa.Array:
-        return pa.array(_scan_all(texts, min_score), pa.list_(_SPAN))
+        return pa.array(_scan_all(texts, min_score, whole_matches), pa.list_(_SPAN))
 
     return docs.select("doc_id", map_texts(docs.sparkSession, spans, _SPANS).alias("spans"))
 
@@ -78,26 +83,31 @@ def redact_secrets(
     return docs.withColumns(replacements)
 
 
-def scan(text: str, min_score: float = MIN_SCORE) -> list[Span]:
+def scan(text: str, min_score: float = MIN_SCORE, whole_matches: bool = False) -> list[Span]:
     """The spans of one text, as :func:`find_secrets` describes them."""
-    spans = list(_pattern_spans(text))
-    known = {(start, end) for _, start, end, _ in spans}
+    spans, known = [], set()
+    for kind, match in _pattern_matches(text):
+        secret = match.span(match.lastindex)
+        known.add(secret)
+        spans.append((kind, *(match.span() if whole_matches else secret), 1.0))
     lexed = sensitive_literals(text, min_score)
     spans += [(LEXED_KIND, *span) for span in lexed if span[:2] not in known]
     return sorted(spans, key=lambda span: span[1])
 
 
-def _scan_all(texts: pa.Array, min_score: float) -> list[list[Span]]:
+def _scan_all(texts: pa.Array, min_score: float, whole_matches: bool = False) -> list[list[Span]]:
     has_sign = pc.match_substring_regex(texts, _ANY_SIGN).to_pylist()
-    return [scan(text.as_py(), min_score) if sign else [] for text, sign in zip(texts, has_sign)]
+    return [
+        scan(text.as_py(), min_score, whole_matches) if sign else []
+        for text, sign in zip(texts, has_sign)
+    ]
 
 
-def _pattern_spans(text: str) -> Iterator[Span]:
+def _pattern_matches(text: str) -> Iterator[tuple[str, re.Match]]:
     for kind, (pattern, min_length) in PATTERNS.items():
         for match in re.finditer(pattern, text, re.ASCII):
-            start, end = match.span(match.lastindex)
-            if end - start >= min_length:
-                yield kind, start, end, 1.0
+            if len(match[match.lastindex]) >= min_length:
+                yield kind, match
 
 
 def _masked(text: str, spans: list[Span], mask: str) -> str:

@@ -19,9 +19,10 @@ FRAGMENTS = [*"=: \"'\n+😀$xſ", "Token", "api_key", "ſecret", "abc123", "${x
 FRAGMENTS += [HEX[:13], ACCESS[:11]]
 
 
-def pattern_spans(text: str) -> list[tuple[str, int, int]]:
+def pattern_spans(text: str, group: int = 2) -> list[tuple[str, int, int]]:
     assign = r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
-    spans = [("assign", *m.span(2), 6) for m in re.finditer(assign, text, re.I | re.A)]
+    matches = re.finditer(assign, text, re.I | re.A)
+    spans = [("assign", *m.span(group), 6) for m in matches if len(m[2]) >= 6]
     spans += [("access", *m.span(), 20) for m in re.finditer("AKIA[A-Z0-9]+", text)]
     spans += [("hex", *m.span(), 24) for m in re.finditer("[0-9a-f]+", text)]
     return sorted((s[:3] for s in spans if s[2] - s[1] >= s[3]), key=lambda span: span[1])
@@ -161,7 +162,7 @@ def test_odd_rows_are_scanned_and_masked(spark):
 
 def test_digests_of_the_sample(spark, data_root):
     def summary(text: str) -> tuple:
-        spans = pattern_spans(text)
+        spans = pattern_spans(text, group=0)
         kinds = Counter(kind for kind, *_ in spans)
         digest = sha256(",".join(":".join(map(str, span)) for span in spans).encode())
         return kinds["assign"], kinds["access"], kinds["hex"], digest.hexdigest()
@@ -171,3 +172,18 @@ def test_digests_of_the_sample(spark, data_root):
     assert physical_plan(result).count("over_texts") == 1
     wanted = Counter((doc_id, *summary(text)) for doc_id, text in stored_rows(folder))
     assert tally(result.drop("spans")) == wanted
+
+
+def test_the_report_spans_an_assignment_from_its_name(spark, tmp_path):
+    wanted = {
+        f'😀 Token = "{HEX}"': "assign:2:43,hex:11:43",
+        f"apikey:{ACCESS}": "assign:0:27,access:7:27",
+        "\0é\r\n" * 50_000 + "passwd=abc123": "assign:200000:200013",
+        "password=abc12": "",
+        None: "",
+    }
+    documents(spark, enumerate(wanted)).write.parquet(str(tmp_path / "documents.parquet"))
+    found = queries.secret_spans(spark, str(tmp_path)).orderBy("doc_id").collect()
+    for row, base in zip(found, wanted.values(), strict=True):
+        assert row[1:4] == tuple(map(base.count, ["assign", "access", "hex"]))
+        assert row.base_sha256 == sha256(base.encode()).hexdigest() and base in row.spans
