@@ -54,3 +54,12 @@ def test_a_merge_stores_its_winners_without_shuffling_them_again(spark, lake, br
     (plan,) = written("/_changes/")
     assert "Exchange" not in plan and "Sort" not in plan
     assert tally(lake.staffing.read(spark), "state", "hrs_rn") == {("XA", 2): 1}
+
+
+def test_of_many_keys_only_likely_hits_are_joined(spark, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(joins, "SIEVE_WORD", "shiftrightunsigned(_hash, 61)")
+    rows = spark.range(2000).selectExpr("-id AS value", "id", "'2024-04' AS year_month")
+    lookup = Lookup.of(rows.where("id < 100").drop("value"))
+    assert 100 < lookup.candidates(rows).count() < 500
+    assert tally(lookup.hits(rows)) == tally(rows.where("id < 100"))
