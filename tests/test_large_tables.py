@@ -63,3 +63,12 @@ def test_of_many_keys_only_likely_hits_are_joined(spark, monkeypatch):
     lookup = Lookup.of(rows.where("id < 100").drop("value"))
     assert 100 < lookup.candidates(rows).count() < 500
     assert tally(lookup.hits(rows)) == tally(rows.where("id < 100"))
+
+
+def test_a_batch_leaves_no_working_files_behind(spark, lake, tmp_path):
+    working = Path(urlparse(scratch.shared_folder(spark)).path)
+    before = set(working.rglob("*"))
+    write_table(tmp_path / "inbox/1.parquet", "staffing_raw", [day()])
+    stream = watch(spark, str(tmp_path / "inbox"), STAFFING.schema)
+    maintain_silver(stream, lake).run(str(tmp_path / "checkpoint"))
+    assert set(working.rglob("*")) <= before and lake.staffing.read(spark).count() == 1
