@@ -6,7 +6,6 @@ All rows are made up for the tests. Limits are lowered so that a few of them cou
 from dataclasses import replace
 from datetime import datetime
 from pathlib import Path
-from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -65,10 +64,20 @@ def test_of_many_keys_only_likely_hits_are_joined(spark, monkeypatch):
     assert tally(lookup.hits(rows)) == tally(rows.where("id < 100"))
 
 
-def test_a_batch_leaves_no_working_files_behind(spark, lake, tmp_path):
-    working = Path(urlparse(scratch.shared_folder(spark)).path)
-    before = set(working.rglob("*"))
+def test_a_batch_leaves_no_working_files_behind(spark, lake, tmp_path, monkeypatch):
+    working = tmp_path / "working"
+    monkeypatch.setattr(scratch, "shared_folder", lambda _: str(working))
     write_table(tmp_path / "inbox/1.parquet", "staffing_raw", [day()])
     stream = watch(spark, str(tmp_path / "inbox"), STAFFING.schema)
     maintain_silver(stream, lake).run(str(tmp_path / "checkpoint"))
-    assert set(working.rglob("*")) <= before and lake.staffing.read(spark).count() == 1
+    assert list(working.iterdir()) == [] and lake.staffing.read(spark).count() == 1
+
+
+def test_compaction_shuffles_its_rows_once(spark, lake, bronze, written):
+    for number in "12":
+        lake.staffing.append(clean_staffing(bronze(day(provnum=number))))
+    earlier = len(written(lake.silver))
+    assert lake.staffing.compact(spark) == ["QV"]
+    staging, _ = written(lake.silver)[earlier:]
+    assert "hashpartitioning" not in staging and "Sort" not in staging
+    assert tally(lake.staffing.read(spark), "ccn") == {"000001": 1, "000002": 1}
