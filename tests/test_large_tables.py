@@ -81,3 +81,17 @@ def test_compaction_shuffles_its_rows_once(spark, lake, bronze, written):
     staging, _ = written(lake.silver)[earlier:]
     assert "hashpartitioning" not in staging and "Sort" not in staging
     assert tally(lake.staffing.read(spark), "ccn") == {"000001": 1, "000002": 1}
+
+
+@pytest.mark.parametrize("layout", PARTITION_COLUMNS)
+def test_silver_takes_more_tasks_for_more_rows(spark, lake, bronze, tmp_path, monkeypatch, layout):
+    monkeypatch.setattr(session, "MAX_ROWS_PER_TASK", 50)
+    rows = [day(provnum=str(number), workdate="20240531") for number in range(400)]
+    rows += [day(provnum="1", workdate="20240531", state=state) for state in (None, "XA", "x" * 99)]
+    rows += [day(hrs_rn=str(hours % 70), provname=str(hours)) for hours in range(130)]
+    inputs = write_inputs(tmp_path / "in", staffing_raw=rows)
+    lake = replace(lake, bronze=inputs, partition_column=layout)
+    silver.write_staffing(spark, lake)
+    wanted = clean_staffing(bronze(*rows))
+    assert tally(lake.staffing.read(spark, extras=True), *wanted.columns) == tally(wanted)
+    assert len(list(Path(lake.staffing.path).glob("*=*/*.parquet"))) >= 8
