@@ -83,6 +83,30 @@ def test_compaction_shuffles_its_rows_once(spark, lake, bronze, written):
     assert tally(lake.staffing.read(spark), "ccn") == {"000001": 1, "000002": 1}
 
 
+def test_unchanged_rows_pass_by_the_join_with_large_changes(
+    spark, lake, bronze, monkeypatch, capsys
+):
+    monkeypatch.setattr(changes, "SMALL_CHANGES_BYTES", 0)
+    catalog.publish(lake.staffing, clean_staffing(bronze(day(), day(provnum="2"))))
+    for hours in "12":
+        newer = clean_staffing(bronze(day(state=None, hrs_rn=hours)))
+        lake.staffing.replace_rows(newer, newer)
+    catalog.refresh(spark, lake.staffing)
+    for days in (spark.table(lake.staffing.catalog_name), lake.staffing.read(spark, extras=True)):
+        assert tally(days, "state", "hrs_rn") == {(None, 2): 1, ("QV", 8): 1}
+        days.select("hrs_rn").explain()
+        assert "bit_or" in capsys.readouterr().out
+
+
+def test_a_sparse_lookup_equals_a_left_join(spark, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(joins, "SIEVE_WORD", "shiftrightunsigned(_hash, 63)")
+    rows = spark.range(600).selectExpr("nullif(id % 300, 7) AS key", "id")
+    table = spark.range(50).selectExpr("nullif(id, 7) AS key", "-id AS note")
+    joined = joins.sparse_lookup(rows, table, ["key"])
+    assert tally(joined) == tally(rows.join(table, "key", "left"))
+
+
 @pytest.mark.parametrize("layout", PARTITION_COLUMNS)
 def test_silver_takes_more_tasks_for_more_rows(spark, lake, bronze, tmp_path, monkeypatch, layout):
     monkeypatch.setattr(session, "MAX_ROWS_PER_TASK", 50)
