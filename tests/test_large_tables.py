@@ -107,6 +107,22 @@ def test_a_sparse_lookup_equals_a_left_join(spark, monkeypatch):
     assert tally(joined) == tally(rows.join(table, "key", "left"))
 
 
+def test_days_are_summed_before_the_join_with_many_months(
+    spark, lake, bronze, written, monkeypatch
+):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    for hours in "12":
+        days = clean_staffing(bronze(day(hrs_rn=hours), day(provnum="2", hrs_rn=hours)))
+        lake.staffing.overwrite(days)
+        gold.refresh_fact(spark, lake, days.where("ccn = '000001'"))
+    (plan,) = written("/_changes/")
+    assert plan.index("LeftSemi") < plan.index("partial_count")
+    assert tally(lake.fact.read(spark), "ccn", "total_rn_hours") == {
+        ("000001", 2): 1,
+        ("000002", 1): 1,
+    }
+
+
 @pytest.mark.parametrize("layout", PARTITION_COLUMNS)
 def test_silver_takes_more_tasks_for_more_rows(spark, lake, bronze, tmp_path, monkeypatch, layout):
     monkeypatch.setattr(session, "MAX_ROWS_PER_TASK", 50)
