@@ -123,6 +123,13 @@ def test_days_are_summed_before_the_join_with_many_months(
     }
 
 
+def test_a_rehearsal_writes_each_batch_alone_and_unsorted(spark, lake, bronze, written):
+    history = bronze(*(day(provnum=str(number)) for number in range(30)))
+    rehearse(history, lambda stream: monitor_quality(stream, lake), batches=2)
+    assert ["Sort" in plan for plan in written("/waiting")] == [False, False]
+    assert tally(lake.load_quality.read(spark), "row_count") == {30: 1}
+
+
 @pytest.mark.parametrize("layout", PARTITION_COLUMNS)
 def test_silver_takes_more_tasks_for_more_rows(spark, lake, bronze, tmp_path, monkeypatch, layout):
     monkeypatch.setattr(session, "MAX_ROWS_PER_TASK", 50)
