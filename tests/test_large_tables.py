@@ -3,8 +3,10 @@
 All rows are made up for the tests. Limits are lowered so that a few of them count as many.
 """
 
+import re
 from dataclasses import replace
 from datetime import datetime
+from itertools import product
 from pathlib import Path
 
 import pytest
@@ -16,7 +18,7 @@ from rosterlake.jobs.merge import merge_delivery
 from rosterlake.operators import joins
 from rosterlake.plans.staffing import clean_staffing
 from rosterlake.sources import catalog, changes, scratch
-from rosterlake.sources.feeds import STAFFING
+from rosterlake.sources.feeds import HOURS, STAFFING
 from rosterlake.sources.lake import PARTITION_COLUMNS
 from rosterlake.sources.lookup import Lookup
 from rosterlake.streaming.monitors import monitor_quality
@@ -142,3 +144,18 @@ def test_silver_takes_more_tasks_for_more_rows(spark, lake, bronze, tmp_path, mo
     wanted = clean_staffing(bronze(*rows))
     assert tally(lake.staffing.read(spark, extras=True), *wanted.columns) == tally(wanted)
     assert len(list(Path(lake.staffing.path).glob("*=*/*.parquet"))) >= 8
+
+
+def test_hours_cross_the_shuffle_packed_and_arrive_unchanged(spark, lake, bronze, capsys):
+    hours = ["0", "27.55", "20971.51", "20971.52", "0.005", "0.30000000000000004", "-8", "1e300"]
+    rows = bronze(
+        *(
+            day(provnum=str(number), **{name: value})
+            for number, (name, value) in enumerate(product(HOURS, hours))
+        )
+    )
+    days, wanted = silver.arranged_staffing(rows, lake), clean_staffing(rows)
+    days.explain()
+    (shuffled,) = re.findall(r"Exchange .*REPARTITION_BY_NUM.*\n(.*)", capsys.readouterr().out)
+    assert len(re.findall(r"AS _narrow_\d+#\d+L", shuffled)) == 3
+    assert tally(days, *wanted.columns) == tally(wanted)
