@@ -6,8 +6,16 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from rosterlake.jobs.gold import refresh_gold
-from rosterlake.operators.validation import Rule
-from rosterlake.plans.staffing import RULES, WORK_MONTH, day_keys, valid_rows, winning_days
+from rosterlake.operators.validation import Rule, passing
+from rosterlake.plans.staffing import (
+    RULES,
+    WORK_MONTH,
+    day_keys,
+    keyed_rows,
+    valid_rows,
+    winning_days,
+    with_numbers,
+)
 from rosterlake.session import together
 from rosterlake.sources import catalog, history
 from rosterlake.sources.lake import BATCH, Lake
@@ -32,9 +40,10 @@ def withdraw_loads(
     history.record_withdrawal(spark, lake, first, last)
 
     def restore_days() -> None:
-        others = valid_rows(history.standing_rows(spark, lake, extras=True).drop(BATCH), rules)
-        rivals = Lookup.of(days).hits(others.selectExpr("*", WORK_MONTH)).drop(MONTH)
-        lake.staffing.replace_rows(days, winning_days(rivals))
+        standing = history.standing_rows(spark, lake, extras=True).drop(BATCH)
+        others, lookup = keyed_rows(passing(standing, rules)), Lookup.of(days)
+        rivals = with_numbers(lookup.candidates(others.selectExpr("*", WORK_MONTH)).drop(MONTH))
+        lake.staffing.replace_rows(days, lookup.confirmed(winning_days(rivals)))
 
     together(spark, restore_days, lambda: lake.rejected.delete(spark, is_withdrawn))
     for table in (lake.staffing, lake.rejected):

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrameWriter
 from rosterlake import session
 from rosterlake.jobs import gold, silver
 from rosterlake.jobs.merge import merge_delivery
+from rosterlake.jobs.rollback import withdraw_loads
 from rosterlake.operators import joins
 from rosterlake.plans.staffing import clean_staffing
 from rosterlake.sources import catalog, changes, scratch
@@ -159,3 +160,16 @@ def test_hours_cross_the_shuffle_packed_and_arrive_unchanged(spark, lake, bronze
     (shuffled,) = re.findall(r"Exchange .*REPARTITION_BY_NUM.*\n(.*)", capsys.readouterr().out)
     assert len(re.findall(r"AS _narrow_\d+#\d+L", shuffled)) == 3
     assert tally(days, *wanted.columns) == tally(wanted)
+
+
+def test_a_withdrawal_settles_days_before_the_join_with_many_of_them(
+    spark, lake, tmp_path, written, monkeypatch
+):
+    rows = [day(hrs_rn=hours) for hours in "132"] + [day(NEW, hrs_rn="9"), day(provnum="2")]
+    lake = replace(lake, bronze=write_inputs(tmp_path / "in", staffing_raw=rows))
+    silver.write_staffing(spark, lake)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    withdraw_loads(spark, lake, NEW.date(), NEW.date())
+    (plan,) = written("/_changes/")
+    assert plan.index("LeftSemi") < plan.index("partial_max")
+    assert tally(lake.staffing.read(spark), "ccn", "hrs_rn") == {("000001", 3): 1, ("000002", 8): 1}
