@@ -17,7 +17,7 @@ from rosterlake.jobs import gold, silver
 from rosterlake.jobs.merge import merge_delivery
 from rosterlake.jobs.rollback import withdraw_loads
 from rosterlake.operators import joins
-from rosterlake.plans.staffing import clean_staffing
+from rosterlake.plans.staffing import clean_staffing, typed_rows
 from rosterlake.sources import catalog, changes, scratch
 from rosterlake.sources.feeds import HOURS, STAFFING
 from rosterlake.sources.lake import PARTITION_COLUMNS
@@ -173,3 +173,12 @@ def test_a_withdrawal_settles_days_before_the_join_with_many_of_them(
     (plan,) = written("/_changes/")
     assert plan.index("LeftSemi") < plan.index("partial_max")
     assert tally(lake.staffing.read(spark), "ccn", "hrs_rn") == {("000001", 3): 1, ("000002", 8): 1}
+
+
+def test_each_number_of_a_row_is_parsed_once(spark, tmp_path, capsys):
+    rows = [day(hrs_rn="0.5", hrs_lpn="0.5d", hrs_cna="0.1e999")]
+    bronze = read_feed(spark, write_inputs(tmp_path, staffing_raw=rows), STAFFING)
+    typed = typed_rows(bronze).select("mdscensus", "hrs_rn", "hrs_lpn", "hrs_cna")
+    typed.explain("codegen")
+    assert capsys.readouterr().out.count("Double.valueOf") == len(typed.columns)
+    assert tally(typed) == {(10, 0.5, 0, 0): 1}
