@@ -19,9 +19,10 @@ from rosterlake.jobs.rollback import withdraw_loads
 from rosterlake.operators import joins
 from rosterlake.plans.staffing import clean_staffing, typed_rows
 from rosterlake.sources import catalog, changes, scratch
-from rosterlake.sources.feeds import HOURS, STAFFING
+from rosterlake.sources.feeds import HOURS, STAFFING, read_feed
 from rosterlake.sources.lake import PARTITION_COLUMNS
 from rosterlake.sources.lookup import Lookup
+from rosterlake.sources.tables import Table
 from rosterlake.streaming.monitors import monitor_quality
 from rosterlake.streaming.runner import rehearse, watch
 from rosterlake.streaming.silver import maintain_silver
@@ -182,3 +183,26 @@ def test_each_number_of_a_row_is_parsed_once(spark, tmp_path, capsys):
     typed.explain("codegen")
     assert capsys.readouterr().out.count("Double.valueOf") == len(typed.columns)
     assert tally(typed) == {(10, 0.5, 0, 0): 1}
+
+
+@pytest.fixture
+def reading_tasks(spark, tmp_path, monkeypatch):
+    """Forty tasks' worth of bronze in ``tmp_path``, and how many scan it in each overwrite."""
+    for number in range(40):
+        path = tmp_path / f"staffing_raw.parquet/{number}.parquet"
+        write_table(path, "staffing_raw", [day(provnum=f"{number:06}")])
+    counts, overwrite = [], Table.overwrite
+
+    def count_and_overwrite(table, *args, **options):
+        counts.append(read_feed(spark, str(tmp_path), STAFFING).rdd.getNumPartitions())
+        overwrite(table, *args, **options)
+
+    monkeypatch.setattr(session, "MAX_ROWS_PER_TASK", 1)
+    monkeypatch.setattr(Table, "overwrite", count_and_overwrite)
+    return counts
+
+
+def test_silver_reads_more_rows_in_more_tasks(spark, lake, tmp_path, reading_tasks):
+    silver.write_staffing(spark, replace(lake, bronze=str(tmp_path)))
+    assert reading_tasks == [40] and lake.staffing.read(spark).count() == 40
+    assert spark.conf.get("spark.sql.files.minPartitionNum", None) is None
