@@ -206,3 +206,8 @@ def test_silver_reads_more_rows_in_more_tasks(spark, lake, tmp_path, reading_tas
     silver.write_staffing(spark, replace(lake, bronze=str(tmp_path)))
     assert reading_tasks == [40] and lake.staffing.read(spark).count() == 40
     assert spark.conf.get("spark.sql.files.minPartitionNum", None) is None
+
+
+def test_a_first_merge_reads_more_rows_in_more_tasks(spark, lake, tmp_path, reading_tasks):
+    merge_delivery(spark, read_feed(spark, str(tmp_path), STAFFING), lake)
+    assert reading_tasks == [40] and lake.staffing.read(spark).count() == 40
