@@ -16,6 +16,7 @@ from rosterlake.plans.staffing import (
     clean_staffing,
     day_keys,
 )
+from rosterlake.session import bounded_reads
 from rosterlake.sources import catalog, history
 from rosterlake.sources.lake import BATCH, Lake
 from rosterlake.sources.lookup import Lookup
@@ -43,7 +44,8 @@ def replay_quarantine(spark: SparkSession, lake: Lake, rules: Sequence[Rule] = R
     workdate = F.regexp_replace("workdate", _OTHER_DATE_FORMS, _AS_COMPACT_DATE)
     repaired = held.drop(REASON, "quarantined_at", BATCH).withColumn("workdate", workdate)
 
-    days = materialize(clean_staffing(repaired, rules))
+    with bounded_reads(spark, held.count()):
+        days = materialize(clean_staffing(repaired, rules))
     lookup = Lookup.of(day_keys(days))
     lake.staffing.prepare_change(spark)
     known = lookup.hits(lake.staffing.read_months(spark, lookup.months))

@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from rosterlake import session
-from rosterlake.jobs import gold, silver
+from rosterlake.jobs import gold, repair, silver
 from rosterlake.jobs.merge import merge_delivery
 from rosterlake.jobs.rollback import withdraw_loads
 from rosterlake.operators import joins
@@ -211,3 +211,20 @@ def test_silver_reads_more_rows_in_more_tasks(spark, lake, tmp_path, reading_tas
 def test_a_first_merge_reads_more_rows_in_more_tasks(spark, lake, tmp_path, reading_tasks):
     merge_delivery(spark, read_feed(spark, str(tmp_path), STAFFING), lake)
     assert reading_tasks == [40] and lake.staffing.read(spark).count() == 40
+
+
+def test_a_replay_sorts_more_rows_in_more_tasks(spark, lake, monkeypatch):
+    held = Path(lake.rejected.path, "quarantine_reason=INVALID_WORK_DATE")
+    for number in range(40):
+        row = day(provnum=f"{number:06}", workdate="2024-04-01")
+        write_table(held / f"{number}.parquet", "staffing_raw", [row])
+    counts = []
+
+    def count_and_clean(rows, rules):
+        counts.append(rows.rdd.getNumPartitions())
+        return clean_staffing(rows, rules)
+
+    monkeypatch.setattr(session, "MAX_ROWS_PER_TASK", 1)
+    monkeypatch.setattr(repair, "clean_staffing", count_and_clean)
+    repair.replay_quarantine(spark, lake)
+    assert counts == [40] and lake.staffing.read(spark).count() == 40
