@@ -228,3 +228,17 @@ def test_a_replay_sorts_more_rows_in_more_tasks(spark, lake, monkeypatch):
     monkeypatch.setattr(repair, "clean_staffing", count_and_clean)
     repair.replay_quarantine(spark, lake)
     assert counts == [40] and lake.staffing.read(spark).count() == 40
+
+
+def test_more_days_under_two_states_are_settled_in_more_tasks(
+    spark, lake, tmp_path, written, monkeypatch
+):
+    monkeypatch.setattr(session, "MAX_ROWS_PER_TASK", 2)
+    rows = [day(provnum=str(n), state=state) for n in range(20) for state in ("QV", "XA")]
+    lake = replace(lake, bronze=write_inputs(tmp_path / "in", staffing_raw=rows))
+    settings = spark.conf.getAll
+    silver.write_staffing(spark, lake)
+    (plan,) = written(lake.silver)
+    assert re.findall(r"hashpartitioning\(ccn#\d+, workdate#\d+, (\d+)\)", plan) == ["20"]
+    assert tally(lake.staffing.read(spark), "state") == {"XA": 20}
+    assert spark.conf.getAll == settings
