@@ -17,7 +17,8 @@ from rosterlake.jobs import gold, repair, silver
 from rosterlake.jobs.merge import merge_delivery
 from rosterlake.jobs.rollback import withdraw_loads
 from rosterlake.operators import joins
-from rosterlake.plans.staffing import clean_staffing, typed_rows
+from rosterlake.plans.staffing import clean_staffing, keyed_rows, typed_rows
+from rosterlake.plans.winners import CROWDED_MONTH, day_index, thinned
 from rosterlake.sources import catalog, changes, scratch
 from rosterlake.sources.feeds import HOURS, STAFFING, read_feed
 from rosterlake.sources.lake import PARTITION_COLUMNS
@@ -242,3 +243,12 @@ def test_more_days_under_two_states_are_settled_in_more_tasks(
     assert re.findall(r"hashpartitioning\(ccn#\d+, workdate#\d+, (\d+)\)", plan) == ["20"]
     assert tally(lake.staffing.read(spark), "state") == {"XA": 20}
     assert spark.conf.getAll == settings
+
+
+def test_only_a_flooded_month_takes_a_further_shuffle(bronze, lake):
+    resent = [day(workdate=f"202404{n % 30 + 1:02}", hrs_rn=str(n)) for n in range(300)]
+    flood = [day(provnum="2", hrs_rn=str(n)) for n in range(CROWDED_MONTH + 1)]
+    rows = bronze(*resent, *flood)
+    keyed, wanted = keyed_rows(rows), clean_staffing(rows)
+    assert tally(thinned(keyed, day_index(keyed)), "ccn") == {"000001": 300, "000002": 1}
+    assert tally(silver.arranged_staffing(rows, lake), *wanted.columns) == tally(wanted)
