@@ -9,6 +9,7 @@ from datetime import datetime
 from itertools import product
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 
@@ -252,3 +253,12 @@ def test_only_a_flooded_month_takes_a_further_shuffle(bronze, lake):
     keyed, wanted = keyed_rows(rows), clean_staffing(rows)
     assert tally(thinned(keyed, day_index(keyed)), "ccn") == {"000001": 300, "000002": 1}
     assert tally(silver.arranged_staffing(rows, lake), *wanted.columns) == tally(wanted)
+
+
+def test_rebuilt_silver_and_gold_take_the_stronger_codec(spark, lake, bronze):
+    catalog.publish(lake.staffing, clean_staffing(bronze(day())))
+    gold.build_fact(spark, lake)
+    for table in (lake.staffing, lake.fact):
+        (file,) = Path(table.path).glob("*=*/*.parquet")
+        assert pq.read_metadata(file).row_group(0).column(0).compression == "ZSTD"
+        assert tally(spark.table(table.catalog_name), "total_nurse_hours") == {32: 1}
