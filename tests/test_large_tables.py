@@ -18,6 +18,7 @@ from rosterlake.jobs import gold, repair, silver
 from rosterlake.jobs.merge import merge_delivery
 from rosterlake.jobs.rollback import withdraw_loads
 from rosterlake.operators import joins
+from rosterlake.operators.narrowing import narrowly
 from rosterlake.plans.staffing import clean_staffing, keyed_rows, typed_rows
 from rosterlake.plans.winners import CROWDED_MONTH, day_index, thinned
 from rosterlake.sources import catalog, changes, scratch
@@ -262,3 +263,14 @@ def test_rebuilt_silver_and_gold_take_the_stronger_codec(spark, lake, bronze):
         (file,) = Path(table.path).glob("*=*/*.parquet")
         assert pq.read_metadata(file).row_group(0).column(0).compression == "ZSTD"
         assert tally(spark.table(table.catalog_name), "total_nurse_hours") == {32: 1}
+
+
+def test_changing_columns_cross_the_shuffle_side_by_side(bronze):
+    rows, shuffled = typed_rows(bronze(day())), []
+
+    def shuffle(packed):
+        shuffled.extend(packed.columns)
+        return packed.repartition(2)
+
+    assert tally(narrowly(rows, HOURS, shuffle)) == tally(rows)
+    assert shuffled[:5] == ["mdscensus", "_narrow_0", "_narrow_3", "_narrow_6", "workdate"]
