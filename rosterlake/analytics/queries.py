@@ -48,7 +48,7 @@ def low_staffing_streaks(
 
 def minimum_staffing_shortfall(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hours that each facility lacked per quarter to meet the federal staffing minimums."""
-    return standards.shortfall(Layers(spark, data_dir).staffing)
+    return standards.shortfall(Layers(spark, data_dir).hours)
 
 
 def census_daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,8 +19,16 @@ from rosterlake.jobs.merge import merge_delivery
 from rosterlake.jobs.rollback import withdraw_loads
 from rosterlake.operators import joins
 from rosterlake.operators.narrowing import narrowly
-from rosterlake.plans.staffing import clean_staffing, keyed_rows, typed_rows
+from rosterlake.plans.repeats import sifted_figures
+from rosterlake.plans.staffing import (
+    clean_staffing,
+    keyed_rows,
+    staffing_figures,
+    typed_rows,
+    valid_rows,
+)
 from rosterlake.plans.winners import CROWDED_MONTH, day_index, thinned
+from rosterlake.reports import REPORTS
 from rosterlake.sources import catalog, changes, scratch
 from rosterlake.sources.feeds import HOURS, STAFFING, read_feed
 from rosterlake.sources.lake import PARTITION_COLUMNS
@@ -274,3 +282,36 @@ def test_changing_columns_cross_the_shuffle_side_by_side(bronze):
 
     assert tally(narrowly(rows, HOURS, shuffle)) == tally(rows)
     assert shuffled[:5] == ["mdscensus", "_narrow_0", "_narrow_3", "_narrow_6", "workdate"]
+
+
+def test_sifting_finds_the_same_winners_however_often_days_repeat(bronze):
+    rows = [
+        day(provnum=f"{n:0{copy + 1}} ", workdate=date, hrs_rn_emp=str(-copy), hrs_cna=str(copy))
+        for n, copies in enumerate(product(range(5), repeat=3))
+        for date, count in zip(("20240501", "20240515", "20240531"), copies)
+        for copy in range(count)
+    ]
+    dates = ["02400401", " 2400401", "20240401", "20240465", "20240400", "-0000001", "2024-4-1"]
+    rows += [day(provnum="odd", workdate=date) for date in (*dates, None)]
+    rows += [day(provnum="census"), day(NEW, provnum="census", mdscensus="n/a"), day(provnum=None)]
+    rows += [day(provnum="1234567"), day(provnum="1234568", state="XA"), day(), day()]
+    delivered = bronze(*rows).repartition(3)
+    assert tally(sifted_figures(delivered)) == tally(staffing_figures(delivered))
+
+
+@pytest.mark.parametrize("name", ["minimum_staffing_shortfall"])
+def test_tie_breakers_are_read_only_for_repeated_days(spark, tmp_path, capsys, name):
+    REPORTS[name](spark, write_inputs(tmp_path, staffing_raw=[day()])).explain("formatted")
+    scans = re.findall(r"ReadSchema: struct<(.*)>", capsys.readouterr().out)
+    read = [set(re.findall(r"(\w+):", scan)) for scan in scans]
+    assert {"provnum", "workdate", "mdscensus", "hrs_rn", "hrs_lpn", "hrs_cna"} in read
+    assert sum("ingestion_timestamp" in columns for columns in read) == 1
+
+
+def test_neither_validation_nor_a_filter_parses_the_census_again(spark, tmp_path, capsys):
+    rows = [day(mdscensus=census) for census in ("10", "0", "-1", "1e999", "n/a", None)]
+    bronze = read_feed(spark, write_inputs(tmp_path, staffing_raw=rows), STAFFING)
+    valid = valid_rows(bronze).where("mdscensus <> 10").select("mdscensus")
+    valid.explain("codegen")
+    assert capsys.readouterr().out.count("Double.valueOf") == 1
+    assert tally(valid, "mdscensus") == {0: 1}
