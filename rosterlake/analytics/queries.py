@@ -21,7 +21,7 @@ from rosterlake.sources.feeds import STAFFING
 def weighted_staffing_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Census-weighted HPRD and contractor share by quarter, state and owner, with subtotals."""
     layers = Layers(spark, data_dir)
-    return workforce.quarterly_rollup(layers.staffing, layers.providers)
+    return workforce.quarterly_rollup(layers.hours, layers.providers)
 
 
 def role_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,7 +31,7 @@ def role_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weekend_staffing_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each facility's weekend and weekday HPRD per quarter."""
-    return workforce.weekend_gap(Layers(spark, data_dir).staffing)
+    return workforce.weekend_gap(Layers(spark, data_dir).hours)
 
 
 def rolling_hprd(spark: SparkSession, data_dir: str, days: int = 28) -> DataFrame:
@@ -93,19 +93,19 @@ def occupancy_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
 def facility_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """One line per facility with its register data, staffing and inspection record."""
     layers = Layers(spark, data_dir)
-    return facilities.scorecard(layers.staffing, layers.providers, layers.citations)
+    return facilities.scorecard(layers.hours, layers.providers, layers.citations)
 
 
 def citations_by_staffing_level(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether facilities with fewer nurse hours per resident collect more citations."""
     layers = Layers(spark, data_dir)
-    return facilities.citations_by_hprd_band(layers.staffing, layers.providers, layers.citations)
+    return facilities.citations_by_hprd_band(layers.hours, layers.providers, layers.citations)
 
 
 def turnover_staffing_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How staff turnover goes with HPRD and with contractor share, per kind of owner."""
     layers = Layers(spark, data_dir)
-    return facilities.turnover_correlations(layers.staffing, layers.providers)
+    return facilities.turnover_correlations(layers.hours, layers.providers)
 
 
 def ownership_change_effect(spark: SparkSession, data_dir: str, days: int = 90) -> DataFrame:
