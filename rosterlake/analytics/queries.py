@@ -36,7 +36,7 @@ def weekend_staffing_gap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rolling_hprd(spark: SparkSession, data_dir: str, days: int = 28) -> DataFrame:
     """Each facility's HPRD and contractor share over the trailing four weeks."""
-    return timelines.trailing_ratios(Layers(spark, data_dir).staffing, days)
+    return timelines.trailing_ratios(Layers(spark, data_dir).hours, days)
 
 
 def low_staffing_streaks(

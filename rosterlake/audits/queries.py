@@ -70,7 +70,7 @@ def hours_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_hours_outliers(spark: SparkSession, data_dir: str, factor: float = 3.0) -> DataFrame:
     """Days whose nurse hours are far above or below what the facility had that month."""
-    return staffing.outlying_days(Layers(spark, data_dir).staffing, factor)
+    return staffing.outlying_days(Layers(spark, data_dir).hours, factor)
 
 
 def reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

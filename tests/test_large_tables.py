@@ -299,7 +299,9 @@ def test_sifting_finds_the_same_winners_however_often_days_repeat(bronze):
     assert tally(sifted_figures(delivered)) == tally(staffing_figures(delivered))
 
 
-@pytest.mark.parametrize("name", ["minimum_staffing_shortfall", "weekend_staffing_gap"])
+@pytest.mark.parametrize(
+    "name", ["minimum_staffing_shortfall", "weekend_staffing_gap", "daily_hours_outliers"]
+)
 def test_tie_breakers_are_read_only_for_repeated_days(spark, tmp_path, capsys, name):
     REPORTS[name](spark, write_inputs(tmp_path, staffing_raw=[day()])).explain("formatted")
     scans = re.findall(r"ReadSchema: struct<(.*)>", capsys.readouterr().out)
